@@ -1,0 +1,222 @@
+"""Models that Spark fits over whole tables. Every input row gets an answer, however dirty it is."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from bankloom.functions import reports
+from bankloom.functions.ids import pad_key
+from bankloom.functions.numbers import BRAZILIAN_COUNT, parse_number
+from bankloom.functions.text import fold, replace_text, trigrams
+from bankloom.model import RATINGS, SEGMENTS
+from bankloom.operators.joins import enrich, enrich_with_fallback
+from bankloom.operators.regression import least_squares
+from bankloom.operators.sets import stack
+from bankloom.plans.delivery import with_group_name
+from bankloom.plans.segments import with_numeric_ratings
+from bankloom.plans.trade_names import distinctive_words
+from bankloom.plans.trends import REPORTER, quarterly_totals
+from bankloom.storage.scratch import materialize
+
+SEED = 20210401
+
+# One labelled line in this many is kept from the model, to measure it by.
+HOLD_OUT_EVERY = 5
+
+# Words in a bank's name that hint at its size.
+SIZE_WORDS = ("BANCO", "CAIXA", "COOPERATIVA", "CORRETORA", "LTDA", "PAGAMENTO", "PRUDENCIAL")
+
+
+def rating_profiles(employers: DataFrame, profiles: int) -> DataFrame:
+    """Cluster the employers that have all seven ratings by k-means, on the unscaled ratings.
+
+    Returns each one's `profile` and its `distance` from the mean of that profile's members.
+    """
+    points = materialize(
+        with_numeric_ratings(employers).select("line_id", *RATINGS).dropna(), "rating_points"
+    )
+    if points.isEmpty():
+        return points.select("line_id", F.lit(0).alias("profile"), F.lit(0.0).alias("distance"))
+
+    vectors = points.withColumn("features", _vector(RATINGS))
+    kmeans = KMeans(k=profiles, maxIter=100, tol=1e-3, seed=SEED, predictionCol="profile")
+    members = kmeans.fit(vectors).transform(vectors)
+    centres = members.groupBy("profile").agg(
+        F.struct(*[F.avg(rating).alias(rating) for rating in RATINGS]).alias("centre")
+    )
+    distance = F.sqrt(sum((F.col(rating) - F.col("centre")[rating]) ** 2 for rating in RATINGS))
+    placed = enrich(members, centres, ["profile"])
+    return placed.select("line_id", "profile", distance.alias("distance"))
+
+
+def review_verdicts(reviews: DataFrame) -> DataFrame:
+    """Return each checked line's majority `verdict`, or null on a tie. Copies count once."""
+    lead = F.count_if("is_match") - F.count_if(~F.col("is_match"))
+    return reviews.distinct().groupBy("line_id").agg(F.when(lead != 0, lead > 0).alias("verdict"))
+
+
+def classify_matches(employers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Learn from hand checks how likely each employer's bank is the right one (`probability`).
+
+    A logistic regression weighs how much of the employer's name and web address the bank's name
+    covers, the score that the match came with, and the employer's industry.
+    """
+    bank = trigrams(fold("nome"))
+    trade_name = trigrams(replace_text(distinctive_words("employer_name"), " "))
+    site = trigrams(fold(F.regexp_extract("employer_website", r"^(?:\w+://)?(?:www\.)?([^./]*)", 1)))
+    evidence = {
+        "name_cover": F.try_divide(F.size(F.array_intersect(trade_name, bank)), F.size(trade_name)),
+        "site_cover": F.try_divide(F.size(F.array_intersect(site, bank)), F.size(site)),
+        "feed_score": parse_number("match_percent", BRAZILIAN_COUNT) / 100,
+    }
+    lines = materialize(
+        enrich(employers, review_verdicts(reviews), ["line_id"]).select(
+            "line_id",
+            "verdict",
+            _data_split("verdict"),
+            "employer_industry",
+            *[value.alias(name) for name, value in evidence.items()],
+        ),
+        "match_features",
+    )
+    # Evidence that is missing or out of range counts as 0, next to a flag that says so.
+    known = [F.coalesce(F.col(name).between(0, 1), F.lit(False)) for name in evidence]
+    values = [F.when(usable, F.col(name)).otherwise(0.0) for name, usable in zip(evidence, known)]
+    lines = lines.withColumn("evidence", _vector([*values, *known]))
+    industry = FeatureHasher(inputCols=["employer_industry"], outputCol="industry", numFeatures=256)
+    assembler = VectorAssembler(inputCols=["evidence", "industry"], outputCol="features")
+
+    labelled = lines.where(F.col("data_split") == "train")
+    count, right = labelled.agg(F.count("*"), F.count_if("verdict")).first()
+    if right in (0, count):
+        scored = lines.withColumn("probability", F.lit((right + 1) / (count + 2)))
+    else:
+        lines = assembler.transform(industry.transform(lines))
+        train = lines.where(F.col("data_split") == "train")
+        regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
+        fitted = regression.fit(train.withColumn("label", F.col("verdict").cast("double")))
+        scored = fitted.transform(lines).withColumn("probability", vector_to_array("probability")[1])
+    return scored.select("line_id", "verdict", "data_split", "probability")
+
+
+def predict_segments(banks: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Predict every raw bank's size segment with a random forest.
+
+    The evidence is the customer and complaint counts reported under its id, or else under its
+    group's name, and the kind of institution that its name shows.
+    """
+    sizes = {
+        "customers": F.avg(F.log1p(parse_number("clientes_total", BRAZILIAN_COUNT))),
+        "complaints": F.avg(F.log1p(parse_number("qtd_total", BRAZILIAN_COUNT))),
+        "lines": F.log1p(F.count("*")),
+    }
+    reporters = materialize(
+        complaints.where(reports.has_reporter())
+        .groupBy("tipo", reports.reporter_key().alias("key"))
+        .agg(*[size.alias(name) for name, size in sizes.items()]),
+        "reporter_sizes",
+    )
+    sources = {
+        "cnpj": reporters.where(reports.is_institution()).withColumnRenamed("key", "cnpj"),
+        "group_name": reporters.where(reports.is_group()).withColumnRenamed("key", "group_name"),
+    }
+    keyed = with_group_name(banks).withColumns(
+        {
+            "cnpj": pad_key("cnpj"),
+            "known_segment": F.when(F.col("segmento").isin(*SEGMENTS), F.col("segmento")),
+        }
+    )
+    has_word = [F.upper("nome").contains(word).cast("double").alias(word) for word in SIZE_WORDS]
+    lines = materialize(
+        enrich_with_fallback(keyed, sources, list(sizes))
+        .select("line_id", "known_segment", _data_split("known_segment"), *sizes, *has_word)
+        .fillna(-1.0),
+        "segment_features",
+    ).withColumn("features", _vector([*sizes, *SIZE_WORDS]))
+
+    segments = F.lit(list(SEGMENTS))
+    train = lines.where(F.col("data_split") == "train")
+    if train.isEmpty():
+        predicted = lines.withColumn("prediction", F.lit(None))
+    else:
+        label = (F.array_position(segments, F.col("known_segment")) - 1).cast("double")
+        forest = RandomForestClassifier(numTrees=12, featureSubsetStrategy="0.6", seed=SEED)
+        predicted = forest.fit(train.withColumn("label", label)).transform(lines)
+    segment = F.get(segments, F.col("prediction").cast("int")).alias("predicted_segment")
+    return predicted.select("line_id", "known_segment", "data_split", segment)
+
+
+def index_regression(summary: DataFrame) -> DataFrame:
+    """Fit log(1 + mean complaint index) to the seven ratings together; one row per `term`."""
+    rows = with_numeric_ratings(summary.where(F.col("indice_medio") >= 0))
+    fit = least_squares(rows.withColumn("target", F.log1p("indice_medio")), RATINGS, "target")
+    values = {"intercept": fit.intercept, **fit.coefficients} if fit else {}
+    terms = [
+        F.struct(
+            F.lit(term).alias("term"),
+            F.lit(values.get(term)).cast("double").alias("coefficient"),
+            F.lit(fit.rows_used if fit else 0).cast("bigint").alias("rows_used"),
+            F.lit(fit.r_squared if fit else None).cast("double").alias("r_squared"),
+        )
+        for term in ("intercept", *RATINGS)
+    ]
+    return summary.sparkSession.tvf.inline(F.array(*terms))
+
+
+def forecast_latest_quarter(complaints: DataFrame) -> DataFrame:
+    """Forecast each reporter's complaints in the latest quarter from its earlier quarters alone.
+
+    One linear model for all reporters, on a logarithmic scale, learns how to blend a reporter's
+    last, recent and long-run level, and what the season adds. Its training examples are the earlier
+    quarters, each predicted from those before it. The actual total is returned for comparison.
+    """
+    totals = materialize(quarterly_totals(complaints).where(F.col("total") >= 0), "totals")
+    target = F.lit(totals.agg(F.max("period")).first()[0]).cast("int")
+    history = totals.where(F.col("period") < target)
+    questions = history.select(*REPORTER).distinct().withColumn("period", target)
+
+    in_time = Window.partitionBy(*REPORTER).orderBy("period")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    features = {
+        "last_level": F.lag("level").over(in_time),
+        "recent_level": F.avg("level").over(in_time.rowsBetween(-4, -1)),
+        "usual_level": F.avg("level").over(earlier),
+        **{f"season_{n}": (F.col("period") % 4 == n).cast("double") for n in (1, 2, 3)},
+    }
+    examples = (
+        stack([history, questions])
+        .withColumn("level", F.log1p("total"))
+        .withColumns({**features, "last_total": F.lag("total").over(in_time)})
+    )
+    fit = least_squares(examples, list(features), "level")
+    has_enough_examples = fit is not None and fit.rows_used >= 10 * len(features)
+    level = fit.predict() if has_enough_examples else F.col("usual_level")
+
+    actual = totals.where(F.col("period") == target).select(
+        *REPORTER, F.col("total").alias("actual_total")
+    )
+    forecast = F.greatest(F.expm1(level), F.lit(0.0)).alias("forecast")
+    return (
+        examples.where(F.col("period") == target)
+        .join(actual, list(REPORTER), "left")
+        .select(*REPORTER, "last_total", "actual_total", forecast)
+    )
+
+
+def _data_split(label: str) -> Column:
+    return (
+        F.when(F.isnull(label), "unlabelled")
+        .when(F.col("line_id") % HOLD_OUT_EVERY == 0, "test")
+        .otherwise("train")
+        .alias("data_split")
+    )
+
+
+def _vector(values: Sequence[Column | str]) -> Column:
+    columns = [F.col(value) if isinstance(value, str) else value for value in values]
+    return array_to_vector(F.array(*[column.cast("double") for column in columns]))
