@@ -7,7 +7,5 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
-    """Return the column with exactly this name, even if it holds dots, or the expression given."""
-    if isinstance(value, Column):
-        return value
-    return F.col("`" + value.replace("`", "``") + "`")
+    """Return the column of this name, or the expression given."""
+    return F.col(value) if isinstance(value, str) else value

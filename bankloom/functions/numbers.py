@@ -1,13 +1,14 @@
 """Reading numbers from text that follows one locale or another."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bankloom.functions import ColumnOrName, as_column
-from bankloom.functions.text import has_value, replace_text, strip
+from bankloom.functions import ColumnOrName
+from bankloom.functions.text import has_value, replace_text
 
 # Whole numbers up to this length are exact both as bigint and as double.
 MAX_WHOLE_DIGITS = 15
@@ -15,12 +16,12 @@ MAX_WHOLE_DIGITS = 15
 
 @dataclass(frozen=True)
 class NumberFormat:
-    """How a feed writes a number.
+    """How a feed writes a number. Unicode white space around it is always allowed.
 
     Attributes:
         dtype: The Spark type to read into, such as `double` or `decimal(18,2)`.
         decimal: The decimal symbol; None for whole numbers.
-        group: The thousands symbol, which is dropped wherever it stands; None if there is none.
+        group: The thousands symbol, which is ignored wherever it stands; None if there is none.
         signed: Whether a leading minus is allowed.
     """
 
@@ -29,24 +30,22 @@ class NumberFormat:
     group: str | None = None
     signed: bool = True
 
-    def matches(self, text: ColumnOrName) -> Column:
-        """Tell whether the text is such a number. A cast would also take `NaN`, `1e3` or `1d`."""
-        sign = "-?" if self.signed else ""
+    def pattern(self, or_tokens: Sequence[str] = ()) -> str:
+        """Return a regular expression for a whole cell, which captures the number or token in it.
+
+        One match strips and checks a cell. A cast alone would also take `NaN`, `1e3` or `1d`.
+        """
+        gap = f"{re.escape(self.group)}*+" if self.group else ""
+        sign = f"{gap}-?{gap}" if self.signed else gap
         if self.decimal:
-            digits = f"[0-9]+(?:{re.escape(self.decimal)}[0-9]+)?"
+            digits = f"[0-9][0-9{re.escape(self.group or '')}]*+"
+            number = f"{sign}{digits}(?:{re.escape(self.decimal)}{gap}{digits})?"
         else:
-            digits = f"[0-9]{{1,{MAX_WHOLE_DIGITS}}}"
-        return self._ungrouped(text).rlike(rf"\A{sign}{digits}\z")
-
-    def convert(self, text: ColumnOrName) -> Column:
-        """Return the value of text that is already known to match."""
-        digits = self._ungrouped(text)
-        if self.decimal not in (None, "."):
-            digits = replace_text(digits, self.decimal, ".")
-        return digits.try_cast(self.dtype)
-
-    def _ungrouped(self, text: ColumnOrName) -> Column:
-        return replace_text(strip(text), self.group) if self.group else strip(text)
+            # Bare digits are by far the commonest case, and much quicker to match on their own.
+            length = f"{{1,{MAX_WHOLE_DIGITS}}}+"
+            number = f"[0-9]{length}|{sign}(?:[0-9]{gap}){length}"
+        choices = "|".join([number, *map(re.escape, or_tokens)])
+        return rf"(?U)\A\s*+({choices})\s*+\z"
 
 
 BRAZILIAN_DECIMAL = NumberFormat("double", decimal=",", group=".")
@@ -56,10 +55,22 @@ ENGLISH_DECIMAL = NumberFormat("double", decimal=".", group=",")
 PLAIN_DECIMAL = NumberFormat("double", decimal=".")
 
 
+def is_number(
+    text: ColumnOrName, number_format: NumberFormat, or_tokens: Sequence[str] = ()
+) -> Column:
+    """Tell whether the text, once stripped, is a number in this format or one of the tokens."""
+    return F.rlike(text, F.lit(number_format.pattern(or_tokens)))
+
+
 def parse_number(text: ColumnOrName, number_format: NumberFormat, strict: bool = False) -> Column:
     """Read a number. Blank text gives null; so does junk, unless `strict` makes it an error."""
-    parsed = F.when(number_format.matches(text), number_format.convert(text))
+    digits = F.nullif(F.regexp_extract(text, number_format.pattern(), 1), F.lit(""))
+    if number_format.group:
+        digits = replace_text(digits, number_format.group)
+    if number_format.decimal not in (None, "."):
+        digits = replace_text(digits, number_format.decimal, ".")
+    number = digits.cast(number_format.dtype)
     if not strict:
-        return parsed
-    failure = F.raise_error(F.concat(F.lit("not a number: "), as_column(text)))
-    return F.coalesce(parsed, F.when(has_value(text), failure))
+        return number
+    failure = F.raise_error(F.concat(F.lit("not a number: "), text))
+    return F.coalesce(number, F.when(has_value(text), failure))

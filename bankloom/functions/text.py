@@ -24,12 +24,12 @@ PLAIN_LETTERS = "AAAAEEIOOOUUC"
 
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends; SQL's `trim` would remove spaces only."""
-    return F.btrim(as_column(text), F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def has_value(text: ColumnOrName) -> Column:
     """Tell whether the text holds more than white space. Never null."""
-    return as_column(text).isNotNull() & (strip(text) != "")
+    return F.isnotnull(text) & (strip(text) != "")
 
 
 def null_tokens(text: ColumnOrName, tokens: Sequence[str]) -> Column:
@@ -55,12 +55,12 @@ def fill_blank(text: ColumnOrName, placeholder: str) -> Column:
 
 def replace_text(text: ColumnOrName, old: str, new: str = "") -> Column:
     """Replace every literal occurrence of `old`, wherever it stands."""
-    return F.replace(as_column(text), F.lit(old), F.lit(new))
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
 def remove_pattern(text: ColumnOrName, pattern: str) -> Column:
     """Remove every match of a regular expression, whose character classes follow Unicode."""
-    return F.regexp_replace(as_column(text), f"(?U){pattern}", "")
+    return F.regexp_replace(text, f"(?U){pattern}", "")
 
 
 def is_garbled(text: ColumnOrName) -> Column:
@@ -71,7 +71,7 @@ def is_garbled(text: ColumnOrName) -> Column:
 
 def plain_capitals(text: ColumnOrName) -> Column:
     """Upper-case the text and take the accents off its letters."""
-    return F.translate(F.upper(as_column(text)), ACCENTED_LETTERS, PLAIN_LETTERS)
+    return F.translate(F.upper(text), ACCENTED_LETTERS, PLAIN_LETTERS)
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -81,4 +81,4 @@ def fold(text: ColumnOrName) -> Column:
 
 def trigrams(text: ColumnOrName) -> Column:
     """Return the distinct three-character substrings; text shorter than that has none."""
-    return F.array_distinct(F.regexp_extract_all(as_column(text), F.lit("(?s)(?=(...))")))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))")))

@@ -29,18 +29,23 @@ def read_registry_pages(
     return stored
 
 
-def build_name_mapping(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None
-) -> DataFrame:
-    """Save one official name per id, from the saved responses, as JSON Lines."""
-    received = Tally(json_documents.registry_records(Inputs(spark, data_dir)["registry_pages"]))
+def save_name_mapping(pages: DataFrame, path: str) -> DataFrame:
+    """Replace the JSON Lines at `path` by each id's last name in the responses, and read it back."""
+    received = Tally(json_documents.registry_records(pages))
     kept = Tally(registry.name_mapping(received.rows, json_documents.RECORD_ORDER))
-    path = (target or Warehouse.scratch(spark)).path("raw.name_map_json")
     stored = json_documents.write_mapping_lines(kept.rows, path)
     log.info("registry: %d records received, %d ids kept", received["row_count"], kept["row_count"])
     return stored
 
 
+def build_name_mapping(
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+) -> DataFrame:
+    """Save one official name per id, from the saved responses, as JSON Lines."""
+    path = (target or Warehouse.scratch(spark)).path("raw") + "/name_map.jsonl"
+    return save_name_mapping(Inputs(spark, data_dir)["registry_pages"], path)
+
+
 def registry_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names that each id has had, with the dates between which each was valid."""
     return registry.name_history(Inputs(spark, data_dir)["registry"])

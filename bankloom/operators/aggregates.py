@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.functions import as_column
 
 
 def last_per_key(
@@ -28,16 +27,16 @@ def first_per_key(
 
 def group_sizes(rows: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
     """Count the rows of each combination of key values."""
-    return rows.groupBy(*map(as_column, keys)).agg(F.count("*").alias(name))
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def _one_per_key(rows, keys, order_by, count_as, pick) -> DataFrame:
-    others = [as_column(column) for column in rows.columns if column not in keys]
-    winner = pick(F.struct(*others), F.struct(*map(as_column, order_by))).alias("_winner")
+    others = [column for column in rows.columns if column not in keys]
+    winner = pick(F.struct(*others), F.struct(*order_by)).alias("_winner")
     counts = [count_as] if count_as else []
     return (
-        rows.groupBy(*map(as_column, keys))
+        rows.groupBy(*keys)
         .agg(winner, *[F.count("*").alias(name) for name in counts])
         .select("*", "_winner.*")
-        .select(*map(as_column, rows.columns), *counts)
+        .select(*rows.columns, *counts)
     )

@@ -1,6 +1,6 @@
 """Typing rows of text cells by declared rules, and setting aside the rows that break them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -8,13 +8,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.functions import as_column
-from bankloom.functions.numbers import NumberFormat
+from bankloom.functions import ColumnOrName
+from bankloom.functions.numbers import NumberFormat, is_number, parse_number
 from bankloom.functions.text import null_tokens, strip
 
 # How the feeds write "no value".
 NULL_TOKENS = ("", "-")
 
+_PROBLEM = "struct<column_name: string, raw_value: string, reason: string>"
+
 
 @dataclass(frozen=True)
 class TextField:
@@ -26,18 +28,16 @@ class TextField:
 
     reason = "too_long"
 
-    def is_valid(self) -> Column:
-        """Tell whether the cell can be stored. Never null."""
-        if self.max_length is None:
-            return F.lit(True)
-        return as_column(self.name).isNull() | (F.length(self._text()) <= self.max_length)
+    def check(self) -> Column | None:
+        """Return the test that a non-null cell must pass, if there is any."""
+        return None if self.max_length is None else F.length(self._text()) <= self.max_length
 
     def value(self) -> Column:
-        """Return the value of a valid cell."""
+        """Return the text, or null for a null token."""
         return null_tokens(self._text(), NULL_TOKENS)
 
-    def _text(self) -> Column:
-        return strip(self.name) if self.stripped else as_column(self.name)
+    def _text(self) -> ColumnOrName:
+        return strip(self.name) if self.stripped else self.name
 
 
 @dataclass(frozen=True)
@@ -49,17 +49,13 @@ class NumberField:
 
     reason = "not_a_number"
 
-    def is_valid(self) -> Column:
-        """Tell whether the cell can be stored. Never null."""
-        is_number = self.number_format.matches(self.name)
-        return as_column(self.name).isNull() | is_number | self._is_null_token()
+    def check(self) -> Column:
+        """Return the test that a non-null cell must pass."""
+        return is_number(self.name, self.number_format, or_tokens=NULL_TOKENS)
 
     def value(self) -> Column:
-        """Return the value of a valid cell."""
-        return F.when(~self._is_null_token(), self.number_format.convert(self.name))
-
-    def _is_null_token(self) -> Column:
-        return strip(self.name).isin(*NULL_TOKENS)
+        """Return the number, or null for a null token."""
+        return parse_number(self.name, self.number_format)
 
 
 Field = TextField | NumberField
@@ -68,26 +64,26 @@ Field = TextField | NumberField
 def accepted_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Return the rows whose fields are all valid, typed. Other columns pass through."""
     values = {field.name: field.value() for field in fields}
-    return lines.where(_all_valid(fields)).withColumns(values)
+    return lines.where(_all(_validity(fields).values())).withColumns(values)
 
 
 def rejected_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Return the other rows as given, with a `problems` array that describes each bad cell."""
+    validity = _validity(fields)
     problems = [
-        F.when(
-            ~field.is_valid(),
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                as_column(field.name).alias("raw_value"),
-                F.lit(field.reason).alias("reason"),
-            ),
-        )
-        for field in fields
+        F.when(~is_valid, F.struct(F.lit(field.name), field.name, F.lit(field.reason)).cast(_PROBLEM))
+        for field, is_valid in validity.items()
     ]
-    return lines.where(~_all_valid(fields)).withColumn(
-        "problems", F.array_compact(F.array(*problems))
-    )
+    listed = F.array_compact(F.array(*problems).cast(f"array<{_PROBLEM}>"))
+    return lines.where(~_all(validity.values())).withColumn("problems", listed)
+
+
+def _validity(fields: Sequence[Field]) -> dict[Field, Column]:
+    checks = {field: field.check() for field in fields}
+    return {
+        field: F.isnull(field.name) | check for field, check in checks.items() if check is not None
+    }
 
 
-def _all_valid(fields: Sequence[Field]) -> Column:
-    return reduce(and_, [field.is_valid() for field in fields])
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bankloom.functions import as_column
 from bankloom.operators.skew import splittable_join
 
 
@@ -15,7 +15,7 @@ def exclude_values(rows: DataFrame, column: str, denied: DataFrame | Sequence[st
     """
     if isinstance(denied, DataFrame):
         return splittable_join(rows, denied.select(column).distinct(), [column], "left_anti")
-    value = as_column(column)
+    value = F.col(column)
     return rows.where(value.isNull() | ~value.isin(list(denied)))
 
 
@@ -24,20 +24,20 @@ def search(rows: DataFrame, column: str, pattern: str, ignore_case: bool = False
 
     Ignoring case extends to accented letters.
     """
-    return rows.where(as_column(column).rlike(f"(?iu){pattern}" if ignore_case else pattern))
+    return rows.where(F.col(column).rlike(f"(?iu){pattern}" if ignore_case else pattern))
 
 
 def where_present(rows: DataFrame, present: Sequence[str], absent: Sequence[str] = ()) -> DataFrame:
     """Keep the rows that have a value in all `present` columns and null in all `absent` ones."""
     for column in present:
-        rows = rows.where(as_column(column).isNotNull())
+        rows = rows.where(F.col(column).isNotNull())
     for column in absent:
-        rows = rows.where(as_column(column).isNull())
+        rows = rows.where(F.col(column).isNull())
     return rows
 
 
 def where_nonempty(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which none of the columns is null or empty. White space is a value."""
     for column in columns:
-        rows = rows.where(as_column(column) != "")
+        rows = rows.where(F.col(column) != "")
     return rows

@@ -5,8 +5,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from bankloom.functions import as_column
-
 # The Windows en dash, as it comes out when its byte is decoded as Latin-1.
 MISREAD_DASH = "\x96"
 
@@ -16,8 +14,7 @@ PHANTOM_PATTERN = "|Unnamed(?s:.*)|_c[0-9]+"
 
 def drop_unnamed(rows: DataFrame) -> DataFrame:
     """Remove columns without a header, such as the one after a trailing separator."""
-    named = [name for name in rows.columns if not re.fullmatch(PHANTOM_PATTERN, name)]
-    return rows.select(*map(as_column, named))
+    return rows.drop(*[name for name in rows.columns if re.fullmatch(PHANTOM_PATTERN, name)])
 
 
 def repair_headers(rows: DataFrame, replacements: Mapping[str, str] | None = None) -> DataFrame:

@@ -6,9 +6,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankloom.functions import as_column
 from bankloom.operators.aggregates import last_per_key
-from bankloom.operators.skew import salted_join, splittable_join
+from bankloom.operators.skew import salted_join, salted_left_join, splittable_join
 
 
 def enrich(rows: DataFrame, details: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -21,15 +20,14 @@ def enrich_with_all(
 ) -> DataFrame:
     """Like `enrich`, for details that may crowd on one key: a row is repeated for each match.
 
-    Adaptive execution cannot split the right side of a left join, so the details are salted, by
-    their columns in `spread_by`.
+    `spread_by` names columns that identify a row of the details, by which hot keys are salted.
     """
-    return salted_join(details, rows, on, spread_by, "right")
+    return salted_left_join(rows, details, on, spread_by)
 
 
 def unmatched(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows whose key the other table lacks, which includes those with a null key."""
-    return splittable_join(rows, others.select(*map(as_column, on)).distinct(), on, "left_anti")
+    return splittable_join(rows, others.select(*on).distinct(), on, "left_anti")
 
 
 def lookup(
@@ -52,7 +50,7 @@ def lookup(
         dimension = last_per_key(dimension, on, order_by).drop(*order_by)
     joined = salted_join(rows, dimension.withColumn("_found", F.lit(True)), on, spread_by, "left")
     filled = {
-        column: F.when(F.col("_found"), as_column(column)).otherwise(default)
+        column: F.when(F.col("_found"), F.col(column)).otherwise(default)
         for column, default in (defaults or {}).items()
     }
     return joined.withColumns(filled).drop("_found")
@@ -86,7 +84,7 @@ def repair_from_lookup(
     broken ones for which it has nothing or null.
     """
     joined = enrich(rows, mapping.toDF(key, "_replacement"), [key])
-    repaired = F.coalesce(F.when(is_broken, F.col("_replacement")), as_column(column))
+    repaired = F.coalesce(F.when(is_broken, F.col("_replacement")), F.col(column))
     return joined.withColumn(column, repaired).drop("_replacement")
 
 

@@ -33,21 +33,31 @@ def similar_within(names: DataFrame, threshold: float) -> DataFrame:
 
     Each pair comes once, as `left`, `right` and `similarity`; `left` is the smaller text.
     """
+
+    def slack(share_needed: float) -> Column:
+        return F.floor(F.col("size") * (1 - share_needed) + _ROUNDING).cast("int")
+
+    def similarity(shared_after_bucket: Column) -> Column:
+        shared = F.col("depth") + shared_after_bucket - len(_FILLERS)
+        return shared / (F.col("l.size") + F.col("r.size") - shared)
+
     # The name with fewer trigrams goes on the right, where it can afford to miss fewer.
     right_is_smaller = F.struct("r.size", "r.text") < F.struct("l.size", "l.text")
     right_share = 2 * threshold / (1 + threshold)
-    return _jaccard_pairs(names, names, threshold, right_share, right_is_smaller).select(
-        F.least("left", "right").alias("left"),
-        F.greatest("left", "right").alias("right"),
-        "similarity",
+    at_best = similarity(F.least(F.size("l.rest"), F.size("r.rest")))
+    # Trigrams that a bucket skipped count as not shared. That is true in the bucket of the pair's
+    # first shared trigrams, and too low in any other, so the greatest value is the right one.
+    at_least = similarity(F.size(F.array_intersect("l.rest", "r.rest")))
+    pair = [F.least("l.text", "r.text").alias("left"), F.greatest("l.text", "r.text").alias("right")]
+    ordered = _rarest_first(names, names, trigrams("text"))
+    return (
+        _candidates(ordered, slack(threshold), slack(right_share))
+        .where((at_best >= threshold) & right_is_smaller & (at_least >= threshold))
+        .groupBy(*pair)
+        .agg(F.max(at_least).alias("similarity"))
     )
 
 
-def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Pair the distinct `text` values of two tables as `left`, `right` and trigram `similarity`."""
-    return _jaccard_pairs(left, right, threshold, threshold, F.lit(True))
-
-
 def within_edit_distance(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
     """Pair the distinct `text` values of two tables as `left`, `right` and edit `distance`."""
     padded = F.concat(F.lit("__"), "text", F.lit("__"))
@@ -62,29 +72,6 @@ def within_edit_distance(left: DataFrame, right: DataFrame, max_distance: int) -
     )
 
 
-def _jaccard_pairs(
-    left: DataFrame, right: DataFrame, threshold: float, right_share: float, wanted: Column
-) -> DataFrame:
-    def slack(share_needed: float) -> Column:
-        return F.floor(F.col("size") * (1 - share_needed) + _ROUNDING).cast("int")
-
-    def similarity(shared_after_bucket: Column) -> Column:
-        shared = F.col("l.depth") + shared_after_bucket - len(_FILLERS)
-        return shared / (F.col("l.size") + F.col("r.size") - shared)
-
-    at_best = similarity(F.least(F.size("l.rest"), F.size("r.rest")))
-    # Trigrams that a bucket skipped count as not shared. That is true in the bucket of the pair's
-    # first shared trigrams, and too low in any other, so the greatest value is the right one.
-    at_least = similarity(F.size(F.array_intersect("l.rest", "r.rest")))
-    names = _rarest_first(left, right, trigrams("text"))
-    return (
-        _candidates(names, slack(threshold), slack(right_share))
-        .where(wanted & (at_best >= threshold) & (at_least >= threshold))
-        .groupBy(F.col("l.text").alias("left"), F.col("r.text").alias("right"))
-        .agg(F.max(at_least).alias("similarity"))
-    )
-
-
 def _rarest_first(left: DataFrame, right: DataFrame, grams: Column) -> DataFrame:
     """Store each distinct text with its trigrams (`rest`) as numbers that sort by frequency."""
     uses = key_sides(left, right, "text").withColumn("gram", F.explode(grams))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.functions import as_column
 
 # A salted join cuts its input into this many shares per shuffle partition, and no more in all
 # than the maximum, which is thus also the most hot keys that there can be.
@@ -31,8 +30,8 @@ def splittable_join(
     `how` is `inner`, `left`, `left_semi` or `left_anti`, and `condition` a further test that a
     pair must pass. The result has the left columns in their order, then the right's other ones.
     """
-    keys = [as_column(key) for key in on]
-    payload = [as_column(column) for column in right.columns if column not in on]
+    keys = [F.col(key) for key in on]
+    payload = [column for column in right.columns if column not in on]
     twins = [f"_right_key_{number}" for number in range(len(on))]
     partners = right.select(
         F.xxhash64(*keys).alias("_right_hash"),
@@ -72,39 +71,58 @@ def salted_join(
 
     The rows of each hot key, null included, are dealt out over slices by the columns in
     `spread_by`, which should identify a row, and only that key's partners are copied to each
-    slice. The result equals the plain join's. The salt depends on nothing but the row, so a task
-    that is run again sends every row to the same place.
+    slice. The salt depends on nothing but the row, so a task that is run again sends every row to
+    the same place. Partners that Spark broadcasts need no salt, as no row is shuffled then.
 
-    `how` is as in `splittable_join`, or `right` to keep the partners that no row matches.
+    The other arguments and the result are those of `splittable_join`.
     """
+    if is_broadcast_size(partners):
+        return splittable_join(rows, partners, on, how, condition)
+    rows, partners = _salt(rows, partners, on, spread_by)
+    joined = splittable_join(rows, partners, [*on, "_salt"], how, condition)
+    return joined.drop("_slices", "_salt")
+
+
+def salted_left_join(
+    partners: DataFrame, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Like `salted_join`, for a left join whose hot keys are on the right.
+
+    That is the one side which adaptive execution cannot split.
+    """
+    if is_broadcast_size(rows):
+        return splittable_join(partners, rows, on, "left")
+    keyed = rows.dropna(subset=list(on)).withColumn("_matched", F.lit(True))
+    rows, partners = _salt(keyed, partners, on, spread_by)
+    # A hot key has rows, so a slice of it that got none does not make its partners unmatched.
+    return (
+        splittable_join(partners, rows, [*on, "_salt"], "left")
+        .where(F.col("_matched") | F.isnull("_slices"))
+        .drop("_slices", "_salt", "_matched")
+    )
+
+
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Tell whether Spark's size estimate is within the session's threshold for broadcasting."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _salt(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one `_salt` of its key, and each partner all of them."""
     hot = F.broadcast(hot_keys(rows, on))
     is_hot = _whole_key(on) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))
-    rows = (
-        rows.join(hot, is_hot, "left")
-        .withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
-        .drop("_hot_key", "_slices")
+    one_salt = F.pmod(F.xxhash64(*spread_by), slices).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
+    return (
+        rows.join(hot, is_hot, "left").withColumn("_salt", one_salt).drop("_hot_key", "_slices"),
+        partners.join(hot, is_hot, "left").withColumn("_salt", every_salt).drop("_hot_key"),
     )
-    partners = partners.join(hot, is_hot, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    salted_key = [*on, "_salt"]
-    if how == "right":
-        rows = rows.withColumn("_matched", F.lit(True))
-        # A hot key has rows, so a slice of it that got none does not make its partners unmatched.
-        key_has_rows = F.col("_slices").isNotNull() & ~_any_null(on)
-        joined = splittable_join(partners, rows, salted_key, "left").where(
-            F.col("_matched") | ((F.col("_salt") == 0) & ~key_has_rows)
-        )
-    else:
-        joined = splittable_join(rows, partners, salted_key, how, condition)
-    return joined.drop("_hot_key", "_slices", "_salt", "_matched")
 
 
 def _whole_key(on: Sequence[str]) -> Column:
     """Pack the key into a struct, inside which null equals null."""
-    return F.struct(*map(as_column, on))
-
-
-def _any_null(on: Sequence[str]) -> Column:
-    return F.array_contains(F.array(*[as_column(key).isNull() for key in on]), True)
+    return F.struct(*on)

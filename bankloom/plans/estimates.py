@@ -97,6 +97,8 @@ def hot_reporters(complaints: DataFrame, min_share: float) -> DataFrame:
     return (
         _in_merge_groups(lines)
         .agg(F.count("*").alias("rows"), partial.alias("sketch"))
+        # Combining fails where it gets no sketch, which a grouped aggregation never does.
+        .groupBy(F.lit("all").alias("scope"))
         .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
         .select("total_rows", F.inline(leaders))
         .where(F.col("count") >= min_share * F.col("total_rows"))

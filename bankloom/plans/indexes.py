@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions import reports
-from bankloom.functions.numbers import BRAZILIAN_DECIMAL
+from bankloom.functions.numbers import BRAZILIAN_DECIMAL, is_number
 from bankloom.functions.reports import year_and_quarter
 from bankloom.operators.ordering import top_per_group
 from bankloom.operators.skew import salted_join
@@ -16,8 +16,8 @@ PEERS = ("period", "categoria")
 
 def indexed_lines(complaints: DataFrame) -> DataFrame:
     """Keep the lines with a readable index, and make `indice` that number."""
-    readable = complaints.where(BRAZILIAN_DECIMAL.matches("indice"))
-    return readable.withColumn("indice", BRAZILIAN_DECIMAL.convert("indice"))
+    readable = complaints.where(is_number("indice", BRAZILIAN_DECIMAL))
+    return readable.withColumn("indice", reports.complaint_index())
 
 
 def dated_indexes(complaints: DataFrame) -> DataFrame:

@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankloom.functions import reports
+from bankloom.functions import ColumnOrName, as_column, reports
 from bankloom.functions.ids import pad_key
 from bankloom.functions.numbers import BRAZILIAN_COUNT, parse_number
 from bankloom.functions.text import fold, replace_text, trigrams
@@ -28,6 +27,9 @@ SEED = 20210401
 # One labelled line in this many is kept from the model, to measure it by.
 HOLD_OUT_EVERY = 5
 
+# Industries are free text, so they are hashed into this many features.
+INDUSTRY_BUCKETS = 64
+
 # Words in a bank's name that hint at its size.
 SIZE_WORDS = ("BANCO", "CAIXA", "COOPERATIVA", "CORRETORA", "LTDA", "PAGAMENTO", "PRUDENCIAL")
 
@@ -40,10 +42,10 @@ def rating_profiles(employers: DataFrame, profiles: int) -> DataFrame:
     points = materialize(
         with_numeric_ratings(employers).select("line_id", *RATINGS).dropna(), "rating_points"
     )
-    if points.isEmpty():
+    if points.select(*RATINGS).distinct().limit(2).count() < 2:
         return points.select("line_id", F.lit(0).alias("profile"), F.lit(0.0).alias("distance"))
 
-    vectors = points.withColumn("features", _vector(RATINGS))
+    vectors = points.withColumn("features", array_to_vector(F.array(*RATINGS)))
     kmeans = KMeans(k=profiles, maxIter=100, tol=1e-3, seed=SEED, predictionCol="profile")
     members = kmeans.fit(vectors).transform(vectors)
     centres = members.groupBy("profile").agg(
@@ -85,23 +87,30 @@ def classify_matches(employers: DataFrame, reviews: DataFrame) -> DataFrame:
         "match_features",
     )
     # Evidence that is missing or out of range counts as 0, next to a flag that says so.
-    known = [F.coalesce(F.col(name).between(0, 1), F.lit(False)) for name in evidence]
+    known = [F.col(name).between(0, 1).eqNullSafe(True) for name in evidence]
     values = [F.when(usable, F.col(name)).otherwise(0.0) for name, usable in zip(evidence, known)]
-    lines = lines.withColumn("evidence", _vector([*values, *known]))
-    industry = FeatureHasher(inputCols=["employer_industry"], outputCol="industry", numFeatures=256)
-    assembler = VectorAssembler(inputCols=["evidence", "industry"], outputCol="features")
+    industry = F.pmod(F.xxhash64("employer_industry"), F.lit(INDUSTRY_BUCKETS))
+    one_hot = F.transform(
+        F.sequence(F.lit(0), F.lit(INDUSTRY_BUCKETS - 1)),
+        lambda bucket: (bucket == industry).cast("double"),
+    )
+    lines = lines.withColumn("evidence", F.concat(_doubles([*values, *known]), one_hot))
+    probability = _fit_probability(lines.where(F.col("data_split") == "train"))
+    return lines.select("line_id", "verdict", "data_split", probability.alias("probability"))
+
 
-    labelled = lines.where(F.col("data_split") == "train")
-    count, right = labelled.agg(F.count("*"), F.count_if("verdict")).first()
+def _fit_probability(train: DataFrame) -> Column:
+    """Learn `verdict` from the array `evidence`, and return the model as a column expression."""
+    count, right = train.agg(F.count("*"), F.count_if("verdict")).first()
     if right in (0, count):
-        scored = lines.withColumn("probability", F.lit((right + 1) / (count + 2)))
-    else:
-        lines = assembler.transform(industry.transform(lines))
-        train = lines.where(F.col("data_split") == "train")
-        regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
-        fitted = regression.fit(train.withColumn("label", F.col("verdict").cast("double")))
-        scored = fitted.transform(lines).withColumn("probability", vector_to_array("probability")[1])
-    return scored.select("line_id", "verdict", "data_split", "probability")
+        return F.lit((right + 1) / (count + 2))
+    examples = train.select(
+        array_to_vector("evidence").alias("features"), F.col("verdict").cast("double").alias("label")
+    )
+    fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
+    terms = F.zip_with("evidence", F.lit(fitted.coefficients.toArray()), lambda x, w: x * w)
+    log_odds = F.aggregate(terms, F.lit(fitted.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def predict_segments(banks: DataFrame, complaints: DataFrame) -> DataFrame:
@@ -137,7 +146,7 @@ def predict_segments(banks: DataFrame, complaints: DataFrame) -> DataFrame:
         .select("line_id", "known_segment", _data_split("known_segment"), *sizes, *has_word)
         .fillna(-1.0),
         "segment_features",
-    ).withColumn("features", _vector([*sizes, *SIZE_WORDS]))
+    ).withColumn("features", array_to_vector(F.array(*sizes, *SIZE_WORDS)))
 
     segments = F.lit(list(SEGMENTS))
     train = lines.where(F.col("data_split") == "train")
@@ -217,6 +226,5 @@ def _data_split(label: str) -> Column:
     )
 
 
-def _vector(values: Sequence[Column | str]) -> Column:
-    columns = [F.col(value) if isinstance(value, str) else value for value in values]
-    return array_to_vector(F.array(*[column.cast("double") for column in columns]))
+def _doubles(values: Sequence[ColumnOrName]) -> Column:
+    return F.array(*[as_column(value).cast("double") for value in values])

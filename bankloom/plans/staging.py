@@ -13,7 +13,7 @@ from bankloom.functions.ids import pad_key
 from bankloom.operators.aggregates import last_per_key
 from bankloom.operators.fields import rejected_rows
 from bankloom.operators.joins import lookup
-from bankloom.operators.sets import stack_labelled
+from bankloom.operators.sets import stack, stack_labelled
 from bankloom.sources.feeds import Feed
 from bankloom.sources.tables import load_order
 
@@ -44,15 +44,18 @@ def institution_details(banks: DataFrame, employers: DataFrame) -> DataFrame:
 
     Combining the two here lets the far larger complaint table be joined once instead of twice.
     """
-
-    def last_per_id(staged: DataFrame, details: tuple[str, ...]) -> DataFrame:
-        order = load_order(staged)
-        keyed = staged.select(_fact_key("cnpj"), *details, *order).dropna(subset=FACT_KEY)
-        return last_per_key(keyed, [FACT_KEY], order).drop(*order)
-
-    return last_per_id(banks, BANK_DETAILS).join(
-        last_per_id(employers, EMPLOYER_DETAILS), FACT_KEY, "full"
+    order = load_order(banks)
+    lines = stack(
+        [
+            banks.select(_fact_key("cnpj"), *order, F.struct(*BANK_DETAILS).alias("bank")),
+            employers.select(_fact_key("cnpj"), *order, F.struct(*EMPLOYER_DETAILS).alias("employer")),
+        ]
     )
+    last = [
+        F.max_by(source, F.when(F.isnotnull(source), F.struct(*order))).alias(source)
+        for source in ("bank", "employer")
+    ]
+    return lines.groupBy(FACT_KEY).agg(*last).select(FACT_KEY, "bank.*", "employer.*")
 
 
 def complaint_fact(complaints: DataFrame, details: DataFrame) -> DataFrame:

@@ -4,21 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions import ColumnOrName
-from bankloom.functions.names import bank_name_key, folded_name
+from bankloom.functions.names import bank_name_key
 from bankloom.functions.text import (
     ACCENTED_LETTERS,
     PLAIN_LETTERS,
     REPLACEMENT_CHARACTER,
     plain_capitals,
     replace_text,
-    trigrams,
 )
 from bankloom.model import NOT_REPORTED
 from bankloom.operators.aggregates import last_per_key
 from bankloom.operators.filters import where_nonempty
 from bankloom.operators.joins import enrich, unmatched
 from bankloom.operators.sets import stack_labelled
-from bankloom.operators.similarity import similar_between
+from bankloom.operators.similarity import within_edit_distance
 from bankloom.operators.skew import splittable_join
 from bankloom.plans.registry import usable_records
 from bankloom.storage.scratch import materialize
@@ -31,7 +30,9 @@ GENERIC_WORDS = """
     PAGAMENTOS RURAL SA SOCIEDADE TÍTULOS VALORES
 """.split()
 
-MIN_SIMILARITY = 0.5
+# Two spellings are taken for the same name within this many edits, if they score at least this.
+MAX_TYPOS = 2
+MIN_PERCENT = 80
 
 
 def distinctive_words(name: ColumnOrName) -> Column:
@@ -77,11 +78,11 @@ def match_trade_names(employers: DataFrame, banks: DataFrame, registry: DataFram
 
     * `exact`: one of its names has the same letters.
     * `first_word`: the trade name is the first word of its name, and of no other bank's.
-    * `similar`: it has the name with the most trigrams in common, and at least half.
+    * `similar`: its name is the nearest, and differs by no more than a typo or two.
     * `none`: no bank is near enough, and the bank columns are null.
 
-    `match_percent` is the trigram similarity, from 0 to 100. `agrees_with_feed` says whether the
-    feed names the same bank, so the lines where it is false are the ones worth checking by hand.
+    `match_percent` is the share of letters that need no edit. `agrees_with_feed` says whether the
+    feed gives the same name but for typos; the lines where it is false are worth checking by hand.
     """
     aliases = where_nonempty(materialize(bank_aliases(banks, registry), "aliases"), ["text"])
     lines = materialize(
@@ -96,8 +97,8 @@ def match_trade_names(employers: DataFrame, banks: DataFrame, registry: DataFram
     )
     matches = _best_aliases(lines.select(F.col("left").alias("text")).distinct(), aliases)
     found = splittable_join(matches, aliases.withColumnRenamed("text", "right"), ["right"])
-    feed_text = replace_text(distinctive_words("feed_nome"), " ")
-    agrees = (folded_name("feed_nome") == folded_name()) | (feed_text == F.col("right"))
+    same_alias = _is_typo_of(replace_text(distinctive_words("feed_nome"), " "), "right")
+    same_listing = _is_typo_of(_ascii_letters("feed_nome"), _ascii_letters(bank_name_key()))
     return enrich(lines, found, ["left"]).select(
         "source_rank",
         "line_id",
@@ -108,7 +109,7 @@ def match_trade_names(employers: DataFrame, banks: DataFrame, registry: DataFram
         "segmento",
         bank_name_key().alias("nome"),
         _score("left", "right").alias("match_percent"),
-        agrees.alias("agrees_with_feed"),
+        (same_alias | same_listing).alias("agrees_with_feed"),
     )
 
 
@@ -120,12 +121,16 @@ def _best_aliases(trade_names: DataFrame, aliases: DataFrame) -> DataFrame:
         .agg(F.max_by("text", F.struct("bank_line_id", "text")).alias("right"), _is_one_bank())
         .where("is_one_bank")
     )
-    similar = similar_between(unmatched(trade_names, aliases, ["text"]), aliases, MIN_SIMILARITY)
+    similar = (
+        within_edit_distance(unmatched(trade_names, aliases, ["text"]), aliases, MAX_TYPOS)
+        .withColumn("score", _score("left", "right"))
+        .where(F.col("score") >= MIN_PERCENT)
+    )
     ways = {"similar": similar, "first_word": leading, "exact": same}
     ranked = stack_labelled(ways, "match_kind").withColumn(
         "preference", F.array_position(F.lit(list(ways)), F.col("match_kind"))
     )
-    best = last_per_key(ranked, ["left"], ["preference", "similarity", "right"])
+    best = last_per_key(ranked, ["left"], ["preference", "score", "right"])
     return best.select("left", "right", "match_kind")
 
 
@@ -135,7 +140,14 @@ def _is_one_bank() -> Column:
 
 
 def _score(left: str, right: str) -> Column:
-    shared = F.size(F.array_intersect(trigrams(left), trigrams(right)))
-    either = F.size(F.array_union(trigrams(left), trigrams(right)))
-    percent = F.round(100 * F.try_divide(shared, either)).cast("int")
-    return F.when(F.col(left) == F.col(right), 100).when(F.isnotnull(right), percent)
+    longer = F.greatest(F.length(left), F.length(right))
+    return F.round(100 - 100 * F.try_divide(F.levenshtein(left, right), longer)).cast("int")
+
+
+def _is_typo_of(spelling: ColumnOrName, name: ColumnOrName) -> Column:
+    return F.levenshtein(spelling, name, MAX_TYPOS) >= 0
+
+
+def _ascii_letters(name: ColumnOrName) -> Column:
+    """Keep what garbling cannot have touched."""
+    return F.regexp_replace(F.upper(name), "[^A-Z0-9]+", "")

@@ -10,6 +10,8 @@ SETTINGS = {
     # With over 2,000 shuffle partitions Spark records only the mean size of a task's blocks, which
     # hides a hot key from adaptive execution. This keeps the true size of outsized blocks.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

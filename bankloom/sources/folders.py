@@ -6,6 +6,7 @@ Large delimited files are split over many tasks. A JSON document is always read
 import codecs
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from bankloom.operators.headers import drop_unnamed, repair_headers
 from bankloom.operators.sets import stack
 from bankloom.sources.feeds import LATIN_1, NAME_MAP, UTF_8, Feed
-from bankloom.sources.json_documents import mapping_entries
+from bankloom.sources.json_documents import mapping_entries, read_mapping_lines
 from bankloom.sources.tables import text_schema
 from bankloom.storage import filesystem
 
@@ -37,7 +38,7 @@ def read_delimited(
     """
     layouts = []
     for path in _as_list(paths):
-        files = spark.read.text(path).inputFiles()
+        files = map(unquote, spark.read.text(path).inputFiles())
         files = [file for file in files if not skip_marker or skip_marker not in _file_name(file)]
         if files:
             rows = spark.read.csv(files, sep=separator, encoding=_java_name(charset), header=True)
@@ -87,9 +88,14 @@ class FolderDelivery:
         )
 
     def name_mapping(self) -> DataFrame:
-        """Return the official name of each id in the mapping files; the latest entry wins."""
-        documents = _whole_files(self.spark, self.paths.get(NAME_MAP, []))
-        return mapping_entries(documents, F.col("value"), order_by=["file_path"])
+        """Return the official name of each id in the mapping files; the latest entry wins.
+
+        A single path that ends in `.jsonl` is taken for a mapping saved as JSON Lines instead.
+        """
+        paths = _as_list(self.paths.get(NAME_MAP, []))
+        if len(paths) == 1 and paths[0].rstrip("/").endswith(".jsonl"):
+            return read_mapping_lines(self.spark, paths[0])
+        return mapping_entries(_whole_files(self.spark, paths), F.col("value"), ["file_path"])
 
 
 def _whole_files(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -4,10 +4,16 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Make a path absolute, and give it the scheme of its file system."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the files and folders that match a path or glob, in ascending order."""
     filesystem, path = _resolve(spark, pattern)

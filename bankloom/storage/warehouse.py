@@ -1,10 +1,15 @@
 """A job's target: Parquet folders under one root, registered as tables in the Spark catalog."""
 
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bankloom.storage import filesystem
+from bankloom.storage.database import Database
 from bankloom.storage.scratch import scratch_folder
 from bankloom.storage.versioned import VersionedTable
 
@@ -33,7 +38,7 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """Return the folder of a layer or table."""
-        return "/".join([self.root.rstrip("/"), *name.split(".")])
+        return "/".join([self._qualified_root, *name.split(".")])
 
     def ensure_layers(self, *layers: str) -> None:
         """Create the namespaces that are missing."""
@@ -42,9 +47,12 @@ class Warehouse:
 
     def ensure_table(self, table: str, schema: StructType) -> None:
         """Create a typed table unless it exists. Rows that lie in its folder are kept."""
-        self.ensure_layers(table.split(".")[0])
-        if not self.spark.catalog.tableExists(self.prefix + table):
-            self.spark.catalog.createTable(self.prefix + table, self.path(table), "parquet", schema)
+        self.ensure_layers(_layer(table))
+        name, path = self.prefix + table, self.path(table)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(name, path, "parquet", schema)
+        elif (location := self._location(name)) != path:
+            raise ValueError(f"{name} lies in {location}; give this warehouse another prefix")
 
     def load(self, rows: DataFrame, table: str, append: bool = False) -> DataFrame:
         """Replace or extend a table's rows, keeping its definition, and return it as stored."""
@@ -58,7 +66,7 @@ class Warehouse:
 
         The catalog lists the table only once all its rows are written.
         """
-        self.ensure_layers(table.split(".")[0])
+        self.ensure_layers(_layer(table))
         rows.write.saveAsTable(self.prefix + table, "parquet", "overwrite", path=self.path(table))
         return self.table(table)
 
@@ -66,6 +74,25 @@ class Warehouse:
         """Read a table through the catalog."""
         return self.spark.table(self.prefix + table)
 
+    def copy_to(self, database: Database, tables: Iterable[str]) -> None:
+        """Replace the database's tables of the same names, with a schema for each layer."""
+        for table in tables:
+            database.ensure_schema(_layer(table))
+            database.replace(self.table(table), table)
+
     def versioned(self, table: str, part: Column | None = None) -> VersionedTable:
         """Open a table that is merged into. Its folders change, so the catalog does not list it."""
         return VersionedTable(self.spark, self.path(table), part)
+
+    def _location(self, name: str) -> str:
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", args=[name]).first()
+        return filesystem.qualified(self.spark, json.loads(described[0])["location"])
+
+    @cached_property
+    def _qualified_root(self) -> str:
+        """The catalog would resolve a relative path against its own folder, not the current one."""
+        return filesystem.qualified(self.spark, self.root)
+
+
+def _layer(table: str) -> str:
+    return table.split(".")[0]

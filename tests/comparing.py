@@ -17,7 +17,7 @@ def rows_of(result: DataFrame | Iterable) -> list[tuple]:
     rows = result.collect() if isinstance(result, DataFrame) else result
 
     def order(row):
-        exact = [repr(cell) for cell in row if not isinstance(cell, float)]
+        exact = [repr(_plain(cell)) for cell in row if not isinstance(cell, float)]
         return exact, [cell if isinstance(cell, float) else -math.inf for cell in map(_rounded, row)]
 
     return sorted(map(tuple, rows), key=order)
@@ -50,10 +50,20 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _rounded(cell):
     return float(f"{cell:.9g}") if isinstance(cell, float) else cell
 
 
+def _plain(cell):
+    return tuple(map(_plain, cell)) if isinstance(cell, list | tuple) else cell
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
