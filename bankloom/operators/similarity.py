@@ -5,138 +5,196 @@ them, the name's *slack*, so the first trigram that the two share is among the f
 both. Filing every name under each of those brings all close pairs together in some bucket. This is
 prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
 
-Buckets grow with the data, so crowded ones are split by the second trigram that a pair shares, then
-by the third, and so on (after Wang et al., "Can We Beat the Prefix Filtering?", 2012). A bucket that
-is still large after that is tiled over many tasks. Nothing is capped and no pair is lost.
+Buckets grow with the data. So their pairs are counted first, and while it pays, names are filed
+under the first two trigrams that they could share, then three, and so on (after Wang et al., "Can
+We Beat the Prefix Filtering?", 2012). Buckets that stay large are spread over many tasks. Nothing
+is capped and no pair is lost.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.text import trigrams
-from bankloom.operators.sets import key_sides, stack, stack_labelled
-from bankloom.operators.skew import splittable_join
+from bankloom.operators.sets import stack, stack_labelled
+from bankloom.operators.skew import MAX_SHARES, salt, splittable_join
 from bankloom.storage.scratch import materialize
 
-# A bucket is split once its pairs outnumber by this factor the rows that splitting would create.
-CROWDING_FACTOR = 16
+# Shuffling and sorting one more entry takes about as long as ruling out this many pairs.
+PAIRS_PER_ENTRY = 40
+PAIRS_PER_TASK = 10_000_000
 MAX_DEPTH = 5
-PAIRS_PER_TILE = 1_000_000
 
-# Trigrams that every name gets after its own, so that even the shortest can be split MAX_DEPTH times.
-_FILLERS = [2**62 + number for number in range(MAX_DEPTH)]
 _ROUNDING = 1e-9
 
 
+class _Choice(NamedTuple):
+    depth: int
+    cost: float
+    is_crowded: bool
+
+
 def similar_within(names: DataFrame, threshold: float) -> DataFrame:
     """Pair the distinct values of `text` whose trigram Jaccard similarity reaches the threshold.
 
     Each pair comes once, as `left`, `right` and `similarity`; `left` is the smaller text.
     """
+    names = _rarest_first(names.select("text"), trigrams("text"))
+    size = F.col("size")
 
-    def slack(share_needed: float) -> Column:
-        return F.floor(F.col("size") * (1 - share_needed) + _ROUNDING).cast("int")
-
-    def similarity(shared_after_bucket: Column) -> Column:
-        shared = F.col("depth") + shared_after_bucket - len(_FILLERS)
-        return shared / (F.col("l.size") + F.col("r.size") - shared)
+    def side(share_needed: float, partner_sizes: list[Column]) -> DataFrame:
+        slack = F.floor(size * (1 - share_needed) + _ROUNDING).cast("int")
+        bands = F.sequence(*[F.floor(F.log2(bound)) for bound in partner_sizes])
+        banded = names.withColumn("slack", slack).withColumn("band", F.explode(bands))
+        return banded.withColumn("bucket", F.col("band"))
 
     # The name with fewer trigrams goes on the right, where it can afford to miss fewer.
-    right_is_smaller = F.struct("r.size", "r.text") < F.struct("l.size", "l.text")
-    right_share = 2 * threshold / (1 + threshold)
-    at_best = similarity(F.least(F.size("l.rest"), F.size("r.rest")))
-    # Trigrams that a bucket skipped count as not shared. That is true in the bucket of the pair's
-    # first shared trigrams, and too low in any other, so the greatest value is the right one.
-    at_least = similarity(F.size(F.array_intersect("l.rest", "r.rest")))
-    pair = [F.least("l.text", "r.text").alias("left"), F.greatest("l.text", "r.text").alias("right")]
-    ordered = _rarest_first(names, names, trigrams("text"))
+    larger = side(threshold, [size - F.col("slack"), size])
+    smaller = side(2 * threshold / (1 + threshold), [size, size])
+    right_is_smaller = F.struct("r.size", "r.id") < F.struct("l.size", "l.id")
+    shared = F.size(F.array_intersect("l.grams", "r.grams"))
     return (
-        _candidates(ordered, slack(threshold), slack(right_share))
-        .where((at_best >= threshold) & right_is_smaller & (at_least >= threshold))
-        .groupBy(*pair)
-        .agg(F.max(at_least).alias("similarity"))
+        _candidates(names, larger, smaller, right_is_smaller)
+        .withColumn("shared", shared)
+        .select(
+            F.least("l.text", "r.text").alias("left"),
+            F.greatest("l.text", "r.text").alias("right"),
+            F.expr("shared / (l.size + r.size - shared)").alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold)
     )
 
 
 def within_edit_distance(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
-    """Pair the distinct `text` values of two tables as `left`, `right` and edit `distance`."""
-    padded = F.concat(F.lit("__"), "text", F.lit("__"))
-    trigrams_lost = F.lit(3 * max_distance)
-    distance = F.levenshtein("l.text", "r.text", max_distance)
+    """Pair the distinct `text` values of two tables as `left`, `right` and edit `distance`.
+
+    The left names are filed once per length that a partner could have, so put the fewer there.
+    """
+    sides = stack_labelled({"left": left.select("text"), "right": right.select("text")}, "origin")
+    names = _rarest_first(sides, trigrams(F.concat(F.lit("__"), "text", F.lit("__"))))
+
+    def side(origin: str, reach: int) -> DataFrame:
+        lengths = F.sequence(F.length("text") - reach, F.length("text") + reach)
+        return (
+            names.where(F.col("origin") == origin)
+            .withColumns({"slack": F.lit(3 * max_distance), "band": F.lit(0)})
+            .withColumn("bucket", F.explode(lengths))
+        )
+
     return (
-        _candidates(_rarest_first(left, right, trigrams(padded)), trigrams_lost, trigrams_lost)
-        .where((F.abs(F.length("l.text") - F.length("r.text")) <= max_distance) & (distance >= 0))
-        .select("l.text", "r.text", distance)
+        _candidates(names, side("left", max_distance), side("right", 0), F.lit(True))
+        .select("l.text", "r.text", F.levenshtein("l.text", "r.text", max_distance))
         .toDF("left", "right", "distance")
-        .distinct()
+        .where(F.col("distance") >= 0)
     )
 
 
-def _rarest_first(left: DataFrame, right: DataFrame, grams: Column) -> DataFrame:
-    """Store each distinct text with its trigrams (`rest`) as numbers that sort by frequency."""
-    uses = key_sides(left, right, "text").withColumn("gram", F.explode(grams))
+def _rarest_first(names: DataFrame, grams: Column) -> DataFrame:
+    """Store each distinct name with an `id` and its trigrams, as numbers that sort by frequency.
+
+    Each trigram flips one bit of the `fingerprint`. Two names therefore differ in at least as many
+    trigrams as their fingerprints do in bits, which rules out most pairs in a few instructions.
+    """
+    uses = names.distinct().withColumn("gram", F.explode(grams))
     code = F.conv(F.hex("gram"), 16, 10).cast("bigint")
     # With the padding character, folded text has at most 37 ** 3 different trigrams.
     ranks = F.broadcast(uses.groupBy("gram").agg((F.count("*") * 2**24 + code).alias("rank")))
-    ordered = F.concat(F.sort_array(F.collect_list("rank")), F.lit(_FILLERS))
-    names = uses.join(ranks, "gram").groupBy("text", "in_left", "in_right")
-    return materialize(names.agg(F.count("*").alias("size"), ordered.alias("rest")), "trigrams")
-
-
-def _candidates(names: DataFrame, left_slack: Column, right_slack: Column) -> DataFrame:
-    """Join the left names (`l`) to the right names (`r`) that share a bucket with them."""
-    sides = {
-        "left": names.where("in_left").withColumn("slack", left_slack),
-        "right": names.where("in_right").withColumn("slack", right_slack),
-    }
-    entries = stack_labelled(sides, "side").withColumn("bucket", F.lit(0))
-    filed = []
-    for depth in range(1, MAX_DEPTH + 1):
-        entries = _file_one_deeper(entries)
-        buckets = materialize(_measure_buckets(entries, may_split=depth < MAX_DEPTH), "buckets")
-        settled = buckets.where(~F.col("crowded")).withColumn("depth", F.lit(depth))
-        filed.append(splittable_join(entries, settled, ["bucket"]))
-        crowded = buckets.where("crowded").select("bucket")
-        if crowded.isEmpty():
-            break
-        entries = splittable_join(entries, crowded, ["bucket"], "left_semi")
-
-    entries = stack(filed)
-    own_tile = F.pmod(F.xxhash64("text"), "tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    left = entries.where(F.col("side") == "left").withColumn("tile", own_tile)
-    right = entries.where(F.col("side") == "right").withColumn("tile", every_tile)
-    return left.alias("l").join(right.alias("r"), ["depth", "bucket", "tile"])
-
-
-def _file_one_deeper(entries: DataFrame) -> DataFrame:
-    """File each entry under every trigram that could be the next one it shares with a partner."""
-    choices = F.posexplode(F.slice("rest", 1, F.col("slack") + 1)).alias("skipped", "gram")
-    return entries.select("*", choices).select(
-        "side",
-        "text",
-        "size",
-        F.xxhash64("bucket", "gram").alias("bucket"),
-        (F.col("slack") - F.col("skipped")).alias("slack"),
-        F.slice("rest", F.col("skipped") + 2, F.size("rest")).alias("rest"),
+    described = uses.join(ranks, "gram").groupBy(*names.columns).agg(
+        F.count("*").alias("size"),
+        F.sort_array(F.collect_list("rank")).alias("grams"),
+        F.expr("bit_xor(shiftleft(1L, hash(gram) & 63))").alias("fingerprint"),
     )
+    return materialize(described.withColumn("id", F.monotonically_increasing_id()), "trigrams")
 
 
-def _measure_buckets(entries: DataFrame, may_split: bool) -> DataFrame:
-    """List the buckets that have names from both sides, and how to go on with each."""
-    left_names = F.count_if(F.col("side") == "left").cast("double")
-    pairs = F.col("left_names") * (F.col("names") - F.col("left_names"))
-    return (
-        entries.groupBy("bucket")
-        .agg(
-            F.count("*").alias("names"),
-            left_names.alias("left_names"),
-            F.sum(F.col("slack") + 1).alias("rows_if_split"),
-        )
-        .where(pairs > 0)
-        .select(
-            "bucket",
-            ((pairs > CROWDING_FACTOR * F.col("rows_if_split")) & may_split).alias("crowded"),
-            F.ceil(F.least(pairs / PAIRS_PER_TILE, "left_names")).alias("tiles"),
-        )
+def _candidates(names: DataFrame, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+    """Return, as structs `l` and `r`, a superset of the pairs that are within each other's slack.
+
+    Both sides are rows of `names` with their `slack`, a `bucket` that partners must start out in,
+    and one of a few `band`s, each of which is filed to a depth of its own.
+    """
+    both = stack_labelled({"left": left, "right": right}, "side")
+    choices = _choose_depths(both)
+    bands_by_depth = {1: []}
+    for band, choice in choices.items():
+        bands_by_depth.setdefault(choice.depth, []).append(band)
+    entries = stack(
+        _filed(both.where(F.col("band").isin(bands)), depth)
+        for depth, bands in bands_by_depth.items()
+    )
+
+    left, right = [entries.where(F.col("side") == side) for side in ("left", "right")]
+    keys = ["bucket"]
+    if any(choice.is_crowded for choice in choices.values()):
+        left, right = salt(left, right, keys, ["id"], _crowded_buckets(entries))
+        keys = [*keys, "_salt"]
+
+    may_be_close = F.expr("""
+        bit_count(l.fingerprint ^ r.fingerprint) <= l.slack + r.slack
+        AND l.size - r.size BETWEEN -r.slack AND l.slack
+    """)
+    # Spark's size estimate ignores how often a name is filed, and could lead it to broadcast.
+    pairs = left.alias("l").join(right.hint("merge").alias("r"), keys).where(may_be_close & wanted)
+    pairs = pairs.select("l.id", "r.id").toDF("l_id", "r_id").distinct()
+    for side in ("l", "r"):
+        details = names.select("id", F.struct("text", "size", "grams")).toDF(f"{side}_id", side)
+        pairs = splittable_join(pairs, details, [f"{side}_id"])
+    return pairs
+
+
+def _filed(names: DataFrame, depth: int) -> DataFrame:
+    """File each name under every run of `depth` trigrams that could be the first it shares."""
+    # Every name ends in the same fillers, so that even the shortest can be filed at any depth.
+    tokens = F.concat("grams", F.sequence(F.lit(-1), F.lit(-depth)))
+    entries = names.withColumns(
+        {"rest": F.slice(tokens, 1, F.col("slack") + depth), "skips_left": F.col("slack")}
+    )
+    choices = F.posexplode(F.slice("rest", 1, F.col("skips_left") + 1)).alias("skipped", "gram")
+    for _ in range(depth):
+        entries = entries.select("*", choices).withColumns(
+            {
+                "bucket": F.xxhash64("bucket", "gram"),
+                "skips_left": F.col("skips_left") - F.col("skipped"),
+                "rest": F.slice("rest", F.col("skipped") + 2, F.size("rest")),
+            }
+        ).drop("skipped", "gram")
+    return entries
+
+
+def _bucket_sizes(entries: DataFrame) -> DataFrame:
+    left, right = [F.count_if(F.col("side") == side).cast("double") for side in ("left", "right")]
+    return entries.groupBy("band", "bucket").agg(
+        (left * right).alias("pairs"),
+        F.count("*").alias("entries"),
+        F.sum(F.col("skips_left") + 1).alias("entries_if_deeper"),
     )
+
+
+def _choose_depths(names: DataFrame) -> dict[int, _Choice]:
+    """Measure each band at increasing depths, for as long as that could make its join cheaper."""
+    best: dict[int, _Choice] = {}
+    for depth in range(1, MAX_DEPTH + 1):
+        bands = _bucket_sizes(_filed(names, depth)).groupBy("band").agg(
+            F.sum(F.col("pairs") + PAIRS_PER_ENTRY * F.col("entries")),
+            F.sum(PAIRS_PER_ENTRY * F.col("entries_if_deeper")),
+            F.max("pairs") > PAIRS_PER_TASK,
+        )
+        promising = []
+        for band, cost, least_cost_if_deeper, is_crowded in bands.collect():
+            if band not in best or cost < best[band].cost:
+                best[band] = _Choice(depth, cost, is_crowded)
+                # Measuring the next depth costs about as much again as filing at it.
+                if 2 * least_cost_if_deeper < cost:
+                    promising.append(band)
+        if not promising:
+            break
+        names = names.where(F.col("band").isin(promising))
+    return best
+
+
+def _crowded_buckets(entries: DataFrame) -> DataFrame:
+    """List the largest buckets as hot keys. Any beyond the limit are joined whole, each by a task."""
+    slices = F.least(F.ceil(F.col("pairs") / PAIRS_PER_TASK), F.lit(MAX_SHARES)).cast("int")
+    largest = _bucket_sizes(entries).where(slices > 1).orderBy(F.desc("pairs"), "bucket")
+    return largest.limit(MAX_SHARES).select(F.struct("bucket"), slices)

@@ -78,7 +78,7 @@ def salted_join(
     """
     if is_broadcast_size(partners):
         return splittable_join(rows, partners, on, how, condition)
-    rows, partners = _salt(rows, partners, on, spread_by)
+    rows, partners = salt(rows, partners, on, spread_by, hot_keys(rows, on))
     joined = splittable_join(rows, partners, [*on, "_salt"], how, condition)
     return joined.drop("_slices", "_salt")
 
@@ -93,7 +93,7 @@ def salted_left_join(
     if is_broadcast_size(rows):
         return splittable_join(partners, rows, on, "left")
     keyed = rows.dropna(subset=list(on)).withColumn("_matched", F.lit(True))
-    rows, partners = _salt(keyed, partners, on, spread_by)
+    rows, partners = salt(keyed, partners, on, spread_by, hot_keys(keyed, on))
     # A hot key has rows, so a slice of it that got none does not make its partners unmatched.
     return (
         splittable_join(partners, rows, [*on, "_salt"], "left")
@@ -108,11 +108,18 @@ def is_broadcast_size(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _salt(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+def salt(
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    hot: DataFrame,
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row one `_salt` of its key, and each partner all of them."""
-    hot = F.broadcast(hot_keys(rows, on))
+    """Give each row one `_salt` of its key, and each partner all of them.
+
+    `hot` has at most `MAX_SHARES` rows, each with a key as a struct and its number of slices.
+    """
+    hot = F.broadcast(hot.toDF("_hot_key", "_slices"))
     is_hot = _whole_key(on) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))
     one_salt = F.pmod(F.xxhash64(*spread_by), slices).cast("int")

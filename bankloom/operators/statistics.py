@@ -46,7 +46,8 @@ def median_and_deviation(
         )
         .agg(F.sum("weight").alias("weight"))
     )
-    return _median(distances, fits_tasks).select("peers.*", F.col("median").alias("deviation"))
+    deviations = materialize(_median(distances, fits_tasks), "deviations")
+    return deviations.select("peers.*", F.col("median").alias("deviation"))
 
 
 def sigma_clip(

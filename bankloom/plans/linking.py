@@ -95,15 +95,15 @@ def recover_garbled_names(banks: DataFrame, complaints: DataFrame) -> DataFrame:
     damage = F.regexp_replace("pattern", f"[^{REPLACEMENT_CHARACTER}]", ".").alias("damage")
     layouts = garbled.select(outline("pattern"), damage).distinct()
 
-    spellings = complaints.select("instituicao_financeira").distinct()
-    known = spellings.select(group_name_key().alias("name")).distinct().where(~is_garbled("name"))
+    spellings = complaints.select(F.col("instituicao_financeira").alias("name")).distinct()
+    known = spellings.where(~is_garbled("name")).withColumn("name", group_name_key("name")).distinct()
     damaged_letters = F.zip_with(
         F.split("name", ""),
         F.split("damage", ""),
         lambda letter, mark: F.when(mark == REPLACEMENT_CHARACTER, mark).otherwise(letter),
     )
     fits = (
-        splittable_join(known.select("name", outline("name")), layouts, ["outline"])
+        enrich(known.select("name", outline("name")), layouts, ["outline"])
         .groupBy(F.array_join(damaged_letters, "").alias("pattern"))
         .agg(
             F.count("*").alias("candidates"),

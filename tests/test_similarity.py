@@ -10,11 +10,12 @@ from tests.comparing import assert_rows
 from tests.made_up import frame
 
 
-@pytest.fixture(params=["usual buckets", "every bucket split and tiled"])
+@pytest.fixture(params=["depth as measured", "deep and salted"])
 def bucket_limits(request, monkeypatch):
-    if request.param != "usual buckets":
-        monkeypatch.setattr(similarity, "CROWDING_FACTOR", 0)
-        monkeypatch.setattr(similarity, "PAIRS_PER_TILE", 5)
+    if request.param == "deep and salted":
+        choices = {band: similarity._Choice(3 + band % 3, 0, True) for band in range(6)}
+        monkeypatch.setattr(similarity, "_choose_depths", lambda names: choices)
+        monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 20)
 
 
 def misspelt_names(seed: int) -> list[str]:
