@@ -8,7 +8,7 @@ from bankloom.jobs.inputs import Inputs
 from bankloom.operators import profiling
 from bankloom.operators.filters import search
 from bankloom.operators.ordering import first_rows
-from bankloom.plans import coverage, quality
+from bankloom.plans import coverage, indexes, quality
 from bankloom.sources.feeds import DELIMITED_FEEDS
 from bankloom.sources.tables import read_as_stored
 
@@ -82,6 +82,16 @@ def complaint_consistency_checks(spark: SparkSession, data_dir: str) -> DataFram
     return quality.consistency_checks(Inputs(spark, data_dir)["complaints"])
 
 
+def index_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute each complaint index from the line's counts, and list those that differ."""
+    return indexes.mismatches(Inputs(spark, data_dir)["complaints"])
+
+
+def misread_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the complaint totals whose thousands dot the delivery layer takes for a decimal point."""
+    return quality.misread_totals(Inputs(spark, data_dir)["complaints"])
+
+
 def audit_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20) -> DataFrame:
     """Draw a repeatable sample of lines from each source file and kind of reporter."""
     return quality.audit_sample(Inputs(spark, data_dir)["complaints"], per_stratum)
@@ -123,6 +133,12 @@ def unmatched_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.unmatched_employers(inputs.trusted_employers(), inputs.trusted_banks())
 
 
+def denylist_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spellings of denied employers that slip past the exact deny list."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.denylist_near_misses(inputs.trusted_employers(), inputs["employer_denylist"])
+
+
 def compare_employer_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each employer whether the two feeds match it to the same bank."""
     inputs = Inputs(spark, data_dir)
@@ -164,6 +180,8 @@ JOBS = (
     cleaning_audit,
     dedupe_complaints,
     complaint_consistency_checks,
+    index_mismatches,
+    misread_totals,
     audit_sample,
     key_coverage,
     common_bank_ids,
@@ -171,6 +189,7 @@ JOBS = (
     id_padding_impact,
     employer_match_rate,
     unmatched_employers,
+    denylist_near_misses,
     compare_employer_feeds,
     duplicate_join_keys,
     enrichment_coverage,

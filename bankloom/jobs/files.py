@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankloom import model
 from bankloom.jobs.inputs import Inputs
-from bankloom.operators.sets import stack_labelled
+from bankloom.operators.sets import stack, stack_labelled
 from bankloom.plans import files
 from bankloom.sources import feeds
 from bankloom.storage.scratch import materialize
@@ -45,6 +45,13 @@ def repair_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).archive().headers(feeds.COMPLAINTS, [feeds.OLD_COMPLAINTS])
 
 
+def ragged_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines with missing or surplus cells, which the readers silently fill or cut."""
+    archive = Inputs(spark, data_dir).archive()
+    older = {feeds.COMPLAINTS: [feeds.OLD_COMPLAINTS]}
+    return stack(archive.ragged_lines(feed, older.get(feed, [])) for feed in feeds.DELIMITED_FEEDS)
+
+
 def file_load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each file's size, checksum and line count, and say whether it is ready to load."""
     measured = files.measure_files(Inputs(spark, data_dir)["source_files"])
@@ -58,5 +65,6 @@ JOBS = (
     stack_complaint_layouts,
     read_mapping_files,
     repair_file_headers,
+    ragged_file_lines,
     file_load_manifest,
 )

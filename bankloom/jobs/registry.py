@@ -29,6 +29,11 @@ def read_registry_pages(
     return stored
 
 
+def unreadable_registry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the saved responses that must be downloaded again, and what is wrong with each."""
+    return json_documents.unreadable_responses(Inputs(spark, data_dir)["registry_pages"])
+
+
 def save_name_mapping(pages: DataFrame, path: str) -> DataFrame:
     """Replace the JSON Lines at `path` by each id's last name in the responses, and read it back."""
     received = Tally(json_documents.registry_records(pages))
@@ -64,6 +69,7 @@ def official_name_at_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOBS = (
     read_registry_pages,
+    unreadable_registry_pages,
     build_name_mapping,
     registry_name_history,
     registry_snapshot_diff,

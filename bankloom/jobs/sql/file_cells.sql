@@ -2,7 +2,7 @@
 WITH numbered AS (
     SELECT
         file_id, feed, file_name,
-        CASE WHEN feed = 'banks' THEN chr(9) WHEN starts_with(feed, 'employers') THEN '|' ELSE ';' END
+        CASE WHEN feed = 'banks' THEN chr(9) WHEN feed LIKE 'employers%' THEN '|' ELSE ';' END
             AS sep,
         unnest(lines) AS line,
         generate_subscripts(lines, 1) AS line_no
@@ -11,7 +11,7 @@ WITH numbered AS (
         AND NOT (starts_with(feed, 'complaints') AND contains(file_name, 'nao_ha_dados'))
 )
 SELECT
-    file_id, feed, file_name, line_no,
+    file_id, feed, file_name, line_no, line,
     [
         nullif(CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '\"', '"') ELSE cell END, '')
         FOR cell IN regexp_extract_all(

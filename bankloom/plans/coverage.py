@@ -12,11 +12,12 @@ from bankloom import model
 from bankloom.functions.ids import pad_key
 from bankloom.functions.names import bank_name_key, employer_name_key
 from bankloom.functions.reports import is_group, is_institution
-from bankloom.functions.text import has_value, strip
+from bankloom.functions.text import fold, has_value, strip
 from bankloom.operators import sets
 from bankloom.operators.aggregates import group_sizes
 from bankloom.operators.joins import enrich, enrich_from_each, unmatched
 from bankloom.operators.profiling import count_where
+from bankloom.operators.skew import splittable_join
 from bankloom.plans import delivery, totals
 
 
@@ -101,6 +102,16 @@ def unmatched_employers(employers: DataFrame, banks: DataFrame) -> DataFrame:
     return unmatched(keyed, banks.select(bank_name_key().alias("name")), ["name"]).drop("name")
 
 
+def denylist_near_misses(employers: DataFrame, denylist: DataFrame) -> DataFrame:
+    """Count the trusted employers that are on the deny list but for case, accents or spacing."""
+    folded = fold("employer_name").alias("folded")
+    denied = denylist.groupBy(folded).agg(F.min("employer_name").alias("denied_name"))
+    spellings = group_sizes(employers, ["employer_name"]).select("*", folded)
+    return splittable_join(spellings, denied.where(F.col("folded") != ""), ["folded"]).select(
+        "employer_name", "denied_name", "row_count"
+    )
+
+
 def duplicate_join_keys(banks: DataFrame, employers: DataFrame) -> DataFrame:
     """List the keys of trusted banks and employers that more than one row holds."""
     keys = {

@@ -1,6 +1,6 @@
 """The complaint index of raw lines among their peers: rankings, outliers and typical values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions import reports
@@ -13,6 +13,9 @@ from bankloom.operators.statistics import median_and_deviation, sigma_clip
 # Lines are compared with those of the same quarter and size category.
 PEERS = ("period", "categoria")
 
+# Indexes are published with two decimals.
+INDEX_PRECISION = 0.01
+
 
 def indexed_lines(complaints: DataFrame) -> DataFrame:
     """Keep the lines with a readable index, and make `indice` that number."""
@@ -54,6 +57,27 @@ def outliers(complaints: DataFrame, max_deviations: float) -> DataFrame:
     )
 
 
+def mismatches(complaints: DataFrame) -> DataFrame:
+    """List the published indexes that the line's own counts do not bear out.
+
+    The index is the number of upheld complaints per million customers. The `likely_cause` of a
+    difference is a `lost_comma`, a `wrong_sign`, or `unknown`.
+    """
+    upheld, customers = map(reports.complaint_count, ["qtd_procedentes", "clientes_total"])
+
+    def is_explained_by(factor: float) -> Column:
+        return F.abs(F.col("indice") / factor - F.col("recomputed")) < INDEX_PRECISION
+
+    cause = F.when(is_explained_by(100), "lost_comma").when(is_explained_by(-1), "wrong_sign")
+    return (
+        indexed_lines(complaints)
+        .withColumn("recomputed", F.try_divide(upheld * 1e6, customers))
+        .select("line_id", "source_file", "indice", "recomputed")
+        .where(~is_explained_by(1))
+        .withColumn("likely_cause", cause.otherwise("unknown"))
+    )
+
+
 def clipped_baseline(complaints: DataFrame, sigmas: float) -> DataFrame:
     """Return each size category's mean index after extreme values are removed until none is left."""
     clipped = sigma_clip(indexed_lines(complaints), ["categoria"], "indice", sigmas)

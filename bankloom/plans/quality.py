@@ -10,6 +10,7 @@ from bankloom.operators.aggregates import group_sizes
 from bankloom.operators.ordering import number_rows, top_per_group
 from bankloom.operators.profiling import compare_counts
 from bankloom.operators.sets import stack_labelled
+from bankloom.plans.totals import delivered_total
 
 # The counts that should add up to `qtd_total`.
 TOTAL_PARTS = ("qtd_procedentes", "qtd_outras", "qtd_nao_reguladas")
@@ -80,6 +81,21 @@ def consistency_checks(complaints: DataFrame) -> DataFrame:
     )
 
 
+def misread_totals(complaints: DataFrame) -> DataFrame:
+    """List the lines whose total has a thousands dot, and so counts differently in the two jobs.
+
+    Staging reads `1.234` as 1234. The delivery layer reads it as 1.234, and `1.234.567` not at all.
+    """
+    readings = complaints.where(F.col("qtd_total").contains(".")).select(
+        "line_id",
+        "source_file",
+        "qtd_total",
+        reports.complaint_count().alias("staged_total"),
+        delivered_total().alias("delivered_total"),
+    )
+    return readings.where(~F.col("staged_total").eqNullSafe(F.col("delivered_total")))
+
+
 def daily_quality(complaints: DataFrame) -> DataFrame:
     """Count raw lines per day received, and those without id, without index or overdue.
 

@@ -118,6 +118,18 @@ class ArchivedDelivery:
             .select("file_id", *columns)
         )
 
+    def ragged_lines(self, feed: Feed, also: Sequence[str] = ()) -> DataFrame:
+        """List the data lines that have more or fewer cells than their file's header."""
+        files = self.files_of(feed, also).withColumn(
+            "header_cells", F.size(split_cells(header_line(feed.charset), feed.separator))
+        )
+        return (
+            data_lines(files, feed.charset)
+            .withColumn("line_cells", F.size(split_cells(F.col("line"), feed.separator)))
+            .where(F.col("line_cells") != F.col("header_cells"))
+            .select("file_id", "feed", "file_name", "line_id", "header_cells", "line_cells", "line")
+        )
+
     def headers(self, feed: Feed, also: Sequence[str] = ()) -> DataFrame:
         """List each file's usable column names, with misread dashes repaired."""
         cells = F.split(header_line(feed.charset), re.escape(feed.separator))

@@ -21,7 +21,7 @@ class Feed:
     """A kind of delimited file that starts with a header and whose cells are bound by position.
 
     Attributes:
-        skip_marker: Files whose name contains this text are left out.
+        skip_marker: Files whose name or path contains this text are left out.
     """
 
     name: str

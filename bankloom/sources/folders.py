@@ -34,17 +34,16 @@ def read_delimited(
     """Read files of an undeclared layout as text columns, named by their repaired header.
 
     Each path or glob stands for files of one layout; several are stacked by column name. Columns
-    without a header are dropped, and so are files whose name contains `skip_marker`.
+    without a header are dropped, and so are files whose path contains `skip_marker`. Without any
+    file, the result has neither rows nor columns.
     """
-    layouts = []
+    layouts = [spark.range(0).select()]
     for path in _as_list(paths):
-        files = map(unquote, spark.read.text(path).inputFiles())
-        files = [file for file in files if not skip_marker or skip_marker not in _file_name(file)]
+        files = map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles())
+        files = [file for file in files if not (skip_marker and skip_marker in file)]
         if files:
             rows = spark.read.csv(files, sep=separator, encoding=_java_name(charset), header=True)
             layouts.append(repair_headers(drop_unnamed(rows)))
-    if not layouts:
-        raise FileNotFoundError(f"no file with data in {paths}")
     return stack(layouts)
 
 
@@ -55,7 +54,7 @@ def read_responses(spark: SparkSession, paths: Paths) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderDelivery:
-    """Delivered files, given as paths, folders or globs by the name of their feed.
+    """Delivered files, given by the name of their feed as files, globs or folders with subfolders.
 
     A file's path serves as its `file_id`, so of two files the one that sorts last is the later.
     Files are optional: a feed without paths, or a path that matches nothing, gives no rows.
@@ -76,9 +75,10 @@ class FolderDelivery:
             sep=feed.separator,
             encoding=_java_name(feed.charset),
             header=True,
+            recursiveFileLookup=True,
         )
         if feed.skip_marker:
-            cells = cells.where(~F.col("_metadata.file_name").contains(feed.skip_marker))
+            cells = cells.where(~F.col("_metadata.file_path").contains(feed.skip_marker))
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         return cells.select(
             F.col("_metadata.file_path").alias("file_id"),
@@ -87,6 +87,17 @@ class FolderDelivery:
             *feed.cells,
         )
 
+    def lines_by_header(self, feed: Feed, headers: Mapping[str, str]) -> DataFrame:
+        """Return the text cells of each data line, where each of the feed's paths has one layout.
+
+        `headers` maps the columns wanted to their headers. A column that a layout lacks is null.
+        """
+        paths = _existing(self.spark, self.paths.get(feed.name, []))
+        rows = read_delimited(self.spark, paths, feed.separator, feed.charset, feed.skip_marker)
+        absent = F.lit(None).cast("string")
+        cells = [rows[header] if header in rows.columns else absent for header in headers.values()]
+        return rows.select(cells).toDF(*headers)
+
     def name_mapping(self) -> DataFrame:
         """Return the official name of each id in the mapping files; the latest entry wins.
 
@@ -99,7 +110,7 @@ class FolderDelivery:
 
 
 def _whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    documents = spark.read.text(_existing(spark, paths), wholetext=True)
+    documents = spark.read.text(_existing(spark, paths), wholetext=True, recursiveFileLookup=True)
     return documents.select("_metadata.file_path", "value")
 
 
@@ -111,10 +122,6 @@ def _as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _file_name(path: str) -> str:
-    return path.rsplit("/", 1)[-1]
-
-
 def _java_name(charset: str) -> str:
     """Resolve aliases such as `latin1`, which Spark's reader does not accept."""
     return {"iso8859-1": LATIN_1, "utf-8": UTF_8}.get(codecs.lookup(charset).name, charset)

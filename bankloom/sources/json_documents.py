@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.functions import ColumnOrName
+from bankloom.functions.text import has_value
 from bankloom.model import MAPPING_CELLS
 from bankloom.operators.aggregates import last_per_key
 from bankloom.sources.tables import text_schema
@@ -51,6 +52,16 @@ def registry_records(pages: DataFrame) -> DataFrame:
     return unnest_records(pages, response_records())
 
 
+def unreadable_responses(pages: DataFrame) -> DataFrame:
+    """List the pages whose response is `missing`, `not_json`, or JSON with `no_records` array."""
+    problem = (
+        F.when(~has_value("response_json"), "missing")
+        .when(F.isnull(parse_document("response_json", "variant")), "not_json")
+        .otherwise("no_records")
+    )
+    return pages.where(F.isnull(response_records())).select("page_id", problem.alias("problem"))
+
+
 def mapping_entries(documents: DataFrame, text: Column, order_by: Sequence[str]) -> DataFrame:
     """Turn JSON objects from id to name into one row per id.
 

@@ -41,13 +41,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Run a statement, and return its columns with their Spark types, and its rows."""
+    with connect(data_dir) as connection:
+        result = connection.sql(sql)
+        types = [SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows of a statement."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(sql)
-        types = [SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_rows(result, expected.fetchall())
+    columns, rows = sql_result(sql, data_dir)
+    assert result.dtypes == columns
+    assert_rows(result, rows)
 
 
 def executed_plan(result: DataFrame) -> str:

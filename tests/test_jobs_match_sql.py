@@ -1,29 +1,36 @@
 """Every job with an exact result returns the columns and rows of the SQL that restates it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bankloom.jobs import sql
 from bankloom.jobs.catalog import JOBS
-from tests.comparing import assert_matches_sql
-
-each_exact_job = pytest.mark.parametrize("job", [job for job in JOBS if sql.has_statement(job)])
-
-
-def check(spark, job, data_dir):
-    assert_matches_sql(JOBS[job](spark, data_dir), sql.statement(job), data_dir)
-
-
-@each_exact_job
-def test_on_the_sample_tables(spark, job, sample_dir):
-    check(spark, job, sample_dir)
-
-
-@each_exact_job
-@pytest.mark.usefixtures("no_broadcast")
-def test_on_awkward_rows_with_the_plans_for_large_tables(spark, job, awkward_dir):
-    check(spark, job, awkward_dir)
-
-
-@each_exact_job
-def test_on_empty_tables(spark, job, empty_dir):
-    check(spark, job, empty_dir)
+from tests.comparing import assert_rows, sql_result
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start all selected jobs, several at a time: on small tables each keeps only one core busy."""
+    # The awkward rows go through the plans for tables that are too large to broadcast.
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def run(job, tables, data_dir):
+        result = JOBS[job](shuffling if tables == "awkward_dir" else spark, data_dir)
+        return result.dtypes, result.collect()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if sql.has_statement(job)])
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_job_matches_its_sql(request, results, job, tables):
+    expected_columns, expected_rows = sql_result(sql.statement(job), request.getfixturevalue(tables))
+    columns, rows = results[job, tables].result()
+    assert columns == expected_columns
+    assert_rows(rows, expected_rows)
