@@ -1,4 +1,4 @@
-"""The command line. A job that fails raises its error, so the process ends with a failure status."""
+"""The command line. A job's error is not caught, so it ends the process with a failure status."""
 
 import argparse
 import inspect
@@ -64,7 +64,8 @@ def _load_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> DataF
 
 
 def _build_mapping(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return registry.save_name_mapping(folders.read_responses(spark, arguments.responses), arguments.to)
+    pages = folders.read_responses(spark, arguments.responses)
+    return registry.save_name_mapping(pages, arguments.to)
 
 
 def _delivery(
@@ -109,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_files(command, _LAYER_FEEDS)
     command.add_argument("--deny", nargs="+", default=[], metavar="NAME", help="employers to drop")
 
-    command = add_command("warehouse", _load_warehouse, "load the typed tables from delivered files")
+    command = add_command("warehouse", _load_warehouse, "load typed tables from delivered files")
     _add_files(command, _WAREHOUSE_FEEDS)
     command.add_argument("--strict", action="store_true", help="fail if any line is rejected")
     command.add_argument("--append", action="store_true", help="keep the lines staged earlier")

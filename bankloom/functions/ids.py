@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bankloom.functions import ColumnOrName
-from bankloom.functions.text import strip
+from bankloom.functions.text import strip_to_null
 from bankloom.model import ID_WIDTH
 
 Overflow = Literal["keep", "first", "last"]
@@ -18,13 +18,11 @@ def pad_key(key: ColumnOrName, width: int = ID_WIDTH, overflow: Overflow = "keep
     A null or blank id gives null rather than all zeros, which is a real institution's id. An id
     longer than `width` stays whole (`keep`) or is cut to its `first` or `last` characters.
     """
-    key = strip(key)
+    key = strip_to_null(key)
     if overflow == "keep":
-        padded = F.lpad(key, F.greatest(F.length(key), F.lit(width)), "0")
-    elif overflow == "first":
-        padded = F.lpad(key, width, "0")
-    elif overflow == "last":
-        padded = F.lpad(F.substring(key, -width, width), width, "0")
-    else:
-        raise ValueError(f"overflow must be keep, first or last, not {overflow!r}")
-    return F.when(key != "", padded)
+        return F.lpad(key, F.greatest(F.length(key), F.lit(width)), "0")
+    if overflow == "first":
+        return F.lpad(key, width, "0")
+    if overflow == "last":
+        return F.lpad(F.substring(key, -width, width), width, "0")
+    raise ValueError(f"overflow must be keep, first or last, not {overflow!r}")

@@ -69,7 +69,7 @@ def parse_number(text: ColumnOrName, number_format: NumberFormat, strict: bool =
         digits = replace_text(digits, number_format.group)
     if number_format.decimal not in (None, "."):
         digits = replace_text(digits, number_format.decimal, ".")
-    number = digits.cast(number_format.dtype)
+    number = digits.try_cast(number_format.dtype)
     if not strict:
         return number
     failure = F.raise_error(F.concat(F.lit("not a number: "), text))

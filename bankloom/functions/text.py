@@ -27,9 +27,15 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: ColumnOrName) -> Column:
+    """Tell whether the text is empty or only white space; null for null."""
+    # Most text starts with a visible ASCII character, which is much cheaper to see than to strip.
+    return ~as_column(text).between("!", "~") & (strip(text) == "")
+
+
 def has_value(text: ColumnOrName) -> Column:
-    """Tell whether the text holds more than white space. Never null."""
-    return F.isnotnull(text) & (strip(text) != "")
+    """Tell whether the text is neither null nor blank."""
+    return F.isnotnull(text) & ~is_blank(text)
 
 
 def null_tokens(text: ColumnOrName, tokens: Sequence[str]) -> Column:
@@ -40,7 +46,7 @@ def null_tokens(text: ColumnOrName, tokens: Sequence[str]) -> Column:
 
 def strip_to_null(text: ColumnOrName) -> Column:
     """Strip the text, giving null if nothing is left."""
-    return null_tokens(strip(text), [""])
+    return F.nullif(strip(text), F.lit(""))
 
 
 def fill_missing(text: ColumnOrName, placeholder: str) -> Column:

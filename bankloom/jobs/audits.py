@@ -88,7 +88,7 @@ def index_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misread_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the complaint totals whose thousands dot the delivery layer takes for a decimal point."""
+    """List the totals whose thousands dot the delivery layer takes for a decimal point."""
     return quality.misread_totals(Inputs(spark, data_dir)["complaints"])
 
 
@@ -142,7 +142,8 @@ def denylist_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_employer_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each employer whether the two feeds match it to the same bank."""
     inputs = Inputs(spark, data_dir)
-    return coverage.compare_employer_feeds(inputs["employers_by_segment"], inputs["employers_by_id"])
+    by_segment, by_id = inputs["employers_by_segment"], inputs["employers_by_id"]
+    return coverage.compare_employer_feeds(by_segment, by_id)
 
 
 def duplicate_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:

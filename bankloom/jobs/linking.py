@@ -32,7 +32,7 @@ def similar_bank_names(spark: SparkSession, data_dir: str, threshold: float = 0.
 
 
 def recover_garbled_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose spellings from the complaint reports for bank names that the registry cannot repair."""
+    """Propose spellings from the complaint reports for the bank names that stay garbled."""
     inputs = Inputs(spark, data_dir)
     return linking.recover_garbled_names(inputs.trusted_banks(), inputs["complaints"])
 

@@ -23,12 +23,10 @@ def compact_trusted_complaints(
     """Store the trusted complaints by source file, rewrite them as few files, and measure those."""
     target = target or Warehouse.scratch(spark)
     lines = trusted.clean_complaints(Inputs(spark, data_dir)["complaints"], keep=["source_file"])
-    by_file = parquet.write_parquet(lines, target.path("trusted.complaints_by_file"), ["source_file"])
-    compacted = parquet.write_compacted(
-        by_file.drop("source_file"),
-        target.path("trusted.complaints_compacted"),
-        rows_per_file=rows_per_file,
-    )
+    many_files = target.path("trusted.complaints_by_file")
+    few_files = target.path("trusted.complaints_compacted")
+    scattered = parquet.write_parquet(lines, many_files, ["source_file"]).drop("source_file")
+    compacted = parquet.write_compacted(scattered, few_files, rows_per_file=rows_per_file)
     return compacted.agg(
         F.lit(len(compacted.inputFiles())).cast("bigint").alias("data_files"),
         F.count("*").alias("row_count"),
@@ -47,13 +45,14 @@ def store_by_quarter(complaints: DataFrame, path: str) -> DataFrame:
 def drop_repeats_in_quarter(stored: DataFrame, path: str, year: int, quarter: int) -> DataFrame:
     """Rewrite one quarter of `store_by_quarter` with only the first of each set of equal lines."""
     lines = stored.where((F.col("yr") == year) & (F.col("qtr") == quarter))
-    return parquet.replace_partitions(first_per_key(lines, REPORT_CELLS, ["line_id"]), path, QUARTER)
+    first_copies = first_per_key(lines, REPORT_CELLS, ["line_id"])
+    return parquet.replace_partitions(first_copies, path, QUARTER)
 
 
 def rewrite_one_quarter(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
-    """Store the complaints by quarter, rid the latest of repeats, and count each quarter's lines."""
+    """Store the complaints by quarter, rid the latest of repeats, and measure each quarter."""
     path = (target or Warehouse.scratch(spark)).path("raw.complaints_by_quarter")
     stored = store_by_quarter(Inputs(spark, data_dir)["complaints"], path)
     year, quarter = stored.agg(F.max(F.struct(*QUARTER))).first()[0] or (0, 0)

@@ -3,34 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.jobs.inputs import Inputs
-from bankloom.plans import models
+from bankloom.plans.models.bank_sizes import predict_segments
+from bankloom.plans.models.forecast import forecast_latest_quarter
+from bankloom.plans.models.index_fit import index_regression
+from bankloom.plans.models.match_scores import classify_matches
+from bankloom.plans.models.profiles import rating_profiles
 
 
 def cluster_rating_profiles(spark: SparkSession, data_dir: str, profiles: int = 4) -> DataFrame:
     """Sort employers into workplace profiles by their seven ratings."""
-    return models.rating_profiles(Inputs(spark, data_dir)["employers_by_segment"], profiles)
+    return rating_profiles(Inputs(spark, data_dir)["employers_by_segment"], profiles)
 
 
 def classify_employer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every employer's bank match by what the hand checks teach, to extend the deny list."""
     inputs = Inputs(spark, data_dir)
-    return models.classify_matches(inputs["employers_by_segment"], inputs["match_reviews"])
+    return classify_matches(inputs["employers_by_segment"], inputs["match_reviews"])
 
 
 def predict_missing_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each bank's size segment, for those that lack one, from its name and its reports."""
     inputs = Inputs(spark, data_dir)
-    return models.predict_segments(inputs["banks"], inputs["complaints"])
+    return predict_segments(inputs["banks"], inputs["complaints"])
 
 
 def regress_index_on_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a bank's mean complaint index to all seven of its employer ratings."""
-    return models.index_regression(Inputs(spark, data_dir).summary())
+    return index_regression(Inputs(spark, data_dir).summary())
 
 
 def forecast_quarter_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each reporter's complaints in the latest quarter from the quarters before it."""
-    return models.forecast_latest_quarter(Inputs(spark, data_dir)["complaints"])
+    return forecast_latest_quarter(Inputs(spark, data_dir)["complaints"])
 
 
 JOBS = (

@@ -35,7 +35,7 @@ def unreadable_registry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_name_mapping(pages: DataFrame, path: str) -> DataFrame:
-    """Replace the JSON Lines at `path` by each id's last name in the responses, and read it back."""
+    """Save each id's last name in the responses as JSON Lines at `path`, and read them back."""
     received = Tally(json_documents.registry_records(pages))
     kept = Tally(registry.name_mapping(received.rows, json_documents.RECORD_ORDER))
     stored = json_documents.write_mapping_lines(kept.rows, path)

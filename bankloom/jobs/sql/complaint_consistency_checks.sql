@@ -17,7 +17,8 @@ WITH counts AS (
         tipo IS NULL OR tipo NOT IN ('Banco/financeira', 'Conglomerado') AS unknown_tipo,
         tipo = 'Banco/financeira' AND padded_id IS NULL AS no_id,
         tipo = 'Conglomerado'
-            AND regexp_full_match(coalesce(instituicao_financeira, ''), '[\pZ\t-\r\x85]*') AS no_name,
+            AND regexp_full_match(coalesce(instituicao_financeira, ''), '[\pZ\t-\r\x85]*')
+            AS no_name,
         is_dated IS NOT TRUE AS bad_period
     FROM parsed_complaints
     LEFT JOIN counts USING (line_id)

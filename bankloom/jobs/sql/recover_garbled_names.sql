@@ -8,7 +8,8 @@ WITH garbled AS (
     JOIN known ON length(name) = length(name_key)
         AND regexp_replace(name, '[^A-Z]', '', 'g') = regexp_replace(name_key, '[^A-Z]', '', 'g')
     WHERE list_bool_and([
-        CASE WHEN name_key[i] = chr(65533) THEN unicode(name[i]) > 127 ELSE name[i] = name_key[i] END
+        CASE WHEN name_key[i] = chr(65533) THEN unicode(name[i]) > 127
+            ELSE name[i] = name_key[i] END
         FOR i IN generate_series(1, length(name))
     ])
 )

@@ -5,5 +5,6 @@ WITH spellings AS (
 )
 SELECT term, source_name, cnpj, spelling, count(*) AS row_count
 FROM spellings
-JOIN (VALUES ('zorvante'), ('quelmarã'), ('uldramir')) terms (term) ON contains(lower(spelling), term)
+JOIN (VALUES ('zorvante'), ('quelmarã'), ('uldramir')) terms (term)
+    ON contains(lower(spelling), term)
 GROUP BY ALL

@@ -56,7 +56,7 @@ def merge_bank_list(
 
 
 def complaint_history(target: Warehouse) -> VersionedTable:
-    """Open the merged complaint lines. They are kept by quarter, and malformed quarters together."""
+    """Open the merged complaint lines, kept by quarter with all malformed quarters together."""
     return target.versioned("current.complaints", part=F.coalesce(report_period(), F.lit(-1)))
 
 

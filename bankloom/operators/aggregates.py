@@ -1,12 +1,11 @@
 """Reductions to one row per key. Each combines rows before the shuffle, so hot keys cost little."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
@@ -30,7 +29,13 @@ def group_sizes(rows: DataFrame, keys: Sequence[str], name: str = "row_count") -
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def _one_per_key(rows, keys, order_by, count_as, pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    count_as: str | None,
+    pick: Callable[[Column, Column], Column],
+) -> DataFrame:
     others = [column for column in rows.columns if column not in keys]
     winner = pick(F.struct(*others), F.struct(*order_by)).alias("_winner")
     counts = [count_as] if count_as else []

@@ -69,13 +69,13 @@ def accepted_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def rejected_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Return the other rows as given, with a `problems` array that describes each bad cell."""
+
+    def problem(field: Field) -> Column:
+        return F.struct(F.lit(field.name), field.name, F.lit(field.reason)).cast(_PROBLEM)
+
     validity = _validity(fields)
-    problems = [
-        F.when(~is_valid, F.struct(F.lit(field.name), field.name, F.lit(field.reason)).cast(_PROBLEM))
-        for field, is_valid in validity.items()
-    ]
-    listed = F.array_compact(F.array(*problems).cast(f"array<{_PROBLEM}>"))
-    return lines.where(~_all(validity.values())).withColumn("problems", listed)
+    problems = F.array(*[F.when(~is_valid, problem(field)) for field, is_valid in validity.items()])
+    return lines.where(~_all(validity.values())).withColumn("problems", F.array_compact(problems))
 
 
 def _validity(fields: Sequence[Field]) -> dict[Field, Column]:

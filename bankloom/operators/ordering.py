@@ -50,12 +50,13 @@ def running_total(
     ).withColumn("_slice", F.struct(*groups, "_range"))
 
     whole_group = Window.partitionBy(*groups)
+    before = F.sum("_weight").over(whole_group.orderBy("_range")) - F.col("_weight")
     slices = (
         ranged.groupBy(*groups, "_range")
         .agg(F.sum(weight).alias("_weight"))
         .select(
             F.struct(*groups, "_range").alias("_slice"),
-            (F.sum("_weight").over(whole_group.orderBy("_range")) - F.col("_weight")).alias("_base"),
+            before.alias("_base"),
             F.sum("_weight").over(whole_group).alias("group_total"),
         )
     )

@@ -23,14 +23,12 @@ def key_sides(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     This takes one aggregation and no join, so a key that repeats a lot is no burden.
     """
     sides = stack_labelled({"left": left.select(key), "right": right.select(key)}, "_side")
-    return (
-        sides.groupBy(key)
-        .agg(
-            F.bool_or(F.col("_side") == "left").alias("in_left"),
-            F.bool_or(F.col("_side") == "right").alias("in_right"),
-        )
-        .where(F.col(key).isNotNull())
-    )
+    # A filter on the key would be pushed below the aggregation, and compute each key twice.
+    flags = [
+        F.bool_or((F.col("_side") == side) & F.isnotnull(key)).alias(f"in_{side}")
+        for side in ("left", "right")
+    ]
+    return sides.groupBy(key).agg(*flags).where(F.col("in_left") | F.col("in_right"))
 
 
 def common_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -100,7 +100,8 @@ def _rarest_first(names: DataFrame, grams: Column) -> DataFrame:
     code = F.conv(F.hex("gram"), 16, 10).cast("bigint")
     # With the padding character, folded text has at most 37 ** 3 different trigrams.
     ranks = F.broadcast(uses.groupBy("gram").agg((F.count("*") * 2**24 + code).alias("rank")))
-    described = uses.join(ranks, "gram").groupBy(*names.columns).agg(
+    per_name = uses.join(ranks, "gram").groupBy(*names.columns)
+    described = per_name.agg(
         F.count("*").alias("size"),
         F.sort_array(F.collect_list("rank")).alias("grams"),
         F.expr("bit_xor(shiftleft(1L, hash(gram) & 63))").alias("fingerprint"),
@@ -151,14 +152,13 @@ def _filed(names: DataFrame, depth: int) -> DataFrame:
         {"rest": F.slice(tokens, 1, F.col("slack") + depth), "skips_left": F.col("slack")}
     )
     choices = F.posexplode(F.slice("rest", 1, F.col("skips_left") + 1)).alias("skipped", "gram")
+    one_deeper = {
+        "bucket": F.xxhash64("bucket", "gram"),
+        "skips_left": F.col("skips_left") - F.col("skipped"),
+        "rest": F.slice("rest", F.col("skipped") + 2, F.size("rest")),
+    }
     for _ in range(depth):
-        entries = entries.select("*", choices).withColumns(
-            {
-                "bucket": F.xxhash64("bucket", "gram"),
-                "skips_left": F.col("skips_left") - F.col("skipped"),
-                "rest": F.slice("rest", F.col("skipped") + 2, F.size("rest")),
-            }
-        ).drop("skipped", "gram")
+        entries = entries.select("*", choices).withColumns(one_deeper).drop("skipped", "gram")
     return entries
 
 
@@ -175,7 +175,8 @@ def _choose_depths(names: DataFrame) -> dict[int, _Choice]:
     """Measure each band at increasing depths, for as long as that could make its join cheaper."""
     best: dict[int, _Choice] = {}
     for depth in range(1, MAX_DEPTH + 1):
-        bands = _bucket_sizes(_filed(names, depth)).groupBy("band").agg(
+        buckets = _bucket_sizes(_filed(names, depth))
+        bands = buckets.groupBy("band").agg(
             F.sum(F.col("pairs") + PAIRS_PER_ENTRY * F.col("entries")),
             F.sum(PAIRS_PER_ENTRY * F.col("entries_if_deeper")),
             F.max("pairs") > PAIRS_PER_TASK,
@@ -194,7 +195,7 @@ def _choose_depths(names: DataFrame) -> dict[int, _Choice]:
 
 
 def _crowded_buckets(entries: DataFrame) -> DataFrame:
-    """List the largest buckets as hot keys. Any beyond the limit are joined whole, each by a task."""
+    """List the largest buckets as hot keys. The others are joined whole, each by a task."""
     slices = F.least(F.ceil(F.col("pairs") / PAIRS_PER_TASK), F.lit(MAX_SHARES)).cast("int")
     largest = _bucket_sizes(entries).where(slices > 1).orderBy(F.desc("pairs"), "bucket")
     return largest.limit(MAX_SHARES).select(F.struct("bucket"), slices)

@@ -117,8 +117,10 @@ def salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row one `_salt` of its key, and each partner all of them.
 
-    `hot` has at most `MAX_SHARES` rows, each with a key as a struct and its number of slices.
+    `hot` has at most `MAX_SHARES` rows, each with a key as a struct and its number of slices. It is
+    computed here and now, once, so that both sides are salted by the very same list.
     """
+    hot = hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
     hot = F.broadcast(hot.toDF("_hot_key", "_slices"))
     is_hot = _whole_key(on) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))

@@ -27,7 +27,7 @@ _CLIPPED = "passes int, rows_kept bigint, rows_removed bigint, mean double, stdd
 def exact_median(
     rows: DataFrame, groups: Sequence[str], column: str, task_limit: int = MAX_VALUES_PER_TASK
 ) -> DataFrame:
-    """Return the `median` of each group that has values; of an even count, the middle two's mean."""
+    """Return the `median` of each group with values; of an even count, the middle two's mean."""
     histogram = _histogram(rows, groups, column)
     return _median(histogram, _fits_tasks(histogram, task_limit)).select("peers.*", "median")
 
@@ -38,8 +38,9 @@ def median_and_deviation(
     """Return each group's exact `median`, and as `deviation` the median distance from it."""
     histogram = _histogram(rows, groups, column)
     fits_tasks = _fits_tasks(histogram, task_limit)
+    medians = materialize(_median(histogram, fits_tasks), "medians")
     distances = (
-        splittable_join(histogram, materialize(_median(histogram, fits_tasks), "medians"), ["peers"])
+        splittable_join(histogram, medians, ["peers"])
         .groupBy(
             F.col("peers").withField("median", F.col("median")).alias("peers"),
             F.abs(F.col("value") - F.col("median")).alias("value"),

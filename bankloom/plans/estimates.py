@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bankloom.functions import reports
@@ -38,7 +38,8 @@ def id_sketches(complaints: DataFrame) -> DataFrame:
 
 def distinct_ids(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct ids of each `file` and of `all`, from any choice of `id_sketches`."""
-    grains = stack_labelled({"file": sketches, "all": sketches.agg(*_merged_id_sketches())}, "grain")
+    overall = sketches.agg(*_merged_id_sketches())
+    grains = stack_labelled({"file": sketches, "all": overall}, "grain")
     return grains.withColumn("distinct_ids", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
@@ -111,7 +112,7 @@ def hot_reporters(complaints: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def _in_merge_groups(rows: DataFrame, *keys: str):
+def _in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows by the keys and by which of the merge groups their task belongs to."""
     grouped = rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
     return grouped.groupBy(*keys, "merge_group")

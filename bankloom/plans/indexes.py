@@ -79,7 +79,7 @@ def mismatches(complaints: DataFrame) -> DataFrame:
 
 
 def clipped_baseline(complaints: DataFrame, sigmas: float) -> DataFrame:
-    """Return each size category's mean index after extreme values are removed until none is left."""
+    """Return each size category's mean index once no extreme value is left in it."""
     clipped = sigma_clip(indexed_lines(complaints), ["categoria"], "indice", sigmas)
     return clipped.withColumnsRenamed(
         {"passes": "rounds", "mean": "mean_index", "stddev": "stddev_index"}

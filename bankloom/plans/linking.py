@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankloom.functions.ids import pad_key
 from bankloom.functions.names import bank_name_key, employer_name_key, folded_name, group_name_key
 from bankloom.functions.text import REPLACEMENT_CHARACTER, is_garbled, null_tokens, strip
-from bankloom.operators.aggregates import group_sizes
+from bankloom.operators.aggregates import group_sizes, last_per_key
 from bankloom.operators.fields import NULL_TOKENS
 from bankloom.operators.filters import where_nonempty
 from bankloom.operators.graph import connected_components, link_by_shared_value
@@ -50,12 +50,9 @@ def nearest_bank_names(employers: DataFrame, banks: DataFrame, max_distance: int
     The proposal is the bank at the smallest edit distance, the later of equally near ones, or null
     if none is within `max_distance`. Every bank is considered, whatever its first letters.
     """
-    bank_names = materialize(
-        where_nonempty(banks.withColumn("text", folded_name()), ["text"])
-        .groupBy("text")
-        .agg(F.max("line_id").alias("bank_line_id"), F.max_by("nome", "line_id").alias("bank_nome")),
-        "bank_names",
-    )
+    named = banks.select(folded_name(), "line_id", "nome").toDF("text", "bank_line_id", "bank_nome")
+    bank_names = materialize(last_per_key(named, ["text"], ["bank_line_id"]), "bank_names")
+    bank_names = where_nonempty(bank_names, ["text"])
     wanted = where_nonempty(employers.select("line_id", folded_name().alias("text")), ["text"])
     misses = unmatched(wanted, bank_names, ["text"])
 
@@ -96,7 +93,8 @@ def recover_garbled_names(banks: DataFrame, complaints: DataFrame) -> DataFrame:
     layouts = garbled.select(outline("pattern"), damage).distinct()
 
     spellings = complaints.select(F.col("instituicao_financeira").alias("name")).distinct()
-    known = spellings.where(~is_garbled("name")).withColumn("name", group_name_key("name")).distinct()
+    intact = spellings.where(~is_garbled("name"))
+    known = intact.withColumn("name", group_name_key("name")).distinct()
     damaged_letters = F.zip_with(
         F.split("name", ""),
         F.split("damage", ""),

@@ -23,7 +23,8 @@ def usable_records(records: DataFrame) -> DataFrame:
 
 def name_mapping(records: DataFrame, order_by: Sequence[str] = ("record_id",)) -> DataFrame:
     """Return each id's latest name. Empty records go first, so they never erase a name."""
-    return last_per_key(usable_records(records), ["cnpj"], order_by).select(*MAPPING_CELLS)
+    names = usable_records(records).select(*MAPPING_CELLS, *order_by)
+    return last_per_key(names, ["cnpj"], order_by).drop(*order_by)
 
 
 def names_by_download(records: DataFrame) -> DataFrame:

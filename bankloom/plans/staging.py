@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from bankloom import model
 from bankloom.functions.ids import pad_key
-from bankloom.operators.aggregates import last_per_key
 from bankloom.operators.fields import rejected_rows
 from bankloom.operators.joins import lookup
 from bankloom.operators.sets import stack, stack_labelled
@@ -33,8 +32,8 @@ def append_employer_feeds(by_segment: DataFrame, by_id: DataFrame) -> DataFrame:
 def rejected_cells(lines_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
     """List every cell that keeps its line out of staging, with its raw value and the reason."""
     cells = {
-        feed.name: rejected_rows(lines, feed.fields).select(*load_order(lines), F.inline("problems"))
-        for feed, lines in lines_by_feed.items()
+        feed.name: rejected_rows(raw, feed.fields).select(*load_order(raw), F.inline("problems"))
+        for feed, raw in lines_by_feed.items()
     }
     return stack_labelled(cells, "table_name")
 
@@ -45,12 +44,10 @@ def institution_details(banks: DataFrame, employers: DataFrame) -> DataFrame:
     Combining the two here lets the far larger complaint table be joined once instead of twice.
     """
     order = load_order(banks)
-    lines = stack(
-        [
-            banks.select(_fact_key("cnpj"), *order, F.struct(*BANK_DETAILS).alias("bank")),
-            employers.select(_fact_key("cnpj"), *order, F.struct(*EMPLOYER_DETAILS).alias("employer")),
-        ]
-    )
+    keyed = [_fact_key("cnpj"), *order]
+    bank_lines = banks.select(*keyed, F.struct(*BANK_DETAILS).alias("bank"))
+    employer_lines = employers.select(*keyed, F.struct(*EMPLOYER_DETAILS).alias("employer"))
+    lines = stack([bank_lines, employer_lines])
     last = [
         F.max_by(source, F.when(F.isnotnull(source), F.struct(*order))).alias(source)
         for source in ("bank", "employer")

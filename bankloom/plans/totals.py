@@ -40,7 +40,8 @@ def sums_by(complaints: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
 def add_sums(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Add two tables of sums with the same key columns."""
     keys = [column for column in earlier.columns if column not in SUMS]
-    return earlier.unionByName(later).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in SUMS])
+    added = [F.sum(name).alias(name) for name in SUMS]
+    return earlier.unionByName(later).groupBy(*keys).agg(*added)
 
 
 def to_metrics(sums: DataFrame) -> DataFrame:

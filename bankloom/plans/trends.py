@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bankloom.functions import reports
 from bankloom.functions.reports import year_and_quarter
-from bankloom.operators.aggregates import last_per_key
+from bankloom.operators.aggregates import group_sizes, last_per_key
 
 REPORTER = ("tipo", "reporter_key")
 
@@ -57,12 +57,11 @@ def reporting_gaps(complaints: DataFrame) -> DataFrame:
     Only quarters that someone reported count as `missed`.
     """
     reported = reporter_lines(complaints).select(*REPORTER, "period").distinct()
+    # Counting reporters keeps `reported` whole in this branch, so both share one scan and shuffle.
+    periods = group_sizes(reported, ["period"], "reporters").where(F.col("reporters") > 0)
     # Years have four digits, so there are at most 40,000 periods.
-    published = F.broadcast(
-        reported.agg(F.sort_array(F.collect_set("period")).alias("periods")).select(
-            F.posexplode("periods").alias("issue", "period")
-        )
-    )
+    in_order = periods.agg(F.sort_array(F.collect_list("period")).alias("periods"))
+    published = F.broadcast(in_order.select(F.posexplode("periods").alias("issue", "period")))
     return (
         reported.join(published, "period", "left")
         .withColumn("next_period", F.lead("period").over(_in_time()))

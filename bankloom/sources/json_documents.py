@@ -11,8 +11,8 @@ from bankloom.model import MAPPING_CELLS
 from bankloom.operators.aggregates import last_per_key
 from bankloom.sources.tables import text_schema
 
-# A registry response: an OData object whose records hold an id and an official name.
-RESPONSE_SCHEMA = "struct<value: array<struct<codigoCNPJ8: string, nomeEntidadeInteresse: string>>>"
+# The fields that are read from each record of a registry response: the id and the official name.
+RECORD_SCHEMA = "struct<codigoCNPJ8: string, nomeEntidadeInteresse: string>"
 
 # The columns that order unnested records; greater is later.
 RECORD_ORDER = ("page_id", "record_no")
@@ -34,7 +34,10 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
 
 def response_records(response: ColumnOrName = "response_json") -> Column:
     """Return the record array of a registry response; null for errors and broken responses."""
-    return parse_document(response, RESPONSE_SCHEMA)["value"]
+    records = parse_document(response, f"struct<value: array<{RECORD_SCHEMA}>>")["value"]
+    # One element that is no object spoils the whole array, which is then read element by element.
+    elements = parse_document(response, "struct<value: array<string>>")["value"]
+    return F.coalesce(records, F.transform(elements, lambda text: F.from_json(text, RECORD_SCHEMA)))
 
 
 def unnest_records(pages: DataFrame, records: ColumnOrName) -> DataFrame:

@@ -21,14 +21,15 @@ class Attempt:
 
     @classmethod
     def start(cls, target: Warehouse) -> "Attempt":
-        """Begin the next attempt. It is recorded at once, so it counts even if it finishes nothing."""
+        """Begin the next attempt, and record it so that it counts even if it finishes nothing."""
         entries = []
         if filesystem.is_complete(target.spark, target.path("progress")):
             # One entry per attempt and one per step.
             reader = target.spark.read.schema("attempt int, step string")
             entries = reader.json(target.path("progress")).collect()
         number = max((entry.attempt for entry in entries), default=0) + 1
-        attempt = cls(target, number, {entry.step: entry.attempt for entry in entries if entry.step})
+        finished_in = {entry.step: entry.attempt for entry in entries if entry.step}
+        attempt = cls(target, number, finished_in)
         attempt._record(None)
         return attempt
 

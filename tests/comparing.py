@@ -1,5 +1,6 @@
 """Comparing Spark results with expected rows and with SQL, in any order of the rows."""
 
+import json
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -17,8 +18,9 @@ def rows_of(result: DataFrame | Iterable) -> list[tuple]:
     rows = result.collect() if isinstance(result, DataFrame) else result
 
     def order(row):
-        exact = [repr(_plain(cell)) for cell in row if not isinstance(cell, float)]
-        return exact, [cell if isinstance(cell, float) else -math.inf for cell in map(_rounded, row)]
+        exact = [None if type(cell) is float else cell for cell in row]
+        rounded = [float(f"{cell:.9g}") if type(cell) is float else -math.inf for cell in row]
+        return json.dumps(exact, default=str), rounded
 
     return sorted(map(tuple, rows), key=order)
 
@@ -27,7 +29,8 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     """Assert that both have the same rows equally often, up to floating-point rounding."""
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
+        if got != wanted:
+            assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
@@ -56,18 +59,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(result, rows)
 
 
+def planned(result: DataFrame) -> str:
+    """Return a query's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-def _rounded(cell):
-    return float(f"{cell:.9g}") if isinstance(cell, float) else cell
-
-
-def _plain(cell):
-    return tuple(map(_plain, cell)) if isinstance(cell, list | tuple) else cell
+    return planned(result).split("== Initial Plan ==")[0]
 
 
 def _same(got, wanted) -> bool:

@@ -44,7 +44,10 @@ NAMES = [
 WHOLE_NUMBERS = ["0", "1", "2", "3", "17", "1.234", "-4", f"{NBSP}5 ", "007", ".-.1.", "9" * 15]
 DECIMALS = ["0,00", "1,5", "2,25", "2,25", "3", "4,75", "1.234,56", "-7,1", " 3,5\t", "9.999.999,9"]
 RATINGS = ["1.0", "2.5", "3.8", "4", f" 4.9{NBSP}", "-1.5", "5.0"]
-JUNK = ["n/d", "1d", "NaN", "1e3", "1,2,3x", ". 5", "5 .", "+1", "9" * 16, "1,", ",5", "1.5", "1,200"]
+JUNK = [
+    *["n/d", "1d", "NaN", "1e3", "1,2,3x", ". 5", "5 .", "+1"],
+    *["9" * 16, "1,", ",5", "1.5", "1,200"],
+]
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -104,7 +107,10 @@ def small_delivery() -> list[dict]:
         {"employer_name": "Ipê", "nome": "BANCO IPÊ", "geral": "4.1"},
         {"employer_name": "Ipê Tractors", "nome": "BANCO IPÊ", "geral": "1.0"},
     ]
-    by_id = [{"cnpj": "02", "geral": "5.0"}, {"cnpj": "2", "geral": "3.3", "reviews_count": "1.200"}]
+    by_id = [
+        {"cnpj": "02", "geral": "5.0"},
+        {"cnpj": "2", "geral": "3.3", "reviews_count": "1.200"},
+    ]
     lines = [
         complaint(cnpj_if="1", qtd_total="1"),
         complaint(cnpj_if="00000001", qtd_total="2", indice=" "),
@@ -228,15 +234,15 @@ class _Draws(random.Random):
         return {"line_id": self.randrange(100), "reviewer": self.choice("ab"), "is_match": verdict}
 
     def damaged_json(self, text: str) -> str:
-        damaged = [text[:-1], text[: len(text) // 2], text + " x", f"[{text}]", "", "null", "<html>"]
-        return self.cell([text, f" {text}\n"], [*damaged, text.replace('"', "'")], 0.35)
+        damaged = [text[:-1], text[: len(text) // 2], text + " x", f"[{text}]", "", "null"]
+        return self.cell([text, f" {text}\n"], [*damaged, "<html>", text.replace('"', "'")], 0.35)
 
     def response(self) -> str | None:
         records = [
             {"codigoCNPJ8": self.any_id(), "extra": [1], "nomeEntidadeInteresse": self.bank_name()}
             for _ in range(self.randrange(6))
         ]
-        body = {"value": records + self.choice([[], [{}], [None]])}
+        body = {"value": records + self.choice([[], [{}], [None], [5, "text", [1]]])}
         text = json.dumps(body, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
         return self.cell([self.damaged_json(text)], [None, '{"error": {}}', '{"value": {}}'])
 

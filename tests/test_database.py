@@ -42,7 +42,8 @@ def test_appending_twice_stores_the_rows_twice_and_leaves_no_other_table(databas
     database.ensure_table("t", rows.schema)
     database.append(rows.select("x", "name", "n"), "t")
     assert_rows(database.read("t", "n"), rows.union(rows))
-    assert_rows(database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'"), [("T",)])
+    tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert_rows(tables, [("T",)])
 
 
 def test_a_failed_append_adds_nothing(database, rows):
@@ -77,9 +78,10 @@ def test_slices_are_read_by_separate_tasks(spark, database):
 
 def test_settings_come_from_the_environment(spark):
     # The host and the login are made up for this test.
-    variables = {"DB_HOST": "db.example", "DB_NAME": "banks", "DB_USER": "u", "DB_PASSWORD": "xyzzy"}
+    login = {"DB_USER": "nobody", "DB_PASSWORD": "xyzzy"}
+    variables = login | {"DB_HOST": "db.example", "DB_NAME": "banks"}
     database = Database.from_environment(spark, variables)
     assert database.url == "jdbc:postgresql://db.example:5432/banks"
     assert database.options["password"] == "xyzzy" and "xyzzy" not in repr(database)
-    assert Database.from_environment(spark, variables | {"DB_URL": "jdbc:other"}).url == "jdbc:other"
+    assert Database.from_environment(spark, variables | {"DB_URL": "jdbc:x"}).url == "jdbc:x"
     assert Database.from_environment(spark, {}) is None

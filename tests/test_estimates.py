@@ -44,7 +44,7 @@ def exact(data_dir: str, statement: str) -> list[tuple]:
 
 def test_distinct_institutions(spark, data_dir):
     counts = "count(*), count(DISTINCT padded_id) FROM parsed_complaints"
-    both = f"SELECT 'file', source_file, {counts} GROUP BY ALL UNION ALL SELECT 'all', NULL, {counts}"
+    both = f"SELECT 'file', source_file, {counts} GROUP BY ALL UNION SELECT 'all', NULL, {counts}"
     expected = {row[:2]: row[2:] for row in exact(data_dir, both)}
     found = estimates.approx_distinct_institutions(spark, data_dir).collect()
     assert len(found) == len(expected)

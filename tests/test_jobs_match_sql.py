@@ -30,7 +30,8 @@ def results(request, spark):
 @pytest.mark.parametrize("job", [job for job in JOBS if sql.has_statement(job)])
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_job_matches_its_sql(request, results, job, tables):
-    expected_columns, expected_rows = sql_result(sql.statement(job), request.getfixturevalue(tables))
+    data_dir = request.getfixturevalue(tables)
+    expected_columns, expected_rows = sql_result(sql.statement(job), data_dir)
     columns, rows = results[job, tables].result()
     assert columns == expected_columns
     assert_rows(rows, expected_rows)

@@ -58,7 +58,8 @@ def test_without_padding_a_short_id_finds_no_bank(spark, empty_dir):
 def test_a_stopped_build_goes_on_where_it_failed(spark, awkward_dir, target):
     inputs = Inputs(spark, awkward_dir)
     banks, employers, complaints = inputs.trusted_tables()
-    for doomed in [(failing(banks), employers, complaints), (banks, employers, failing(complaints))]:
+    attempts = [(failing(banks), employers, complaints), (banks, employers, failing(complaints))]
+    for doomed in attempts:
         with pytest.raises(Exception, match="broken on purpose"):
             layers.resume_summary(*doomed, target)
     listed = [table.name for table in spark.catalog.listTables(f"{target.prefix}trusted")]

@@ -129,7 +129,7 @@ def test_forecasts_do_not_see_the_quarter_that_they_are_for(spark, tmp_path):
     ]
     forecasts = []
     for total in ("0", "5000"):
-        latest = [complaint(cnpj_if=str(bank), trimestre="4", qtd_total=total) for bank in range(60)]
+        latest = [complaint(cnpj_if=str(n), trimestre="4", qtd_total=total) for n in range(60)]
         data_dir = made_up.write_tables(tmp_path / total, complaints=past + latest)
         forecasts.append(models.forecast_quarter_complaints(spark, data_dir).drop("actual_total"))
     assert_rows(*forecasts)
@@ -165,7 +165,8 @@ def test_each_way_of_matching_a_trade_name(spark, tmp_path):
 
 
 def test_every_employer_line_is_matched_once(spark, data_dir):
-    lines = "SELECT 1, line_id FROM employers_by_segment UNION SELECT 2, line_id FROM employers_by_id"
+    lines = """SELECT 1, line_id FROM employers_by_segment
+        UNION SELECT 2, line_id FROM employers_by_id"""
     found = linking.match_employers_from_scratch(spark, data_dir)
     assert_rows(found.select("source_rank", "line_id"), query(data_dir, lines).fetchall())
 

@@ -10,7 +10,8 @@ from tests.made_up import frame
 
 
 def test_phantom_columns_go_and_dashes_are_repaired(spark):
-    rows = spark.range(1).select(*[F.lit(1)] * 5).toDF("a.b", "_c1", "c \x96 d", "Unnamed: 3", "_cx")
+    names = ["a.b", "_c1", "c \x96 d", "Unnamed: 3", "_cx"]
+    rows = spark.range(1).select(*[F.lit(1).alias(name) for name in names])
     assert headers.repair_headers(headers.drop_unnamed(rows)).columns == ["a.b", "c - d", "_cx"]
 
 
@@ -60,7 +61,8 @@ def test_key_sets_ignore_nulls_and_repeats(spark):
 def test_enriching_repeats_rows_for_repeated_keys_and_never_matches_null(spark):
     rows = frame(spark, "key string", [("a",), ("b",), (None,)])
     details = frame(spark, "key string, n int", [("a", 1), ("a", 2), (None, 3)])
-    assert_rows(joins.enrich(rows, details, ["key"]), [("a", 1), ("a", 2), ("b", None), (None, None)])
+    enriched = joins.enrich(rows, details, ["key"])
+    assert_rows(enriched, [("a", 1), ("a", 2), ("b", None), (None, None)])
     assert_rows(joins.unmatched(rows, details, ["key"]), [("b",), (None,)])
 
 

@@ -26,7 +26,8 @@ def misspelt_names(seed: int) -> list[str]:
             name = stem
             for _ in range(draw.randrange(4)):
                 place = draw.randrange(len(name) + 1)
-                name = name[:place] + draw.choice(["", "A", "X"]) + name[place + draw.randrange(2) :]
+                added, removed = draw.choice(["", "A", "X"]), draw.randrange(2)
+                name = name[:place] + added + name[place + removed :]
             found.add(name)
     return sorted(found - {""})
 

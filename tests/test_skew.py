@@ -57,7 +57,8 @@ def test_salting_the_right_side_keeps_unmatched_rows_once(lines, dimension, spre
 def test_salting_spreads_the_hot_key(lines, dimension, settings):
     with settings(EVERY_PARTITION | {"spark.sql.shuffle.partitions": "32"}):
         assert busiest_task_share(lines.join(dimension, "key", "left")) > 1 / 3
-        assert busiest_task_share(skew.salted_join(lines, dimension, ["key"], ["line"], "left")) < 0.07
+        salted = skew.salted_join(lines, dimension, ["key"], ["line"], "left")
+        assert busiest_task_share(salted) < 0.07
         assert busiest_task_share(skew.salted_left_join(dimension, lines, ["key"], ["line"])) < 0.07
 
 

@@ -48,8 +48,8 @@ def test_lines_by_header_take_the_first_of_equal_headers(spark):
 
 
 def test_the_last_entry_of_the_last_valid_mapping_wins(spark):
-    documents = [b'{"1": "a", "2": "b", "3": "c"}', b'{"1": "x", "1": "y", "2": null}', b'{"3": "z"']
-    mapping = archive_of(spark, feeds.NAME_MAP, *documents).name_mapping()
+    files = [b'{"1": "a", "2": "b", "3": "c"}', b'{"1": "x", "1": "y", "2": null}', b'{"3": "z"']
+    mapping = archive_of(spark, feeds.NAME_MAP, *files).name_mapping()
     assert_rows(mapping, [("1", "y"), ("2", None), ("3", "c")])
 
 
@@ -98,7 +98,7 @@ def test_missing_files_give_no_rows(spark, tmp_path):
 def test_undeclared_layouts_are_stacked_by_their_repaired_headers(spark, tmp_path):
     folder = tmp_path / "relatórios do ano"
     folder.mkdir()
-    (folder / "new_0_nao_ha_dados.csv").write_bytes(b"a notice that is longer than any report\nhere")
+    (folder / "new_0_nao_ha_dados.csv").write_bytes(b"a notice, longer than any report\nhere")
     (folder / "new_1.csv").write_bytes(b"\xcd;b \x96 c;\r\n\xe7;2;\r\n")
     (folder / "new_2.csv").write_bytes(b"\xcd;b \x96 c;\n3;4;\n")
     (folder / "old.csv").write_bytes(b"b - c;\xcd;d\n6;5;7\n")

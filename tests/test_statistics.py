@@ -13,7 +13,7 @@ from bankloom.operators.statistics import exact_median, median_and_deviation, si
 from tests.comparing import assert_rows, connect
 from tests.made_up import frame
 
-in_tasks_and_spread_out = pytest.mark.parametrize("task_limit", [10_000, 3], ids=["tasks", "spread"])
+both_ways = pytest.mark.parametrize("task_limit", [10_000, 3], ids=["tasks", "spread"])
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def clipped(values):
         kept, passes = near, passes + 1
 
 
-@in_tasks_and_spread_out
+@both_ways
 def test_medians_and_deviations(rows, groups, task_limit):
     medians = {name: statistics.median(values) for name, values in groups.items()}
     assert_rows(exact_median(rows, ["name"], "x", task_limit), medians.items())
@@ -58,7 +58,7 @@ def test_medians_and_deviations(rows, groups, task_limit):
     assert_rows(median_and_deviation(rows, ["name"], "x", task_limit), expected)
 
 
-@in_tasks_and_spread_out
+@both_ways
 def test_sigma_clipping(rows, groups, task_limit):
     expected = [(name, *clipped(values)) for name, values in groups.items()]
     assert_rows(sigma_clip(rows, ["name"], "x", 3, task_limit), expected)

@@ -7,7 +7,7 @@ from bankloom.sources import feeds
 from bankloom.storage.versioned import VersionedTable
 from tests import made_up
 from tests.comparing import assert_rows, rows_of
-from tests.made_up import complaint, delivered_file
+from tests.made_up import complaint, delivered_file, failing
 
 
 @pytest.mark.parametrize("job", [updates.upsert_name_mapping, updates.merge_bank_list])
@@ -43,7 +43,7 @@ def test_totals_count_each_file_once_across_runs_and_failures(spark, tmp_path, t
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="broken on purpose"):
         write = VersionedTable.write
-        patch.setattr(VersionedTable, "write", lambda self, rows: write(self, made_up.failing(rows)))
+        patch.setattr(VersionedTable, "write", lambda self, rows: write(self, failing(rows)))
         refresh("b", [], first, second)
 
     assert_rows(refresh("c", [], second, first), [("00000001", 121.0, 3.0, 4)])
