@@ -104,8 +104,9 @@ def stream_daily_quality(
     """Count arriving complaint lines per day, and those without id, without index or overdue."""
     target = target or Warehouse.scratch(spark)
     table = target.versioned("live.daily_quality")
-    lines = arriving(target, data_dir, "complaints")
-    catch_up(complaints.daily_quality_writer(lines, table), target, "daily_quality")
+    writer = complaints.daily_quality_writer(arriving(target, data_dir, "complaints"), table)
+    # The state is one row per day, however many lines there are.
+    catch_up(writer, target, "daily_quality", state_partitions=4)
     return table.read()
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.numbers import BRAZILIAN_COUNT, PLAIN_DECIMAL, parse_number
 from bankloom.model import RATINGS
+from bankloom.operators.joins import enrich
 from bankloom.operators.statistics import exact_median
-from bankloom.plans.staging import FACT_KEY
+from bankloom.plans.staging import FACT_KEY, fact_key
 from bankloom.storage.scratch import materialize
 
 
@@ -15,14 +16,15 @@ def with_numeric_ratings(rows: DataFrame) -> DataFrame:
     return rows.withColumns({rating: parse_number(rating, PLAIN_DECIMAL) for rating in RATINGS})
 
 
-def quarter_rollup(fact: DataFrame) -> DataFrame:
-    """Roll up complaint facts by segment, year and quarter, with subtotals.
+def quarter_rollup(complaints: DataFrame, details: DataFrame) -> DataFrame:
+    """Roll up staged complaints by the segment in their `institution_details`, year and quarter.
 
     `depth` is the number of columns grouped by, which tells a subtotal from a null in the data.
-    Lines are summed per institution and quarter first, so only those sums are copied to each depth.
+    Lines are summed per institution and quarter first, so only those sums are joined, and copied to
+    each depth.
     """
     levels = ["segmento", "ano", "trimestre"]
-    per_institution = fact.groupBy(*levels, FACT_KEY).agg(
+    per_institution = complaints.groupBy(fact_key("cnpj_if"), "ano", "trimestre").agg(
         F.count("*").alias("lines"),
         F.sum("qtd_total").alias("total"),
         F.sum("indice").alias("index_sum"),
@@ -36,7 +38,8 @@ def quarter_rollup(fact: DataFrame) -> DataFrame:
     }
     depth = len(levels) - F.bit_count(F.grouping_id())
     return (
-        per_institution.rollup(*levels)
+        enrich(per_institution, details, [FACT_KEY])
+        .rollup(*levels)
         .agg(depth.alias("depth"), *[figure.alias(name) for name, figure in figures.items()])
         .select("depth", *levels, *figures)
     )

@@ -38,13 +38,18 @@ def rejected_cells(lines_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
     return stack_labelled(cells, "table_name")
 
 
+def fact_key(cell: str) -> Column:
+    """Bring a staged id to the form that the fact table is keyed by: exactly eight characters."""
+    return pad_key(cell, overflow="last").alias(FACT_KEY)
+
+
 def institution_details(banks: DataFrame, employers: DataFrame) -> DataFrame:
     """Return, per padded id, the last staged bank's and the last staged employer's details.
 
     Combining the two here lets the far larger complaint table be joined once instead of twice.
     """
     order = load_order(banks)
-    keyed = [_fact_key("cnpj"), *order]
+    keyed = [fact_key("cnpj"), *order]
     bank_lines = banks.select(*keyed, F.struct(*BANK_DETAILS).alias("bank"))
     employer_lines = employers.select(*keyed, F.struct(*EMPLOYER_DETAILS).alias("employer"))
     lines = stack([bank_lines, employer_lines])
@@ -58,9 +63,5 @@ def institution_details(banks: DataFrame, employers: DataFrame) -> DataFrame:
 def complaint_fact(complaints: DataFrame, details: DataFrame) -> DataFrame:
     """Give every staged complaint line the `institution_details` of its id, or nulls."""
     order = load_order(complaints)
-    keyed = complaints.select("*", _fact_key("cnpj_if"))
+    keyed = complaints.select("*", fact_key("cnpj_if"))
     return lookup(keyed, details, [FACT_KEY], spread_by=order).select(*order, *FACT_COLUMNS)
-
-
-def _fact_key(cell: str) -> Column:
-    return pad_key(cell, overflow="last").alias(FACT_KEY)

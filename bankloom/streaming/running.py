@@ -1,13 +1,16 @@
 """Opening an input table as a stream, and starting queries that can be restarted."""
 
 import math
+import threading
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bankloom.session import changed_settings
 from bankloom.sources.tables import read_table, table_path
 from bankloom.storage import filesystem
 from bankloom.storage.parquet import write_parquet
+from bankloom.storage.scratch import runs_in_one_process
 from bankloom.storage.warehouse import Warehouse
 
 # A backlog is taken in at least this many batches, each of at most so many files.
@@ -17,8 +20,10 @@ MAX_FILES_PER_BATCH = 4096
 # A table in a single file is dealt out over this many, so that batches have several tasks.
 LANDING_FILES = 12
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def arriving(target: Warehouse, data_dir: str, table: str) -> DataFrame:
@@ -42,22 +47,29 @@ def arriving(target: Warehouse, data_dir: str, table: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def start(writer: DataStreamWriter, target: Warehouse, name: str) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, target: Warehouse, name: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Start a query, or go on from the progress that an earlier one of this name saved.
 
     Unless the session says otherwise, state is kept on disk, as it grows with the distinct keys.
+
+    Args:
+        state_partitions: Over how many tasks state is spread, which the first start fixes for good.
+            Every batch pays for each of them. By default there is one per shuffle partition on a
+            cluster, and one per core in a single process.
     """
-    writer = writer.option("checkpointLocation", target.path(f"checkpoints.{name}"))
     spark = target.spark
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ON_DISK_STATE_STORE)}
+    if state_partitions or runs_in_one_process(spark):
+        settings[_PARTITIONS] = str(state_partitions or spark.sparkContext.defaultParallelism)
+    # A query takes a copy of the session's settings as it starts.
+    with _STARTING, changed_settings(spark, settings):
+        return writer.option("checkpointLocation", target.path(f"checkpoints.{name}")).start()
 
 
-def catch_up(writer: DataStreamWriter, target: Warehouse, name: str) -> None:
+def catch_up(
+    writer: DataStreamWriter, target: Warehouse, name: str, state_partitions: int | None = None
+) -> None:
     """Run a query until it has taken in everything that has arrived so far."""
-    start(writer.trigger(availableNow=True), target, name).awaitTermination()
+    start(writer.trigger(availableNow=True), target, name, state_partitions).awaitTermination()

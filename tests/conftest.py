@@ -1,11 +1,11 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from bankloom.session import build_session
+from bankloom.session import build_session, changed_settings
 from bankloom.storage.scratch import SHARED_FOLDER_SETTING
 from bankloom.storage.warehouse import Warehouse
 from tests import made_up
@@ -37,22 +37,7 @@ def target(spark):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a `with` block."""
-
-    @contextmanager
-    def changed(values):
-        earlier = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
