@@ -65,7 +65,7 @@ def _load_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> DataF
 
 def _build_mapping(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     pages = folders.read_responses(spark, arguments.responses)
-    return registry.save_name_mapping(pages, arguments.to)
+    return registry.save_name_mapping(pages, _target(spark, arguments))
 
 
 def _delivery(
@@ -117,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add_command("mapping", _build_mapping, "build the name mapping from saved responses")
     command.add_argument("--responses", nargs="+", required=True, metavar="PATH")
-    command.add_argument("--to", required=True, help="folder to replace by the mapping")
+    _add_target(command, required=True)
     return parser
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.jobs.inputs import Inputs
 from bankloom.plans import delivery, indexes, segments, totals, trends
+from bankloom.sources.feeds import COMPLAINTS
 
 
 def totals_by_institution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def clipped_index_baseline(spark: SparkSession, data_dir: str, sigmas: float = 3
 
 def segment_quarter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up the complaint facts by segment, year and quarter, with subtotals."""
-    return segments.quarter_rollup(Inputs(spark, data_dir).fact())
+    inputs = Inputs(spark, data_dir)
+    return segments.quarter_rollup(inputs.staged(COMPLAINTS), inputs.institution_details())
 
 
 def segment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def read_registry_pages(
     )
     records = json_documents.unnest_records(parsed.rows, "records")
     stored = (target or Warehouse.scratch(spark)).publish(records, "raw.registry_records")
-    log.info("unreadable registry responses: %d of %d", parsed["unreadable"], parsed["row_count"])
+    if parsed["unreadable"]:
+        log.warning("%d of %d responses are unreadable", parsed["unreadable"], parsed["row_count"])
     return stored
 
 
@@ -34,11 +35,11 @@ def unreadable_registry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_documents.unreadable_responses(Inputs(spark, data_dir)["registry_pages"])
 
 
-def save_name_mapping(pages: DataFrame, path: str) -> DataFrame:
-    """Save each id's last name in the responses as JSON Lines at `path`, and read them back."""
+def save_name_mapping(pages: DataFrame, target: Warehouse) -> DataFrame:
+    """Save each id's last name in the responses as JSON Lines, and read them back."""
     received = Tally(json_documents.registry_records(pages))
     kept = Tally(registry.name_mapping(received.rows, json_documents.RECORD_ORDER))
-    stored = json_documents.write_mapping_lines(kept.rows, path)
+    stored = json_documents.write_mapping_lines(kept.rows, f"{target.path('raw')}/name_map.jsonl")
     log.info("registry: %d records received, %d ids kept", received["row_count"], kept["row_count"])
     return stored
 
@@ -47,8 +48,8 @@ def build_name_mapping(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
     """Save one official name per id, from the saved responses, as JSON Lines."""
-    path = (target or Warehouse.scratch(spark)).path("raw") + "/name_map.jsonl"
-    return save_name_mapping(Inputs(spark, data_dir)["registry_pages"], path)
+    pages = Inputs(spark, data_dir)["registry_pages"]
+    return save_name_mapping(pages, target or Warehouse.scratch(spark))
 
 
 def registry_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

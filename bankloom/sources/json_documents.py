@@ -10,6 +10,7 @@ from bankloom.functions.text import has_value
 from bankloom.model import MAPPING_CELLS
 from bankloom.operators.aggregates import last_per_key
 from bankloom.sources.tables import text_schema
+from bankloom.storage.filesystem import check_replaceable
 
 # The fields that are read from each record of a registry response: the id and the official name.
 RECORD_SCHEMA = "struct<codigoCNPJ8: string, nomeEntidadeInteresse: string>"
@@ -77,6 +78,7 @@ def mapping_entries(documents: DataFrame, text: Column, order_by: Sequence[str])
 
 def write_mapping_lines(mapping: DataFrame, path: str) -> DataFrame:
     """Replace the folder at `path` by the mapping as UTF-8 JSON Lines, and read it back."""
+    check_replaceable(mapping.sparkSession, path)
     mapping.select(*MAPPING_CELLS).write.json(path, mode="overwrite")
     return read_mapping_lines(mapping.sparkSession, path)
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bankloom.storage.scratch import runs_in_one_process
+from bankloom.storage.filesystem import qualified
+from bankloom.storage.scratch import runs_in_one_process, scratch_folder
 
 BATCH_ROWS = 1000
 MAX_CONNECTIONS = 16
@@ -61,13 +62,17 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """Return a new in-memory Derby database for trial runs, which only this process sees."""
+        """Return a new Derby database for trial runs, which only this process sees.
+
+        It lies in the working folder if that is on this machine, and in memory otherwise.
+        """
         if not runs_in_one_process(spark):
             raise RuntimeError("executors cannot reach an embedded database: set DB_URL or DB_HOST")
+        scheme, path = qualified(spark, scratch_folder(spark, "database")).split(":", 1)
+        place = path if scheme == "file" else f"memory:{uuid.uuid4().hex}"
         spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
         # Spark keeps text in Derby as CLOB, which Derby cannot compare.
-        options = {"pushDownPredicate": "false"}
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", options)
+        return cls(spark, f"jdbc:derby:{place};create=true", {"pushDownPredicate": "false"})
 
     def ensure_schema(self, schema: str) -> None:
         """Create a schema unless it exists. Derby creates schemas along with their first table."""

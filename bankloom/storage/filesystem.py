@@ -1,7 +1,12 @@
 """The few questions about paths that Spark's readers cannot answer, for any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark puts into a table's folder: data files, partition folders, markers and checksums.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|[_.].*")
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -31,6 +36,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail if overwriting the folder would destroy anything but a table that Spark wrote."""
+    if not exists(spark, folder) or is_complete(spark, folder):
+        return
+    names = (entry.rsplit("/", 1)[1] for entry in glob(spark, f"{folder}/*"))
+    if not is_folder(spark, folder) or not all(map(_WRITTEN_BY_SPARK.fullmatch, names)):
+        raise FileExistsError(f"{folder} is not an earlier table, so it is not replaced")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Tell whether an existing path is a folder rather than a file."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from bankloom.storage.filesystem import check_replaceable
+
 ROWS_PER_FILE = 1_000_000
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path`, creating its folder if need be."""
+    check_replaceable(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return _read_back(rows, path)

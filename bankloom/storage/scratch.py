@@ -5,8 +5,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankloom.storage.parquet import write_parquet
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,4 +34,6 @@ def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the result can
     be read column by column and has a known size, from which Spark decides whether to broadcast it.
     """
-    return write_parquet(rows, scratch_folder(rows.sparkSession, purpose))
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -46,6 +46,8 @@ class VersionedTable:
         wanted = [folder for part, folder in current.items() if parts is None or part in parts]
         if wanted:
             return self.spark.read.parquet(*wanted)
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been committed to {self.path} yet")
         return self.spark.read.parquet(f"{self.path}/columns")
 
     def write(self, rows: DataFrame) -> None:

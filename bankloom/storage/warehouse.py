@@ -56,6 +56,7 @@ class Warehouse:
 
     def load(self, rows: DataFrame, table: str, append: bool = False) -> DataFrame:
         """Replace or extend a table's rows, keeping its definition, and return it as stored."""
+        filesystem.check_replaceable(self.spark, self.path(table))
         self.ensure_table(table, rows.schema)
         aligned = rows.select(self.table(table).columns)
         aligned.write.insertInto(self.prefix + table, overwrite=not append)
@@ -67,6 +68,7 @@ class Warehouse:
         The catalog lists the table only once all its rows are written.
         """
         self.ensure_layers(_layer(table))
+        filesystem.check_replaceable(self.spark, self.path(table))
         rows.write.saveAsTable(self.prefix + table, "parquet", "overwrite", path=self.path(table))
         return self.table(table)
 

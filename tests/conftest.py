@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The tests run thousands of short plans, which do not repay the optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+        ),
     }
     session = build_session("local[*]", settings)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):

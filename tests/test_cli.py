@@ -45,8 +45,8 @@ def test_layers_repair_names_from_a_mapping_built_from_responses(run, target, fo
     for page, name in enumerate(["OLD NAME", "BANCO IPÊ", ""]):
         response = {"value": [{"codigoCNPJ8": "00000002", "nomeEntidadeInteresse": name}]}
         (tmp_path / f"page_{page}.json").write_text(json.dumps(response, indent=1))
-    mapping = tmp_path / "names.jsonl"
-    run("mapping", "--responses", tmp_path / "page_*.json", "--to", mapping)
+    run("mapping", "--responses", tmp_path / "page_*.json", "--target", target.root)
+    mapping = f"{target.root}/raw/name_map.jsonl"
 
     sources = options(target, folders, "banks", "employers_by_segment", "complaints")
     summary = run("layers", *sources, "--name-map", mapping, "--deny", "Ipê Tractors")

@@ -7,7 +7,7 @@ import pytest
 from bankloom import model
 from bankloom.jobs import layers, warehouse
 from bankloom.jobs.inputs import Inputs
-from bankloom.plans import delivery, trusted
+from bankloom.plans import delivery, staging, trusted
 from bankloom.sources import feeds
 from bankloom.storage.database import Database
 from tests import made_up
@@ -116,6 +116,11 @@ def test_a_rerun_replaces_unless_appending_is_asked_for(spark, data_dir, target)
     copied = database.query(f"SELECT * FROM {warehouse.FACT_TABLE}")
     assert_rows(copied, target.table(warehouse.FACT_TABLE))
 
+    names = ("banks", "employers", "complaints")
+    banks, employers, complaints = (database.read(f"staging.{name}", "line_id") for name in names)
+    details = staging.institution_details(banks, employers)
+    assert_rows(staging.complaint_fact(complaints, details), copied)
+
 
 def test_a_strict_load_stops_at_the_first_feed_with_rejects(spark, tmp_path, target):
     files = [delivered_file(feeds.BANKS, [{"nome": "x" * 256}, {"nome": "x" * 255}])]

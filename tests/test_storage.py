@@ -39,6 +39,20 @@ def test_compaction_writes_as_many_files_as_the_rows_need(spark, tmp_path, rows,
     assert not any(path.is_dir() for path in tmp_path.iterdir())
 
 
+def test_files_that_are_no_table_are_never_overwritten(spark, tmp_path):
+    notes = tmp_path / "layer" / "rows" / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    for path in (notes, notes.parent, tmp_path):
+        with pytest.raises(FileExistsError):
+            parquet.write_parquet(spark.range(1), str(path))
+    warehouse = Warehouse(spark, str(tmp_path), "occupied_")
+    for write in (warehouse.publish, warehouse.load):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), "layer.rows")
+    assert notes.read_text() == "keep me"
+
+
 def test_replacing_a_partition_leaves_the_others_files_alone(spark, tmp_path):
     rows = frame(spark, "value int, part int", [(1, 1), (2, 2), (3, 2)])
     stored = parquet.write_parquet(rows, str(tmp_path), ["part"])

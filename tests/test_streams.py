@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from bankloom.jobs import sql, streams
-from bankloom.sources.tables import SCHEMAS
+from bankloom.sources.tables import SCHEMAS, read_table
 from bankloom.storage.warehouse import Warehouse
 from tests import made_up
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 
 STREAMED_TABLES = {"stream_complaint_files": "source_files", "stream_name_mapping": "registry"}
 
@@ -46,6 +46,14 @@ def test_a_restart_after_a_crash_neither_loses_nor_repeats_rows(spark, tmp_path,
     assert len(committed_batches(root)) == 2
 
 
+def test_accepted_and_rejected_lines_add_up(spark, awkward_dir, target):
+    accepted = streams.stream_complaint_fact(spark, awkward_dir, target).select("line_id")
+    rejected = spark.read.parquet(target.path("live.rejected_complaints")).select("line_id")
+    assert not rejected.isEmpty()
+    lines = read_table(spark, awkward_dir, "complaints")
+    assert_rows(accepted.union(rejected), lines.select("line_id"))
+
+
 def test_a_single_file_is_taken_in_several_batches_and_only_once(spark, awkward_dir, tmp_path):
     target = Warehouse(spark, str(tmp_path))
     counts = [streams.stream_clean_complaints(spark, awkward_dir, target).count() for _ in range(2)]
