@@ -27,7 +27,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("bankloom").setLevel(logging.INFO)
-    result = arguments.run(build_session(arguments.master), arguments)
+    spark = build_session(arguments.master)
+    if arguments.quiet:
+        spark.sparkContext.setLogLevel("ERROR")
+    result = arguments.run(spark, arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -71,7 +74,8 @@ def _build_mapping(spark: SparkSession, arguments: argparse.Namespace) -> DataFr
 def _delivery(
     spark: SparkSession, arguments: argparse.Namespace, names: Sequence[str]
 ) -> folders.FolderDelivery:
-    return folders.FolderDelivery(spark, {name: getattr(arguments, name) for name in names})
+    paths = {name: getattr(arguments, name) or [] for name in names}
+    return folders.FolderDelivery(spark, paths, arguments.allow_missing)
 
 
 def _target(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
@@ -98,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, if spark-submit has not set one")
         command.add_argument("--output", help="new folder to write the result to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
+        command.add_argument("--quiet", action="store_true", help="hide Spark's own warnings")
         return command
 
     command = add_command("run", _run_job, "run a job over a folder of input tables")
@@ -107,11 +112,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_target(command, required=False)
 
     command = add_command("layers", _publish_layers, "publish all layers from delivered files")
-    _add_files(command, _LAYER_FEEDS)
+    _add_files(command, _LAYER_FEEDS, required=True)
     command.add_argument("--deny", nargs="+", default=[], metavar="NAME", help="employers to drop")
 
     command = add_command("warehouse", _load_warehouse, "load typed tables from delivered files")
-    _add_files(command, _WAREHOUSE_FEEDS)
+    _add_files(command, _WAREHOUSE_FEEDS, required=False)
     command.add_argument("--strict", action="store_true", help="fail if any line is rejected")
     command.add_argument("--append", action="store_true", help="keep the lines staged earlier")
 
@@ -126,9 +131,11 @@ def _add_target(command: argparse.ArgumentParser, required: bool) -> None:
     command.add_argument("--prefix", default="", help="put before each layer's name in the catalog")
 
 
-def _add_files(command: argparse.ArgumentParser, names: Sequence[str]) -> None:
+def _add_files(command: argparse.ArgumentParser, names: Sequence[str], required: bool) -> None:
     for name in names:
-        command.add_argument(f"--{name.replace('_', '-')}", nargs="+", default=[], metavar="PATH")
+        flag = "--" + name.replace("_", "-")
+        command.add_argument(flag, nargs="+", required=required, metavar="PATH")
+    command.add_argument("--allow-missing", action="store_true", help="skip paths without files")
     _add_target(command, required=True)
     command.add_argument("--database", action="store_true", help="also load the tables over JDBC")
 

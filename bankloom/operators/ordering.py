@@ -49,6 +49,7 @@ def running_total(
         "ranges",
     ).withColumn("_slice", F.struct(*groups, "_range"))
 
+    # This window sees one row per range.
     whole_group = Window.partitionBy(*groups)
     before = F.sum("_weight").over(whole_group.orderBy("_range")) - F.col("_weight")
     slices = (

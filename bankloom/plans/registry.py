@@ -55,17 +55,15 @@ def name_history(records: DataFrame) -> DataFrame:
 
 def snapshot_diff(records: DataFrame) -> DataFrame:
     """List the ids that each download added, removed or renamed, against the one before it."""
-    in_time = Window.orderBy("base_date")
+    dates = usable_records(records).agg(F.sort_array(F.collect_set("base_date")).alias("dates"))
     # One row per download, and so at most one per calendar day.
     downloads = F.broadcast(
-        usable_records(records)
-        .select("base_date")
-        .distinct()
-        .withColumn("is_first", F.row_number().over(in_time) == 1)
-        .withColumn("next_date", F.lead("base_date").over(in_time))
+        dates.select("dates", F.posexplode("dates").alias("place", "base_date"))
+        .withColumn("next_date", F.get("dates", F.col("place") + 1))
+        .drop("dates")
     )
     # A name is the new side of its own download's comparison and the old side of the next one's.
-    comparisons = F.array(F.when(~F.col("is_first"), F.col("base_date")), "next_date")
+    comparisons = F.array(F.when(F.col("place") > 0, F.col("base_date")), "next_date")
     is_new = F.col("compared_at") == F.col("base_date")
     old_name, new_name = F.col("old_name"), F.col("new_name")
     change = F.when(old_name.isNull(), "added").when(new_name.isNull(), "removed")

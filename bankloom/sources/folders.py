@@ -57,11 +57,16 @@ class FolderDelivery:
     """Delivered files, given by the name of their feed as files, globs or folders with subfolders.
 
     A file's path serves as its `file_id`, so of two files the one that sorts last is the later.
-    Files are optional: a feed without paths, or a path that matches nothing, gives no rows.
+    A feed without paths has no rows.
+
+    Attributes:
+        allow_missing: Pass over paths that match nothing. By default they are an error, so that a
+            typing mistake cannot replace a table by an empty one.
     """
 
     spark: SparkSession
     paths: Mapping[str, Paths]
+    allow_missing: bool = False
 
     def lines(self, feed: Feed) -> DataFrame:
         """Return `file_id`, `file_name`, `line_id` and the text cells of each data line.
@@ -70,7 +75,7 @@ class FolderDelivery:
         file does not know how many lines came before.
         """
         cells = self.spark.read.csv(
-            _existing(self.spark, self.paths.get(feed.name, [])),
+            self._paths_of(feed.name),
             schema=text_schema(feed.cells),
             sep=feed.separator,
             encoding=_java_name(feed.charset),
@@ -92,7 +97,7 @@ class FolderDelivery:
 
         `headers` maps the columns wanted to their headers. A column that a layout lacks is null.
         """
-        paths = _existing(self.spark, self.paths.get(feed.name, []))
+        paths = self._paths_of(feed.name)
         rows = read_delimited(self.spark, paths, feed.separator, feed.charset, feed.skip_marker)
         absent = F.lit(None).cast("string")
         cells = [rows[header] if header in rows.columns else absent for header in headers.values()]
@@ -103,21 +108,24 @@ class FolderDelivery:
 
         A single path that ends in `.jsonl` is taken for a mapping saved as JSON Lines instead.
         """
-        paths = _as_list(self.paths.get(NAME_MAP, []))
+        paths = self._paths_of(NAME_MAP)
         if len(paths) == 1 and paths[0].rstrip("/").endswith(".jsonl"):
             return read_mapping_lines(self.spark, paths[0])
         return mapping_entries(_whole_files(self.spark, paths), F.col("value"), ["file_path"])
 
+    def _paths_of(self, feed_name: str) -> list[str]:
+        paths = _as_list(self.paths.get(feed_name, []))
+        missing = [path for path in paths if not filesystem.exists(self.spark, path)]
+        if missing and not self.allow_missing:
+            raise FileNotFoundError(f"no {feed_name} files at {', '.join(missing)}")
+        return [path for path in paths if path not in missing]
+
 
 def _whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    documents = spark.read.text(_existing(spark, paths), wholetext=True, recursiveFileLookup=True)
+    documents = spark.read.text(_as_list(paths), wholetext=True, recursiveFileLookup=True)
     return documents.select("_metadata.file_path", "value")
 
 
-def _existing(spark: SparkSession, paths: Paths) -> list[str]:
-    return [path for path in _as_list(paths) if filesystem.exists(spark, path)]
-
-
 def _as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 

@@ -36,6 +36,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem.mkdirs(hadoop_path)
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Fail if overwriting the folder would destroy anything but a table that Spark wrote."""
     if not exists(spark, folder) or is_complete(spark, folder):

@@ -50,6 +50,7 @@ class Warehouse:
         self.ensure_layers(_layer(table))
         name, path = self.prefix + table, self.path(table)
         if not self.spark.catalog.tableExists(name):
+            filesystem.make_folder(self.spark, path)
             self.spark.catalog.createTable(name, path, "parquet", schema)
         elif (location := self._location(name)) != path:
             raise ValueError(f"{name} lies in {location}; give this warehouse another prefix")

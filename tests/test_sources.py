@@ -88,8 +88,11 @@ def test_line_order_holds_when_a_file_is_split_over_tasks(spark, settings, tmp_p
     assert [int(row.cnpj) for row in rows] == list(range(3000))
 
 
-def test_missing_files_give_no_rows(spark, tmp_path):
-    delivery = folders.FolderDelivery(spark, {"banks": [f"{tmp_path}/a.tsv", f"{tmp_path}/*.csv"]})
+def test_missing_files_are_an_error_unless_they_are_allowed(spark, tmp_path):
+    paths = {"banks": [f"{tmp_path}/a.tsv", f"{tmp_path}/*.csv"]}
+    with pytest.raises(FileNotFoundError, match="a.tsv"):
+        folders.FolderDelivery(spark, paths).lines(feeds.BANKS)
+    delivery = folders.FolderDelivery(spark, paths, allow_missing=True)
     assert delivery.lines(feeds.BANKS).count() == 0
     assert delivery.lines(feeds.COMPLAINTS).select(*model.REPORT_CELLS).count() == 0
     assert delivery.name_mapping().count() == 0
