@@ -25,6 +25,7 @@ class TextField:
     name: str
     stripped: bool = False
     max_length: int | None = None
+    null_tokens: tuple[str, ...] = NULL_TOKENS
 
     reason = "too_long"
 
@@ -34,7 +35,7 @@ class TextField:
 
     def value(self) -> Column:
         """Return the text, or null for a null token."""
-        return null_tokens(self._text(), NULL_TOKENS)
+        return null_tokens(self._text(), self.null_tokens)
 
     def _text(self) -> ColumnOrName:
         return strip(self.name) if self.stripped else self.name
@@ -46,12 +47,13 @@ class NumberField:
 
     name: str
     number_format: NumberFormat
+    null_tokens: tuple[str, ...] = NULL_TOKENS
 
     reason = "not_a_number"
 
     def check(self) -> Column:
         """Return the test that a non-null cell must pass."""
-        return is_number(self.name, self.number_format, or_tokens=NULL_TOKENS)
+        return is_number(self.name, self.number_format, or_tokens=self.null_tokens)
 
     def value(self) -> Column:
         """Return the number, or null for a null token."""

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 # A salted join cuts its input into this many shares per shuffle partition, and no more in all
 # than the maximum, which is thus also the most hot keys that there can be.
 SHARES_PER_PARTITION = 4
@@ -30,6 +29,12 @@ def splittable_join(
     `how` is `inner`, `left`, `left_semi` or `left_anti`, and `condition` a further test that a
     pair must pass. The result has the left columns in their order, then the right's other ones.
     """
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in on:
+        if left_types[key] != right_types[key]:
+            # Equal values of different types would not hash alike.
+            raise TypeError(f"cannot join {key}: {left_types[key]} against {right_types[key]}")
+
     keys = [F.col(key) for key in on]
     payload = [column for column in right.columns if column not in on]
     twins = [f"_right_key_{number}" for number in range(len(on))]

@@ -1,5 +1,7 @@
 """Next quarter's complaints, from each reporter's earlier quarters."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from bankloom.storage.scratch import materialize
 # With fewer examples a fit would mostly follow noise, and a reporter's usual level is used instead.
 MIN_EXAMPLES_PER_FEATURE = 10
 
+# The level of the largest total that can be stored.
+MAX_LEVEL = math.log(2**63)
+
 
 def forecast_latest_quarter(complaints: DataFrame) -> DataFrame:
     """Forecast each reporter's complaints in the latest quarter from its earlier quarters alone.
@@ -44,7 +49,7 @@ def forecast_latest_quarter(complaints: DataFrame) -> DataFrame:
     actual = totals.where(F.col("period") == target).select(
         *REPORTER, F.col("total").alias("actual_total")
     )
-    forecast = F.greatest(F.expm1(level), F.lit(0.0)).alias("forecast")
+    forecast = F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(MAX_LEVEL))).alias("forecast")
     return (
         examples.where(F.col("period") == target)
         .join(actual, list(REPORTER), "left")

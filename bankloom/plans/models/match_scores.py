@@ -63,7 +63,8 @@ def classify_matches(employers: DataFrame, reviews: DataFrame) -> DataFrame:
 def _share_in_bank_name(text: Column) -> Column:
     """Return the share of the text's trigrams that the matched bank's name has too."""
     grams = trigrams(fold(text))
-    return F.try_divide(F.size(F.array_intersect(grams, trigrams(fold("nome")))), F.size(grams))
+    shared = F.array_intersect(grams, trigrams(fold("nome")))
+    return F.try_divide(F.array_size(shared), F.array_size(grams))
 
 
 def _fit_probability(train: DataFrame) -> Column:

@@ -49,7 +49,7 @@ def cleaning_audit(
 def rows_per_quarter(complaints: DataFrame) -> DataFrame:
     """Count lines per `ano` and `trimestre` as written, and number the pairs in ascending order."""
     cells = ["ano", "trimestre"]
-    return number_rows(group_sizes(complaints, cells), cells, "sort_no")
+    return number_rows(group_sizes(complaints, cells), cells, "sort_no").orderBy("sort_no")
 
 
 def distinct_lines(complaints: DataFrame) -> DataFrame:

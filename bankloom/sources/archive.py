@@ -1,7 +1,8 @@
 """Deliveries that are archived byte for byte in a table, one row per file.
 
 Many small files are far cheaper to list and scan this way than in folders. Decoding, splitting
-and parsing are all column expressions, so a feed is read in one stage, without a shuffle.
+and parsing are all column expressions, so a feed is read in one stage, without a shuffle. One task
+reads each file, which a cell limits to 2 GB; `bankloom.sources.folders` splits larger ones.
 """
 
 import re
@@ -87,11 +88,10 @@ class ArchivedDelivery:
         Cells are bound by position: empty and missing ones are null, surplus ones are dropped.
         """
         cells = F.from_csv("line", text_schema(feed.cells), {"sep": feed.separator})
-        return (
-            data_lines(self.files_of(feed), feed.charset)
-            .withColumn("cells", cells)
-            .select("file_id", "file_name", "line_id", "cells.*")
-        )
+        # A generator parses each line once. Behind a plain column, every mention of a cell in a
+        # later filter would be replaced by a parse of its own.
+        lines = data_lines(self.files_of(feed), feed.charset)
+        return lines.select("file_id", "file_name", "line_id", F.inline(F.array(cells)))
 
     def lines_by_header(
         self, feed: Feed, headers: Mapping[str, str], also: Sequence[str] = ()

@@ -43,7 +43,10 @@ class Warehouse:
     def ensure_layers(self, *layers: str) -> None:
         """Create the namespaces that are missing."""
         for layer in layers:
-            self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", args=[self.prefix + layer])
+            self.spark.sql(
+                "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+                args={"name": self.prefix + layer, "folder": self.path(layer)},
+            )
 
     def ensure_table(self, table: str, schema: StructType) -> None:
         """Create a typed table unless it exists. Rows that lie in its folder are kept."""

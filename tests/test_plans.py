@@ -6,6 +6,8 @@ import pytest
 
 from bankloom.jobs import analytics, audits, files, registry
 from bankloom.jobs.inputs import Inputs
+from bankloom.operators.fields import accepted_rows
+from bankloom.sources.feeds import COMPLAINTS
 from tests.comparing import executed_plan, planned
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -47,10 +49,15 @@ def test_complaint_lines_are_salted_and_joined_once(spark, sample_dir):
 @pytest.mark.parametrize("job", [files.read_complaint_files, files.stack_complaint_layouts])
 def test_archived_files_are_chosen_at_the_scan_and_read_without_a_shuffle(spark, sample_dir, job):
     plan = planned(job(spark, sample_dir))
-    assert "Exchange" not in plan and plan.count("from_csv") <= 1
+    assert "Exchange" not in plan
     assert re.search(r"PushedFilters: \[.*(EqualTo|In)\(feed", plan)
 
 
+def test_checking_many_cells_parses_each_archived_line_once(spark, sample_dir):
+    lines = Inputs(spark, sample_dir).archive().lines(COMPLAINTS)
+    assert planned(accepted_rows(lines, COMPLAINTS.fields)).count("from_csv") == 1
+
+
 @pytest.mark.parametrize("job", [analytics.worst_index_ranking, audits.audit_sample])
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"WindowGroupLimit.*Partial", planned(job(spark, sample_dir)))

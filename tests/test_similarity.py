@@ -68,6 +68,25 @@ def test_within_edit_distance(spark):
     assert_rows(found, [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_crowded_buckets_are_filed_deeper(spark, monkeypatch):
+    draw = random.Random(8)
+    names = sorted({"".join(draw.choices("ABCDEFG", k=12)) for _ in range(400)})
+    names += [name + "A" for name in names[:20]]
+    choose, depths = similarity._choose_depths, []
+
+    def choose_and_note(entries):
+        choices = choose(entries)
+        depths.extend(choice.depth for choice in choices.values())
+        return choices
+
+    monkeypatch.setattr(similarity, "_choose_depths", choose_and_note)
+    monkeypatch.setattr(similarity, "PAIRS_PER_ENTRY", 0.01)
+    found = similarity.similar_within(texts(spark, names), 0.8)
+    pairs = [(a, b, jaccard(a, b)) for a, b in itertools.combinations(sorted(names), 2)]
+    assert_rows(found, [pair for pair in pairs if pair[2] >= 0.8])
+    assert max(depths) > 1
+
+
 def test_a_pair_exactly_at_the_threshold_is_found(spark):
     found = similarity.similar_within(texts(spark, ["ABCDEF", "ABCDEFG"]), 0.8)
     assert_rows(found, [("ABCDEF", "ABCDEFG", 0.8)])

@@ -70,6 +70,11 @@ def test_adaptive_execution_splits_a_join_to_an_aggregate_only_in_the_splittable
         assert "skew=true" in executed_plan(skew.splittable_join(lines, dimension, ["key"], "left"))
 
 
+def test_keys_of_different_types_are_refused_rather_than_missed(lines, dimension):
+    with pytest.raises(TypeError, match="bigint against int"):
+        skew.splittable_join(lines, dimension.withColumn("key", F.col("key").cast("int")), ["key"])
+
+
 def test_partners_of_broadcast_size_cost_no_extra_pass(lines, dimension, settings):
     with settings({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         plan = executed_plan(skew.salted_join(lines, dimension, ["key"], ["line"], "left"))
