@@ -67,7 +67,7 @@ def bank_aliases(banks: DataFrame, registry: DataFrame) -> DataFrame:
         .withColumn("words", distinctive_words("alias"))
         .withColumn("text", replace_text("words", " "))
     )
-    chosen = last_per_key(aliases.drop("alias"), ["text"], ["precedence", "bank_line_id"])
+    chosen = last_per_key(aliases.drop("alias"), ["text"], ["precedence", "bank_line_id", "words"])
     return chosen.drop("precedence")
 
 

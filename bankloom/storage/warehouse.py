@@ -50,17 +50,14 @@ class Warehouse:
 
     def ensure_table(self, table: str, schema: StructType) -> None:
         """Create a typed table unless it exists. Rows that lie in its folder are kept."""
+        self._check_own(table)
         self.ensure_layers(_layer(table))
-        name, path = self.prefix + table, self.path(table)
-        if not self.spark.catalog.tableExists(name):
-            filesystem.make_folder(self.spark, path)
-            self.spark.catalog.createTable(name, path, "parquet", schema)
-        elif (location := self._location(name)) != path:
-            raise ValueError(f"{name} lies in {location}; give this warehouse another prefix")
+        if not self._is_registered(table):
+            filesystem.make_folder(self.spark, self.path(table))
+            self.spark.catalog.createTable(self.prefix + table, self.path(table), "parquet", schema)
 
     def load(self, rows: DataFrame, table: str, append: bool = False) -> DataFrame:
         """Replace or extend a table's rows, keeping its definition, and return it as stored."""
-        filesystem.check_replaceable(self.spark, self.path(table))
         self.ensure_table(table, rows.schema)
         aligned = rows.select(self.table(table).columns)
         aligned.write.insertInto(self.prefix + table, overwrite=not append)
@@ -71,8 +68,8 @@ class Warehouse:
 
         The catalog lists the table only once all its rows are written.
         """
+        self._check_own(table)
         self.ensure_layers(_layer(table))
-        filesystem.check_replaceable(self.spark, self.path(table))
         rows.write.saveAsTable(self.prefix + table, "parquet", "overwrite", path=self.path(table))
         return self.table(table)
 
@@ -90,9 +87,18 @@ class Warehouse:
         """Open a table that is merged into. Its folders change, so the catalog does not list it."""
         return VersionedTable(self.spark, self.path(table), part)
 
-    def _location(self, name: str) -> str:
-        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", args=[name]).first()
-        return filesystem.qualified(self.spark, json.loads(described[0])["location"])
+    def _is_registered(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.prefix + table)
+
+    def _check_own(self, table: str) -> None:
+        """Fail if the table's name or folder is taken by anything but this warehouse's table."""
+        name, path = self.prefix + table, self.path(table)
+        filesystem.check_replaceable(self.spark, path)
+        if self._is_registered(table):
+            described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", args=[name])
+            location = json.loads(described.first()[0])["location"]
+            if filesystem.qualified(self.spark, location) != path:
+                raise ValueError(f"{name} lies in {location}; give this warehouse another prefix")
 
     @cached_property
     def _qualified_root(self) -> str:

@@ -84,13 +84,21 @@ def test_a_published_table_is_also_a_parquet_folder(spark, target):
     assert spark.read.parquet(target.path("layer.rows")).count() == 2
 
 
-def test_a_table_of_another_warehouse_is_not_loaded_into(spark, target, tmp_path):
+def test_a_table_of_another_warehouse_is_left_alone(spark, target, tmp_path):
     target.load(spark.range(3), "layer.rows")
-    with pytest.raises(ValueError, match="prefix"):
-        Warehouse(spark, str(tmp_path), target.prefix).load(spark.range(1), "layer.rows")
+    other = Warehouse(spark, str(tmp_path), target.prefix)
+    for write in (other.publish, other.load):
+        with pytest.raises(ValueError, match="prefix"):
+            write(spark.range(1), "layer.rows")
     assert target.table("layer.rows").count() == 3
 
 
+def test_a_warehouse_knows_its_own_tables_under_an_odd_path(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/relatórios 100%/", "odd_path_")
+    for write in (warehouse.load, warehouse.publish, warehouse.publish, warehouse.load):
+        assert write(spark.range(2), "layer.rows").count() == 2
+
+
 @pytest.mark.parametrize("divided", [False, True])
 def test_a_failed_change_leaves_a_versioned_table_as_it_was(spark, target, divided):
     table = target.versioned("layer.rows", part=F.col("id") % 2 if divided else None)
