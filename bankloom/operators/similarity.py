@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.text import trigrams
+from bankloom.operators.aggregates import group_sizes
 from bankloom.operators.sets import stack, stack_labelled
 from bankloom.operators.skew import MAX_SHARES, salt, splittable_join
 from bankloom.storage.scratch import materialize
@@ -47,7 +48,10 @@ def similar_within(names: DataFrame, threshold: float) -> DataFrame:
         slack = F.floor(size * (1 - share_needed) + _ROUNDING).cast("int")
         bands = F.sequence(*[F.floor(F.log2(bound)) for bound in partner_sizes])
         banded = names.withColumn("slack", slack).withColumn("band", F.explode(bands))
-        return banded.withColumn("bucket", F.col("band"))
+        # Names of hundreds of letters share a few rare trigrams by chance, but hardly ever many.
+        least_shared = threshold * 2 ** F.col("band")
+        margin = F.when(least_shared > 100, least_shared / 12).otherwise(0).cast("int")
+        return banded.withColumns({"bucket": F.col("band"), "margin": margin})
 
     # The name with fewer trigrams goes on the right, where it can afford to miss fewer.
     larger = side(threshold, [size - F.col("slack"), size])
@@ -78,7 +82,7 @@ def within_edit_distance(left: DataFrame, right: DataFrame, max_distance: int) -
         lengths = F.sequence(F.length("text") - reach, F.length("text") + reach)
         return (
             names.where(F.col("origin") == origin)
-            .withColumns({"slack": F.lit(3 * max_distance), "band": F.lit(0)})
+            .withColumns({"slack": F.lit(3 * max_distance), "band": F.lit(0), "margin": F.lit(0)})
             .withColumn("bucket", F.explode(lengths))
         )
 
@@ -113,7 +117,8 @@ def _candidates(names: DataFrame, left: DataFrame, right: DataFrame, wanted: Col
     """Return, as structs `l` and `r`, a superset of the pairs that are within each other's slack.
 
     Both sides are rows of `names` with their `slack`, a `bucket` that partners must start out in,
-    and one of a few `band`s, each of which is filed to a depth of its own.
+    and one of a few `band`s, each of which is filed to a depth of its own. A band's names are
+    filed under `margin` more trigrams than needed, so close pairs meet in that many more buckets.
     """
     both = stack_labelled({"left": left, "right": right}, "side")
     choices = _choose_depths(both)
@@ -137,7 +142,8 @@ def _candidates(names: DataFrame, left: DataFrame, right: DataFrame, wanted: Col
     """)
     # Spark's size estimate ignores how often a name is filed, and could lead it to broadcast.
     pairs = left.alias("l").join(right.hint("merge").alias("r"), keys).where(may_be_close & wanted)
-    pairs = pairs.select("l.id", "r.id").toDF("l_id", "r_id").distinct()
+    pairs = pairs.select("l.id", "r.id", "r.margin").toDF("l_id", "r_id", "margin")
+    pairs = group_sizes(pairs, pairs.columns, "meetings").where("meetings > margin")
     for side in ("l", "r"):
         details = names.select("id", F.struct("text", "size", "grams")).toDF(f"{side}_id", side)
         pairs = splittable_join(pairs, details, [f"{side}_id"])
@@ -148,9 +154,8 @@ def _filed(names: DataFrame, depth: int) -> DataFrame:
     """File each name under every run of `depth` trigrams that could be the first it shares."""
     # Every name ends in the same fillers, so that even the shortest can be filed at any depth.
     tokens = F.concat("grams", F.sequence(F.lit(-1), F.lit(-depth)))
-    entries = names.withColumns(
-        {"rest": F.slice(tokens, 1, F.col("slack") + depth), "skips_left": F.col("slack")}
-    )
+    skips = F.col("slack") + F.col("margin")
+    entries = names.withColumns({"rest": F.slice(tokens, 1, skips + depth), "skips_left": skips})
     choices = F.posexplode(F.slice("rest", 1, F.col("skips_left") + 1)).alias("skipped", "gram")
     one_deeper = {
         "bucket": F.xxhash64("bucket", "gram"),

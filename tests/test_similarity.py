@@ -87,6 +87,25 @@ def test_crowded_buckets_are_filed_deeper(spark, monkeypatch):
     assert max(depths) > 1
 
 
+def test_very_long_names_on_both_sides_of_the_threshold(spark):
+    draw = random.Random(9)
+
+    def letters(count):
+        return "".join(draw.choices("ABCDEFGHIJKLMNOP", k=count))
+
+    stems = [letters(length) for length in (140, 270, 900)]
+    names = sorted(
+        stem[: len(stem) * kept // 100] + letters(len(stem) * added // 100)
+        for stem in stems
+        for kept in (79, 81, 89, 100)
+        for added in (0, 10, 24)
+    )
+    pairs = [(a, b, jaccard(a, b)) for a, b in itertools.combinations(names, 2)]
+    expected = [pair for pair in pairs if pair[2] >= 0.8]
+    assert min(pair[2] for pair in expected) < 0.805
+    assert_rows(similarity.similar_within(texts(spark, names), 0.8), expected)
+
+
 def test_a_pair_exactly_at_the_threshold_is_found(spark):
     found = similarity.similar_within(texts(spark, ["ABCDEF", "ABCDEFG"]), 0.8)
     assert_rows(found, [("ABCDEF", "ABCDEFG", 0.8)])
