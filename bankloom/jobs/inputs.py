@@ -64,4 +64,5 @@ class Inputs:
 
     def fact(self) -> DataFrame:
         """Return each staged complaint line with its bank's and employer's details."""
-        return staging.complaint_fact(self.staged(feeds.COMPLAINTS), self.institution_details())
+        lines = self.staged(feeds.COMPLAINTS)
+        return staging.complaint_fact(lines, self.institution_details(), raw=self["complaints"])

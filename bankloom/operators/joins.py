@@ -37,6 +37,7 @@ def lookup(
     spread_by: Sequence[str],
     order_by: Sequence[str] = (),
     defaults: Mapping[str, Any] | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add a dimension's columns to a large table with hot keys, never adding or dropping a row.
 
@@ -45,10 +46,12 @@ def lookup(
         order_by: Of dimension rows with the same key, the last by these columns wins; they are
             not added. Leave this out only for a dimension that has one row per key.
         defaults: Values for the rows that find nothing. A null that was looked up stays null.
+        like: A table to count hot keys in, as for `salted_join`.
     """
     if order_by:
         dimension = last_per_key(dimension, on, order_by).drop(*order_by)
-    joined = salted_join(rows, dimension.withColumn("_found", F.lit(True)), on, spread_by, "left")
+    marked = dimension.withColumn("_found", F.lit(True))
+    joined = salted_join(rows, marked, on, spread_by, "left", like=like)
     filled = {
         column: F.when(F.col("_found"), F.col(column)).otherwise(default)
         for column, default in (defaults or {}).items()

@@ -71,6 +71,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table that has hot keys to one that has few rows per key.
 
@@ -79,11 +80,13 @@ def salted_join(
     slice. The salt depends on nothing but the row, so a task that is run again sends every row to
     the same place. Partners that Spark broadcasts need no salt, as no row is shuffled then.
 
-    The other arguments and the result are those of `splittable_join`.
+    Hot keys are counted in `like`, if there is such a table with much the same keys that is cheaper
+    to read than `rows`. The other arguments and the result are those of `splittable_join`.
     """
     if is_broadcast_size(partners):
         return splittable_join(rows, partners, on, how, condition)
-    rows, partners = salt(rows, partners, on, spread_by, hot_keys(rows, on))
+    hot = hot_keys(rows if like is None else like, on)
+    rows, partners = salt(rows, partners, on, spread_by, hot)
     joined = splittable_join(rows, partners, [*on, "_salt"], how, condition)
     return joined.drop("_slices", "_salt")
 

@@ -60,8 +60,15 @@ def institution_details(banks: DataFrame, employers: DataFrame) -> DataFrame:
     return lines.groupBy(FACT_KEY).agg(*last).select(FACT_KEY, "bank.*", "employer.*")
 
 
-def complaint_fact(complaints: DataFrame, details: DataFrame) -> DataFrame:
-    """Give every staged complaint line the `institution_details` of its id, or nulls."""
-    order = load_order(complaints)
-    keyed = complaints.select("*", fact_key("cnpj_if"))
-    return lookup(keyed, details, [FACT_KEY], spread_by=order).select(*order, *FACT_COLUMNS)
+def complaint_fact(
+    complaints: DataFrame, details: DataFrame, raw: DataFrame | None = None
+) -> DataFrame:
+    """Give every staged complaint line the `institution_details` of its id, or nulls.
+
+    If the lines are being staged on the fly, also pass them `raw`. Hot ids are then found from one
+    column, instead of by checking all cells a second time.
+    """
+    order, key = load_order(complaints), fact_key("cnpj_if")
+    raw_keys = None if raw is None else raw.select(key)
+    facts = lookup(complaints.select("*", key), details, [FACT_KEY], order, like=raw_keys)
+    return facts.select(*order, *FACT_COLUMNS)

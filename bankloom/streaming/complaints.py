@@ -24,7 +24,7 @@ def fact_writer(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         write_batch(rejected_rows(batch, COMPLAINTS.fields), rejects_path, batch_id)
-        fact = staging.complaint_fact(accepted_rows(batch, COMPLAINTS.fields), details)
+        fact = staging.complaint_fact(accepted_rows(batch, COMPLAINTS.fields), details, raw=batch)
         write_batch(fact, fact_path, batch_id)
 
     return for_each_batch(complaints, load)

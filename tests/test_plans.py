@@ -6,6 +6,7 @@ import pytest
 
 from bankloom.jobs import analytics, audits, files, registry
 from bankloom.jobs.inputs import Inputs
+from bankloom.operators import skew
 from bankloom.operators.fields import accepted_rows
 from bankloom.sources.feeds import COMPLAINTS
 from tests.comparing import executed_plan, planned
@@ -41,6 +42,18 @@ def test_the_summary_reads_only_the_complaint_cells_that_it_needs(spark, sample_
     assert "EqualTo(tipo,Banco/financeira)" in plan and "EqualTo(tipo,Conglomerado)" in plan
 
 
+def test_hot_complaint_ids_are_counted_from_one_column(spark, sample_dir, monkeypatch):
+    plans, hot_keys = [], skew.hot_keys
+
+    def note_plan(rows, on):
+        plans.append(planned(rows.select(*on)))
+        return hot_keys(rows, on)
+
+    monkeypatch.setattr(skew, "hot_keys", note_plan)
+    Inputs(spark, sample_dir).fact()
+    assert [columns_read(plan, "complaints") for plan in plans] == [[{"cnpj_if"}]]
+
+
 def test_complaint_lines_are_salted_and_joined_once(spark, sample_dir):
     (join,) = re.findall(r"SortMergeJoin.*", planned(Inputs(spark, sample_dir).fact()))
     assert "_salt" in join
