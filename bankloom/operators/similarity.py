@@ -203,4 +203,4 @@ def _crowded_buckets(entries: DataFrame) -> DataFrame:
     """List the largest buckets as hot keys. The others are joined whole, each by a task."""
     slices = F.least(F.ceil(F.col("pairs") / PAIRS_PER_TASK), F.lit(MAX_SHARES)).cast("int")
     largest = _bucket_sizes(entries).where(slices > 1).orderBy(F.desc("pairs"), "bucket")
-    return largest.limit(MAX_SHARES).select(F.struct("bucket"), slices)
+    return largest.limit(MAX_SHARES).select(F.xxhash64("bucket"), slices)

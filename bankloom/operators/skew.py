@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankloom.storage.scratch import materialize
+
 # A salted join cuts its input into this many shares per shuffle partition, and no more in all
 # than the maximum, which is thus also the most hot keys that there can be.
 SHARES_PER_PARTITION = 4
@@ -54,11 +56,12 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Find the keys with more than one share of the rows, and into how many slices to cut each.
 
     Only the key columns are read, and they are counted before they are shuffled. Fewer keys than
-    there are shares can exceed one, which makes the result safe to broadcast at any scale.
+    there are shares can exceed one, and each is listed as its 8-byte hash, which makes the result
+    safe to broadcast at any scale.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = min(partitions * SHARES_PER_PARTITION, MAX_SHARES)
-    counts = rows.groupBy(_whole_key(on).alias("_hot_key")).agg(F.count("*").alias("_rows"))
+    counts = rows.groupBy(F.xxhash64(*on).alias("_hot_key")).agg(F.count("*").alias("_rows"))
     share = counts.agg(F.sum("_rows") / shares).scalar()
     slices = F.ceil(F.col("_rows") / share).cast("int")
     return counts.select("_hot_key", slices.alias("_slices")).where(F.col("_slices") > 1)
@@ -125,12 +128,11 @@ def salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row one `_salt` of its key, and each partner all of them.
 
-    `hot` has at most `MAX_SHARES` rows, each with a key as a struct and its number of slices. It is
-    computed here and now, once, so that both sides are salted by the very same list.
+    `hot` has at most `MAX_SHARES` rows, each with a key's `xxhash64` and its number of slices. It
+    is computed here and now, once, so that both sides are salted by the very same list.
     """
-    hot = hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
-    hot = F.broadcast(hot.toDF("_hot_key", "_slices"))
-    is_hot = _whole_key(on) == F.col("_hot_key")
+    hot = F.broadcast(materialize(hot.toDF("_hot_key", "_slices").repartition(1), "hot_keys"))
+    is_hot = F.xxhash64(*on) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))
     one_salt = F.pmod(F.xxhash64(*spread_by), slices).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
@@ -138,8 +140,3 @@ def salt(
         rows.join(hot, is_hot, "left").withColumn("_salt", one_salt).drop("_hot_key", "_slices"),
         partners.join(hot, is_hot, "left").withColumn("_salt", every_salt).drop("_hot_key"),
     )
-
-
-def _whole_key(on: Sequence[str]) -> Column:
-    """Pack the key into a struct, inside which null equals null."""
-    return F.struct(*on)

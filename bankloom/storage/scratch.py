@@ -5,7 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankloom.session import changed_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -33,7 +36,9 @@ def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
 
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the result can
     be read column by column and has a known size, from which Spark decides whether to broadcast it.
+    Spark frees the step's shuffle files as soon as it is written, as nothing can need them again.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    with changed_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

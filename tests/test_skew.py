@@ -39,7 +39,8 @@ def busiest_task_share(joined) -> float:
 
 
 def test_hot_keys_get_slices_in_proportion(lines):
-    assert_rows(skew.hot_keys(lines, ["key"]), [((0,), 11), ((None,), 6)])
+    hashed = dict(lines.select("key", F.xxhash64("key")).distinct().collect())
+    assert_rows(skew.hot_keys(lines, ["key"]), [(hashed[0], 11), (hashed[None], 6)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
