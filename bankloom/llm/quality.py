@@ -62,8 +62,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.25
+    max_char_distance: float = 0.18
+    max_word_distance: float = 0.2
     min_chars_to_compare: int = 200
     min_words_to_compare: int = 50
     noise_allowance: float = 2.0
@@ -245,10 +245,11 @@ def _judge(
     result["base_failed"] = any(faults.values())
 
     def compare(counts: np.ndarray, usual: Sequence[float], least: int, limit: float):
-        if (total := int(counts.sum())) < max(least, 1):
+        if counts.sum() < max(least, 1):
             return None, False
         distance = jensen_shannon_distance(counts, usual)
-        by_chance = (len(counts) - 1) / (8 * math.log(2) * total)
+        # Characters come in words, so for either histogram the words are the independent draws.
+        by_chance = (len(counts) - 1) / (8 * math.log(2) * max(result["n_words"], 1))
         return distance, distance**2 > limit**2 + rules.noise_allowance * by_chance
 
     if references:
