@@ -8,6 +8,7 @@ tokenizer travels with the tasks; its size is that of its file, whatever the siz
 import heapq
 import sys
 from array import array
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +23,7 @@ from bankloom.llm.tokenizer import Tokenizer
 
 # Beyond this many bytes, rescanning a word's ranks costs more than a heap. Both give the same ids.
 SHORT_WORD = 256
-CACHED_WORDS = 300_000
+CACHED_WORDS = 340_000
 
 _NO_MERGE = sys.maxsize
 
@@ -33,7 +34,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     No token is added, cut off or padded. Null and empty texts have no tokens. Of equal merges the
     leftmost goes first. Repeated rows are encoded alike, and an empty table gives an empty one.
     """
-    encoder = batched(documents.sparkSession, _WordCache(tokenizer).encode, "array<int>")
+    encoder = batched(documents.sparkSession, _text_encoder(tokenizer), "array<int>")
     return documents.withColumn("token_ids", encoder(text_or_empty()))
 
 
@@ -95,30 +96,47 @@ def merge_by_heap(parts: list[int], tokenizer: Tokenizer) -> list[int]:
     return [part for part in chain if part is not None]
 
 
-class _WordCache(dict):
-    """The packed ids of the words that a task has met. It starts afresh when it is full."""
+class _Cache(dict):
+    """What a function gave for the short strings that a task has met. When full it starts anew."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, function: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.function = function
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, key: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        parts = self.tokenizer.bytes_as_ids(word)
-        if len(parts) > SHORT_WORD:
-            return _packed(merge_by_heap(parts, self.tokenizer))
-        self[word] = ids = _packed(merge_by_rank_array(parts, self.tokenizer))
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        pieces = []
-        for place, piece in enumerate(self.tokenizer.split_at_added_tokens(text)):
+        value = self.function(key)
+        if max(len(key), len(value)) <= SHORT_WORD:
+            self[key] = value
+        return value
+
+
+def _text_encoder(tokenizer: Tokenizer) -> Callable[[str], np.ndarray]:
+    """Return a function from a text to its ids. Inside, ids are packed into bytes to join fast."""
+
+    def encode_word(word: str) -> bytes:
+        parts = tokenizer.bytes_as_ids(word)
+        merge = merge_by_rank_array if len(parts) <= SHORT_WORD else merge_by_heap
+        return _packed(merge(parts, tokenizer))
+
+    def encode_ordinary(text: str) -> bytes:
+        return b"".join(map(by_word.__getitem__, tokenizer.words(text)))
+
+    by_word, by_run = _Cache(encode_word), _Cache(encode_ordinary)
+
+    def encode_text(text: str) -> np.ndarray:
+        packed = []
+        for place, piece in enumerate(tokenizer.split_at_added_tokens(text)):
             if place % 2:
-                pieces.append(_packed([self.tokenizer.added[piece]]))
+                packed.append(_packed([tokenizer.added[piece]]))
+            elif tokenizer.drops_spaces:
+                packed.extend(map(by_run.__getitem__, piece.split(" ")))
             else:
-                pieces.extend(map(self.__getitem__, self.tokenizer.words(piece)))
-        return np.frombuffer(b"".join(pieces), np.intc)
+                packed.append(encode_ordinary(piece))
+        return np.frombuffer(b"".join(packed), np.intc)
+
+    return encode_text
 
 
 def _packed(ids: list[int]) -> bytes:

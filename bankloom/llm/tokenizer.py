@@ -9,8 +9,9 @@ from pathlib import Path
 import regex
 import tokenizers
 
-# How a byte-level pre-tokenizer finds words, if its file gives no pattern of its own.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The usual ways of finding words: with the space before each, and without any white space.
+SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Vocabularies spell each byte as a visible character: itself, or else one from U+0100 upwards.
 _INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
@@ -18,6 +19,7 @@ _TO_VISIBLE = {byte: 256 + place for place, byte in enumerate(_INVISIBLE)}
 _FROM_VISIBLE = {code: byte for byte, code in _TO_VISIBLE.items()}
 
 _PART_OF_WORDS = regex.compile(r"[\p{L}\p{M}\p{N}]")
+_FIRST_LATE_CHARACTER = "\u0221"
 
 
 class Tokenizer:
@@ -29,6 +31,7 @@ class Tokenizer:
         merged: The id that the merge of each rank gives.
         added: The ids of the tokens that are found in a text as they stand, such as its end mark.
         word_end: What the last part of each word is marked with, if anything.
+        drops_spaces: Whether a space only parts words, so that a text can be cut at every one.
     """
 
     def __init__(self, path: str) -> None:
@@ -43,6 +46,9 @@ class Tokenizer:
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.merges = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.merged = [self.ids[left + right] for left, right in pairs]
+        alphabet = bytes(range(256)).decode("latin-1").translate(_TO_VISIBLE)
+        self._byte_ids = [self.ids[byte] for byte in alphabet]
+        self._last_byte_ids = [self.ids[byte + self.word_end] for byte in alphabet]
 
         for token in spec["added_tokens"]:
             options = ("single_word", "lstrip", "rstrip", "normalized")
@@ -53,6 +59,7 @@ class Tokenizer:
 
         self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"])]
         self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"])))
+        self.drops_spaces = self._word.pattern == BARE_WORDS
         original = tokenizers.Tokenizer.from_str(content)
         self._original_steps = original.normalizer, original.pre_tokenizer
 
@@ -66,18 +73,21 @@ class Tokenizer:
 
     def words(self, text: str) -> list[str]:
         """Normalise ordinary text and cut it into the words that are merged one by one."""
-        if not text.isascii() and any(map(_depends_on_unicode_version, set(text))):
+        may_be_late = not text.isascii() and max(text) >= _FIRST_LATE_CHARACTER
+        if may_be_late and any(map(_depends_on_unicode_version, set(text))):
             normalizer, splitter = self._original_steps
-            found = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
-            return [_bytes_of(word).decode() for word, _ in found]
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return [_bytes_of(word).decode() for word, _ in splitter.pre_tokenize_str(normalized)]
         for normalize in self._normalizers:
             text = normalize(text)
         return self._word.findall(text)
 
     def bytes_as_ids(self, word: str) -> list[int]:
         """Return a word's parts before any merge: an id for each of its bytes."""
-        spelled = word.encode().decode("latin-1").translate(_TO_VISIBLE)
-        return [*map(self.ids.__getitem__, spelled[:-1]), self.ids[spelled[-1] + self.word_end]]
+        encoded = word.encode()
+        parts = [self._byte_ids[byte] for byte in encoded]
+        parts[-1] = self._last_byte_ids[encoded[-1]]
+        return parts
 
     def spellings(self) -> tuple[list[bytes | None], bytes]:
         """Return what each id decodes to, and what goes between tokens.
@@ -117,15 +127,15 @@ def _normalizer(step: dict):
         case {"type": "Lowercase"}:
             # Tokenizers lower each letter by itself, without Python's rule for a final sigma.
             return lambda text: text.replace("Σ", "σ").lower()
-        case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            return partial(regex.compile(pattern).sub, content.replace("\\", "\\\\"))
+        case {"type": "Replace", "pattern": {"Regex": r"\s+" as pattern}, "content": " "}:
+            return partial(regex.compile(pattern).sub, " ")
     raise ValueError(f"the normalizer {step['type']} is not supported")
 
 
 def _word_pattern(steps: Iterable[dict]) -> str:
     match steps:
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return BYTE_LEVEL_PATTERN
+            return SPACED_WORDS
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
