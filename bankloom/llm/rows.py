@@ -31,12 +31,14 @@ def pack(rows: DataFrame, **working: ColumnOrName) -> DataFrame:
 
 def unpack(packed: DataFrame, **results: ColumnOrName) -> DataFrame:
     """Restore the packed columns and add results, each in the place of any column of its name."""
-    added = dict(zip(results, _named(results)))
+    # In a select of their own, or the results could resolve a name to a restored column.
+    computed = packed.select("row", *_named(results))
+    added = {name: computed[name] for name in results}
     restored = [
-        added.pop(name.lower(), F.col("row").getField(name).alias(name))
+        added.pop(name.lower(), computed["row"].getField(name).alias(name))
         for name in packed.schema["row"].dataType.names
     ]
-    return packed.select(*restored, *added.values())
+    return computed.select(*restored, *added.values())
 
 
 def computed_once(value: Column) -> Column:
