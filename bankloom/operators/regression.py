@@ -1,4 +1,4 @@
-"""Ordinary least squares from one aggregation."""
+"""Ordinary and ridge least squares from one aggregation."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,11 +24,16 @@ class LinearFit:
         return sum(terms, F.lit(self.intercept))
 
 
-def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LinearFit | None:
+def least_squares(
+    rows: DataFrame, features: Sequence[str], target: str, shrinkage: float = 0.0
+) -> LinearFit | None:
     """Fit the target to the features and an intercept; None if no row has all of them.
 
     Spark computes the means and covariances in one pass, and only that small matrix is solved
     locally. Where features are constant or collinear, the smallest coefficients that fit are taken.
+
+    `shrinkage` is a ridge penalty that draws the whole fit towards zero, about as strongly as so
+    many rows would. It tames a fit from few rows, and fades as they grow in number.
     """
     columns = [*features, target]
     cells = list(combinations_with_replacement(range(len(columns)), 2))
@@ -48,10 +53,12 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Line
     for (row, column), covariance in zip(cells, covariances):
         matrix[row, column] = matrix[column, row] = covariance
     with_target, target_variance = matrix[:-1, -1], matrix[-1, -1]
-    weights = np.linalg.lstsq(matrix[:-1, :-1], with_target, rcond=1e-12)[0]
+    spread, penalty = matrix[:-1, :-1], shrinkage / count
+    weights = np.linalg.lstsq(spread + penalty * np.eye(len(features)), with_target, rcond=1e-12)[0]
+    explained = 2 * weights @ with_target - weights @ spread @ weights
     return LinearFit(
-        intercept=float(means[-1] - weights @ means[:-1]),
+        intercept=float(means[-1] / (1 + penalty) - weights @ means[:-1]),
         coefficients=dict(zip(features, weights.tolist())),
         rows_used=count,
-        r_squared=float(weights @ with_target / target_variance) if target_variance else None,
+        r_squared=float(explained / target_variance) if target_variance else None,
     )

@@ -1,44 +1,35 @@
 """Exact robust statistics per group, whatever the size of a group. Null is a group too.
 
-The table is read once, into a stored count of each distinct value. If every group then has few
-enough values for one task's memory, each is finished in a task. Otherwise the counts stay spread
-over the cluster, at the price of more stages.
+The table is read once, into a stored count of each distinct value. These counts stay spread over
+the cluster, so every group takes the same path at every size.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.operators.aggregates import group_sizes
 from bankloom.operators.ordering import running_total
 from bankloom.operators.sets import stack
 from bankloom.operators.skew import splittable_join
 from bankloom.operators.tally import Tally
 from bankloom.storage.scratch import materialize
 
-MAX_VALUES_PER_TASK = 250_000
+# A value at exactly the limit stays. These shares, of the limit and of the mean, absorb the errors
+# that floating-point sums and the values' own rounding would otherwise decide such a tie by.
+_LIMIT_TOLERANCE = 1e-10
+_MEAN_TOLERANCE = 4e-15
 
-_CLIPPED = "passes int, rows_kept bigint, rows_removed bigint, mean double, stddev double"
 
-
-def exact_median(
-    rows: DataFrame, groups: Sequence[str], column: str, task_limit: int = MAX_VALUES_PER_TASK
-) -> DataFrame:
+def exact_median(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """Return the `median` of each group with values; of an even count, the middle two's mean."""
-    histogram = _histogram(rows, groups, column)
-    return _median(histogram, _fits_tasks(histogram, task_limit)).select("peers.*", "median")
+    return _median(_histogram(rows, groups, column)).select("peers.*", "median")
 
 
-def median_and_deviation(
-    rows: DataFrame, groups: Sequence[str], column: str, task_limit: int = MAX_VALUES_PER_TASK
-) -> DataFrame:
+def median_and_deviation(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """Return each group's exact `median`, and as `deviation` the median distance from it."""
     histogram = _histogram(rows, groups, column)
-    fits_tasks = _fits_tasks(histogram, task_limit)
-    medians = materialize(_median(histogram, fits_tasks), "medians")
+    medians = materialize(_median(histogram), "medians")
     distances = (
         splittable_join(histogram, medians, ["peers"])
         .groupBy(
@@ -47,27 +38,30 @@ def median_and_deviation(
         )
         .agg(F.sum("weight").alias("weight"))
     )
-    deviations = materialize(_median(distances, fits_tasks), "deviations")
+    deviations = materialize(_median(distances), "deviations")
     return deviations.select("peers.*", F.col("median").alias("deviation"))
 
 
-def sigma_clip(
-    rows: DataFrame,
-    groups: Sequence[str],
-    column: str,
-    sigmas: float,
-    task_limit: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, groups: Sequence[str], column: str, sigmas: float) -> DataFrame:
     """Remove values over `sigmas` standard deviations from their group's mean until none is left.
 
     Returns for each group how many `passes` removed something, `rows_kept`, `rows_removed`, and
-    the `mean` and population `stddev` of the kept values.
+    the `mean` and population `stddev` of the kept values. What a group keeps is always an interval,
+    so the state from pass to pass is one row per group.
     """
     if sigmas <= 1:
         raise ValueError("sigmas must exceed 1, or a pass could remove all values of a group")
     histogram = _histogram(rows, groups, column)
-    clip = _clip_in_tasks if _fits_tasks(histogram, task_limit) else _clip_in_passes
-    return clip(histogram, sigmas).select("peers.*", "*").drop("peers")
+    everything = {"low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
+    state = _median(histogram).withColumns(everything | {"passes": F.lit(0), "settled": F.lit(False)})
+    state = materialize(state, "clipping")
+    while True:
+        advanced = _clip_once(histogram, state.where(~F.col("settled")), sigmas)
+        tally = Tally(stack([advanced, state.where("settled")]), open=F.count_if(~F.col("settled")))
+        state = materialize(tally.rows, "clipping")
+        if not tally["open"]:
+            removed = (F.col("rows") - F.col("rows_kept")).alias("rows_removed")
+            return state.select("peers.*", "passes", "rows_kept", removed, "mean", "stddev")
 
 
 def _histogram(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
@@ -80,84 +74,34 @@ def _histogram(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame
     return materialize(counts.select(F.struct(*groups).alias("peers"), "value", "weight"), "counts")
 
 
-def _fits_tasks(histogram: DataFrame, task_limit: int) -> bool:
-    return group_sizes(histogram, ["peers"], "values").where(F.col("values") > task_limit).isEmpty()
-
-
-def _median(histogram: DataFrame, fits_tasks: bool) -> DataFrame:
-    if fits_tasks:
-        median = F.percentile("value", 0.5, F.col("weight"))
-        return histogram.groupBy("peers").agg(median.alias("median"))
-    # Average the one or two values whose span of ranks touches the middle of their group.
+def _median(histogram: DataFrame) -> DataFrame:
+    """Return each group's number of `rows`, and the mean of the values that touch its middle."""
     ranked = running_total(histogram, F.col("weight"), ["peers"], ["value"])
     through, total = F.col("running_total"), F.col("group_total")
-    touches_middle = ((through - F.col("weight")) * 2 <= total) & (total <= through * 2)
-    return ranked.where(touches_middle).groupBy("peers").agg(F.avg("value").alias("median"))
-
-
-def _clip_in_tasks(histogram: DataFrame, sigmas: float) -> DataFrame:
-    def clip(values: np.ndarray, weights: np.ndarray) -> tuple:
-        rows, passes = weights.sum(), 0
-        while len(values) > 1:
-            mean = np.average(values, weights=weights)
-            stddev = np.sqrt(np.average((values - mean) ** 2, weights=weights))
-            is_far = np.abs(values - mean) > sigmas * stddev
-            if not is_far.any():
-                return passes, weights.sum(), rows - weights.sum(), mean, stddev
-            values, weights, passes = values[~is_far], weights[~is_far], passes + 1
-        return passes, weights.sum(), rows - weights.sum(), values[0], 0.0
-
-    @F.pandas_udf(_CLIPPED)
-    def clip_groups(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, weights))
-
-    return (
-        histogram.groupBy("peers")
-        .agg(F.collect_list(F.struct("value", "weight")).alias("counts"))
-        .select("peers", clip_groups("counts.value", "counts.weight").alias("clipped"))
-        .select("peers", "clipped.*")
-    )
-
-
-def _clip_in_passes(histogram: DataFrame, sigmas: float) -> DataFrame:
-    """What a group keeps is always an interval, so the state is one row per group."""
-    state = histogram.groupBy("peers").agg(
-        F.sum("weight").alias("rows"),
-        F.percentile_approx("value", 0.5, 100).alias("typical"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.lit(0).alias("passes"),
-        F.lit(False).alias("settled"),
-    )
-    while True:
-        advanced = _clip_once(histogram, state.where(~F.col("settled")), sigmas)
-        tally = Tally(stack([advanced, state.where("settled")]), open=F.count_if(~F.col("settled")))
-        state = materialize(tally.rows, "clipping")
-        if not tally["open"]:
-            removed = (F.col("rows") - F.col("rows_kept")).alias("rows_removed")
-            return state.select("peers", "passes", "rows_kept", removed, "mean", "stddev")
+    middle = ranked.where(((through - F.col("weight")) * 2 <= total) & (total <= through * 2))
+    return middle.groupBy("peers").agg(F.avg("value").alias("median"), F.max(total).alias("rows"))
 
 
 def _clip_once(histogram: DataFrame, state: DataFrame, sigmas: float) -> DataFrame:
     """Measure the values inside each group's interval, then narrow it."""
-    # Moments are taken about a typical value of the group, which keeps their difference accurate.
-    offset = F.col("value") - F.col("typical")
+    # Moments are taken about the group's median, which keeps their difference accurate.
+    offset = F.col("value") - F.col("median")
     shift = _weighted_mean(offset)
     variance = F.greatest(_weighted_mean(offset * offset) - shift * shift, F.lit(0.0))
     is_constant = F.min("value") == F.max("value")
     measured = (
         splittable_join(histogram, state, ["peers"])
         .where(F.col("value").between(F.col("low"), F.col("high")))
-        .groupBy("peers", "rows", "typical", "passes")
+        .groupBy("peers", "rows", "median", "passes")
         .agg(
             F.sum("weight").alias("rows_kept"),
-            F.when(is_constant, F.min("value")).otherwise(F.col("typical") + shift).alias("mean"),
+            F.when(is_constant, F.min("value")).otherwise(F.col("median") + shift).alias("mean"),
             F.when(is_constant, 0.0).otherwise(F.sqrt(variance)).alias("stddev"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
         )
     )
-    reach = sigmas * F.col("stddev")
+    reach = sigmas * F.col("stddev") * (1 + _LIMIT_TOLERANCE) + F.abs("mean") * _MEAN_TOLERANCE
     floor, ceiling = F.col("mean") - reach, F.col("mean") + reach
     removes = ~F.isnan(reach) & ((F.col("low") < floor) | (F.col("high") > ceiling))
     return measured.withColumns(

@@ -1,5 +1,6 @@
 """Estimates from sketches of fixed size: one scan, and a shuffle of sketches instead of rows."""
 
+import math
 from collections.abc import Mapping
 from itertools import combinations
 
@@ -18,8 +19,11 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# With this many counters, a key's estimated share of the rows is off by less than 0.1%.
-TRACKED_KEYS = 3000
+# With n counters a key's estimated share of the rows is off by less than 3 / n. This many for each
+# key that could reach the share asked for keep the error under a seventh of that share.
+COUNTERS_PER_HOT_KEY = 22.5
+# The most counters that Spark's sketch can have.
+MAX_COUNTERS = 1_000_000
 
 # The tasks' sketches are merged in this many groups first, so no one task has to merge them all.
 MERGE_GROUPS = 256
@@ -86,11 +90,13 @@ def index_quantiles(complaints: DataFrame) -> DataFrame:
 
 def hot_reporters(complaints: DataFrame, min_share: float) -> DataFrame:
     """List the institutions and groups whose estimated share of the lines reaches `min_share`."""
+    if not COUNTERS_PER_HOT_KEY / MAX_COUNTERS <= min_share <= 1:
+        raise ValueError(f"a sketch can find shares from {COUNTERS_PER_HOT_KEY / MAX_COUNTERS} to 1")
     # The sketch counts single strings. Neither kind of reporter has a colon in its name.
     lines = complaints.where(reports.has_reporter()).select(
         F.concat_ws(":", "tipo", reports.reporter_key()).alias("reporter")
     )
-    counters = F.lit(TRACKED_KEYS)
+    counters = F.lit(math.ceil(COUNTERS_PER_HOT_KEY / min_share))
     partial = F.call_function("approx_top_k_accumulate", F.col("reporter"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)

@@ -10,8 +10,8 @@ from bankloom.operators.sets import stack
 from bankloom.plans.trends import REPORTER, quarterly_totals
 from bankloom.storage.scratch import materialize
 
-# With fewer examples a fit would mostly follow noise, and a reporter's usual level is used instead.
-MIN_EXAMPLES_PER_FEATURE = 10
+# How many examples it takes to outweigh the assumption that a reporter stays at its usual level.
+SHRINKAGE = 20.0
 
 # The level of the largest total that can be stored.
 MAX_LEVEL = math.log(2**63)
@@ -20,9 +20,10 @@ MAX_LEVEL = math.log(2**63)
 def forecast_latest_quarter(complaints: DataFrame) -> DataFrame:
     """Forecast each reporter's complaints in the latest quarter from its earlier quarters alone.
 
-    One linear model for all reporters, on a logarithmic scale, learns how to blend a reporter's
-    last, recent and long-run level, and what the season adds. Its training examples are the earlier
-    quarters, each predicted from those before it. The actual total is returned for comparison.
+    One linear model for all reporters, on a logarithmic scale, learns how far a reporter moves from
+    its usual level, given its last and recent levels and the season. Its training examples are the
+    earlier quarters, each predicted from those before it. The fewer there are, the more the fit is
+    shrunk towards no move at all. The actual total is returned for comparison.
     """
     totals = materialize(quarterly_totals(complaints).where(F.col("total") >= 0), "totals")
     target = F.lit(totals.agg(F.max("period")).first()[0]).cast("int")
@@ -30,21 +31,21 @@ def forecast_latest_quarter(complaints: DataFrame) -> DataFrame:
     questions = history.select(*REPORTER).distinct().withColumn("period", target)
 
     in_time = Window.partitionBy(*REPORTER).orderBy("period")
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    usual = F.avg("level").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     features = {
-        "last_level": F.lag("level").over(in_time),
-        "recent_level": F.avg("level").over(in_time.rowsBetween(-4, -1)),
-        "usual_level": F.avg("level").over(earlier),
+        "last_move": F.lag("level").over(in_time) - usual,
+        "recent_move": F.avg("level").over(in_time.rowsBetween(-4, -1)) - usual,
+        "usual_level": usual,
         **{f"season_{n}": (F.col("period") % 4 == n).cast("double") for n in (1, 2, 3)},
     }
     examples = (
         stack([history, questions])
         .withColumn("level", F.log1p("total"))
         .withColumns({**features, "last_total": F.lag("total").over(in_time)})
+        .withColumn("move", F.col("level") - F.col("usual_level"))
     )
-    fit = least_squares(examples, list(features), "level")
-    is_sound = fit is not None and fit.rows_used >= MIN_EXAMPLES_PER_FEATURE * len(features)
-    level = fit.predict() if is_sound else F.col("usual_level")
+    fit = least_squares(examples, list(features), "move", SHRINKAGE)
+    level = F.col("usual_level") + (fit.predict() if fit else 0.0)
 
     actual = totals.where(F.col("period") == target).select(
         *REPORTER, F.col("total").alias("actual_total")

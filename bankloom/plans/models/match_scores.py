@@ -1,5 +1,7 @@
 """How far each employer's match to a bank can be trusted, learned from hand checks."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,11 @@ from bankloom.plans.models import data_split
 from bankloom.plans.trade_names import distinctive_words
 from bankloom.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# A fit that has not converged after this many steps is used as it is, with a warning.
+MAX_STEPS = 100
+
 # Industries are free text, so they are hashed into this many features.
 INDUSTRY_BUCKETS = 64
 
@@ -74,7 +81,9 @@ def _fit_probability(train: DataFrame) -> Column:
         return F.lit((right + 1) / (count + 2))
     label = F.col("verdict").cast("double").alias("label")
     examples = train.select(array_to_vector("evidence").alias("features"), label)
-    fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(regParam=0.01, maxIter=MAX_STEPS, tol=1e-4).fit(examples)
+    if fitted.summary.totalIterations >= MAX_STEPS:
+        log.warning("the match scores had not converged after %d steps", MAX_STEPS)
     terms = F.zip_with("evidence", F.lit(fitted.coefficients.toArray()), lambda x, w: x * w)
     log_odds = F.aggregate(terms, F.lit(fitted.intercept), lambda total, term: total + term)
     return 1 / (1 + F.exp(-log_odds))

@@ -1,5 +1,7 @@
 """Workplace profiles: clusters of employers with similar ratings."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,11 +12,14 @@ from bankloom.plans.models import SEED
 from bankloom.plans.segments import with_numeric_ratings
 from bankloom.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
-def rating_profiles(employers: DataFrame, profiles: int) -> DataFrame:
+def rating_profiles(employers: DataFrame, profiles: int, max_passes: int = 100) -> DataFrame:
     """Cluster the employers that have all seven ratings by k-means, on the unscaled ratings.
 
-    Returns each one's `profile` and its `distance` from the mean of that profile's members.
+    Returns each one's `profile` and its `distance` from the mean of that profile's members. If the
+    centres still move after `max_passes`, a warning is logged.
     """
     points = materialize(
         with_numeric_ratings(employers).select("line_id", *RATINGS).dropna(), "rating_points"
@@ -23,8 +28,11 @@ def rating_profiles(employers: DataFrame, profiles: int) -> DataFrame:
         return points.select("line_id", F.lit(0).alias("profile"), F.lit(0.0).alias("distance"))
 
     vectors = points.withColumn("features", array_to_vector(F.array(*RATINGS)))
-    kmeans = KMeans(k=profiles, maxIter=100, tol=1e-3, seed=SEED, predictionCol="profile")
-    members = kmeans.fit(vectors).transform(vectors)
+    kmeans = KMeans(k=profiles, maxIter=max_passes, tol=1e-3, seed=SEED, predictionCol="profile")
+    fitted = kmeans.fit(vectors)
+    if fitted.summary.numIter >= max_passes:
+        log.warning("the profiles had not settled after %d passes", max_passes)
+    members = fitted.transform(vectors)
     # One row per profile.
     centres = members.groupBy("profile").agg(
         F.struct(*[F.avg(rating).alias(rating) for rating in RATINGS]).alias("centre")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankloom.jobs import estimates, sql
 from bankloom.model import INSTITUTION
-from bankloom.plans.estimates import QUANTILES
+from bankloom.plans.estimates import QUANTILES, hot_reporters
 from tests import made_up
 from tests.comparing import connect
 
@@ -92,3 +92,17 @@ def test_hot_keys(spark, data_dir):
     for reporter, row in found.items():
         assert row.total_rows == total
         assert abs(row.estimated_rows - lines[reporter]) <= total / 200 <= lines[reporter]
+
+
+def test_a_small_share_gets_a_sketch_that_is_large_enough(spark):
+    line = F.col("id")
+    institution = F.when(line < 1500, line % 50).otherwise(line)
+    complaints = spark.range(200_000, numPartitions=4).select(
+        F.lit(INSTITUTION).alias("tipo"),
+        institution.cast("string").alias("cnpj_if"),
+        F.lit("").alias("instituicao_financeira"),
+    )
+    found = hot_reporters(complaints, min_share=0.0001).collect()
+    assert sorted(int(row.reporter_key) for row in found) == list(range(50))
+    with pytest.raises(ValueError, match="shares from"):
+        hot_reporters(complaints, min_share=1e-6)

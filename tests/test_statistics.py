@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -13,8 +14,6 @@ from bankloom.operators.statistics import exact_median, median_and_deviation, si
 from tests.comparing import assert_rows, connect
 from tests.made_up import frame
 
-both_ways = pytest.mark.parametrize("task_limit", [10_000, 3], ids=["tasks", "spread"])
-
 
 @pytest.fixture(scope="module")
 def groups():
@@ -38,30 +37,38 @@ def rows(spark, groups, settings):
 
 
 def clipped(values):
-    kept, passes = values, 0
+    kept, passes = [Fraction(repr(value)) for value in values], 0
     while True:
-        mean, stddev = statistics.mean(kept), statistics.pstdev(kept)
-        near = [value for value in kept if abs(value - mean) <= 3 * stddev]
+        mean, variance = statistics.mean(kept), statistics.pvariance(kept)
+        near = [value for value in kept if (value - mean) ** 2 <= 9 * variance]
         if len(near) == len(kept):
-            return passes, len(kept), len(values) - len(kept), mean, stddev
+            return passes, len(kept), len(values) - len(kept), float(mean), float(variance) ** 0.5
         kept, passes = near, passes + 1
 
 
-@both_ways
-def test_medians_and_deviations(rows, groups, task_limit):
+def test_medians_and_deviations(rows, groups):
     medians = {name: statistics.median(values) for name, values in groups.items()}
-    assert_rows(exact_median(rows, ["name"], "x", task_limit), medians.items())
+    assert_rows(exact_median(rows, ["name"], "x"), medians.items())
     expected = [
         (name, median, statistics.median(abs(value - median) for value in groups[name]))
         for name, median in medians.items()
     ]
-    assert_rows(median_and_deviation(rows, ["name"], "x", task_limit), expected)
+    assert_rows(median_and_deviation(rows, ["name"], "x"), expected)
 
 
-@both_ways
-def test_sigma_clipping(rows, groups, task_limit):
+def test_sigma_clipping(rows, groups):
     expected = [(name, *clipped(values)) for name, values in groups.items()]
-    assert_rows(sigma_clip(rows, ["name"], "x", 3, task_limit), expected)
+    assert_rows(sigma_clip(rows, ["name"], "x", 3), expected)
+
+
+def test_a_value_exactly_at_the_limit_stays_and_one_just_beyond_goes(spark):
+    draw = random.Random(7)
+    pairs = [(62.2, 375.19), *([n / 100 for n in draw.sample(range(10**6), 2)] for _ in range(200))]
+    groups = [[usual] * 9 + [other] for usual, other in pairs]
+    groups.append([0.0] * 9001 + [1.0] * 1000)
+    rows = frame(spark, "g int, x double", [(g, x) for g, xs in enumerate(groups) for x in xs])
+    removed = sigma_clip(rows, ["g"], "x", 3).where("rows_removed > 0")
+    assert_rows(removed.select("g", "rows_removed"), [(len(pairs), 1000)])
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
