@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.text import replace_text
 from bankloom.operators.headers import MISREAD_DASH, PHANTOM_PATTERN
+from bankloom.sources.cells import cells_at, has_content, header_names, places_of, split_cells
 from bankloom.sources.feeds import NAME_MAP, UTF_8, Feed
-from bankloom.sources.json_documents import mapping_entries
+from bankloom.sources.json_documents import last_entries, mapping_entries
 from bankloom.sources.tables import text_schema
 
-_QUOTED_CELL = r'"(?:[^"\\]++|\\.)*+"'
-
 
 def file_text(charset: str) -> Column:
     """Decode `file_bytes`. Bytes that are no UTF-8 become U+FFFD instead of failing the job."""
@@ -33,27 +32,6 @@ def file_lines(charset: str) -> Column:
     return F.split(replace_text(file_text(charset), "\r\n", "\n"), "\n")
 
 
-def has_content(line: Column) -> Column:
-    """Tell whether a line holds more than spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) != ""
-
-
-def split_cells(line: Column, separator: str) -> Column:
-    """Split a line into however many cells it has, for files without a declared layout.
-
-    A cell in double quotes may hold the separator, and quotes escaped by a backslash.
-    """
-    sep = re.escape(separator)
-    cell_pattern = F.lit(f"(?s)({_QUOTED_CELL}|[^{sep}]*){sep}")
-    cells = F.regexp_extract_all(F.concat(line, F.lit(separator)), cell_pattern)
-    return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, sep))
-
-
-def _unquote(cell: Column) -> Column:
-    inside = F.regexp_replace(F.substring(cell, 2, F.length(cell) - 2), r'\\(["\\])', "$1")
-    return F.when(cell.rlike(rf"(?s)\A{_QUOTED_CELL}\z"), inside).otherwise(cell)
-
-
 def header_line(charset: str) -> Column:
     """Return a file's first line."""
     return F.split(file_text(charset), "\r?\n", 2)[0]
@@ -101,21 +79,15 @@ class ArchivedDelivery:
         `headers` maps the columns wanted to their headers. A column that a file lacks is null.
         Places are worked out once per file, so any number of layouts is read in one scan.
         """
-        repaired = replace_text(header_line(feed.charset), MISREAD_DASH, "-")
-        places = F.array(*[F.array_position("names", header) - 1 for header in headers.values()])
         files = (
             self.files_of(feed, also)
-            .withColumn("names", split_cells(repaired, feed.separator))
-            .select("file_id", "file_bytes", places.cast("array<int>").alias("places"))
+            .withColumn("names", header_names(header_line(feed.charset), feed.separator))
+            .select("file_id", "file_bytes", places_of(headers.values()).alias("places"))
         )
-        columns = [
-            F.nullif(F.get("cells", F.col("places")[number]), F.lit("")).alias(column)
-            for number, column in enumerate(headers)
-        ]
         return (
             data_lines(files, feed.charset)
             .withColumn("cells", split_cells(F.col("line"), feed.separator))
-            .select("file_id", *columns)
+            .select("file_id", *cells_at(headers))
         )
 
     def ragged_lines(self, feed: Feed, also: Sequence[str] = ()) -> DataFrame:
@@ -148,4 +120,4 @@ class ArchivedDelivery:
     def name_mapping(self) -> DataFrame:
         """Return the official name of each id in the mapping files; the latest entry wins."""
         documents = self.files.where(F.col("feed") == NAME_MAP)
-        return mapping_entries(documents, file_text(UTF_8), order_by=["file_id"])
+        return last_entries(mapping_entries(documents, file_text(UTF_8)))

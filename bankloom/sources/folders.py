@@ -1,27 +1,37 @@
 """Deliveries that lie as plain files on any file system that Spark can read.
 
-Large delimited files are split over many tasks. A JSON document is always read by one.
+Large delimited files are split over many tasks. A JSON document is always read by one. Of two
+files, the one whose path sorts last is the later, with numbers compared as numbers.
 """
 
 import codecs
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankloom.operators.headers import drop_unnamed, repair_headers
+from bankloom.operators.headers import drop_unnamed
 from bankloom.operators.sets import stack
+from bankloom.operators.skew import salted_join
+from bankloom.sources.cells import cells_at, has_content, header_names, places_of, split_cells
 from bankloom.sources.feeds import LATIN_1, NAME_MAP, UTF_8, Feed
-from bankloom.sources.json_documents import mapping_entries, read_mapping_lines
+from bankloom.sources.json_documents import last_entries, mapping_entries, read_mapping_lines
 from bankloom.sources.tables import text_schema
 from bankloom.storage import filesystem
+from bankloom.storage.scratch import materialize
 
 Paths = str | Sequence[str]
 
+# More different headers than this mean that the files have none, or another separator.
+MAX_COLUMNS = 2000
+
 # The bits of `monotonically_increasing_id` that count the rows of one task.
 _ROW_IN_TASK = 2**33 - 1
+# Numbers in paths are padded to this many digits, so that they sort by value.
+_DIGITS = 20
+# With a separator that no text has, and no quoting, the CSV reader gives whole lines.
+_WHOLE_LINES = {"schema": "line string", "sep": "￿￾", "quote": ""}
 
 
 def read_delimited(
@@ -30,25 +40,37 @@ def read_delimited(
     separator: str,
     charset: str = UTF_8,
     skip_marker: str | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read files of an undeclared layout as text columns, named by their repaired header.
+    """Stack files of any mix of layouts as text columns, binding each by its own repaired header.
+
+    The first block of each file is read for its header, and all data lines in one scan. A column
+    that a file lacks is null, and of equal headers the first counts. Files whose name contains
+    `skip_marker` are left out.
 
-    Each path or glob stands for files of one layout; several are stacked by column name. Columns
-    without a header are dropped, and so are files whose path contains `skip_marker`. Without any
-    file, the result has neither rows nor columns.
+    Args:
+        headers: The columns wanted, each with its header. By default there is one for every header
+            that occurs, in order of first appearance; without any file there are none.
     """
-    layouts = [spark.range(0).select()]
-    for path in _as_list(paths):
-        files = map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles())
-        files = [file for file in files if not (skip_marker and skip_marker in file)]
-        if files:
-            rows = spark.read.csv(files, sep=separator, encoding=_java_name(charset), header=True)
-            layouts.append(repair_headers(drop_unnamed(rows)))
-    return stack(layouts)
+
+    def lines(skip_header: bool) -> DataFrame:
+        rows = _scan(spark, paths, charset, skip_marker, header=skip_header, **_WHOLE_LINES)
+        return rows.withColumns({"file": F.col("_metadata.file_path"), "place": _line_id()})
+
+    first_blocks = lines(skip_header=False).where(F.col("_metadata.file_block_start") == 0)
+    names = header_names(F.min_by("line", "place"), separator).alias("names")
+    layouts = materialize(first_blocks.groupBy("file").agg(names), "headers")
+    wanted = {name: name for name in _all_names(layouts)} if headers is None else headers
+
+    places = layouts.select("file", places_of(wanted.values()).alias("places"))
+    data = lines(skip_header=True).select("file", "line").where(has_content(F.col("line")))
+    bound = salted_join(data, places, ["file"], spread_by=["line"])
+    cells = bound.withColumn("cells", split_cells(F.col("line"), separator))
+    return drop_unnamed(cells.select(*cells_at(wanted)))
 
 
 def read_responses(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read saved registry responses, one per file, with the file's path as `page_id`."""
+    """Read saved registry responses, one per file, with its sortable path as `page_id`."""
     return _whole_files(spark, paths).toDF("page_id", "response_json")
 
 
@@ -56,8 +78,8 @@ def read_responses(spark: SparkSession, paths: Paths) -> DataFrame:
 class FolderDelivery:
     """Delivered files, given by the name of their feed as files, globs or folders with subfolders.
 
-    A file's path serves as its `file_id`, so of two files the one that sorts last is the later.
-    A feed without paths has no rows.
+    A file's `file_id` is its path, with every number padded with zeros so that `page_10` sorts
+    after `page_9`. A feed without paths has no rows.
 
     Attributes:
         allow_missing: Pass over paths that match nothing. By default they are an error, so that a
@@ -74,56 +96,85 @@ class FolderDelivery:
         `line_id` grows along the file. It is no line number, as a task that reads the middle of a
         file does not know how many lines came before.
         """
-        cells = self.spark.read.csv(
-            self._paths_of(feed.name),
-            schema=text_schema(feed.cells),
-            sep=feed.separator,
-            encoding=_java_name(feed.charset),
-            header=True,
-            recursiveFileLookup=True,
-        )
-        if feed.skip_marker:
-            cells = cells.where(~F.col("_metadata.file_path").contains(feed.skip_marker))
-        row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        return cells.select(
-            F.col("_metadata.file_path").alias("file_id"),
+        layout = {"schema": text_schema(feed.cells), "sep": feed.separator, "header": True}
+        paths = self._paths_of(feed.name)
+        return _scan(self.spark, paths, feed.charset, feed.skip_marker, **layout).select(
+            _file_id(),
             F.col("_metadata.file_name").alias("file_name"),
-            (F.col("_metadata.file_block_start") + row_in_task).alias("line_id"),
+            _line_id().alias("line_id"),
             *feed.cells,
         )
 
     def lines_by_header(self, feed: Feed, headers: Mapping[str, str]) -> DataFrame:
-        """Return the text cells of each data line, where each of the feed's paths has one layout.
+        """Return the text cells of each data line, bound by each file's own header.
 
-        `headers` maps the columns wanted to their headers. A column that a layout lacks is null.
+        `headers` maps the columns wanted to their headers. A column that a file lacks is null.
         """
-        paths = self._paths_of(feed.name)
-        rows = read_delimited(self.spark, paths, feed.separator, feed.charset, feed.skip_marker)
-        absent = F.lit(None).cast("string")
-        cells = [rows[header] if header in rows.columns else absent for header in headers.values()]
-        return rows.select(cells).toDF(*headers)
+        dialect = feed.separator, feed.charset, feed.skip_marker
+        return read_delimited(self.spark, self._paths_of(feed.name), *dialect, headers)
 
     def name_mapping(self) -> DataFrame:
         """Return the official name of each id in the mapping files; the latest entry wins.
 
-        A single path that ends in `.jsonl` is taken for a mapping saved as JSON Lines instead.
+        Each path that ends in `.jsonl` holds JSON Lines, and each other one whole JSON objects.
         """
         paths = self._paths_of(NAME_MAP)
-        if len(paths) == 1 and paths[0].rstrip("/").endswith(".jsonl"):
-            return read_mapping_lines(self.spark, paths[0])
-        return mapping_entries(_whole_files(self.spark, paths), F.col("value"), ["file_path"])
+        as_lines = [path for path in paths if path.rstrip("/").endswith(".jsonl")]
+        objects = _whole_files(self.spark, [path for path in paths if path not in as_lines])
+        lines = read_mapping_lines(self.spark, _patterns(self.spark, as_lines))
+        entries = [
+            mapping_entries(objects, F.col("value")),
+            lines.select(_file_id(), _line_id().alias("place"), "*"),
+        ]
+        return last_entries(stack(entries))
 
     def _paths_of(self, feed_name: str) -> list[str]:
         paths = _as_list(self.paths.get(feed_name, []))
-        missing = [path for path in paths if not filesystem.exists(self.spark, path)]
+        patterns = zip(paths, _patterns(self.spark, paths))
+        missing = [path for path, pattern in patterns if not filesystem.exists(self.spark, pattern)]
         if missing and not self.allow_missing:
             raise FileNotFoundError(f"no {feed_name} files at {', '.join(missing)}")
         return [path for path in paths if path not in missing]
 
 
+def _scan(
+    spark: SparkSession, paths: Paths, charset: str, skip_marker: str | None, **options
+) -> DataFrame:
+    reader = spark.read.options(encoding=_java_name(charset), recursiveFileLookup=True)
+    rows = reader.csv(_patterns(spark, paths), **options)
+    return rows.where(~F.col("_metadata.file_name").contains(skip_marker)) if skip_marker else rows
+
+
 def _whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    documents = spark.read.text(_as_list(paths), wholetext=True, recursiveFileLookup=True)
-    return documents.select("_metadata.file_path", "value")
+    documents = spark.read.text(_patterns(spark, paths), wholetext=True, recursiveFileLookup=True)
+    return documents.select(_file_id(), "value")
+
+
+def _all_names(layouts: DataFrame) -> list[str]:
+    uses = layouts.select(_sortable("file").alias("file"), F.posexplode("names").alias("at", "name"))
+    first_uses = uses.groupBy("name").agg(F.min(F.struct("file", "at")).alias("first"))
+    names = [row.name for row in first_uses.orderBy("first").limit(MAX_COLUMNS + 1).collect()]
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"the files have more than {MAX_COLUMNS} different headers")
+    return names
+
+
+def _file_id() -> Column:
+    return _sortable("_metadata.file_path").alias("file_id")
+
+
+def _sortable(path: str) -> Column:
+    padded = F.regexp_replace(path, "[0-9]+", "0" * _DIGITS + "$0")
+    return F.regexp_replace(padded, f"0*([0-9]{{{_DIGITS},}})", "$1")
+
+
+def _line_id() -> Column:
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    return F.col("_metadata.file_block_start") + row_in_task
+
+
+def _patterns(spark: SparkSession, paths: Paths) -> list[str]:
+    return [filesystem.as_pattern(spark, path) for path in _as_list(paths)]
 
 
 def _as_list(paths: Paths) -> list[str]:

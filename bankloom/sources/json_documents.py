@@ -10,7 +10,7 @@ from bankloom.functions.text import has_value
 from bankloom.model import MAPPING_CELLS
 from bankloom.operators.aggregates import last_per_key
 from bankloom.sources.tables import text_schema
-from bankloom.storage.filesystem import check_replaceable
+from bankloom.storage import filesystem
 
 # The fields that are read from each record of a registry response: the id and the official name.
 RECORD_SCHEMA = "struct<codigoCNPJ8: string, nomeEntidadeInteresse: string>"
@@ -26,9 +26,11 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
 
     `from_json` alone keeps part of a document that was cut short, and ignores what follows the
     first value. So the text is parsed as a member of an envelope, whose last member is reached
-    only if the text before it was whole.
+    only if the text before it was whole. Text that goes on like an object could close the envelope
+    itself, so it must also be the one element of an array, where nothing of that kind may follow.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    envelope = F.when(is_one_value, F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')))
     parsed = F.from_json(envelope, f"body {schema}, complete boolean", _STANDARD_JSON)
     return F.get(F.filter(F.array(parsed), lambda whole: whole["complete"]), 0)["body"]
 
@@ -66,23 +68,25 @@ def unreadable_responses(pages: DataFrame) -> DataFrame:
     return pages.where(F.isnull(response_records())).select("page_id", problem.alias("problem"))
 
 
-def mapping_entries(documents: DataFrame, text: Column, order_by: Sequence[str]) -> DataFrame:
-    """Turn JSON objects from id to name into one row per id.
-
-    Of a repeated id the last document by `order_by` wins, and within it the last occurrence.
-    """
+def mapping_entries(documents: DataFrame, text: Column) -> DataFrame:
+    """Turn JSON objects from id to name into a row per entry, with `file_id` and `place` in it."""
     entries = F.posexplode(parse_document(text, "map<string, string>"))
-    rows = documents.select(*order_by, entries.alias("place", *MAPPING_CELLS))
-    return last_per_key(rows, ["cnpj"], [*order_by, "place"]).select(*MAPPING_CELLS)
+    return documents.select("file_id", entries.alias("place", *MAPPING_CELLS))
+
+
+def last_entries(entries: DataFrame) -> DataFrame:
+    """Reduce `mapping_entries` to one per id: that of the last file, and within it the last."""
+    return last_per_key(entries, ["cnpj"], ["file_id", "place"]).select(*MAPPING_CELLS)
 
 
 def write_mapping_lines(mapping: DataFrame, path: str) -> DataFrame:
     """Replace the folder at `path` by the mapping as UTF-8 JSON Lines, and read it back."""
-    check_replaceable(mapping.sparkSession, path)
-    mapping.select(*MAPPING_CELLS).write.json(path, mode="overwrite")
-    return read_mapping_lines(mapping.sparkSession, path)
+    with filesystem.replacing(mapping.sparkSession, path) as folder:
+        mapping.select(*MAPPING_CELLS).write.json(folder)
+    return read_mapping_lines(mapping.sparkSession, [path])
 
 
-def read_mapping_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a mapping that was saved as JSON Lines."""
-    return spark.read.json(path, text_schema(MAPPING_CELLS), mode="FAILFAST")
+def read_mapping_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read mappings that were saved as JSON Lines."""
+    schema = text_schema(MAPPING_CELLS)
+    return spark.read.json(list(paths), schema, mode="FAILFAST", recursiveFileLookup=True)

@@ -1,16 +1,19 @@
 """Reading delivered files. Their contents are made up, and the damage to them is deliberate."""
 
 import itertools
+import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from bankloom import model
 from bankloom.sources import feeds, folders, json_documents
-from bankloom.sources.archive import ArchivedDelivery, split_cells
+from bankloom.sources.archive import ArchivedDelivery
+from bankloom.sources.cells import split_cells
 from bankloom.sources.tables import read_table
 from tests import made_up
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, planned
 from tests.made_up import LOST, frame
 
 
@@ -60,6 +63,50 @@ def test_no_part_of_a_cut_off_or_overlong_response_is_used(spark):
     assert_rows(json_documents.registry_records(pages), [(1, 1, "1", "A")])
 
 
+def test_text_that_goes_on_like_an_object_is_no_document(spark):
+    pages = [{"response_json": '{"value": [{"codigoCNPJ8": "1"}]},"x":1'}]
+    pages = made_up.table(spark, "registry_pages", pages)
+    assert json_documents.registry_records(pages).isEmpty()
+    assert_rows(json_documents.unreadable_responses(pages), [(1, "not_json")])
+    assert archive_of(spark, feeds.NAME_MAP, b'{"1":"A"},"2":"B"').name_mapping().isEmpty()
+
+
+def test_exactly_the_mutated_responses_that_are_valid_json_are_read(spark):
+    whole = '{"n": [1.5, null], "value": [{"codigoCNPJ8": "1", "x": {"y": "\\""}}, {}, 7], "z": true}'
+    draw, texts = random.Random(4), {whole}
+    for _ in range(4000):
+        text = whole
+        for _ in range(draw.randint(1, 2)):
+            place = draw.choice([draw.randrange(len(text)), len(text)])
+            added = draw.choice(["", *'{}[],:"\' 0\n', ',"k":1', ',"complete":true}', "],["])
+            text = text[:place] + added + text[place + draw.randrange(2) :]
+        texts.add(text)
+
+    def records_in(text):
+        try:
+            value = json.loads(text)["value"]
+        except (ValueError, KeyError, TypeError):
+            return None
+        return len(value) if isinstance(value, list) else None
+
+    pages = frame(spark, "response_json string", [(text,) for text in texts])
+    found = pages.select("*", F.array_size(json_documents.response_records()))
+    assert_rows(found, [(text, records_in(text)) for text in texts])
+
+
+def test_each_mapping_path_is_read_by_its_own_kind_and_later_numbers_win(spark, tmp_path):
+    files = {
+        "names_9.jsonl": '{"cnpj": "1", "nome_depara": "old"}\n{"cnpj": "2", "nome_depara": "B"}',
+        "names_10.jsonl": '{"cnpj": "1", "nome_depara": "A"}\n{"cnpj": "3", "nome_depara": "old"}',
+        "names_11.json": '{\n"3": "C"\n}',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    paths = {feeds.NAME_MAP: [str(tmp_path / name) for name in files]}
+    mapping = folders.FolderDelivery(spark, paths).name_mapping()
+    assert_rows(mapping, [("1", "A"), ("2", "B"), ("3", "C")])
+
+
 def test_a_mapping_survives_json_lines(spark, tmp_path):
     names = [("1", 'AÇAÍ "S/A"\n銀行'), (" 2", " "), ("3", None)]
     path = str(tmp_path / "names.jsonl")
@@ -109,3 +156,27 @@ def test_undeclared_layouts_are_stacked_by_their_repaired_headers(spark, tmp_pat
     rows = folders.read_delimited(spark, paths, ";", "latin1", model.NO_DATA_MARKER)
     assert rows.columns == ["Í", "b - c", "d"]
     assert_rows(rows, [("ç", "2", None), ("3", "4", None), ("5", "6", "7")])
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_one_folder_of_mixed_layouts_gives_the_archives_rows_in_one_scan(spark, settings, tmp_path):
+    folder = tmp_path / f"sem_{model.NO_DATA_MARKER}"
+    files = {
+        "rel[1].csv": b'A;B \x96 C;\r\n1;"x;\\"y";\r\n \r\nA;B \x96 C;\n#2; \xe7 ',
+        "rel{2}.csv": b"B - C;other;A;A\n" + b"3;4;5;6\n" * 500,
+        "only a header.csv": b"A\n",
+        "empty.csv": b"",
+    }
+    folder.mkdir()
+    for name, content in {**files, f"q3_{model.NO_DATA_MARKER}.csv": b"A\nnotice"}.items():
+        (folder / name).write_bytes(content)
+    wanted = {"a": "A", "b": "B - C", "absent": "D"}
+    archived = archive_of(spark, "complaints", *files.values())
+    expected = archived.lines_by_header(feeds.COMPLAINTS, wanted).drop("file_id")
+    for paths in (str(folder), [str(folder / name) for name in files]):
+        delivery = folders.FolderDelivery(spark, {"complaints": paths})
+        with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
+            lines = delivery.lines_by_header(feeds.COMPLAINTS, wanted)
+            assert planned(lines).count("FileScan csv") == 1
+            assert_rows(lines, expected)
+        assert delivery.lines(feeds.COMPLAINTS).count() == 503
