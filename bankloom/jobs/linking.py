@@ -18,11 +18,13 @@ def match_nearest_bank_name(spark: SparkSession, data_dir: str, max_distance: in
     return linking.nearest_bank_names(inputs["employers_by_segment"], inputs["banks"], max_distance)
 
 
-def match_employers_from_scratch(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_employers_from_scratch(
+    spark: SparkSession, data_dir: str, min_percent: int = 80, max_typos: int = 2
+) -> DataFrame:
     """Pick a bank and a score for each employer's trade name, and compare with the feed's pick."""
     inputs = Inputs(spark, data_dir)
     return trade_names.match_trade_names(
-        inputs.all_employers(), inputs.trusted_banks(), inputs["registry"]
+        inputs.all_employers(), inputs.trusted_banks(), inputs["registry"], min_percent, max_typos
     )
 
 

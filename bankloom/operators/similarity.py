@@ -9,6 +9,11 @@ Buckets grow with the data. So their pairs are counted first, and while it pays,
 under the first two trigrams that they could share, then three, and so on (after Wang et al., "Can
 We Beat the Prefix Filtering?", 2012). Buckets that stay large are spread over many tasks. Nothing
 is capped and no pair is lost.
+
+A name of hundreds of letters has a good part of all trigrams, so even its rarest are shared by
+chance. Its trigrams are hashed into more groups than a close partner can differ in, and it is filed
+under whole groups instead (Deng et al., "An Efficient Partition Based Method for Exact Set
+Similarity Joins", 2015).
 """
 
 from typing import NamedTuple
@@ -17,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.text import trigrams
-from bankloom.operators.aggregates import group_sizes
 from bankloom.operators.sets import stack, stack_labelled
 from bankloom.operators.skew import MAX_SHARES, salt, splittable_join
 from bankloom.storage.scratch import materialize
@@ -27,6 +31,13 @@ PAIRS_PER_ENTRY = 40
 PAIRS_PER_TASK = 10_000_000
 MAX_DEPTH = 5
 
+# Names are banded by doublings of their number of trigrams. From this band on they are long, and
+# each doubling is cut into several bands, so that a band's groups suit all of its names.
+FIRST_LONG_BAND = 7
+BANDS_PER_LONG_DOUBLING = 4
+# Spare groups let a long name be filed under its fullest ones only.
+GROUPS_PER_DIFFERENCE = 1.3
+
 _ROUNDING = 1e-9
 
 
@@ -46,20 +57,20 @@ def similar_within(names: DataFrame, threshold: float) -> DataFrame:
 
     def side(share_needed: float, partner_sizes: list[Column]) -> DataFrame:
         slack = F.floor(size * (1 - share_needed) + _ROUNDING).cast("int")
-        bands = F.sequence(*[F.floor(F.log2(bound)) for bound in partner_sizes])
+        bands = F.sequence(*map(_band, partner_sizes))
         banded = names.withColumn("slack", slack).withColumn("band", F.explode(bands))
-        # Names of hundreds of letters share a few rare trigrams by chance, but hardly ever many.
-        least_shared = threshold * 2 ** F.col("band")
-        margin = F.when(least_shared > 100, least_shared / 12).otherwise(0).cast("int")
-        return banded.withColumns({"bucket": F.col("band"), "margin": margin})
+        return banded.withColumn("bucket", F.col("band"))
 
     # The name with fewer trigrams goes on the right, where it can afford to miss fewer.
     larger = side(threshold, [size - F.col("slack"), size])
     smaller = side(2 * threshold / (1 + threshold), [size, size])
+    sides = stack_labelled({"left": larger, "right": smaller}, "side")
+    is_long = F.col("band") >= FIRST_LONG_BAND
+    sides = stack([_by_trigrams(sides.where(~is_long)), _by_groups(sides.where(is_long), threshold)])
     right_is_smaller = F.struct("r.size", "r.id") < F.struct("l.size", "l.id")
     shared = F.size(F.array_intersect("l.grams", "r.grams"))
     return (
-        _candidates(names, larger, smaller, right_is_smaller)
+        _candidates(names, sides, right_is_smaller)
         .withColumn("shared", shared)
         .select(
             F.least("l.text", "r.text").alias("left"),
@@ -82,12 +93,13 @@ def within_edit_distance(left: DataFrame, right: DataFrame, max_distance: int) -
         lengths = F.sequence(F.length("text") - reach, F.length("text") + reach)
         return (
             names.where(F.col("origin") == origin)
-            .withColumns({"slack": F.lit(3 * max_distance), "band": F.lit(0), "margin": F.lit(0)})
+            .withColumns({"slack": F.lit(3 * max_distance), "band": F.lit(0)})
             .withColumn("bucket", F.explode(lengths))
         )
 
+    both = stack_labelled({"left": side("left", max_distance), "right": side("right", 0)}, "side")
     return (
-        _candidates(names, side("left", max_distance), side("right", 0), F.lit(True))
+        _candidates(names, _by_trigrams(both), F.lit(True))
         .select("l.text", "r.text", F.levenshtein("l.text", "r.text", max_distance))
         .toDF("left", "right", "distance")
         .where(F.col("distance") >= 0)
@@ -113,14 +125,48 @@ def _rarest_first(names: DataFrame, grams: Column) -> DataFrame:
     return materialize(described.withColumn("id", F.monotonically_increasing_id()), "trigrams")
 
 
-def _candidates(names: DataFrame, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+def _band(size: Column) -> Column:
+    doublings = F.log2(size) + _ROUNDING
+    finer = FIRST_LONG_BAND + (doublings - FIRST_LONG_BAND) * BANDS_PER_LONG_DOUBLING
+    return F.floor(F.greatest(doublings, finer))
+
+
+def _by_trigrams(names: DataFrame) -> DataFrame:
+    """Take trigrams as the `tokens` to file under, of which a partner lacks at most `skips`."""
+    return names.withColumns({"tokens": F.col("grams"), "skips": F.col("slack")})
+
+
+def _by_groups(names: DataFrame, threshold: float) -> DataFrame:
+    """Take whole groups of trigrams as the `tokens` to file under, the fullest first."""
+    doublings = FIRST_LONG_BAND + (F.col("band") + 1 - FIRST_LONG_BAND) / BANDS_PER_LONG_DOUBLING
+    # A close pair differs in at most this share of its smaller name's trigrams.
+    share = (1 - threshold) / threshold
+    groups = F.ceil(2**doublings * share * GROUPS_PER_DIFFERENCE) + 1
+    skips = F.floor(F.least(2**doublings, "size") * share + _ROUNDING).cast("int")
+
+    banded = names.select("id", "band", "grams", groups.alias("groups")).distinct()
+    members = banded.withColumn("gram", F.explode("grams")).withColumn("gram", F.xxhash64("gram"))
+    members = members.select("id", "band", "gram", F.pmod("gram", "groups").alias("group"))
+    every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
+    token = F.struct(-F.count("gram"), F.xxhash64("group", F.bit_xor("gram")).alias("content"))
+    tokens = (
+        stack([members, banded.select("id", "band", every_group)])
+        .groupBy("id", "band", "group")
+        .agg(token.alias("token"))
+        .groupBy("id", "band")
+        .agg(F.sort_array(F.collect_list("token"))["content"].alias("tokens"))
+    )
+    filed = splittable_join(names.withColumn("skips", skips), tokens, ["id", "band"])
+    return materialize(filed, "long_names")
+
+
+def _candidates(names: DataFrame, both: DataFrame, wanted: Column) -> DataFrame:
     """Return, as structs `l` and `r`, a superset of the pairs that are within each other's slack.
 
-    Both sides are rows of `names` with their `slack`, a `bucket` that partners must start out in,
-    and one of a few `band`s, each of which is filed to a depth of its own. A band's names are
-    filed under `margin` more trigrams than needed, so close pairs meet in that many more buckets.
+    `both` has rows of `names` for the `left` and `right` `side`, with their `slack`, `tokens` and
+    `skips`, a `bucket` that partners must start out in, and one of a few `band`s, each of which is
+    filed to a depth of its own.
     """
-    both = stack_labelled({"left": left, "right": right}, "side")
     choices = _choose_depths(both)
     bands_by_depth = {1: []}
     for band, choice in choices.items():
@@ -142,8 +188,7 @@ def _candidates(names: DataFrame, left: DataFrame, right: DataFrame, wanted: Col
     """)
     # Spark's size estimate ignores how often a name is filed, and could lead it to broadcast.
     pairs = left.alias("l").join(right.hint("merge").alias("r"), keys).where(may_be_close & wanted)
-    pairs = pairs.select("l.id", "r.id", "r.margin").toDF("l_id", "r_id", "margin")
-    pairs = group_sizes(pairs, pairs.columns, "meetings").where("meetings > margin")
+    pairs = pairs.select("l.id", "r.id").toDF("l_id", "r_id").distinct()
     for side in ("l", "r"):
         details = names.select("id", F.struct("text", "size", "grams")).toDF(f"{side}_id", side)
         pairs = splittable_join(pairs, details, [f"{side}_id"])
@@ -151,10 +196,10 @@ def _candidates(names: DataFrame, left: DataFrame, right: DataFrame, wanted: Col
 
 
 def _filed(names: DataFrame, depth: int) -> DataFrame:
-    """File each name under every run of `depth` trigrams that could be the first it shares."""
+    """File each name under every run of `depth` tokens that could be the first it shares."""
     # Every name ends in the same fillers, so that even the shortest can be filed at any depth.
-    tokens = F.concat("grams", F.sequence(F.lit(-1), F.lit(-depth)))
-    skips = F.col("slack") + F.col("margin")
+    tokens = F.concat("tokens", F.sequence(F.lit(-1), F.lit(-depth)))
+    skips = F.col("skips")
     entries = names.withColumns({"rest": F.slice(tokens, 1, skips + depth), "skips_left": skips})
     choices = F.posexplode(F.slice("rest", 1, F.col("skips_left") + 1)).alias("skipped", "gram")
     one_deeper = {

@@ -54,7 +54,7 @@ def nearest_bank_names(employers: DataFrame, banks: DataFrame, max_distance: int
     bank_names = materialize(last_per_key(named, ["text"], ["bank_line_id"]), "bank_names")
     bank_names = where_nonempty(bank_names, ["text"])
     wanted = where_nonempty(employers.select("line_id", folded_name().alias("text")), ["text"])
-    misses = unmatched(wanted, bank_names, ["text"])
+    misses = materialize(unmatched(wanted, bank_names, ["text"]), "missed_names")
 
     near = within_edit_distance(misses, bank_names, max_distance)
     nearness = F.struct("distance", -F.col("bank_line_id"))

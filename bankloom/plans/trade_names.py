@@ -30,9 +30,9 @@ GENERIC_WORDS = """
     PAGAMENTOS RURAL SA SOCIEDADE TÍTULOS VALORES
 """.split()
 
-# Two spellings are taken for the same name within this many edits, if they score at least this.
-MAX_TYPOS = 2
-MIN_PERCENT = 80
+# What a trade name scores for being only the first word of a name. Banks that have the same first
+# word share this between them.
+FIRST_WORD_PERCENT = 90
 
 
 def distinctive_words(name: ColumnOrName) -> Column:
@@ -71,18 +71,27 @@ def bank_aliases(banks: DataFrame, registry: DataFrame) -> DataFrame:
     return chosen.drop("precedence")
 
 
-def match_trade_names(employers: DataFrame, banks: DataFrame, registry: DataFrame) -> DataFrame:
+def match_trade_names(
+    employers: DataFrame,
+    banks: DataFrame,
+    registry: DataFrame,
+    min_percent: int = 80,
+    max_typos: int = 2,
+) -> DataFrame:
     """Pick a bank and a score for each employer line of the appended feeds, by `employer_name`.
 
-    Names are compared by their distinctive words, and `match_kind` says how the bank was found:
+    Names are compared by their distinctive words. The candidate with the highest `match_percent`
+    is returned, however low that is, and `match_kind` says how it was found:
 
-    * `exact`: one of its names has the same letters.
-    * `first_word`: the trade name is the first word of its name, and of no other bank's.
-    * `similar`: its name is the nearest, and differs by no more than a typo or two.
-    * `none`: no bank is near enough, and the bank columns are null.
+    * `exact`: one of its names has the same letters. This scores 100.
+    * `first_word`: the trade name is the first word of its name; see `FIRST_WORD_PERCENT`.
+    * `similar`: its name is at most `max_typos` edits away. This scores the share of letters that
+      need no edit.
+    * `none`: there is no candidate. The score is 0, and the bank columns are null.
 
-    `match_percent` is the share of letters that need no edit. `agrees_with_feed` says whether the
-    feed gives the same name but for typos; the lines where it is false are worth checking by hand.
+    `is_accepted` says whether the score reaches `min_percent`, whatever the kind.
+    `agrees_with_feed` says whether the feed gives the same name but for typos; the lines where it
+    is false are worth checking by hand.
     """
     aliases = where_nonempty(materialize(bank_aliases(banks, registry), "aliases"), ["text"])
     lines = materialize(
@@ -95,10 +104,16 @@ def match_trade_names(employers: DataFrame, banks: DataFrame, registry: DataFram
         ),
         "trade_names",
     )
-    matches = _best_aliases(lines.select(F.col("left").alias("text")).distinct(), aliases)
+    trade_names = lines.select(F.col("left").alias("text")).distinct()
+    matches = _best_aliases(trade_names, aliases, max_typos)
     found = splittable_join(matches, aliases.withColumnRenamed("text", "right"), ["right"])
-    same_alias = _is_typo_of(replace_text(distinctive_words("feed_nome"), " "), "right")
-    same_listing = _is_typo_of(_ascii_letters("feed_nome"), _ascii_letters(bank_name_key()))
+
+    def is_typo_of(spelling: Column, name: ColumnOrName) -> Column:
+        return F.levenshtein(spelling, name, max_typos) >= 0
+
+    same_alias = is_typo_of(replace_text(distinctive_words("feed_nome"), " "), "right")
+    same_listing = is_typo_of(_ascii_letters("feed_nome"), _ascii_letters(bank_name_key()))
+    score = F.coalesce("score", F.lit(0))
     return enrich(lines, found, ["left"]).select(
         "source_rank",
         "line_id",
@@ -108,44 +123,26 @@ def match_trade_names(employers: DataFrame, banks: DataFrame, registry: DataFram
         "cnpj",
         "segmento",
         bank_name_key().alias("nome"),
-        _score("left", "right").alias("match_percent"),
+        score.alias("match_percent"),
+        (score >= min_percent).alias("is_accepted"),
         (same_alias | same_listing).alias("agrees_with_feed"),
     )
 
 
-def _best_aliases(trade_names: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Return for trade names (`left`) the alias (`right`) found by the best way that finds one."""
-    same = aliases.select(F.col("text").alias("left"), F.col("text").alias("right"))
-    leading = (
-        aliases.groupBy(F.substring_index("words", " ", 1).alias("left"))
-        .agg(F.max_by("text", F.struct("bank_line_id", "text")).alias("right"), _is_one_bank())
-        .where("is_one_bank")
-    )
-    similar = (
-        within_edit_distance(unmatched(trade_names, aliases, ["text"]), aliases, MAX_TYPOS)
-        .withColumn("score", _score("left", "right"))
-        .where(F.col("score") >= MIN_PERCENT)
+def _best_aliases(trade_names: DataFrame, aliases: DataFrame, max_typos: int) -> DataFrame:
+    """Return for trade names (`left`) the alias (`right`) with the highest `score`."""
+    same = aliases.select("text", "text", F.lit(100.0)).toDF("left", "right", "score")
+    banks = F.count_distinct(F.coalesce("cnpj", F.col("bank_line_id").cast("string")))
+    leading = aliases.groupBy(F.substring_index("words", " ", 1).alias("left")).agg(
+        F.max_by("text", F.struct("bank_line_id", "text")).alias("right"),
+        (FIRST_WORD_PERCENT / banks).alias("score"),
     )
-    ways = {"similar": similar, "first_word": leading, "exact": same}
-    ranked = stack_labelled(ways, "match_kind").withColumn(
-        "preference", F.array_position(F.lit(list(ways)), F.col("match_kind"))
-    )
-    best = last_per_key(ranked, ["left"], ["preference", "score", "right"])
-    return best.select("left", "right", "match_kind")
-
-
-def _is_one_bank() -> Column:
-    bank = F.coalesce("cnpj", F.col("bank_line_id").cast("string"))
-    return (F.min(bank) == F.max(bank)).alias("is_one_bank")
-
-
-def _score(left: str, right: str) -> Column:
-    longer = F.greatest(F.length(left), F.length(right))
-    return F.round(100 - 100 * F.try_divide(F.levenshtein(left, right), longer)).cast("int")
-
-
-def _is_typo_of(spelling: ColumnOrName, name: ColumnOrName) -> Column:
-    return F.levenshtein(spelling, name, MAX_TYPOS) >= 0
+    similar = within_edit_distance(unmatched(trade_names, aliases, ["text"]), aliases, max_typos)
+    longer = F.greatest(F.length("left"), F.length("right"))
+    similar = similar.withColumn("score", 100 - 100 * F.col("distance") / longer).where("score > 0")
+    ways = stack_labelled({"exact": same, "first_word": leading, "similar": similar}, "match_kind")
+    best = last_per_key(ways, ["left"], ["score", "right", "match_kind"])
+    return best.select("left", "right", "match_kind", F.round("score").cast("int").alias("score"))
 
 
 def _ascii_letters(name: ColumnOrName) -> Column:

@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 
 from bankloom.jobs import linking, models, sql
+from bankloom.jobs.inputs import Inputs
 from bankloom.model import RATINGS, SEGMENTS
+from bankloom.plans.models.profiles import rating_profiles
 from tests import made_up
 from tests.comparing import assert_rows, connect
 from tests.made_up import LOST, complaint
@@ -135,6 +137,25 @@ def test_forecasts_do_not_see_the_quarter_that_they_are_for(spark, tmp_path):
     assert_rows(*forecasts)
 
 
+def test_one_more_example_changes_a_forecast_only_a_little(spark, tmp_path):
+    def forecast(examples: int) -> float:
+        lines = [
+            complaint(cnpj_if=str(bank), trimestre=str(quarter), qtd_total=str(10**quarter))
+            for bank in range(examples)
+            for quarter in (1, 2, 3)
+        ]
+        data_dir = made_up.write_tables(tmp_path / str(examples), complaints=lines)
+        return models.forecast_quarter_complaints(spark, data_dir).first().forecast
+
+    few, many, one_more = map(forecast, (1, 59, 60))
+    assert few < many < one_more < 1.01 * many
+
+
+def test_a_clustering_that_is_cut_short_says_so(spark, sample_dir, caplog):
+    rating_profiles(Inputs(spark, sample_dir)["employers_by_segment"], profiles=5, max_passes=1)
+    assert "had not settled after 1 passes" in caplog.text
+
+
 def test_each_way_of_matching_a_trade_name(spark, tmp_path):
     # The names are made up, and the damage to one of them is deliberate.
     banks = [
@@ -145,14 +166,16 @@ def test_each_way_of_matching_a_trade_name(spark, tmp_path):
         "BANCO AROEIRA LITORAL - PRUDENCIAL",
     ]
     expected = {
-        "Jacaranda Mimoso Financial": ("exact", 1),
-        "Sibipiruna & Co": ("first_word", 2),
-        "Umbucred": ("exact", 3),
-        "Grupo Nome Antigo": ("exact", 4),
-        "Banco Aroeyra Litoral": ("similar", 5),
-        "Unheard Of": ("none", None),
-        "Banco": ("none", None),
-        None: ("none", None),
+        "Jacaranda Mimoso Financial": ("exact", 1, 100),
+        "Sibipiruna & Co": ("first_word", 2, 90),
+        "Umbucred": ("exact", 3, 100),
+        "Umbukret": ("similar", 3, 75),
+        "Grupo Nome Antigo": ("exact", 4, 100),
+        "Banco Aroeyra Litoral": ("similar", 5, 93),
+        "Aroeira": ("first_word", 5, 45),
+        "Unheard Of": ("none", None, 0),
+        "Banco": ("none", None, 0),
+        None: ("none", None, 0),
     }
     data_dir = made_up.write_tables(
         tmp_path,
@@ -160,8 +183,10 @@ def test_each_way_of_matching_a_trade_name(spark, tmp_path):
         registry=[{"codigo_cnpj8": "00000004", "nome_entidade": "BANCO NOME ANTIGO S.A."}],
         employers_by_id=[{"employer_name": name} for name in expected],
     )
-    found = linking.match_employers_from_scratch(spark, data_dir).collect()
-    assert {row.employer_name: (row.match_kind, row.bank_line_id) for row in found} == expected
+    found = linking.match_employers_from_scratch(spark, data_dir, min_percent=91).collect()
+    matches = {r.employer_name: (r.match_kind, r.bank_line_id, r.match_percent) for r in found}
+    assert matches == expected
+    assert all(row.is_accepted == (row.match_percent >= 91) for row in found)
 
 
 def test_every_employer_line_is_matched_once(spark, data_dir):
@@ -176,3 +201,16 @@ def test_new_matches_confirm_the_right_ones_and_dispute_the_wrong_ones(spark, sa
     checked = found.toPandas().merge(query(sample_dir, "FROM match_verdicts").df().dropna())
     confirmed = checked.agrees_with_feed.eq(True).groupby(checked.verdict.astype(bool)).mean()
     assert confirmed[True] >= 0.9 and confirmed[False] <= 0.25
+
+
+def test_a_score_threshold_chosen_on_half_the_reviews_holds_on_the_rest(spark, large_sample_dir):
+    found = linking.match_employers_from_scratch(spark, large_sample_dir).where("source_rank = 1")
+    right = found.toPandas().merge(query(large_sample_dir, "FROM match_verdicts WHERE verdict").df())
+    seen, held_out = (right[right.line_id % 2 == half] for half in (0, 1))
+
+    def agreeing(lines: pd.DataFrame, least: int) -> pd.Series:
+        return lines[lines.match_percent >= least].agrees_with_feed.eq(True)
+
+    threshold = next(least for least in range(1, 101) if agreeing(seen, least).mean() >= 0.95)
+    assert agreeing(held_out, threshold).mean() >= 0.93
+    assert agreeing(held_out, threshold).sum() >= 0.88 * len(held_out)

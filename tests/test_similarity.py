@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 
 import pytest
 
@@ -106,6 +107,20 @@ def test_very_long_names_on_both_sides_of_the_threshold(spark):
     assert_rows(similarity.similar_within(texts(spark, names), 0.8), expected)
 
 
+def test_twice_as_many_unrelated_long_names_are_about_twice_the_work(spark, monkeypatch):
+    draw, work, sizes = random.Random(10), [], similarity._bucket_sizes
+
+    def measure(entries):
+        work.append(sizes(entries).selectExpr("sum(pairs + entries)").first()[0])
+        return sizes(entries)
+
+    monkeypatch.setattr(similarity, "_bucket_sizes", measure)
+    names = ["".join(draw.choices(string.ascii_uppercase, k=900)) for _ in range(400)]
+    for count in (200, 400):
+        assert similarity.similar_within(texts(spark, names[:count]), 0.8).isEmpty()
+    assert len(work) == 2 and work[1] < 2.1 * work[0]
+
+
 def test_a_pair_exactly_at_the_threshold_is_found(spark):
     found = similarity.similar_within(texts(spark, ["ABCDEF", "ABCDEFG"]), 0.8)
     assert_rows(found, [("ABCDEF", "ABCDEFG", 0.8)])
