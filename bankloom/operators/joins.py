@@ -84,11 +84,11 @@ def repair_from_lookup(
     """Replace the broken values of a column by those that a mapping has for the row's key.
 
     The mapping has two columns, key and value, and one row per key. Sound values stay, and so do
-    broken ones for which it has nothing or null.
+    broken ones for which it has nothing or null. Only the broken rows go through the join.
     """
-    joined = enrich(rows, mapping.toDF(key, "_replacement"), [key])
-    repaired = F.coalesce(F.when(is_broken, F.col("_replacement")), F.col(column))
-    return joined.withColumn(column, repaired).drop("_replacement")
+    joined = enrich(rows.where(is_broken), mapping.toDF(key, "_replacement"), [key])
+    repaired = joined.withColumn(column, F.coalesce("_replacement", column)).drop("_replacement")
+    return rows.where(~is_broken.eqNullSafe(True)).unionByName(repaired)
 
 
 def enrich_from_each(

@@ -1,6 +1,7 @@
 """The delivery layer: how each bank's employees rate it, and how many complaints it draws."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bankloom import model
 from bankloom.functions.names import bank_name_key, employer_name_key
@@ -19,8 +20,16 @@ def with_group_name(banks: DataFrame) -> DataFrame:
 
 
 def metric_sources(complaints: DataFrame) -> dict[str, DataFrame]:
-    """Return the tables that a bank's metrics may come from, by key column, preferred first."""
-    return {"cnpj": totals.by_institution(complaints), "group_name": totals.by_group(complaints)}
+    """Return the tables that a bank's metrics may come from, by key column, preferred first.
+
+    Both are cut from one aggregation, which Spark computes once and reads twice.
+    """
+    reporters = totals.by_reporter(complaints)
+    kinds = {"cnpj": F.col("is_institution"), "group_name": ~F.col("is_institution")}
+    return {
+        key: reporters.where(is_kind).select(F.col("key").alias(key), *model.METRICS)
+        for key, is_kind in kinds.items()
+    }
 
 
 def bank_summary(banks: DataFrame, employers: DataFrame, complaints: DataFrame) -> DataFrame:

@@ -27,13 +27,14 @@ def metric_key() -> Column:
     return F.when(is_institution(), F.col("cnpj_if")).when(is_group(), group_name_key())
 
 
-def sums_by(complaints: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+def sums_by(complaints: DataFrame, keys: Sequence[ColumnOrName], *others: Column) -> DataFrame:
     """Reduce lines to the sums behind the metrics. Quarters are counted per line, repeats too."""
     return complaints.groupBy(*keys).agg(
         F.sum(delivered_total()).alias("total_sum"),
         F.sum("indice").alias("index_sum"),
         F.count("indice").alias("index_count"),
         F.count("trimestre").alias("quarter_count"),
+        *others,
     )
 
 
@@ -68,3 +69,11 @@ def by_institution(complaints: DataFrame) -> DataFrame:
 def by_group(complaints: DataFrame) -> DataFrame:
     """Return the metrics of banking groups by cleaned `group_name`, so that spellings merge."""
     return to_metrics(sums_by(complaints.where(is_group()), [group_name_key().alias("group_name")]))
+
+
+def by_reporter(complaints: DataFrame) -> DataFrame:
+    """Return the metrics of institutions and groups together, by `key` and `is_institution`."""
+    # As an aggregate, a filter on the kind cannot sink below the sums and split their scan in two.
+    kind = F.bool_or(is_institution()).alias("is_institution")
+    lines = complaints.where(is_institution() | is_group())
+    return to_metrics(sums_by(lines, ["tipo", metric_key().alias("key")], kind))
