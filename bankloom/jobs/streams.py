@@ -1,6 +1,7 @@
 """Streaming jobs. Each takes in what has arrived since its last run on the target, then stops.
 
-To run one continuously, pass its writer from `bankloom.streaming` to `running.start` instead.
+`batch` is the most files that a micro-batch takes, by default one for each core. To run a job
+continuously, pass its writer from `bankloom.streaming` to `running.start` instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,12 @@ from bankloom.streaming.sinks import append_to
 
 
 def stream_complaint_files(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None, batch: int | None = None
 ) -> DataFrame:
     """Append the cleaned lines of each arriving report file to a table, and sum up each file."""
     target = target or Warehouse.scratch(spark)
     path = target.path("live.file_complaints")
-    lines = ArchivedDelivery(arriving(target, data_dir, "source_files")).lines(feeds.COMPLAINTS)
+    lines = ArchivedDelivery(arriving(target, data_dir, "source_files", batch)).lines(feeds.COMPLAINTS)
     cleaned = trusted.clean_complaints(lines, keep=["file_name"])
     catch_up(append_to(cleaned, path), target, "file_complaints")
     stored = spark.read.schema(cleaned.schema).parquet(path)
@@ -37,24 +38,24 @@ def stream_complaint_files(
 
 
 def stream_clean_complaints(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None, batch: int | None = None
 ) -> DataFrame:
     """Clean arriving complaint lines and append them to a trusted table."""
     target = target or Warehouse.scratch(spark)
     path = target.path("live.complaints")
-    cleaned = trusted.clean_complaints(arriving(target, data_dir, "complaints"))
+    cleaned = trusted.clean_complaints(arriving(target, data_dir, "complaints", batch))
     catch_up(append_to(cleaned, path), target, "complaints")
     return spark.read.schema(cleaned.schema).parquet(path)
 
 
 def stream_complaint_fact(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None, batch: int | None = None
 ) -> DataFrame:
     """Type arriving complaint lines, set bad ones aside, and append the rest to a fact table."""
     target = target or Warehouse.scratch(spark)
     fact_path, rejects_path = target.path("live.fact"), target.path("live.rejected_complaints")
     details = materialize(Inputs(spark, data_dir).institution_details(), "institution_details")
-    lines = arriving(target, data_dir, "complaints")
+    lines = arriving(target, data_dir, "complaints", batch)
     catch_up(complaints.fact_writer(lines, details, fact_path, rejects_path), target, "fact")
     figures = ["ano", "trimestre", "indice", "qtd_total"]
     return spark.read.parquet(fact_path).select(
@@ -63,48 +64,47 @@ def stream_complaint_fact(
 
 
 def stream_bank_summary(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None, batch: int | None = None
 ) -> DataFrame:
     """Update every bank's complaint metrics as lines arrive."""
     target = target or Warehouse.scratch(spark)
-    table = target.versioned("live.bank_metrics")
-    lines, banks = arriving(target, data_dir, "complaints"), Inputs(spark, data_dir).trusted_banks()
+    table = complaints.bank_metrics_table(target, "live.bank_metrics")
+    lines = arriving(target, data_dir, "complaints", batch)
+    banks = Inputs(spark, data_dir).trusted_banks()
     catch_up(complaints.bank_metrics_writer(lines, banks, table), target, "bank_metrics")
     return complaints.current_bank_metrics(table)
 
 
 def stream_name_mapping(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None, buckets: int = 8
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None, batch: int | None = None
 ) -> DataFrame:
-    """Update each id's official name from registry records that may come late or twice.
-
-    `buckets` must stay the same for the life of a target.
-    """
+    """Update each id's official name from registry records that may come late or twice."""
     target = target or Warehouse.scratch(spark)
-    table = target.versioned("live.name_map", part=registry.id_bucket(buckets))
-    records = arriving(target, data_dir, "registry")
+    table = registry.name_mapping_table(target, "live.name_map")
+    records = arriving(target, data_dir, "registry", batch)
     catch_up(registry.name_mapping_writer(records, table), target, "name_map")
     return table.read()
 
 
 def stream_dedupe_complaints(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None, batch: int | None = None
 ) -> DataFrame:
     """Append each distinct complaint line to a table the first time that it arrives."""
     target = target or Warehouse.scratch(spark)
     path = target.path("live.distinct_complaints")
-    lines = arriving(target, data_dir, "complaints")
+    lines = arriving(target, data_dir, "complaints", batch)
     catch_up(complaints.distinct_lines_writer(lines, path), target, "distinct_complaints")
     return spark.read.parquet(path).select(*REPORT_CELLS)
 
 
 def stream_daily_quality(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None, batch: int | None = None
 ) -> DataFrame:
     """Count arriving complaint lines per day, and those without id, without index or overdue."""
     target = target or Warehouse.scratch(spark)
-    table = target.versioned("live.daily_quality")
-    writer = complaints.daily_quality_writer(arriving(target, data_dir, "complaints"), table)
+    table = target.keyed("live.daily_quality", "received_day")
+    lines = arriving(target, data_dir, "complaints", batch)
+    writer = complaints.daily_quality_writer(lines, table)
     # The state is one row per day, however many lines there are.
     catch_up(writer, target, "daily_quality", state_partitions=4)
     return table.read()

@@ -4,6 +4,8 @@ Each job starts its table from the loaded history if the target lacks it. The ta
 so an update that fails leaves the earlier rows readable, and repeating an update changes nothing.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,29 +13,38 @@ from bankloom.functions.reports import report_period
 from bankloom.jobs.inputs import Inputs
 from bankloom.operators.aggregates import last_per_key
 from bankloom.operators.joins import unmatched
-from bankloom.operators.merging import upsert
+from bankloom.operators.merging import changed_rows, upsert
 from bankloom.plans import files, registry, restatements, totals, trusted
 from bankloom.sources import feeds, json_documents
 from bankloom.sources.archive import ArchivedDelivery
 from bankloom.sources.tables import load_order
+from bankloom.storage.keyed import KeyedTable
 from bankloom.storage.parquet import write_parquet
 from bankloom.storage.scratch import materialize
 from bankloom.storage.versioned import VersionedTable
 from bankloom.storage.warehouse import Warehouse
 
 
+def merge_into(
+    table: KeyedTable, incoming: DataFrame, remember: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store only the incoming rows that are new or differ, and report the outcome for every key."""
+    before, incoming = table.read(), materialize(incoming, "incoming")
+    table.write(changed_rows(before, incoming, table.key))
+    return upsert(before, incoming, table.key, remember)
+
+
 def upsert_name_mapping(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
     """Merge the saved registry responses into the stored name mapping, and say what changed."""
     inputs = Inputs(spark, data_dir)
-    table = (target or Warehouse.scratch(spark)).versioned("current.name_map")
+    table = (target or Warehouse.scratch(spark)).keyed("current.name_map", "cnpj")
     if not table.exists():
         table.write(inputs.official_names())
     records = json_documents.registry_records(inputs["registry_pages"])
     incoming = registry.name_mapping(records, json_documents.RECORD_ORDER)
-    table.write(upsert(table.read(), incoming, "cnpj", remember={"nome_depara": "previous_name"}))
-    return table.read()
+    return merge_into(table, incoming, remember={"nome_depara": "previous_name"})
 
 
 def merge_bank_list(
@@ -47,12 +58,10 @@ def merge_bank_list(
         banks = trusted.clean_banks(lines, official_names).dropna(subset="cnpj")
         return last_per_key(banks, ["cnpj"], load_order(banks)).select("cnpj", "segmento", "nome")
 
-    table = (target or Warehouse.scratch(spark)).versioned("current.banks")
+    table = (target or Warehouse.scratch(spark)).keyed("current.banks", "cnpj")
     if not table.exists():
         table.write(last_line_per_id(inputs["banks"]))
-    incoming = last_line_per_id(inputs.archive().lines(feeds.BANKS))
-    table.write(upsert(table.read(), incoming, "cnpj"))
-    return table.read()
+    return merge_into(table, last_line_per_id(inputs.archive().lines(feeds.BANKS)))
 
 
 def complaint_history(target: Warehouse) -> VersionedTable:
@@ -69,11 +78,10 @@ def merge_restated_complaints(
     if not table.exists():
         no_file = F.lit(None).cast("bigint").alias("file_id")
         table.write(inputs.trusted_complaints().select(no_file, "*"))
-    before = table.read()
     delivered = trusted.clean_complaints(inputs.archive().lines(feeds.COMPLAINTS))
     incoming = materialize(delivered, "incoming_complaints")
-    table.merge(incoming, restatements.apply_restatements)
-    return restatements.merge_report(before, incoming, table.read())
+    replaced = table.merge(incoming, restatements.apply_restatements)
+    return restatements.merge_report(replaced, incoming, table.read())
 
 
 def add_new_files(sums: VersionedTable, archive: ArchivedDelivery) -> None:
@@ -97,18 +105,14 @@ def add_new_files(sums: VersionedTable, archive: ArchivedDelivery) -> None:
 
 
 def refresh_totals_incrementally(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None, offers: int = 2
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
-    """Update the stored totals per institution from those archived reports that are new.
-
-    The default of two `offers` shows that files offered again change nothing; one is enough.
-    """
+    """Update the stored totals per institution from those archived reports that are new."""
     inputs = Inputs(spark, data_dir)
     sums = (target or Warehouse.scratch(spark)).versioned("current.institution_sums")
     if not sums.exists():
         sums.write(totals.institution_sums(inputs.trusted_complaints()))
-    for _ in range(offers):
-        add_new_files(sums, inputs.archive())
+    add_new_files(sums, inputs.archive())
     return totals.to_metrics(sums.read())
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.operators.skew import salted_join
+from bankloom.operators.skew import salted_join, splittable_join
 
 
 def upsert(
@@ -44,3 +44,10 @@ def replace_groups(
     """
     survivors = salted_join(stored, incoming.select(key).distinct(), [key], spread_by, "left_anti")
     return survivors.unionByName(incoming, allowMissingColumns=True)
+
+
+def changed_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Keep the incoming rows that an `upsert` would insert or update."""
+    known = stored.select(key, F.struct(*incoming.columns).alias("_stored"))
+    is_same = F.col("_stored") == F.struct(*incoming.columns)
+    return splittable_join(incoming, known, [key], "left_anti", is_same)

@@ -25,7 +25,10 @@ def apply_restatements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def merge_report(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
-    """Count per quarter, as written, the lines that a merge kept, removed and added."""
+    """Count per quarter, as written, the lines that a merge kept, removed and added.
+
+    `before` need hold only the quarters that the merge rewrote, as the others lost nothing.
+    """
     states = {"before": before, "incoming": incoming, "after": after}
     lines = {state: F.count_if(F.col("state") == state) for state in states}
     kept = lines["after"] - lines["incoming"]
@@ -34,7 +37,7 @@ def merge_report(before: DataFrame, incoming: DataFrame, after: DataFrame) -> Da
         .groupBy("ano", "trimestre")
         .agg(
             kept.alias("rows_kept"),
-            (lines["before"] - kept).alias("rows_removed"),
+            F.greatest(lines["before"] - kept, F.lit(0)).alias("rows_removed"),
             lines["incoming"].alias("rows_added"),
             F.avg(F.when(F.col("state") == "after", F.col("indice"))).alias("indice_medio"),
         )

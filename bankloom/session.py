@@ -1,8 +1,10 @@
 """A Spark session with the settings that the jobs are tuned for. They run in any other, too."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -42,3 +44,15 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, steps: Mapping[str, Callable]) -> dict:
+    """Run a few independent steps at once, so that small ones fill the cores a large one leaves.
+
+    Returns their results by name. All of them run to their end before the first error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
+        }
+    return {name: step.result() for name, step in running.items()}

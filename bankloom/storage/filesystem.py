@@ -1,11 +1,20 @@
-"""The few questions about paths that Spark's readers cannot answer, for any Hadoop file system."""
+"""The little handling of paths that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 # What Spark puts into a table's folder: data files, partition folders, markers and checksums.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|[_.].*")
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
+# Folders beside a table, which Spark's readers pass over: for new rows, and for those they replace.
+INCOMING_FOLDER = "_incoming"
+REPLACED_FOLDER = "_replaced"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -31,6 +40,18 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """Escape the brackets and stars of a path that exists as written; leave a true glob alone."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", str(path)) if filesystem.exists(hadoop_path) else path
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of everything beneath a folder."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether a Spark write to the folder was committed."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -55,3 +76,45 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Tell whether an existing path is a folder rather than a file."""
     filesystem, hadoop_path = _resolve(spark, path)
     return filesystem.getFileStatus(hadoop_path).isDirectory()
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path that is free, creating that path's parents."""
+    filesystem, old = _resolve(spark, source)
+    _, new = _resolve(spark, destination)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. Call this only for one that the caller has itself created in this run."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    filesystem.delete(hadoop_path, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new path to write a table to, and make that `folder` once the block has succeeded.
+
+    A failure leaves the earlier table as it was. Success moves it to `_replaced` next to the
+    folder, where it stays, to roll back to, until a retention policy clears it.
+    """
+    if not exists(spark, folder):
+        yield folder
+        return
+    check_replaceable(spark, folder)
+    parent, name = qualified(spark, folder).rsplit("/", 1)
+    version = f"{name}.{datetime.now(UTC):%Y%m%dT%H%M%S}.{uuid.uuid4().hex[:8]}"
+    incoming, replaced = (f"{parent}/{at}/{version}" for at in (INCOMING_FOLDER, REPLACED_FOLDER))
+    try:
+        yield incoming
+    except Exception:
+        discard(spark, incoming)
+        raise
+    move(spark, folder, replaced)
+    try:
+        move(spark, incoming, folder)
+    except Exception:
+        move(spark, replaced, folder)
+        raise

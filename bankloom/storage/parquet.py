@@ -5,19 +5,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bankloom.storage.filesystem import check_replaceable
+from bankloom.storage import filesystem
 
 ROWS_PER_FILE = 1_000_000
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path`, creating its folder if need be."""
-    check_replaceable(rows.sparkSession, path)
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    """Create or replace the table at `path`. If writing fails, the earlier table stays."""
+    with filesystem.replacing(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder, partitionBy=list(partition_by))
     return _read_back(rows, path)
 
 
+def append_once(rows: DataFrame, path: str, load_id: str) -> None:
+    """Add rows to the table at `path`, unless a load of this id has added them already.
+
+    The rows are committed to a hidden folder named after the load, and its files are then moved
+    into the table. The folder stays as the record, so a retry only moves what is still in it.
+    """
+    spark, pending = rows.sparkSession, f"{path}/_loads/{load_id}"
+    if not filesystem.is_complete(spark, pending):
+        write_parquet(rows, pending)
+    for file in filesystem.glob(spark, f"{pending}/part-*"):
+        filesystem.move(spark, file, f"{path}/{file.rsplit('/', 1)[1]}")
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that `rows` has values for; the others' files are not touched.
 

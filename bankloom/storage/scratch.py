@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankloom.session import changed_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -36,9 +36,11 @@ def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
 
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the result can
     be read column by column and has a known size, from which Spark decides whether to broadcast it.
-    Spark frees the step's shuffle files as soon as it is written, as nothing can need them again.
+    Unless the session says otherwise, Spark frees the step's shuffle files once it is written.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    with changed_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    is_decided = spark.conf.get(_FREE_SHUFFLE_FILES, None)
+    with changed_settings(spark, {} if is_decided else {_FREE_SHUFFLE_FILES: "true"}):
         rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

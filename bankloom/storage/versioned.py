@@ -64,15 +64,18 @@ class VersionedTable:
 
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Commit `combine(stored, incoming)` in place of the parts that `incoming` touches."""
-        if not self.exists():
-            stored = incoming.limit(0)
-        elif self.part is None:
-            stored = self.read()
-        else:
-            stored = self.read(incoming.agg(F.collect_set(self.part)).first()[0])
+    ) -> DataFrame:
+        """Commit `combine(stored, incoming)` in place of the parts that `incoming` touches.
+
+        Returns the rows that those parts had before.
+        """
+        stored = self.read(self.parts_of(incoming)) if self.exists() else incoming.limit(0)
         self.write(combine(stored, incoming))
+        return stored
+
+    def parts_of(self, rows: DataFrame) -> list[int] | None:
+        """List the parts that rows belong to; None for a table that is not divided."""
+        return None if self.part is None else rows.agg(F.collect_set(self.part)).first()[0]
 
     def superseded_folders(self) -> list[str]:
         """List the data folders that no new reader needs, for a retention policy to remove."""

@@ -1,15 +1,19 @@
 """A job's target: Parquet folders under one root, registered as tables in the Spark catalog."""
 
 import json
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bankloom.session import side_by_side
 from bankloom.storage import filesystem
 from bankloom.storage.database import Database
+from bankloom.storage.keyed import KeyedTable
+from bankloom.storage.parquet import append_once, write_parquet
 from bankloom.storage.scratch import scratch_folder
 from bankloom.storage.versioned import VersionedTable
 
@@ -19,7 +23,8 @@ class Warehouse:
     """Tables are named `layer.table` and lie in the folder `root/layer/table`.
 
     They are external tables: one write serves both SQL users and readers of plain Parquet, and a
-    session without a metastore finds the data of earlier runs again.
+    session without a metastore finds the data of earlier runs again. New rows are written beside a
+    table and take its place only when complete, so a job that fails leaves the last good rows.
 
     Attributes:
         prefix: Put before each layer's name in the catalog. Warehouses with different roots need
@@ -51,16 +56,25 @@ class Warehouse:
     def ensure_table(self, table: str, schema: StructType) -> None:
         """Create a typed table unless it exists. Rows that lie in its folder are kept."""
         self._check_own(table)
-        self.ensure_layers(_layer(table))
         if not self._is_registered(table):
             filesystem.make_folder(self.spark, self.path(table))
-            self.spark.catalog.createTable(self.prefix + table, self.path(table), "parquet", schema)
+            self._register(table, schema)
 
-    def load(self, rows: DataFrame, table: str, append: bool = False) -> DataFrame:
-        """Replace or extend a table's rows, keeping its definition, and return it as stored."""
+    def load(
+        self, rows: DataFrame, table: str, append: bool = False, load_id: str | None = None
+    ) -> DataFrame:
+        """Replace or extend a table's rows, keeping its definition, and return it as stored.
+
+        Appending again under the same `load_id` adds nothing, so such a load can be retried.
+        """
+        if self._is_registered(table):
+            definition = self.table(table).schema
+            rows = rows.select(definition.names).to(definition)
+        if not append:
+            return self.publish(rows, table)
         self.ensure_table(table, rows.schema)
-        aligned = rows.select(self.table(table).columns)
-        aligned.write.insertInto(self.prefix + table, overwrite=not append)
+        append_once(rows, self.path(table), load_id or uuid.uuid4().hex)
+        self.spark.catalog.refreshTable(self.prefix + table)
         return self.table(table)
 
     def publish(self, rows: DataFrame, table: str) -> DataFrame:
@@ -69,9 +83,28 @@ class Warehouse:
         The catalog lists the table only once all its rows are written.
         """
         self._check_own(table)
-        self.ensure_layers(_layer(table))
-        rows.write.saveAsTable(self.prefix + table, "parquet", "overwrite", path=self.path(table))
-        return self.table(table)
+        stored = write_parquet(rows, self.path(table))
+        if not self._is_registered(table):
+            self._register(table, stored.schema)
+        elif self.table(table).dtypes == stored.dtypes:
+            self.spark.catalog.refreshTable(self.prefix + table)
+        else:
+            # The table is external, so this drops its definition and none of its files.
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", args=[self.prefix + table])
+            self._register(table, stored.schema)
+        return stored
+
+    def publish_layer(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Publish tables that do not depend on each other side by side, and return them by name."""
+        self.ensure_layers(layer)
+        steps = {name: partial(self.publish, tables[name], f"{layer}.{name}") for name in tables}
+        return side_by_side(self.spark, steps)
+
+    def stored(self, table: str) -> DataFrame:
+        """Read a published table from its folder, which works in a session that did not write it."""
+        if not filesystem.is_complete(self.spark, self.path(table)):
+            raise FileNotFoundError(f"{table} has not been published to {self.root}")
+        return self.spark.read.parquet(self.path(table))
 
     def table(self, table: str) -> DataFrame:
         """Read a table through the catalog."""
@@ -87,6 +120,17 @@ class Warehouse:
         """Open a table that is merged into. Its folders change, so the catalog does not list it."""
         return VersionedTable(self.spark, self.path(table), part)
 
+    def keyed(
+        self, table: str, key: str, order_by: Sequence[str] = (), patches: bool = False
+    ) -> KeyedTable:
+        """Open a table of one row per key that is updated by deltas; nor is this in the catalog."""
+        return KeyedTable(self.spark, self.path(table), key, order_by, patches)
+
+    def _register(self, table: str, schema: StructType) -> None:
+        if not self.spark.catalog.databaseExists(self.prefix + _layer(table)):
+            self.ensure_layers(_layer(table))
+        self.spark.catalog.createTable(self.prefix + table, self.path(table), "parquet", schema)
+
     def _is_registered(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.prefix + table)
 

@@ -7,11 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from bankloom.functions.reports import is_group, is_institution
 from bankloom.model import METRICS, REPORT_CELLS
 from bankloom.operators.fields import accepted_rows, rejected_rows
-from bankloom.operators.joins import enrich_from_each, prefer_first_source
+from bankloom.operators.joins import prefer_first_source
+from bankloom.operators.sets import stack
+from bankloom.operators.skew import splittable_join
 from bankloom.plans import delivery, quality, staging, totals, trusted
 from bankloom.sources.feeds import COMPLAINTS
-from bankloom.storage.versioned import VersionedTable
-from bankloom.streaming.sinks import for_each_batch, write_batch
+from bankloom.storage.keyed import KeyedTable
+from bankloom.storage.scratch import materialize
+from bankloom.storage.warehouse import Warehouse
+from bankloom.streaming.sinks import append_to, for_each_batch, write_batch
 
 # The bank columns by which complaint metrics are found, preferred first.
 _METRIC_KEYS = ("cnpj", "group_name")
@@ -30,64 +34,63 @@ def fact_writer(
     return for_each_batch(complaints, load)
 
 
-def distinct_lines_writer(complaints: DataFrame, path: str) -> DataStreamWriter:
+def distinct_lines_writer(complaints: DataFrame, path: str, spread: int = 64) -> DataStreamWriter:
     """Append each distinct combination of report cells once, however far apart its copies come.
 
-    A line is new if the only batch that has ever held it is the current one. Asking that through an
-    aggregation merges copies before the shuffle; `dropDuplicates` would send them all to one task.
+    Spark's state alone decides what is new. Copies are first thinned out in `spread` separate
+    shares, so that a line which is sent over and over does not land on a single task.
     """
-    sightings = (
-        complaints.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*REPORT_CELLS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    new_lines = sightings.where("is_new").drop("is_new")
-    return new_lines.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, path, batch_id)
-    )
-
-
-def daily_quality_writer(complaints: DataFrame, table: VersionedTable) -> DataStreamWriter:
+    cells = list(REPORT_CELLS)
+    shares = complaints.select(*cells, F.pmod(F.xxhash64("line_id"), F.lit(spread)).alias("share"))
+    return append_to(shares.dropDuplicates().drop("share").dropDuplicates(), path)
+
+
+def daily_quality_writer(complaints: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep `quality.daily_quality` in a table of one row per day, which late lines correct."""
     days = quality.daily_quality(complaints)
-    return days.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.write(batch))
+    return days.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.write(batch))
+
+
+def bank_metrics_table(target: Warehouse, name: str) -> KeyedTable:
+    """Open a table for `bank_metrics_writer`. Sums only gain values, so null can mean unchanged."""
+    return target.keyed(name, "line_id", patches=True)
 
 
 def bank_metrics_writer(
-    complaints: DataFrame, banks: DataFrame, table: VersionedTable
+    complaints: DataFrame, banks: DataFrame, table: KeyedTable
 ) -> DataStreamWriter:
     """Keep each trusted bank's complaint metrics current; read them with `current_bank_metrics`.
 
-    Spark's state holds the running sums of each reporter, and a batch yields those that changed.
-    The table keeps a bank's figures by id and by group name apart, so that the one can take over
-    from the other whenever the first lines under its id arrive.
+    Spark's state holds the running sums of each reporter. A batch yields those that changed, and
+    writes the new figures of just the banks concerned. The table keeps a bank's figures by id and
+    by group name apart, so that the one can take over from the other whenever the first lines under
+    its id arrive.
     """
-    lines = trusted.clean_complaints(complaints).where(is_institution() | is_group())
-    reporters = totals.to_metrics(totals.sums_by(lines, ["tipo", totals.metric_key().alias("key")]))
-
-    def with_figures(rows: DataFrame, changed: DataFrame) -> DataFrame:
-        kinds = zip(_METRIC_KEYS, [is_institution(), is_group()])
-        sources = {key: changed.where(kind).withColumnRenamed("key", key) for key, kind in kinds}
-        return enrich_from_each(rows, sources, METRICS)
-
-    def update(changed: DataFrame, _: int) -> None:
-        stored = table.read()
-        rows = stored.withColumn("earlier", F.struct(*figures)).drop(*figures)
-        # Sums only gain values, so a null means that the figure did not change.
-        newest = {figure: F.coalesce(figure, f"earlier.{figure}") for figure in figures}
-        table.write(with_figures(rows, changed).withColumns(newest).drop("earlier"))
-
-    figures = {
+    reporters = totals.by_reporter(trusted.clean_complaints(complaints))
+    no_figures = {
         f"{metric}_by_{key}": F.lit(None).cast(reporters.schema[metric].dataType)
         for key in _METRIC_KEYS
         for metric in METRICS
     }
     if not table.exists():
         named_banks = delivery.with_group_name(banks.select("line_id", "cnpj", "nome"))
-        table.write(named_banks.withColumns(figures))
+        table.write(named_banks.withColumns(no_figures))
+    listed = materialize(table.read().select("line_id", *_METRIC_KEYS), "listed_banks")
+
+    def figures_by(key: str, changed: DataFrame) -> DataFrame:
+        figures = [F.col(metric).alias(f"{metric}_by_{key}") for metric in METRICS]
+        concerned = splittable_join(listed, changed.withColumnRenamed("key", key), [key])
+        return concerned.select("line_id", *figures)
+
+    def update(changed: DataFrame, _: int) -> None:
+        kinds = zip(_METRIC_KEYS, [is_institution(), is_group()])
+        patches = stack(figures_by(key, changed.where(kind)) for key, kind in kinds)
+        either = [F.max(figure).alias(figure) for figure in no_figures]
+        table.write(patches.groupBy("line_id").agg(*either))
+
     return for_each_batch(reporters, update)
 
 
-def current_bank_metrics(table: VersionedTable) -> DataFrame:
+def current_bank_metrics(table: KeyedTable) -> DataFrame:
     """Read the table of `bank_metrics_writer`: each metric by the bank's id, else by its group."""
     return prefer_first_source(table.read(), _METRIC_KEYS, METRICS).drop("group_name")

@@ -1,28 +1,26 @@
 """The name mapping, kept current from a stream of registry records."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from bankloom.model import MAPPING_CELLS
 from bankloom.operators.aggregates import last_per_key
 from bankloom.plans.registry import usable_records
-from bankloom.storage.versioned import VersionedTable
+from bankloom.storage.keyed import KeyedTable
+from bankloom.storage.warehouse import Warehouse
 
 
-def id_bucket(buckets: int) -> Column:
-    """Divide a mapping table by id, so that a small batch rewrites only a few of its parts."""
-    return F.pmod(F.hash("cnpj"), F.lit(buckets))
+def name_mapping_table(target: Warehouse, name: str) -> KeyedTable:
+    """Open a mapping in which each id's greatest `record_id` wins, whenever it was written."""
+    return target.keyed(name, "cnpj", order_by=["record_id"])
 
 
-def name_mapping_writer(records: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Insert or update each id's name. The greatest `record_id` wins, whenever it arrives.
+def name_mapping_writer(records: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Insert or update each id's name in a `name_mapping_table`.
 
-    The table remembers which record each name came from, so the query needs no state of its own.
+    A batch writes a row for each of its own ids. It neither reads the table nor keeps any state.
     """
-
-    def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return last_per_key(stored.unionByName(incoming), ["cnpj"], ["record_id"])
-
     names = usable_records(records).select(*MAPPING_CELLS, "record_id")
-    return names.writeStream.foreachBatch(lambda batch, _: table.merge(batch, newest))
+    return names.writeStream.foreachBatch(
+        lambda batch, _: table.write(last_per_key(batch, ["cnpj"], ["record_id"]))
+    )

@@ -13,12 +13,10 @@ from bankloom.storage.parquet import write_parquet
 from bankloom.storage.scratch import runs_in_one_process
 from bankloom.storage.warehouse import Warehouse
 
-# A backlog is taken in at least this many batches, each of at most so many files.
-MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 4096
-
-# A table in a single file is dealt out over this many, so that batches have several tasks.
-LANDING_FILES = 12
+# A table in a single file is dealt out over files of about this size, and enough of them for
+# several batches, so that a restart need not begin all over.
+LANDING_FILE_BYTES = 128 << 20
+LANDING_BATCHES = 3
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -26,22 +24,26 @@ _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 _STARTING = threading.Lock()
 
 
-def arriving(target: Warehouse, data_dir: str, table: str) -> DataFrame:
+def arriving(
+    target: Warehouse, data_dir: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Read an input table as a stream with its declared schema.
 
     A table that is a folder is watched where it lies, and files added later are picked up. Spark
     cannot watch a single file, so such a table is first copied to a landing folder in the target.
+
+    Args:
+        files_per_batch: The most files that a batch takes; by default one for each core.
     """
     spark = target.spark
     folder = table_path(data_dir, table)
     rows = read_table(spark, data_dir, table)
-    if filesystem.is_folder(spark, folder):
-        files = len(rows.inputFiles())
-    else:
-        folder, files = target.path(f"landing.{table}"), LANDING_FILES
+    per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+    if not filesystem.is_folder(spark, folder):
+        by_size = math.ceil(filesystem.size_in_bytes(spark, folder) / LANDING_FILE_BYTES)
+        folder, files = target.path(f"landing.{table}"), max(by_size, LANDING_BATCHES * per_batch)
         if not filesystem.is_complete(spark, folder):
             write_parquet(rows.repartition(files, rows.columns[0]), folder)
-    per_batch = min(max(1, math.ceil(files / MIN_BATCHES)), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
     # By default Spark passes over files that were last changed a week before the newest one.
     return reader.option("maxFileAge", "36500d").parquet(folder)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from bankloom.storage import parquet, scratch
+from bankloom.storage import keyed, parquet, scratch
 from bankloom.storage.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.made_up import failing, frame
@@ -120,3 +120,53 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, target):
     assert_rows(earlier, spark.range(6))
     superseded = [Path(folder).parts[-2:] for folder in table.superseded_folders()]
     assert superseded == [("version=1", "part=1")]
+
+
+def test_a_failed_replacement_leaves_the_earlier_rows(spark, target, tmp_path):
+    target.publish(spark.range(3), "layer.rows")
+    stored = parquet.write_parquet(spark.range(3), f"{tmp_path}/rows")
+    doomed = failing(spark.range(10, 20))
+    for write, name in [
+        (target.publish, "layer.rows"),
+        (target.load, "layer.rows"),
+        (parquet.write_parquet, f"{tmp_path}/rows"),
+    ]:
+        with pytest.raises(Exception, match="broken on purpose"):
+            write(doomed, name)
+    assert_rows(target.table("layer.rows"), spark.range(3))
+    assert_rows(stored, spark.range(3))
+
+
+def test_a_table_can_be_replaced_from_itself_and_rolled_back(spark, tmp_path):
+    stored = parquet.write_parquet(spark.range(3), f"{tmp_path}/rows")
+    assert_rows(parquet.write_parquet(stored.where("id = 1"), f"{tmp_path}/rows"), [(1,)])
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert_rows(spark.read.parquet(str(earlier)), spark.range(3))
+
+
+def test_a_load_is_appended_only_once_under_its_id(spark, target):
+    loads = [target.load(spark.range(2), "layer.rows", True, name).count() for name in "aaba"]
+    assert loads == [2, 2, 4, 4]
+
+
+def test_small_updates_neither_rewrite_a_keyed_table_nor_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 3)
+    table = keyed.KeyedTable(spark, str(tmp_path), "id")
+    table.write(spark.range(50_000).withColumn("round", F.lit(0)))
+    base = sorted(tmp_path.glob("*/*.parquet"))
+    for number in range(1, 16):
+        table.write(frame(spark, "id bigint, round int", [(number % 2 - 1, number)]))
+        assert len(list(tmp_path.iterdir())) <= 2 * keyed.MAX_DELTAS
+    with pytest.raises(Exception, match="broken on purpose"):
+        table.write(failing(spark.range(9).withColumn("round", F.lit(99))))
+    assert all(file.exists() for file in base) and table.read().count() == 50_001
+    assert_rows(table.read().where("round > 0"), [(-1, 14), (0, 15)])
+
+
+def test_patches_survive_compaction_and_other_runs_folders_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 2)
+    for row in [(1, "a", "b"), (1, None, "B"), (None, "c", None), (1, "A", None), (None, None, "d")]:
+        table = keyed.KeyedTable(spark, str(tmp_path), "id", patches=True)
+        table.write(frame(spark, "id int, x string, y string", [row]))
+    assert_rows(table.read(), [(1, "A", "B"), (None, "c", "d")])
+    assert f"{tmp_path}/changes_1_to_1" in table.superseded_folders()

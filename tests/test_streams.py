@@ -59,3 +59,30 @@ def test_a_single_file_is_taken_in_several_batches_and_only_once(spark, awkward_
     counts = [streams.stream_clean_complaints(spark, awkward_dir, target).count() for _ in range(2)]
     assert counts == [len(made_up.awkward_tables()["complaints"])] * 2
     assert len(committed_batches(tmp_path)) == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed", "row"),
+    [
+        (streams.stream_bank_summary, "complaints", lambda n: made_up.complaint(cnpj_if=str(n))),
+        (
+            streams.stream_name_mapping,
+            "registry",
+            lambda n: {"codigo_cnpj8": str(n), "nome_entidade": "A"},
+        ),
+    ],
+    ids=["bank summary", "name mapping"],
+)
+def test_a_batch_of_one_row_writes_one_row(spark, tmp_path, job, streamed, row):
+    data, root = tmp_path / "data", tmp_path / "target"
+    for name in SCHEMAS.keys() - {streamed}:
+        banks = [{"cnpj": str(n)} for n in range(2000) if name == "banks"]
+        made_up.write_file(data / f"{name}.parquet", name, banks)
+    for number, ids in enumerate([range(2000), [7]]):
+        file = data / f"{streamed}.parquet" / f"{number}.parquet"
+        made_up.write_file(file, streamed, [row(n) for n in ids])
+
+    assert job(spark, str(data), Warehouse(spark, str(root)), batch=1).count() == 2000
+    assert len(committed_batches(root)) == 2
+    last_two = sorted(root.glob("live/*/changes_*"))[-2:]
+    assert sorted(spark.read.parquet(str(delta)).count() for delta in last_two) == [1, 2000]

@@ -16,6 +16,8 @@ def test_merging_the_same_delivery_again_changes_no_value(spark, awkward_dir, ta
     assert_rows(second.drop("outcome", "previous_name"), first.drop("outcome", "previous_name"))
     assert {row.outcome for row in first.collect()} >= {"inserted", "updated"}
     assert {row.outcome for row in second.collect()} == {"unchanged", "kept"}
+    written = [spark.read.parquet(f"{target.path('current')}/*/*_to_{n}").count() for n in (2, 3)]
+    assert written == [first.where("outcome IN ('inserted', 'updated')").count(), 0]
 
 
 def test_a_restatement_replaces_its_report_and_rewrites_only_its_quarter(spark, tmp_path, target):
@@ -35,7 +37,7 @@ def test_a_restatement_replaces_its_report_and_rewrites_only_its_quarter(spark,
 def test_totals_count_each_file_once_across_runs_and_failures(spark, tmp_path, target, monkeypatch):
     def refresh(name, history, *files):
         data_dir = made_up.write_tables(tmp_path / name, complaints=history, source_files=files)
-        return updates.refresh_totals_incrementally(spark, data_dir, target, offers=1)
+        return updates.refresh_totals_incrementally(spark, data_dir, target)
 
     first = delivered_file(feeds.COMPLAINTS, [complaint(qtd_total="10", indice="4")] * 2)
     second = delivered_file(feeds.COMPLAINTS, [complaint(qtd_total="100")])
