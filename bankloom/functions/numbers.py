@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,21 +56,33 @@ ENGLISH_DECIMAL = NumberFormat("double", decimal=".", group=",")
 PLAIN_DECIMAL = NumberFormat("double", decimal=".")
 
 
-def is_number(
+def is_number(text: ColumnOrName, number_format: NumberFormat) -> Column:
+    """Tell whether the text, once stripped, is a number in this format."""
+    return F.rlike(text, F.lit(number_format.pattern()))
+
+
+def match_number(
     text: ColumnOrName, number_format: NumberFormat, or_tokens: Sequence[str] = ()
 ) -> Column:
-    """Tell whether the text, once stripped, is a number in this format or one of the tokens."""
-    return F.rlike(text, F.lit(number_format.pattern(or_tokens)))
+    """Return the stripped text if it is a number in this format or one of the tokens, else ''."""
+    return F.regexp_extract(text, number_format.pattern(or_tokens), 1)
 
 
-def parse_number(text: ColumnOrName, number_format: NumberFormat, strict: bool = False) -> Column:
-    """Read a number. Blank text gives null; so does junk, unless `strict` makes it an error."""
-    digits = F.nullif(F.regexp_extract(text, number_format.pattern(), 1), F.lit(""))
+def matched_value(
+    matched: Column, number_format: NumberFormat, or_tokens: Sequence[str] = ()
+) -> Column:
+    """Turn what `match_number` found into a number; null for a token and for no match."""
+    digits = reduce(F.nullif, map(F.lit, dict.fromkeys(["", *or_tokens])), matched)
     if number_format.group:
         digits = replace_text(digits, number_format.group)
     if number_format.decimal not in (None, "."):
         digits = replace_text(digits, number_format.decimal, ".")
-    number = digits.try_cast(number_format.dtype)
+    return digits.try_cast(number_format.dtype)
+
+
+def parse_number(text: ColumnOrName, number_format: NumberFormat, strict: bool = False) -> Column:
+    """Read a number. Blank text gives null; so does junk, unless `strict` makes it an error."""
+    number = matched_value(match_number(text, number_format), number_format)
     if not strict:
         return number
     failure = F.raise_error(F.concat(F.lit("not a number: "), text))

@@ -1,6 +1,6 @@
 """Typing rows of text cells by declared rules, and setting aside the rows that break them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions import ColumnOrName
-from bankloom.functions.numbers import NumberFormat, is_number, parse_number
-from bankloom.functions.text import null_tokens, strip
+from bankloom.functions.numbers import NumberFormat, match_number, matched_value
+from bankloom.functions.text import is_blank, null_tokens, strip
 
 # How the feeds write "no value".
 NULL_TOKENS = ("", "-")
@@ -29,6 +29,10 @@ class TextField:
 
     reason = "too_long"
 
+    def matches(self) -> dict[str, Column]:
+        """Return the costly expressions that `check` and `value` share, by the name they use."""
+        return {}
+
     def check(self) -> Column | None:
         """Return the test that a non-null cell must pass, if there is any."""
         return None if self.max_length is None else F.length(self._text()) <= self.max_length
@@ -51,33 +55,81 @@ class NumberField:
 
     reason = "not_a_number"
 
+    def matches(self) -> dict[str, Column]:
+        """Return the costly expressions that `check` and `value` share, by the name they use."""
+        return {self._match: match_number(self.name, self.number_format, self.null_tokens)}
+
     def check(self) -> Column:
         """Return the test that a non-null cell must pass."""
-        return is_number(self.name, self.number_format, or_tokens=self.null_tokens)
+        is_matched = F.col(self._match) != ""
+        return is_matched | is_blank(self.name) if "" in self.null_tokens else is_matched
 
     def value(self) -> Column:
         """Return the number, or null for a null token."""
-        return parse_number(self.name, self.number_format)
+        return matched_value(F.col(self._match), self.number_format, self.null_tokens)
+
+    @property
+    def _match(self) -> str:
+        return f"_matched_{self.name}"
 
 
 Field = TextField | NumberField
 
 
+def checked_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Type every row, and give each invalid one a `rejection`: its cells as given, and `problems`.
+
+    Store this to get both `accepted_of` and `rejected_of` from one pass over the lines.
+    """
+    rejection = F.struct(*lines.columns, _problems(fields).alias("problems"))
+    return _matched(lines, fields).select(
+        *_typed(lines, fields), F.when(~_is_valid(fields), rejection).alias("rejection")
+    )
+
+
+def accepted_of(checked: DataFrame) -> DataFrame:
+    """Return the `accepted_rows` among `checked_rows`."""
+    return checked.where(F.isnull("rejection.problems")).drop("rejection")
+
+
+def rejected_of(checked: DataFrame) -> DataFrame:
+    """Return the `rejected_rows` among `checked_rows`."""
+    return checked.where(F.isnotnull("rejection")).select("rejection.*")
+
+
 def accepted_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Return the rows whose fields are all valid, typed. Other columns pass through."""
-    values = {field.name: field.value() for field in fields}
-    return lines.where(_all(_validity(fields).values())).withColumns(values)
+    return _matched(lines, fields).where(_is_valid(fields)).select(*_typed(lines, fields))
 
 
 def rejected_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Return the other rows as given, with a `problems` array that describes each bad cell."""
+    invalid = _matched(lines, fields).where(~_is_valid(fields))
+    return invalid.select(*lines.columns, _problems(fields).alias("problems"))
+
+
+def _matched(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    matches = [match.alias(name) for field in fields for name, match in field.matches().items()]
+    # Behind a generator each cell is matched once. A filter on plain columns would repeat it.
+    return lines.select("*", F.inline(F.array(F.struct(*matches)))) if matches else lines
+
+
+def _typed(lines: DataFrame, fields: Sequence[Field]) -> list[Column]:
+    values = {field.name: field.value().alias(field.name) for field in fields}
+    return [values.get(column, F.col(column)) for column in lines.columns]
+
 
+def _problems(fields: Sequence[Field]) -> Column:
     def problem(field: Field) -> Column:
         return F.struct(F.lit(field.name), field.name, F.lit(field.reason)).cast(_PROBLEM)
 
-    validity = _validity(fields)
-    problems = F.array(*[F.when(~is_valid, problem(field)) for field, is_valid in validity.items()])
-    return lines.where(~_all(validity.values())).withColumn("problems", F.array_compact(problems))
+    # Filtering one array would take a lambda, which keeps the whole row out of generated code.
+    nothing = F.array().cast(f"array<{_PROBLEM}>")
+    found = [
+        F.when(is_valid, nothing).otherwise(F.array(problem(field)))
+        for field, is_valid in _validity(fields).items()
+    ]
+    return F.concat(nothing, *found)
 
 
 def _validity(fields: Sequence[Field]) -> dict[Field, Column]:
@@ -87,5 +139,5 @@ def _validity(fields: Sequence[Field]) -> dict[Field, Column]:
     }
 
 
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
+def _is_valid(fields: Sequence[Field]) -> Column:
+    return reduce(and_, _validity(fields).values(), F.lit(True))

@@ -132,6 +132,17 @@ def test_a_strict_load_stops_at_the_first_feed_with_rejects(spark, tmp_path, tar
     assert not spark.catalog.databaseExists(f"{target.prefix}staging")
 
 
+def test_a_retried_append_stores_each_feed_once(spark, data_dir, target, monkeypatch):
+    with pytest.raises(warehouse.RejectedLinesError, match="1 lines of complaints"):
+        warehouse.load_warehouse(spark, data_dir, target, strict=True, append=True)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="broken on purpose"):
+        patch.setattr(staging, "complaint_fact", lambda complaints, _: failing(complaints))
+        warehouse.load_warehouse(spark, data_dir, target, append=True)
+    assert warehouse.load_warehouse(spark, data_dir, target, append=True).count() == 4
+    tables = ["staging.banks", "staging.complaints", "rejected.complaints"]
+    assert [target.table(table).count() for table in tables] == [3, 4, 1]
+
+
 def test_a_strict_load_passes_clean_lines(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, complaints=[complaint(indice="-")])
     assert warehouse.stage_complaints(spark, data_dir, strict=True).count() == 1

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
-from bankloom.jobs import analytics, audits, files, registry
+from bankloom.jobs import analytics, audits, files, registry, warehouse
 from bankloom.jobs.inputs import Inputs
 from bankloom.operators import skew
 from bankloom.operators.fields import accepted_rows
@@ -13,14 +14,13 @@ from tests.comparing import executed_plan, planned
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
-# Its last step clips each category's value counts with NumPy.
-USES_PYTHON = analytics.clipped_index_baseline
-REPORTS = [job for job in (*files.JOBS, *audits.JOBS, *analytics.JOBS) if job is not USES_PYTHON]
+REPORTS = (*files.JOBS, *audits.JOBS, *analytics.JOBS)
 
 
 @pytest.fixture(autouse=True)
 def whole_scan_descriptions(settings):
-    with settings({"spark.sql.maxMetadataStringLength": "2000"}):
+    limits = ["spark.sql.maxMetadataStringLength", "spark.sql.debug.maxToStringFields"]
+    with settings(dict.fromkeys(limits, "2000")):
         yield
 
 
@@ -34,14 +34,35 @@ def test_no_report_compares_all_pairs_or_leaves_the_jvm(spark, awkward_dir, job)
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", planned(job(spark, awkward_dir)))
 
 
-def test_the_summary_reads_only_the_complaint_cells_that_it_needs(spark, sample_dir):
-    plan = planned(Inputs(spark, sample_dir).summary())
-    figures = {"tipo", "trimestre", "indice", "qtd_total"}
-    keys = [{"cnpj_if"}, {"instituicao_financeira"}]
-    assert columns_read(plan, "complaints") == [figures | key for key in keys]
+def test_the_summary_scans_the_complaints_once_for_only_the_cells_that_it_needs(spark, sample_dir):
+    plan = executed_plan(Inputs(spark, sample_dir).summary())
+    cells = {"tipo", "trimestre", "indice", "qtd_total", "cnpj_if", "instituicao_financeira"}
+    assert columns_read(plan, "complaints") == [cells]
     assert "EqualTo(tipo,Banco/financeira)" in plan and "EqualTo(tipo,Conglomerado)" in plan
 
 
+def test_only_garbled_banks_enter_the_repair_join(spark, sample_dir):
+    sound, joined = planned(Inputs(spark, sample_dir).trusted_banks()).split("SortMergeJoin")
+    assert "Exchange" not in sound and len(columns_read(sound, "banks")) == 1
+    assert re.search(r"banks\.parquet.*PushedFilters: .* StringContains\(nome", joined)
+
+
+def test_staging_parses_each_feed_once_and_matches_each_number_once(
+    spark, sample_dir, target, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(planned(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    lines = Inputs(spark, sample_dir).archive().lines(COMPLAINTS)
+    warehouse.stage({"complaints": (lines, COMPLAINTS.fields)}, target)
+    assert "".join(plans).count("from_csv") == 1
+    assert len(re.findall("regexp_|RLIKE", "".join(plans))) == 9
+
+
 def test_hot_complaint_ids_are_counted_from_one_column(spark, sample_dir, monkeypatch):
     plans, hot_keys = [], skew.hot_keys
 
