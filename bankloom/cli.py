@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankloom.jobs import catalog, layers, registry, warehouse
+from bankloom.jobs import catalog, layers, published, registry, warehouse
+from bankloom.jobs.database import build_fact_in_database, deliver_layers
 from bankloom.session import build_session
 from bankloom.sources import feeds, folders
 from bankloom.storage.database import Database
@@ -71,6 +72,18 @@ def _build_mapping(spark: SparkSession, arguments: argparse.Namespace) -> DataFr
     return registry.save_name_mapping(pages, _target(spark, arguments))
 
 
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return getattr(published.audit_layers(_target(spark, arguments)), arguments.report)
+
+
+def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return deliver_layers(_target(spark, arguments), _named_database(spark))
+
+
+def _build_fact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return build_fact_in_database(_named_database(spark), arguments.append)
+
+
 def _delivery(
     spark: SparkSession, arguments: argparse.Namespace, names: Sequence[str]
 ) -> folders.FolderDelivery:
@@ -83,11 +96,13 @@ def _target(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
 
 
 def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database | None:
-    if not arguments.database:
-        return None
+    return _named_database(spark) if arguments.database else None
+
+
+def _named_database(spark: SparkSession) -> Database:
     database = Database.from_environment(spark)
     if database is None:
-        raise SystemExit("--database needs DB_URL or DB_HOST in the environment")
+        raise SystemExit("name the database by DB_URL or DB_HOST in the environment")
     return database
 
 
@@ -123,6 +138,16 @@ def _parser() -> argparse.ArgumentParser:
     command = add_command("mapping", _build_mapping, "build the name mapping from saved responses")
     command.add_argument("--responses", nargs="+", required=True, metavar="PATH")
     _add_target(command, required=True)
+
+    command = add_command("audit", _audit, "audit the stored tables of a published target")
+    command.add_argument("--report", choices=published.Audit._fields, default="checks")
+    _add_target(command, required=True)
+
+    command = add_command("deliver", _deliver, "copy a published target to the database")
+    _add_target(command, required=True)
+
+    command = add_command("fact", _build_fact, "build the database's fact table from its staging")
+    command.add_argument("--append", action="store_true", help="keep the rows stored earlier")
     return parser
 
 

@@ -10,6 +10,7 @@ from bankloom.jobs import (
     linking,
     maintenance,
     models,
+    published,
     registry,
     streams,
     updates,
@@ -26,6 +27,7 @@ MODULES = (
     maintenance,
     streams,
     audits,
+    published,
     analytics,
     estimates,
     linking,

@@ -2,13 +2,15 @@
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from bankloom.storage.filesystem import qualified
 from bankloom.storage.scratch import runs_in_one_process, scratch_folder
@@ -21,6 +23,13 @@ LOAD_ATTEMPTS = 3
 _CLASS_OPTION = "driver"
 _OPTION_VARIABLES = {"DB_USER": "user", "DB_PASSWORD": "password", "DB_JDBC_CLASS": _CLASS_OPTION}
 
+# The declared type for text of any length, and what databases call it and some other types.
+LONG_TEXT = "TEXT"
+_TYPE_NAMES = {"clob": "text", "decimal": "numeric", "float8": "double", "int8": "bigint"}
+
+# Derby converts long text only to this type, its widest that can be compared or assigned.
+_WIDEST_VARCHAR = "VARCHAR(32672)"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -76,7 +85,7 @@ class Database:
 
     def ensure_schema(self, schema: str) -> None:
         """Create a schema unless it exists. Derby creates schemas along with their first table."""
-        if not self.url.startswith("jdbc:derby:"):
+        if not self._is_derby():
             self.execute(f"CREATE SCHEMA IF NOT EXISTS {schema}")
 
     def ensure_table(self, table: str, schema: StructType) -> None:
@@ -84,6 +93,26 @@ class Database:
         columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         self._write(self.spark.range(0).select(columns), table, "ignore")
 
+    def declare_table(self, table: str, types: Mapping[str, str]) -> None:
+        """Create a table with these SQL types for its columns, unless it exists."""
+        long_text = "CLOB" if self._is_derby() else LONG_TEXT
+        columns = [f'"{name}" {long_text if of == LONG_TEXT else of}' for name, of in types.items()]
+        try:
+            self.column_types(table)
+        except Py4JJavaError:
+            self.execute(f"CREATE TABLE {table} ({', '.join(columns)})")
+
+    def column_types(self, table: str) -> dict[str, tuple[str, int | None]]:
+        """Ask the database for each column's type, in lower case, and the length of a varchar."""
+        with self._connection() as connection:
+            nothing = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")
+            described, types = nothing.getMetaData(), {}
+            for column in range(1, described.getColumnCount() + 1):
+                name = described.getColumnTypeName(column).lower()
+                length = described.getPrecision(column) if name == "varchar" else None
+                types[described.getColumnName(column)] = _TYPE_NAMES.get(name, name), length
+        return types
+
     def replace(self, rows: DataFrame, table: str) -> None:
         """Drop, recreate and load a table. `rows` is read twice, so it should be a stored table.
 
@@ -101,15 +130,28 @@ class Database:
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, which is created if missing and never truncated.
 
-        The batches go to a table of this load's own, and from there into `table` by one statement,
-        so a load adds all its rows once or none. Nothing is compared: rows that two loads bring are
+        A load adds all its rows once or none. Nothing is compared: rows that two loads bring are
         stored twice.
         """
         self.ensure_table(table, rows.schema)
-        columns = ", ".join(f'"{column}"' for column in rows.columns)
+        self.load(rows, table, append=True)
+
+    def load(self, rows: DataFrame, table: str, append: bool = False) -> None:
+        """Replace or extend the rows of an existing table, which keeps its declared types.
+
+        The batches go to a table of this load's own, and from there into `table` in one
+        transaction, so a load that fails changes nothing. Text that is too long is an error.
+        """
+        types = self.column_types(table)
+        names = [f'"{column}"' for column in rows.columns]
+        values = [
+            f"CAST({name} AS {_WIDEST_VARCHAR})" if types[column][1] and self._is_derby() else name
+            for column, name in zip(rows.columns, names)
+        ]
         with self._load_table(table, rows.schema) as load:
             self.replace(rows, load)
-            self.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {load}")
+            copy = f"INSERT INTO {table} ({', '.join(names)}) SELECT {', '.join(values)} FROM {load}"
+            self.execute(*([copy] if append else [f"DELETE FROM {table}", copy]))
 
     def query(self, sql: str) -> DataFrame:
         """Read the result of a statement, through one connection."""
@@ -117,31 +159,59 @@ class Database:
         return reader.options(url=self.url, query=sql, **self._read_options()).load()
 
     def read(
-        self, table: str, slice_by: str, slices: int = 4, bounds: tuple[int, int] | None = None
+        self, table: str, slice_by: str, slices: int = 4, cuts: Sequence | None = None
     ) -> DataFrame:
-        """Read a whole table through several connections, each taking a range of a numeric column.
+        """Read a whole table through several connections, each taking a range of one column.
 
-        The bounds, by default the column's extremes, only place the cuts. The outer slices are
-        open-ended and the first also takes the nulls, so every row is read exactly once.
+        Unless `cuts` are given, the ranges are cut at the column's quantiles, so they hold about
+        equally many rows however skewed it is. Only the rows of a single value cannot be parted.
+        The outer ranges are open and the first also takes the nulls, so each row is read once.
         """
-        if bounds is None:
-            extremes = f'SELECT MIN("{slice_by}") AS lo, MAX("{slice_by}") AS hi FROM {table}'
-            bounds = [int(bound or 0) for bound in self.query(extremes).first()]
-        lower, upper = bounds[0], max(bounds[1], bounds[0] + slices)
-        return self.spark.read.jdbc(
-            self.url, table, slice_by, lower, upper, slices, properties=self._read_options()
-        )
-
-    def execute(self, sql: str) -> None:
-        """Run one statement that returns no rows, connecting the way Spark's JDBC source does."""
+        key = f'"{slice_by}"'
+        if isinstance(self.query(f"SELECT {key} FROM {table}").schema[0].dataType, StringType):
+            key = f"CAST({key} AS VARCHAR(64))"
+        values = self._quantiles(table, key, slices) if cuts is None else cuts
+        ranges = []
+        for low, high in pairwise([None, *dict.fromkeys(map(_literal, values)), None]):
+            below = f"{key} < {high}" if high else "1 = 1"
+            ranges.append(f"{key} >= {low} AND {below}" if low else f"({key} IS NULL OR {below})")
+        options = self._read_options()
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, in one transaction."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    def _quantiles(self, table: str, key: str, slices: int) -> list:
+        """Have the database find the values that part its rows evenly, nulls counting as least."""
+        counts = f"SELECT COUNT(*) AS all_rows, COUNT({key}) AS filled FROM {table}"
+        rows, filled = self.query(counts).first()
+        # The rows that the nulls leave room for in the first slice; the others share the rest.
+        first = max(0, rows // slices - (rows - filled))
+        ranks = [first + (filled - first) * cut // (slices - 1) for cut in range(slices - 1)]
+        in_order = f"SELECT {key} AS cut FROM {table} WHERE {key} IS NOT NULL ORDER BY cut"
+        found = (self.query(f"{in_order} OFFSET {n} ROWS FETCH FIRST ROW ONLY") for n in ranks)
+        return [row[0] for result in found for row in result.collect()]
+
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    @contextmanager
+    def _connection(self) -> Iterator:
+        """Connect the way Spark's JDBC source does. Whatever is not committed is rolled back."""
         jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "query": sql})
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "none"})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
         dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         connection = dialect.createConnectionFactory(options).apply(-1)
         try:
-            connection.createStatement().executeUpdate(sql)
+            connection.setAutoCommit(False)
+            yield connection
         finally:
+            connection.rollback()
             connection.close()
 
     @contextmanager
@@ -161,3 +231,7 @@ class Database:
     def _read_options(self) -> dict[str, str]:
         """Without a fetch size, some clients hold a whole result in memory."""
         return {"fetchsize": str(self.batch_rows), **self.options}
+
+
+def _literal(value: object) -> str:
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)

@@ -6,6 +6,7 @@ import pytest
 
 from bankloom import cli
 from bankloom.jobs.catalog import JOBS
+from bankloom.storage.database import Database
 from tests import made_up
 from tests.comparing import assert_rows
 
@@ -42,7 +43,7 @@ def test_run_passes_options_to_the_job(run, awkward_dir):
 
 
 def test_layers_repair_names_from_a_mapping_built_from_responses(run, target, folders, tmp_path):
-    for page, name in enumerate(["OLD NAME", "BANCO IPÊ", ""]):
+    for page, name in enumerate(["OLD NAME", "BANCO IPÊ", ""], start=9):
         response = {"value": [{"codigoCNPJ8": "00000002", "nomeEntidadeInteresse": name}]}
         (tmp_path / f"page_{page}.json").write_text(json.dumps(response, indent=1))
     run("mapping", "--responses", tmp_path / "page_*.json", "--target", target.root)
@@ -58,3 +59,23 @@ def test_warehouse_loads_the_feeds_that_have_files(run, target, folders):
     fact = run("warehouse", *options(target, folders, "employers_by_id", "complaints"))
     assert_rows(fact.select("nome", "geral"), [(None, None)] * 3 + [(None, 3.3)])
     assert target.table("staging.banks").count() == 0
+
+
+def test_a_published_target_is_audited_and_delivered_by_itself(
+    spark, run, target, folders, monkeypatch
+):
+    with pytest.raises(FileNotFoundError, match="trusted.banks"):
+        run("audit", "--target", target.root)
+    feeds = ("banks", "employers_by_segment", "complaints", "name_map")
+    run("layers", *options(target, folders, *feeds))
+
+    checks = {row[:2]: row[2] for row in run("audit", "--target", target.root).collect()}
+    assert len(checks) == 15
+    assert (checks["banks", "rows"], checks["delivery", "with_both"]) == (3, 3)
+    assert run("audit", "--target", target.root, "--report", "fully_enriched").count() == 3
+    assert run("audit", "--target", target.root, "--report", "unmatched_employers").isEmpty()
+
+    monkeypatch.setenv("DB_URL", Database.embedded(spark).url)
+    first, second = (run("deliver", "--target", target.root) for _ in range(2))
+    assert first.count() == 99
+    assert_rows(first, second)

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from bankloom.jobs import database as jobs
 from bankloom.storage.database import Database
 from tests.comparing import assert_rows
-from tests.made_up import failing, frame
+from tests.made_up import complaint, failing, frame, write_tables
 
 
 @pytest.fixture
@@ -65,15 +66,51 @@ def test_a_load_that_stays_wrong_fails(database, rows, monkeypatch):
         database.replace(rows, "t")
 
 
-@pytest.mark.parametrize("bounds", [None, (1, 100), (40, 60), (500, 900), (7, 7)])
-def test_slices_neither_lose_nor_repeat_rows(database, rows, bounds):
+@pytest.mark.parametrize("cuts", [None, [], [1, 100], [40, 50, 60], [500, 900], [7, 7]])
+def test_slices_neither_lose_nor_repeat_rows(database, rows, cuts):
     database.replace(rows, "t")
-    assert_rows(database.read("t", "n", slices=4, bounds=bounds), rows)
+    assert_rows(database.read("t", "n", cuts=cuts), rows)
 
 
-def test_slices_are_read_by_separate_tasks(spark, database):
-    database.replace(spark.range(100), "t")
-    assert database.read("t", "id", slices=4).select(F.spark_partition_id()).distinct().count() == 4
+def largest_slice(rows) -> float:
+    sizes = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("column", ["n", "name"])
+def test_slices_are_even_despite_a_heavy_tail_and_nulls(spark, database, column):
+    n = F.when(F.col("id") % 10 > 2, F.col("id") ** 6).cast("bigint")
+    rows = spark.range(1000).select(n.alias("n"), F.concat(F.lit("d'"), n).alias("name"))
+    database.replace(rows, "t")
+    assert_rows(database.read("t", column), rows)
+    assert largest_slice(database.read("t", column)) <= 0.3
+    assert database.read("t", column, slices=1).count() == 1000
+
+
+@pytest.mark.parametrize("job", [jobs.deliver_summary_to_database, jobs.extract_staging_table])
+def test_no_slice_of_the_large_sample_holds_most_rows(spark, large_sample_dir, job):
+    assert largest_slice(job(spark, large_sample_dir)) < 0.3
+
+
+def test_a_declared_table_keeps_its_types_and_survives_a_bad_load(database, rows):
+    fitting = rows.where("n IS DISTINCT FROM 100")
+    for _ in range(2):
+        database.declare_table("t", {"n": "BIGINT", "name": "VARCHAR(8)", "x": "NUMERIC(9, 3)"})
+        database.load(fitting, "t")
+    with pytest.raises(Exception, match="truncation"):
+        database.load(fitting.withColumn("name", F.lit("too long by far")), "t")
+    types = {"n": ("bigint", None), "name": ("varchar", 8), "x": ("numeric", None)}
+    assert database.column_types("t") == types
+    assert_rows(database.read("t", "n").withColumn("x", F.col("x").cast("double")), fitting)
+
+
+def test_the_fact_table_in_the_database_is_replaced_unless_appended_to(spark, database, tmp_path):
+    # The bank is made up.
+    tables = {"banks": [{"cnpj": "1", "nome": " IPÊ "}], "complaints": [complaint(indice="1,25")]}
+    data_dir = write_tables(tmp_path, **tables)
+    for append, copies in [(False, 1), (False, 1), (True, 2)]:
+        fact = jobs.complaint_fact_from_database(spark, data_dir, database=database, append=append)
+        assert_rows(fact.select("nome", "indice"), [(" IPÊ ", 1.25)] * copies)
 
 
 def test_settings_come_from_the_environment(spark):
