@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bankloom.operators.joins import enrich
 from bankloom.operators.skew import splittable_join
-from bankloom.storage.scratch import materialize
+from bankloom.storage.scratch import materialize, self_cleaning
 
 
 def link_by_shared_value(pairs: DataFrame, node: str, value: str) -> DataFrame:
@@ -26,6 +26,7 @@ def link_by_shared_value(pairs: DataFrame, node: str, value: str) -> DataFrame:
     )
 
 
+@self_cleaning
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each `node` the smallest node that it is connected to, or itself, as `component`."""
     edges = materialize(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from bankloom.functions import ColumnOrName
 from bankloom.storage.scratch import materialize
 
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def first_rows(rows: DataFrame, count: int, order_by: Sequence[str], number_as: str) -> DataFrame:
     """Return the first rows in the given order, numbered from 1.
@@ -28,14 +30,18 @@ def top_per_group(
     """Return each group's first rows in the given order, numbered from 1.
 
     Spark applies a limit of up to 1,000 inside every task before the shuffle, so however large a
-    group is, at most `count` of its rows leave each task.
+    group is, at most `count` of its rows leave each task. For a greater `count` the rows are
+    numbered range by range instead.
     """
+    if count > int(rows.sparkSession.conf.get(_GROUP_LIMIT)):
+        numbered = running_total(rows, F.lit(1), groups, order_by).where(f"running_total <= {count}")
+        return numbered.select(*rows.columns, F.col("running_total").cast("int").alias(number_as))
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
     return rows.withColumn(number_as, place).where(F.col(number_as) <= count)
 
 
 def running_total(
-    rows: DataFrame, weight: Column, groups: Sequence[str], order_by: Sequence[str]
+    rows: DataFrame, weight: Column, groups: Sequence[str], order_by: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Add the sum of `weight` up to each row (`running_total`) and in all (`group_total`).
 

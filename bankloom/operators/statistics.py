@@ -13,7 +13,7 @@ from bankloom.operators.ordering import running_total
 from bankloom.operators.sets import stack
 from bankloom.operators.skew import splittable_join
 from bankloom.operators.tally import Tally
-from bankloom.storage.scratch import materialize
+from bankloom.storage.scratch import materialize, self_cleaning
 
 # A value at exactly the limit stays. These shares, of the limit and of the mean, absorb the errors
 # that floating-point sums and the values' own rounding would otherwise decide such a tie by.
@@ -26,6 +26,7 @@ def exact_median(rows: DataFrame, groups: Sequence[str], column: str) -> DataFra
     return _median(_histogram(rows, groups, column)).select("peers.*", "median")
 
 
+@self_cleaning
 def median_and_deviation(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """Return each group's exact `median`, and as `deviation` the median distance from it."""
     histogram = _histogram(rows, groups, column)
@@ -38,10 +39,10 @@ def median_and_deviation(rows: DataFrame, groups: Sequence[str], column: str) ->
         )
         .agg(F.sum("weight").alias("weight"))
     )
-    deviations = materialize(_median(distances), "deviations")
-    return deviations.select("peers.*", F.col("median").alias("deviation"))
+    return _median(distances).select("peers.*", F.col("median").alias("deviation"))
 
 
+@self_cleaning
 def sigma_clip(rows: DataFrame, groups: Sequence[str], column: str, sigmas: float) -> DataFrame:
     """Remove values over `sigmas` standard deviations from their group's mean until none is left.
 

@@ -2,14 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.session import changed_settings
+from bankloom.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that `materialize` has made during the innermost call of a `self_cleaning` function.
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether tasks run inside the application's own JVM rather than on a cluster."""
@@ -43,4 +50,23 @@ def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
     is_decided = spark.conf.get(_FREE_SHUFFLE_FILES, None)
     with changed_settings(spark, {} if is_decided else {_FREE_SHUFFLE_FILES: "true"}):
         rows.write.parquet(folder)
+    _STEPS.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def self_cleaning(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result, and then remove the steps that it stored on the way."""
+
+    @wraps(compute)
+    def compute_and_clean(*arguments, **options) -> DataFrame:
+        token = _STEPS.set(steps := [])
+        try:
+            rows = compute(*arguments, **options)
+        finally:
+            _STEPS.reset(token)
+        result = materialize(rows, compute.__name__.strip("_"))
+        for folder in steps:
+            filesystem.discard(result.sparkSession, folder)
+        return result
+
+    return compute_and_clean

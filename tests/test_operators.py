@@ -140,3 +140,9 @@ def test_a_tally_counts_what_was_written(spark, target):
     tally = Tally(spark.range(10), even=F.count_if(F.col("id") % 2 == 0))
     target.publish(tally.rows, "layer.numbers")
     assert (tally["row_count"], tally["even"]) == (10, 5)
+
+
+def test_more_top_rows_than_spark_limits_inside_tasks(spark):
+    rows = spark.range(5000).withColumn("group", F.nullif(F.col("id") % 2, F.lit(0)))
+    top = ordering.top_per_group(rows, 1001, ["group"], [F.desc("id")], "place")
+    assert_rows(top, [(n, n % 2 or None, (5001 - n) // 2) for n in range(2998, 5000)])

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from bankloom.storage import keyed, parquet, scratch
+from bankloom.storage import filesystem, keyed, parquet, scratch
 from bankloom.storage.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.made_up import failing, frame
@@ -170,3 +170,16 @@ def test_patches_survive_compaction_and_other_runs_folders_stay(spark, tmp_path,
         table.write(frame(spark, "id int, x string, y string", [row]))
     assert_rows(table.read(), [(1, "A", "B"), (None, "c", "d")])
     assert f"{tmp_path}/changes_1_to_1" in table.superseded_folders()
+
+
+def test_a_function_removes_its_own_steps_and_nothing_else(spark):
+    given, files = scratch.materialize(spark.range(3)), []
+
+    @scratch.self_cleaning
+    def doubled(rows):
+        step = scratch.materialize(rows.union(rows))
+        files.extend(step.inputFiles())
+        return step
+
+    assert (doubled(given).count(), given.count()) == (6, 3)
+    assert files and not any(filesystem.exists(spark, file) for file in files)
