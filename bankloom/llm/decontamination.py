@@ -14,12 +14,12 @@ partitions hold, and what collides often enough is verified on the shingles them
 All of it is column expressions. No text is shuffled while the index and the suspects are small.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.llm.rows import computed_once, document_key, fingerprint, pack, text_or_empty, unpack
 from bankloom.operators.skew import splittable_join
-from bankloom.storage.scratch import materialize
+from bankloom.storage.scratch import materialize, self_cleaning
 
 # The index and the list of suspects have rows of under 64 bytes. Larger ones are shuffled instead.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -54,11 +54,12 @@ def drop_contaminated(
     documents: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
     """Keep, unchanged, the rows in whose text `find_contamination` finds no item."""
-    found = _contaminated(documents, items, threshold, shingle_words).select("key").distinct()
-    found = _broadcast_if_few(materialize(found, "contaminated"))
-    return unpack(splittable_join(pack(documents, key=document_key()), found, ["key"], "left_anti"))
+    found = _contaminated(documents, items, threshold, shingle_words).select("key")
+    packed = pack(documents, key=document_key())
+    return unpack(splittable_join(packed, _broadcast_if_few(found), ["key"], "left_anti"))
 
 
+@self_cleaning
 def _contaminated(
     documents: DataFrame, items: DataFrame, threshold: float, width: int
 ) -> DataFrame:
@@ -141,7 +142,8 @@ def _verify(documents: DataFrame, candidates: DataFrame, sets: DataFrame, width:
     present = _with_shingles(suspects, width).select(
         "key", F.explode(F.array_distinct("shingles")).alias("shingle")
     )
-    sought = splittable_join(candidates, sets, ["item"]).withColumn("shingle", F.explode("shingles"))
+    sought = splittable_join(candidates, sets, ["item"])
+    sought = sought.withColumn("shingle", F.explode("shingles"))
     # Spark's size estimate ignores the explosion, and could lead it to broadcast.
     found = splittable_join(sought, present.hint("merge"), ["key", "shingle"], "left_semi")
     return (

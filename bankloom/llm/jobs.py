@@ -70,7 +70,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 
 
 def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each conversation into training text with loss flags, and check the order of its turns."""
+    """Turn each conversation into training text with loss flags, and check its order of turns."""
     return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
@@ -81,7 +81,7 @@ def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each document's language, holding a third of them out of training to measure it on."""
+    """Predict each document's language, holding a third out of training to measure it on."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
     documents = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id", fold.eqNullSafe(1).alias("held_out"), "text", "lang"
@@ -150,7 +150,8 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").select(
         F.col("doc_id").cast("bigint"), F.expr("quality = 0 OR toxic = 1").alias("unwanted")
     )
-    return urls.judge_urls(pages, URL_RULES, splittable_join(shown, labels.distinct(), ["doc_id"]))
+    reviews = splittable_join(shown, labels.distinct(), ["doc_id"])
+    return urls.judge_urls(pages, URL_RULES, reviews).drop("url")
 
 
 JOBS = (

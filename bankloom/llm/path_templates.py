@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.operators.skew import splittable_join
-from bankloom.storage.scratch import materialize
+from bankloom.storage.scratch import materialize, self_cleaning
 
 ANY_SEGMENT, ANY_TAIL, ANY_NUMBER = "*", "**", "#"
 
@@ -54,6 +54,7 @@ class PathTree:
         return F.when(F.size(segments) > self.depth, with_tail).otherwise(segments)
 
 
+@self_cleaning
 def learn_templates(paths: DataFrame, tree: PathTree = PathTree()) -> DataFrame:
     """Return the `template`, `purity` and `is_rejected` of each `host` and path `shape`.
 
@@ -80,8 +81,7 @@ def learn_templates(paths: DataFrame, tree: PathTree = PathTree()) -> DataFrame:
     )
     spelled = F.concat(F.lit("/"), F.array_join("segments", "/")).alias("template")
     learned = splittable_join(shapes, templates, ["host", "segments"])
-    learned = learned.select("host", "shape", spelled, "purity", "is_rejected")
-    return materialize(learned, "path_templates")
+    return learned.select("host", "shape", spelled, "purity", "is_rejected")
 
 
 def _generalise(shapes: DataFrame, level: int, tree: PathTree) -> DataFrame:

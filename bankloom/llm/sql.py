@@ -14,7 +14,8 @@ WITH texts AS (
     FROM (SELECT row_id, words, unnest(range(1, len(words) - 1)) AS start FROM texts)
 ), repeats AS (
     SELECT row_id, count(DISTINCT place) AS repeated
-    FROM (SELECT row_id, unnest([start, start + 1, start + 2]) AS place FROM windows WHERE times > 1)
+    FROM (SELECT row_id, unnest([start, start + 1, start + 2]) AS place
+          FROM windows WHERE times > 1)
     GROUP BY row_id
 ), lined AS (
     SELECT *, [line FOR line IN string_split(text, chr(10))

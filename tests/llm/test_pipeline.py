@@ -63,14 +63,15 @@ def test_every_stage_takes_null_and_empty_texts(spark, data_dir):
 
 def test_an_empty_corpus(spark, data_dir, tmp_path):
     tables = {name: jobs.read_corpus_table(spark, data_dir, name) for name in made_up.TABLES[:2]}
-    folder = made_up.write_tables(tmp_path, **{name: rows.limit(0) for name, rows in tables.items()})
+    emptied = {name: rows.limit(0) for name, rows in tables.items()}
+    folder = made_up.write_tables(tmp_path, **emptied)
     assert corpus_pipeline.run(spark, folder).isEmpty()
 
 
 @pytest.mark.parametrize(
     "job", [jobs.format_chats, jobs.strip_boilerplate, jobs.benchmark_leaks, jobs.filter_urls]
 )
-def test_no_step_of_these_jobs_leaves_the_jvm_or_pairs_all_rows(spark, sample_dir, monkeypatch, job):
+def test_no_step_leaves_the_jvm_or_pairs_all_rows(spark, sample_dir, monkeypatch, job):
     plans, write = [], DataFrameWriter.parquet
 
     def note_and_write(writer, path):

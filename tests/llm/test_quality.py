@@ -19,7 +19,8 @@ JUNK = {
     "stuck": ("buy it now " * 40, "repetitive"),
     "short": (prose(4, 49), "too_short"),
 }
-ODD_TEXTS = [None, "", " \n\t", "a b c a b c d", "x x x x", "é\u00a0#|\x0b<\x1c>\n \n \nq\r\nq\r\nq"]
+ODD_TEXTS = [None, "", " \n\t", "a b c a b c d", "x x x x"]
+ODD_TEXTS += ["é\u00a0#|\x0b<\x1c>\n \n \nq\r\nq\r\nq"]
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +65,8 @@ def test_the_end_of_a_long_text_counts(spark, references):
 
 
 def test_too_little_text_is_not_compared(spark, references):
-    row = judge_quality(documents(spark, ["BUY $$$"]), references, QualityRules(min_words=1)).first()
+    lenient = QualityRules(min_words=1)
+    row = judge_quality(documents(spark, ["BUY $$$"]), references, lenient).first()
     assert (row.kept, row.char_distance, row.word_distance) == (True, None, None)
 
 
@@ -98,6 +100,7 @@ def test_the_sample_matches_sql_and_its_labels(spark, sample_dir):
 def test_clashing_columns_and_an_empty_table(spark, references):
     rows = made_up.with_clashes(documents(spark, [prose(1)]), "KEPT", "n_words")
     judged = judge_quality(rows, fit_references(rows))
-    assert made_up.keeps_clashes(judged) and (judged.first().kept, judged.first().n_words) == (1, 120)
+    assert made_up.keeps_clashes(judged)
+    assert_rows(judged.select("kept", "n_words"), [(True, 120)])
     assert fit_references(rows.limit(0)) == {}
     assert judge_quality(rows.limit(0), references).isEmpty()

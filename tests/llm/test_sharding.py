@@ -32,7 +32,11 @@ def by_one_heap(rows, shards):
         filled[shard] += 1
 
 
-@given(st.lists(st.integers(0, 300), min_size=1, max_size=6), st.integers(0, 40), st.integers(0, 90))
+@given(
+    loads=st.lists(st.integers(0, 300), min_size=1, max_size=6),
+    size=st.integers(0, 40),
+    count=st.integers(0, 90),
+)
 def test_pouring_in_equal_groups_is_adding_them_one_by_one(loads, size, count):
     poured, stepped = (sorted(zip(loads, range(len(loads)))) for _ in range(2))
     sharding._add_equal_groups(poured, size, count)

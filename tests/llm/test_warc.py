@@ -120,7 +120,8 @@ def test_pages_come_back_from_several_files_under_an_odd_path(spark, tmp_path):
 @pytest.mark.usefixtures("no_broadcast")
 def test_revisits_and_odd_pages_match_sql(spark, tmp_path):
     copies = [(n, f"https://example.org/{n}", "é" * 500) for n in range(100, 700)]
-    small = [(1, None, "x" * 999), (2, "", "x" * 999), (3, "a b\r\nWARC-Type: x", None), (4, "é", "")]
+    small = [(1, None, "x" * 999), (2, "", "x" * 999)]
+    small += [(3, "a b\r\nWARC-Type: x", None), (4, "é", "")]
     odd = [(5, None, "\r\n\r\nWARC/1.1" * 300_000), (None, None, "é" * 500), copies[0], copies[-1]]
     rows = made_up.with_clashes(frame(spark, PAGES, copies + small + odd), "payload", "digest")
     data_dir = made_up.write_tables(tmp_path, pages=rows)
