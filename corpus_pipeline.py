@@ -50,7 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each `doc_id` with its `token_ids`, `n_tokens`, and a digest of what they decode to."""
+    """Return each `doc_id` with its `token_ids`, `n_tokens`, and a digest of their decoding."""
     tokenizer = load_tokenizer()
     return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
         "doc_id",
