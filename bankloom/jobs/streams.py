@@ -25,8 +25,8 @@ def stream_complaint_files(
     """Append the cleaned lines of each arriving report file to a table, and sum up each file."""
     target = target or Warehouse.scratch(spark)
     path = target.path("live.file_complaints")
-    lines = ArchivedDelivery(arriving(target, data_dir, "source_files", batch)).lines(feeds.COMPLAINTS)
-    cleaned = trusted.clean_complaints(lines, keep=["file_name"])
+    files = ArchivedDelivery(arriving(target, data_dir, "source_files", batch))
+    cleaned = trusted.clean_complaints(files.lines(feeds.COMPLAINTS), keep=["file_name"])
     catch_up(append_to(cleaned, path), target, "file_complaints")
     stored = spark.read.schema(cleaned.schema).parquet(path)
     return stored.groupBy("file_id", "file_name").agg(

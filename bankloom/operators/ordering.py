@@ -34,8 +34,9 @@ def top_per_group(
     numbered range by range instead.
     """
     if count > int(rows.sparkSession.conf.get(_GROUP_LIMIT)):
-        numbered = running_total(rows, F.lit(1), groups, order_by).where(f"running_total <= {count}")
-        return numbered.select(*rows.columns, F.col("running_total").cast("int").alias(number_as))
+        numbered = running_total(rows, F.lit(1), groups, order_by)
+        top = numbered.where(F.col("running_total") <= count)
+        return top.select(*rows.columns, F.col("running_total").cast("int").alias(number_as))
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
     return rows.withColumn(number_as, place).where(F.col(number_as) <= count)
 

@@ -66,7 +66,8 @@ def similar_within(names: DataFrame, threshold: float) -> DataFrame:
     smaller = side(2 * threshold / (1 + threshold), [size, size])
     sides = stack_labelled({"left": larger, "right": smaller}, "side")
     is_long = F.col("band") >= FIRST_LONG_BAND
-    sides = stack([_by_trigrams(sides.where(~is_long)), _by_groups(sides.where(is_long), threshold)])
+    short, long = sides.where(~is_long), sides.where(is_long)
+    sides = stack([_by_trigrams(short), _by_groups(long, threshold)])
     right_is_smaller = F.struct("r.size", "r.id") < F.struct("l.size", "l.id")
     shared = F.size(F.array_intersect("l.grams", "r.grams"))
     return (

@@ -4,6 +4,7 @@ The table is read once, into a stored count of each distinct value. These counts
 the cluster, so every group takes the same path at every size.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -53,8 +54,8 @@ def sigma_clip(rows: DataFrame, groups: Sequence[str], column: str, sigmas: floa
     if sigmas <= 1:
         raise ValueError("sigmas must exceed 1, or a pass could remove all values of a group")
     histogram = _histogram(rows, groups, column)
-    everything = {"low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
-    state = _median(histogram).withColumns(everything | {"passes": F.lit(0), "settled": F.lit(False)})
+    start = {"low": -math.inf, "high": math.inf, "passes": 0, "settled": False}
+    state = _median(histogram).withColumns({name: F.lit(value) for name, value in start.items()})
     state = materialize(state, "clipping")
     while True:
         advanced = _clip_once(histogram, state.where(~F.col("settled")), sigmas)

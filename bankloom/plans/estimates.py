@@ -91,7 +91,7 @@ def index_quantiles(complaints: DataFrame) -> DataFrame:
 def hot_reporters(complaints: DataFrame, min_share: float) -> DataFrame:
     """List the institutions and groups whose estimated share of the lines reaches `min_share`."""
     if not COUNTERS_PER_HOT_KEY / MAX_COUNTERS <= min_share <= 1:
-        raise ValueError(f"a sketch can find shares from {COUNTERS_PER_HOT_KEY / MAX_COUNTERS} to 1")
+        raise ValueError(f"a sketch finds shares from {COUNTERS_PER_HOT_KEY / MAX_COUNTERS} to 1")
     # The sketch counts single strings. Neither kind of reporter has a colon in its name.
     lines = complaints.where(reports.has_reporter()).select(
         F.concat_ws(":", "tipo", reports.reporter_key()).alias("reporter")

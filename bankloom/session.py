@@ -52,7 +52,6 @@ def side_by_side(spark: SparkSession, steps: Mapping[str, Callable]) -> dict:
     Returns their results by name. All of them run to their end before the first error is raised.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
-        }
+        in_this_context = inheritable_thread_target(spark)
+        running = {name: pool.submit(in_this_context(step)) for name, step in steps.items()}
     return {name: step.result() for name, step in running.items()}

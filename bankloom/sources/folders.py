@@ -31,7 +31,7 @@ _ROW_IN_TASK = 2**33 - 1
 # Numbers in paths are padded to this many digits, so that they sort by value.
 _DIGITS = 20
 # With a separator that no text has, and no quoting, the CSV reader gives whole lines.
-_WHOLE_LINES = {"schema": "line string", "sep": "￿￾", "quote": ""}
+_WHOLE_LINES = {"schema": "line string", "sep": "\uffff\ufffe", "quote": ""}
 
 
 def read_delimited(
@@ -151,8 +151,8 @@ def _whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def _all_names(layouts: DataFrame) -> list[str]:
-    uses = layouts.select(_sortable("file").alias("file"), F.posexplode("names").alias("at", "name"))
-    first_uses = uses.groupBy("name").agg(F.min(F.struct("file", "at")).alias("first"))
+    uses = layouts.select("file", F.posexplode("names").alias("at", "name"))
+    first_uses = uses.groupBy("name").agg(F.min(F.struct(_sortable("file"), "at")).alias("first"))
     names = [row.name for row in first_uses.orderBy("first").limit(MAX_COLUMNS + 1).collect()]
     if len(names) > MAX_COLUMNS:
         raise ValueError(f"the files have more than {MAX_COLUMNS} different headers")

@@ -105,8 +105,8 @@ class Database:
     def column_types(self, table: str) -> dict[str, tuple[str, int | None]]:
         """Ask the database for each column's type, in lower case, and the length of a varchar."""
         with self._connection() as connection:
-            nothing = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")
-            described, types = nothing.getMetaData(), {}
+            empty = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")
+            described, types = empty.getMetaData(), {}
             for column in range(1, described.getColumnCount() + 1):
                 name = described.getColumnTypeName(column).lower()
                 length = described.getPrecision(column) if name == "varchar" else None
@@ -150,7 +150,8 @@ class Database:
         ]
         with self._load_table(table, rows.schema) as load:
             self.replace(rows, load)
-            copy = f"INSERT INTO {table} ({', '.join(names)}) SELECT {', '.join(values)} FROM {load}"
+            loaded = f"SELECT {', '.join(values)} FROM {load}"
+            copy = f"INSERT INTO {table} ({', '.join(names)}) {loaded}"
             self.execute(*([copy] if append else [f"DELETE FROM {table}", copy]))
 
     def query(self, sql: str) -> DataFrame:

@@ -101,7 +101,7 @@ class Warehouse:
         return side_by_side(self.spark, steps)
 
     def stored(self, table: str) -> DataFrame:
-        """Read a published table from its folder, which works in a session that did not write it."""
+        """Read a published table from its folder, even in a session that did not write it."""
         if not filesystem.is_complete(self.spark, self.path(table)):
             raise FileNotFoundError(f"{table} has not been published to {self.root}")
         return self.spark.read.parquet(self.path(table))

@@ -205,7 +205,8 @@ def test_new_matches_confirm_the_right_ones_and_dispute_the_wrong_ones(spark, sa
 
 def test_a_score_threshold_chosen_on_half_the_reviews_holds_on_the_rest(spark, large_sample_dir):
     found = linking.match_employers_from_scratch(spark, large_sample_dir).where("source_rank = 1")
-    right = found.toPandas().merge(query(large_sample_dir, "FROM match_verdicts WHERE verdict").df())
+    confirmed = query(large_sample_dir, "FROM match_verdicts WHERE verdict").df()
+    right = found.toPandas().merge(confirmed)
     seen, held_out = (right[right.line_id % 2 == half] for half in (0, 1))
 
     def agreeing(lines: pd.DataFrame, least: int) -> pd.Series:

@@ -69,7 +69,8 @@ def test_replacing_the_latest_quarter_twice_gives_the_same_table(spark, tmp_path
 
 
 def test_unreadable_responses_are_counted_and_listed(spark, tmp_path, caplog):
-    responses = ['{"value": [{"codigoCNPJ8": ""}]}', '{"value": []}', None, "<html>", '{"error": 1}']
+    responses = ['{"value": [{"codigoCNPJ8": ""}]}', '{"value": []}']
+    responses += [None, "<html>", '{"error": 1}']
     pages = [{"response_json": response} for response in responses]
     data_dir = made_up.write_tables(tmp_path, registry_pages=pages)
     assert_rows(registry.read_registry_pages(spark, data_dir), [(1, 1, "", None)])

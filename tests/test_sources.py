@@ -72,7 +72,7 @@ def test_text_that_goes_on_like_an_object_is_no_document(spark):
 
 
 def test_exactly_the_mutated_responses_that_are_valid_json_are_read(spark):
-    whole = '{"n": [1.5, null], "value": [{"codigoCNPJ8": "1", "x": {"y": "\\""}}, {}, 7], "z": true}'
+    whole = '{"n":[1.5, null], "value": [{"codigoCNPJ8": "1", "x":{"y":"\\""}}, {}, 7], "z": true}'
     draw, texts = random.Random(4), {whole}
     for _ in range(4000):
         text = whole

@@ -165,7 +165,8 @@ def test_small_updates_neither_rewrite_a_keyed_table_nor_pile_up(spark, tmp_path
 
 def test_patches_survive_compaction_and_other_runs_folders_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_DELTAS", 2)
-    for row in [(1, "a", "b"), (1, None, "B"), (None, "c", None), (1, "A", None), (None, None, "d")]:
+    rows = [(1, "a", "b"), (1, None, "B"), (None, "c", None), (1, "A", None), (None, None, "d")]
+    for row in rows:
         table = keyed.KeyedTable(spark, str(tmp_path), "id", patches=True)
         table.write(frame(spark, "id int, x string, y string", [row]))
     assert_rows(table.read(), [(1, "A", "B"), (None, "c", "d")])
