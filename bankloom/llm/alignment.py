@@ -4,7 +4,6 @@ See Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999)
 Ukkonen, "Algorithms for Approximate String Matching" (1985) for the band and its widening.
 """
 
-from collections import Counter
 from collections.abc import Hashable, Sequence
 
 # The table is filled in strips of this many rows, which bounds the memory for any length of text.
@@ -13,7 +12,7 @@ STRIP_ROWS = 1024
 
 def is_within_distance(first: Sequence[Hashable], second: Sequence[Hashable], limit: int) -> bool:
     """Tell whether at most `limit` insertions, deletions and replacements make the two equal."""
-    if max(len(first), len(second)) - (Counter(first) & Counter(second)).total() > limit:
+    if abs(len(first) - len(second)) > limit:
         return False
     band = min(limit, STRIP_ROWS)
     while banded_distance(first, second, band) > limit:

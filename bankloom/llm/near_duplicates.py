@@ -4,32 +4,41 @@ Two texts are linked if their edit similarity, 1 - word edits / words of the lon
 threshold. A class is everything that links connect. Exact copies are one *node* from the start,
 and nodes that share an entry of their sketches lie in one *bucket*.
 
-A bucket may hold a third of the corpus, so its pairs are never listed. Nor is it capped. Three
-passes give the classes that aligning all of them would:
+A bucket may hold a third of the corpus, so its pairs are never listed. Nor is it capped: no link
+within a bucket is lost.
 
 1. Each node is aligned with one pivot of its bucket. That settles buckets of two, and families of
    near copies of any size.
 2. A bucket stays open if its other nodes are still in several classes, as when unrelated texts
-   share a passage. These nodes are filed anew under pairs of their rarest words, in a way that
-   cannot separate similar texts, and aligned with the pivots there.
-3. Nodes that even then share a bucket but not a class are aligned with each other.
+   share a passage. Open buckets with the same least class overlap much, and are joined to a *room*.
+3. The nodes of a crowded room are filed anew under pairs of their rarest words, in a way that
+   cannot separate similar texts. They meet the pivots there, and what stays open becomes rooms.
+4. Rooms are cut into tiles of bounded size. A task counts the words that its texts share, and
+   aligns only those of different classes that share enough.
 """
 
 import math
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankloom.llm.alignment import is_within_distance
 from bankloom.llm.order_minhash import OrderMinHash, labelled_kmers, word_hashes
 from bankloom.llm.rows import document_key, fingerprint, pack, text_or_empty, unpack
 from bankloom.llm.tasks import batched
+from bankloom.llm.tiles import LINKS, ROUNDING, contract_links, is_similar, link_tile
 from bankloom.operators.graph import connected_components
 from bankloom.operators.skew import salted_join, splittable_join
-from bankloom.storage.scratch import materialize
+from bankloom.storage.scratch import materialize, self_cleaning
 
-_ROUNDING = 1e-9
+# A tile is one or two blocks, each of about so many nodes and words at most.
+BLOCK_NODES = 1024
+BLOCK_WORDS = 1_000_000
+# A node goes to one tile for each block of its room. Beyond this many, filing it anew is cheaper.
+CROWDED_BLOCKS = 16
+LINKS_PER_TASK = 1_000_000
 
 
 def near_duplicate_classes(
@@ -66,6 +75,7 @@ def drop_near_duplicates(
     return unpack(kept.dropDuplicates(["key"]))
 
 
+@self_cleaning
 def _classified_texts(documents: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataFrame:
     """Return each distinct text's first document `key`, its `copies` and its `component`."""
     if not 0.5 < threshold <= 1:
@@ -73,20 +83,25 @@ def _classified_texts(documents: DataFrame, threshold: float, sketcher: OrderMin
     texts = _sketched_texts(documents, sketcher)
     buckets = _shared(texts.select("node", F.explode("sketch").alias("bucket")))
     words = _words_of(documents, _among(texts.select("node", "key"), buckets))
-    classes = words.select("node", F.col("node").alias("component"))
-
-    classes = _link(classes, _with_pivots(buckets), words, threshold)
-    words = materialize(_among(words, _still_open(buckets, classes)), "unsettled_words")
-    buckets = _shared(_rare_word_buckets(words, threshold))
-    classes = _link(classes, _apart(_with_pivots(buckets), classes), words, threshold)
-    classes = _link(classes, _across_classes(_still_open(buckets, classes)), words, threshold)
+    classes = _components(words.select("node"), _aligned(_with_pivots(buckets), words, threshold))
+
+    rooms = _rooms(_still_open(buckets, classes), "least_class", words)
+    is_crowded = F.col("blocks") > CROWDED_BLOCKS
+    if not rooms.where(is_crowded).isEmpty():
+        buckets = _shared(_rare_word_buckets(_among(words, rooms.where(is_crowded)), threshold))
+        pairs = _on_both_sides(_with_pivots(buckets), classes).where("component <> other_component")
+        links = _aligned(pairs, words, threshold, "component", "other_component")
+        classes = _merged(classes, links)
+        refiled = _rooms(_still_open(buckets, classes), "bucket", words)
+        rooms = rooms.where(~is_crowded).union(refiled)
+    classes = _merged(classes, _links_in_rooms(rooms, classes, threshold))
 
     texts = splittable_join(texts.drop("sketch"), classes, ["node"], "left")
     return texts.withColumn("component", F.coalesce("component", "node"))
 
 
 def _sketched_texts(documents: DataFrame, sketcher: OrderMinHash) -> DataFrame:
-    """Sketch the texts where they lie, and number the distinct ones in the order of their hashes."""
+    """Sketch the texts where they lie, and number the distinct ones in order of their hashes."""
     sketch = batched(
         documents.sparkSession, lambda text: sketcher.sketch(word_hashes(text)), "array<bigint>"
     )
@@ -137,50 +152,64 @@ def _on_both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
     return splittable_join(pairs, details, ["node"])
 
 
-def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Keep the pairs whose nodes are in different classes, with both components."""
-    return _on_both_sides(pairs, classes).where("component <> other_component")
-
+def _aligned(
+    pairs: DataFrame, words: DataFrame, threshold: float, one: str = "node", other: str = "other"
+) -> DataFrame:
+    """Align the pairs of `node` and `other`, and return two columns of similar ones as links."""
+    align = batched(pairs.sparkSession, partial(is_similar, threshold=threshold), "boolean")
+    verdicts = _on_both_sides(pairs, words).select(one, other, align("words", "other_words"))
+    verdicts = materialize(verdicts.toDF("node", "neighbour", "is_link"), "alignments")
+    return verdicts.where("is_link").drop("is_link")
 
-def _link(classes: DataFrame, pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
-    """Align the pairs of `node` and `other`, and merge the classes of those that are similar."""
 
-    def is_similar(packed: bytes, other_packed: bytes) -> bool:
-        one, other = (np.frombuffer(side, np.uint32).tolist() for side in (packed, other_packed))
-        most_edits = math.floor(max(len(one), len(other)) * (1 - threshold) + _ROUNDING)
-        return is_within_distance(one, other, most_edits)
+def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Find the components of stored links. Tasks first contract theirs, which saves most passes."""
+    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+    return connected_components(nodes, links.repartition(tasks).mapInArrow(contract_links, LINKS))
 
-    pairs = materialize(pairs.select("node", "other"), "candidates")
-    if pairs.isEmpty():
-        return classes
-    align = batched(pairs.sparkSession, is_similar, "boolean")
-    aligned = _on_both_sides(pairs, words).withColumn("is_link", align("words", "other_words"))
-    links = materialize(aligned.select("node", "other", "is_link"), "links").where("is_link")
-    if links.isEmpty():
-        return classes
 
-    edges = _apart(links, classes).select("component", "other_component").toDF("node", "neighbour")
-    roots = classes.where("node = component").select("node")
-    merged = connected_components(roots, edges).toDF("component", "merged")
-    classes = splittable_join(classes, merged, ["component"])
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge the classes that links between their components connect."""
+    merged = _components(classes.where("node = component").select("node"), links)
+    classes = splittable_join(classes, merged.toDF("component", "merged"), ["component"])
     return materialize(classes.select("node", F.col("merged").alias("component")), "classes")
 
 
 def _still_open(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """Return `bucket`, `node` and `component` where more than one class lies beside the pivot."""
-    members = splittable_join(buckets.drop("pivot"), classes, ["node"])
-    is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
-    mixed = members.groupBy("bucket").agg(is_mixed).where("is_mixed").select("bucket")
-    return splittable_join(members, mixed, ["bucket"], "left_semi")
+    """Return `bucket`, `node` and `least_class` where more than one class lies beside the pivot."""
+    least, greatest = F.min("component"), F.max("component")
+    mixed = (
+        splittable_join(buckets, classes, ["node"])
+        .groupBy("bucket")
+        .agg(least.alias("least_class"), (least != greatest).alias("is_mixed"))
+    )
+    return splittable_join(buckets, mixed.where("is_mixed"), ["bucket"])
+
 
+def _rooms(members: DataFrame, by: str, words: DataFrame) -> DataFrame:
+    """Store each `room`'s nodes with their `words`, and the number of `blocks` that they fill."""
+    seated = words.join(members.select(F.col(by).alias("room"), "node").distinct(), "node")
+    filled = F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.length("words") / 4) / BLOCK_WORDS)
+    sizes = seated.groupBy("room").agg(F.ceil(filled).alias("blocks"))
+    return materialize(splittable_join(seated, sizes, ["room"]), "rooms")
 
-def _across_classes(members: DataFrame) -> DataFrame:
-    """Pair the nodes of a bucket's different classes, without ever meeting those of one class."""
-    members = materialize(members, "open_buckets")
-    rivals = members.select("bucket", F.col("component").alias("rival")).distinct()
-    asking = splittable_join(members, rivals, ["bucket"], condition=F.expr("component < rival"))
-    others = members.select("bucket", "component", "node").toDF("bucket", "rival", "other")
-    return splittable_join(asking, others, ["bucket", "rival"]).select("node", "other").distinct()
+
+def _links_in_rooms(rooms: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Return the links between components that the tiles of all rooms hold."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        return link_tile(tile, threshold)
+
+    tiles = (
+        splittable_join(rooms, classes, ["node"])
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "against"), "high": F.greatest("block", "against")})
+    )
+    # Tiles are small in bytes but not in work, so Spark must not merge their partitions by size.
+    partitions = int(rooms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = tiles.repartition(partitions, "room", "low", "high").groupBy("room", "low", "high")
+    return materialize(tiles.applyInArrow(link, LINKS), "links")
 
 
 def _rare_word_buckets(words: DataFrame, threshold: float) -> DataFrame:
@@ -198,7 +227,7 @@ def _rare_word_buckets(words: DataFrame, threshold: float) -> DataFrame:
         return np.append(labelled_kmers(np.frombuffer(packed, np.uint32), 1).view(np.int64), 0)
 
     def groups_for(length: Column) -> Column:
-        doublings = F.floor(F.log2(F.greatest(length / 16, F.lit(1))) + _ROUNDING)
+        doublings = F.floor(F.log2(F.greatest(length / 16, F.lit(1))) + ROUNDING)
         return F.pow(2, doublings).cast("int")
 
     label = batched(words.sparkSession, labelled, "array<bigint>")
@@ -207,7 +236,7 @@ def _rare_word_buckets(words: DataFrame, threshold: float) -> DataFrame:
     counted = splittable_join(uses, uses.groupBy("word").count(), ["word"])
 
     length, groups = F.col("length"), F.col("groups")
-    most_lacking = F.floor(length * (1 - threshold) + _ROUNDING)
+    most_lacking = F.floor(length * (1 - threshold) + ROUNDING)
     choices = F.array_distinct(F.array(groups_for(length), groups_for(length - most_lacking)))
     place = F.row_number().over(Window.partitionBy("node").orderBy("count", "word"))
     return (

@@ -2,13 +2,14 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bankloom.llm import alignment, near_duplicates
+from bankloom.llm import alignment, near_duplicates, tiles
 from bankloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from bankloom.llm.order_minhash import OrderMinHash, labelled_kmers, word_hashes
 from tests.comparing import assert_rows
@@ -16,6 +17,8 @@ from tests.llm import made_up
 from tests.llm.made_up import DOCUMENTS, documents, prose, words
 from tests.made_up import frame
 
+LETTERS = st.text("abc", max_size=30)
+
 
 def edit_distance(left, right) -> int:
     costs = list(range(len(right) + 1))
@@ -50,20 +53,33 @@ def shared_entries(one: list[str], other: list[str]) -> float:
 
 
 @pytest.fixture
-def aligned_pairs(monkeypatch):
-    """Note how many pairs each pass aligns."""
-    counts, link = [], near_duplicates._link
+def work(monkeypatch):
+    """Note the pairs that are aligned with pivots, and the rows that are sent to tiles."""
+    counts, aligned, tiled = [], near_duplicates._aligned, near_duplicates._links_in_rooms
 
-    def count_and_link(classes, pairs, *others):
+    def count_and_align(pairs, *others):
         counts.append(pairs.count())
-        return link(classes, pairs, *others)
+        return aligned(pairs, *others)
+
+    def count_and_tile(rooms, *others):
+        counts.append(rooms.selectExpr("coalesce(sum(blocks), 0)").first()[0])
+        return tiled(rooms, *others)
 
-    monkeypatch.setattr(near_duplicates, "_link", count_and_link)
+    monkeypatch.setattr(near_duplicates, "_aligned", count_and_align)
+    monkeypatch.setattr(near_duplicates, "_links_in_rooms", count_and_tile)
     return counts
 
 
+def test_a_tile_counts_shared_words_exactly(monkeypatch):
+    monkeypatch.setattr(tiles, "_COLUMNS", 4)
+    texts = [words(seed, 10 + seed) for seed in range(60)]
+    shared = tiles._shared_words([word_hashes(" ".join(text)) for text in texts])
+    expected = [[(Counter(a) & Counter(b)).total() for b in texts] for a in texts]
+    assert np.array_equal(shared, np.triu(expected, 1))
+
+
 @settings(max_examples=600, deadline=None)
-@given(st.text("abc", max_size=30), st.text("abc", max_size=30), st.integers(0, 20), st.integers(1, 9))
+@given(LETTERS, LETTERS, st.integers(0, 20), st.integers(1, 9))
 def test_the_band_gives_the_edit_distance_when_it_is_wide_enough(left, right, band, strip_rows):
     exact = edit_distance(left, right)
     with pytest.MonkeyPatch.context() as patch:
@@ -92,7 +108,12 @@ def test_classes_follow_chains_and_respect_order(spark):
     assert_rows(found.select("doc_id", "class_id"), expected)
 
 
-def test_no_link_is_lost_when_all_texts_share_one_bucket(spark, aligned_pairs):
+@pytest.mark.parametrize("crowded_blocks", [99, 1], ids=["tiled", "filed anew"])
+def test_no_link_is_lost_when_all_texts_share_one_bucket(spark, monkeypatch, work, crowded_blocks):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", crowded_blocks)
+    monkeypatch.setattr(near_duplicates, "LINKS_PER_TASK", 10)
+
     class Blind(OrderMinHash):
         def sketch(self, hashes):
             return np.zeros(1, np.int64)
@@ -105,11 +126,12 @@ def test_no_link_is_lost_when_all_texts_share_one_bucket(spark, aligned_pairs):
     rows = documents(spark, [" ".join(text) + "." * n for n, text in enumerate(texts)])
     found = near_duplicate_classes(rows, sketcher=Blind())
     assert_rows(found.select("doc_id", "class_id"), classes_of_all_pairs(texts))
-    assert all(aligned_pairs)
+    assert all(work) and len(work) == (3 if crowded_blocks == 1 else 2)
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_crowds_of_copies_and_a_shared_passage_cost_few_alignments(spark, aligned_pairs):
+def test_crowds_of_copies_and_a_shared_passage_cost_little_work(spark, monkeypatch, work):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
     passage = words(1, 60)
     family = [edited(words(2, 100), 2, seed) for seed in range(600)]
     sharing = [passage + words(100 + seed, 40) for seed in range(600)]
@@ -117,13 +139,16 @@ def test_crowds_of_copies_and_a_shared_passage_cost_few_alignments(spark, aligne
     found = near_duplicate_classes(documents(spark, [" ".join(text) for text in texts]))
     sizes = found.where("class_size > 1").groupBy("class_id", "class_size").count()
     assert_rows(sizes, [(0, 600, 600), (1199, 2, 2), (1201, 600, 600)])
+    *aligned_pairs, tile_rows = work
     assert sum(aligned_pairs) < 10 * len(family + sharing)
+    assert tile_rows < near_duplicates.CROWDED_BLOCKS * len(sharing)
 
 
 def test_odd_long_and_repeated_rows_beside_clashing_columns(spark):
     book = words(1, 60_000)
     kept = [(1, None), (3, "?!"), (4, "..."), (5, "Hi there"), (7, prose(1)), (7, prose(2))]
-    kept += [(None, prose(3)), (8, " ".join(book)), (10, " ".join(book[:40_000] + words(2, 20_000)))]
+    kept += [(None, prose(3)), (8, " ".join(book))]
+    kept += [(10, " ".join(book[:40_000] + words(2, 20_000)))]
     gone = [(2, ""), (6, "hi, THERE!"), (7, prose(1)), (None, prose(1)), (None, prose(3))]
     gone += [(9, " ".join(edited(book, 500, 1)))]
     rows = made_up.with_clashes(frame(spark, DOCUMENTS, gone + kept), "class_id", "component")
