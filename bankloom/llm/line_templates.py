@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bankloom.llm.rows import computed_once, document_key, pack, text_or_empty, unpack
 from bankloom.operators.skew import splittable_join
-from bankloom.storage.scratch import materialize
+from bankloom.storage.scratch import materialize, self_cleaning
 
 WILDCARD = "<*>"
 
@@ -51,9 +51,10 @@ class TemplateTree:
 
     def tokens(self, line: Column) -> Column:
         """Split a line at white space, with a wildcard for each token that has a digit."""
-        masked = F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
-        line = F.when(line.rlike("[0-9]"), masked).otherwise(line)
-        return F.array_remove(F.split(line, r"\s+"), "")
+        masked = F.regexp_replace(F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD), r"\s", " ")
+        # Most lines need neither replacement, and splitting at one character needs no pattern.
+        line = F.when(line.rlike(r"[0-9\t-\r]"), masked).otherwise(line)
+        return F.array_remove(F.split(line, " "), "")
 
     def leaf(self, tokens: Column) -> Column:
         """Return a hash of the line's way down the tree."""
@@ -63,7 +64,10 @@ class TemplateTree:
         """Return a hash of each field after the leading tokens."""
         run, first = self._tokens_per_field(tokens), self.leading_tokens + 1
         starts = F.when(F.size(tokens) >= first, F.sequence(F.lit(first), F.size(tokens), run))
-        return F.transform(starts.otherwise(F.array()), lambda at: F.hash(F.slice(tokens, at, run)))
+        return F.transform(
+            starts.otherwise(F.array()),
+            lambda start: F.hash(F.concat_ws(" ", F.slice(tokens, start, run))),
+        )
 
     def template(self, line: Column, variable_fields: Column) -> Column:
         """Spell a line with wildcards in the fields whose bits are set."""
@@ -126,12 +130,13 @@ def drop_template_lines(
     )
 
 
+@self_cleaning
 def _recurring_lines(
     documents: DataFrame, tree: TemplateTree, min_documents: int, keep_first: bool
 ) -> DataFrame:
     """Return the `drops` of each document `key` that has any."""
     texts = F.count_distinct("key.fingerprint").alias("documents")
-    lines = _parsed_lines(documents, tree)
+    lines = materialize(_parsed_lines(documents, tree), "parsed_lines")
     # No template can be in more texts than its leaf is, which rules out most lines of prose.
     busy = lines.groupBy("leaf").agg(texts).where(F.col("documents") >= min_documents)
     lines = splittable_join(lines, busy.select("leaf"), ["leaf"], "left_semi")
@@ -149,14 +154,13 @@ def _recurring_lines(
     if keep_first:
         recurring = recurring.where(F.col("key") != F.col("first"))
     commonest = F.max(F.struct("documents", "variable_fields")).alias("template")
-    drops = (
+    return (
         recurring.repartition("key")
         .groupBy("key", "line")
         .agg(commonest)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("line", "template.*"))).alias("drops"))
     )
-    return materialize(drops, "dropped_lines")
 
 
 def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
