@@ -1,31 +1,30 @@
 """Byte-pair encoding and decoding of whole texts, with a given tokenizer and without any shuffle.
 
-A word is held as two flat lists: its parts, and the rank of the merge across each boundary between
-them. Scanning a short list for its minimum is faster than keeping any structure in order. The
-tokenizer travels with the tasks; its size is that of its file, whatever the size of the corpus.
+A word is held as two contiguous arrays: its parts, and the rank of the merge across each boundary
+between them. Scanning a short array for its minimum is faster than keeping any structure in order,
+and the distinct words of a batch that are equally long are scanned together, as rows of a matrix.
+The tokenizer travels with the tasks; its size is that of its file, whatever the size of the corpus.
 """
 
 import heapq
-import sys
-from array import array
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.llm.rows import text_or_empty
-from bankloom.llm.tasks import batched, limit_batch_bytes
-from bankloom.llm.tokenizer import Tokenizer
+from bankloom.llm.tasks import limit_batch_bytes
+from bankloom.llm.tokenizer import ADDED, Tokenizer
 
 # Beyond this many bytes, rescanning a word's ranks costs more than a heap. Both give the same ids.
 SHORT_WORD = 256
-CACHED_WORDS = 340_000
 
-_NO_MERGE = sys.maxsize
+_NO_MERGE = 2**32 - 1
+_NO_PART = -1
 
 
 def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -34,8 +33,13 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     No token is added, cut off or padded. Null and empty texts have no tokens. Of equal merges the
     leftmost goes first. Repeated rows are encoded alike, and an empty table gives an empty one.
     """
-    encoder = batched(documents.sparkSession, _text_encoder(tokenizer), "array<int>")
-    return documents.withColumn("token_ids", encoder(text_or_empty()))
+    limit_batch_bytes(documents.sparkSession)
+
+    @F.arrow_udf("array<int>")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(Encoder(tokenizer).encode_texts, batches)
+
+    return documents.withColumn("token_ids", token_ids(text_or_empty()))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -61,83 +65,99 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("decoded", F.make_valid_utf8(spell("token_ids").cast("string")))
 
 
-def merge_by_rank_array(parts: list[int], tokenizer: Tokenizer) -> list[int]:
-    """Merge a word's parts in place: delete the boundary of least rank, and rank its neighbours."""
-    rank_of, merged = tokenizer.merges.get, tokenizer.merged
-    ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(parts)]
-    while ranks and (least := min(ranks)) != _NO_MERGE:
-        at = ranks.index(least)
-        parts[at] = joined = merged[least]
-        del parts[at + 1], ranks[at]
-        if at:
-            ranks[at - 1] = rank_of((parts[at - 1], joined), _NO_MERGE)
-        if at < len(ranks):
-            ranks[at] = rank_of((joined, parts[at + 1]), _NO_MERGE)
-    return parts
-
-
-def merge_by_heap(parts: list[int], tokenizer: Tokenizer) -> list[int]:
-    """Make the same merges as `merge_by_rank_array`, in n log n steps for a word of n bytes."""
-    chain = [None, *parts, None]
-    before, after = list(range(-1, len(chain) - 1)), list(range(1, len(chain) + 1))
-
-    def boundary_after(at: int) -> tuple[int, int]:
-        return tokenizer.merges.get((chain[at], chain[after[at]]), _NO_MERGE), at
-
-    heap = sorted(map(boundary_after, range(len(parts))))
-    while heap and (least := heapq.heappop(heap))[0] != _NO_MERGE:
-        rank, at = least
-        if boundary_after(at) == least:
-            gone = after[at]
-            chain[at], chain[gone] = tokenizer.merged[rank], None
-            after[at], before[after[gone]] = after[gone], at
-            heapq.heappush(heap, boundary_after(before[at]))
-            heapq.heappush(heap, boundary_after(at))
-    return [part for part in chain if part is not None]
-
-
-class _Cache(dict):
-    """What a function gave for the short strings that a task has met. When full it starts anew."""
-
-    def __init__(self, function: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self.function(key)
-        if max(len(key), len(value)) <= SHORT_WORD:
-            self[key] = value
-        return value
-
-
-def _text_encoder(tokenizer: Tokenizer) -> Callable[[str], np.ndarray]:
-    """Return a function from a text to its ids. Inside, ids are packed into bytes to join fast."""
-
-    def encode_word(word: str) -> bytes:
-        parts = tokenizer.bytes_as_ids(word)
-        merge = merge_by_rank_array if len(parts) <= SHORT_WORD else merge_by_heap
-        return _packed(merge(parts, tokenizer))
-
-    def encode_ordinary(text: str) -> bytes:
-        return b"".join(map(by_word.__getitem__, tokenizer.words(text)))
-
-    by_word, by_run = _Cache(encode_word), _Cache(encode_ordinary)
-
-    def encode_text(text: str) -> np.ndarray:
-        packed = []
-        for place, piece in enumerate(tokenizer.split_at_added_tokens(text)):
-            if place % 2:
-                packed.append(_packed([tokenizer.added[piece]]))
-            elif tokenizer.drops_spaces:
-                packed.extend(map(by_run.__getitem__, piece.split(" ")))
-            else:
-                packed.append(encode_ordinary(piece))
-        return np.frombuffer(b"".join(packed), np.intc)
-
-    return encode_text
-
-
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+class Encoder:
+    """Encodes Arrow arrays of texts into arrays of id lists, inside a task."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self._pairs = pd.Index([left << 32 | right for left, right in tokenizer.merges])
+
+    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        """Return the ids of each text."""
+        if not self.tokenizer.drops_spaces:
+            return self._encode_uncut(texts)
+        return _by_distinct_pieces(pc.split_pattern(texts, " "), self._encode_uncut)
+
+    def _encode_uncut(self, texts: pa.Array) -> pa.ListArray:
+        words = self.tokenizer.words(texts.to_numpy(zero_copy_only=False))
+        return _by_distinct_pieces(pa.array(words, pa.list_(pa.binary())), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        lengths = pc.binary_length(words).to_numpy()
+        is_short = (lengths <= SHORT_WORD) & ~np.asarray(pc.starts_with(words, ADDED))
+        others = np.flatnonzero(~is_short)
+        one_by_one = [self._encode_other(word) for word in words.take(others).to_pylist()]
+        places, ids = [others], [pa.array(one_by_one, pa.list_(pa.int32()))]
+
+        # A merge leaves a word one part shorter, so it goes on with the words of that many bytes.
+        merging = []
+        for length in range(lengths[is_short].max(initial=0), 0, -1):
+            if len(fresh := np.flatnonzero(is_short & (lengths == length))):
+                parts = self._unmerged(words.take(fresh).buffers()[2], len(fresh), length)
+                merging.append((fresh, parts, self._ranks(parts[:, :-1], parts[:, 1:])))
+            if merging:
+                rows, parts, ranks = map(np.concatenate, zip(*merging))
+                least = ranks.argmin(axis=1)
+                goes_on = ranks[np.arange(len(rows)), least] != _NO_MERGE
+                finished = parts[~goes_on, 1:-1].ravel()
+                places.append(rows[~goes_on])
+                ids.append(pa.FixedSizeListArray.from_arrays(finished, length).cast(ids[0].type))
+                shorter = self._merge_at(parts[goes_on], ranks[goes_on], least[goes_on])
+                merging = [(rows[goes_on], *shorter)] if goes_on.any() else []
+        return pa.concat_arrays(ids).take(np.concatenate(places).argsort())
+
+    def _unmerged(self, spelled: pa.Buffer | bytes, count: int, length: int) -> np.ndarray:
+        """Lay words of equal length out as rows of their bytes' ids, with no part at either end."""
+        letters = np.frombuffer(spelled, np.uint8, count * length).reshape(count, length)
+        parts = np.full((count, length + 2), _NO_PART, np.int32)
+        parts[:, 1:-1] = self.tokenizer.byte_ids[letters]
+        parts[:, -2] = self.tokenizer.last_byte_ids[letters[:, -1]]
+        return parts
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        # A pair that is not found has the place -1, which wraps round to `_NO_MERGE`.
+        pairs = left.astype(np.int64) << 32 | right
+        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+
+    def _merge_at(
+        self, parts: np.ndarray, ranks: np.ndarray, at: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Delete one boundary in each row, and refresh the ranks on either side of it."""
+        row, is_before = np.arange(len(at)), np.arange(ranks.shape[1]) < at[:, None]
+        joined = self.tokenizer.merged[ranks[row, at]]
+        parts = np.where(is_before, parts[:, :-1], parts[:, 1:])
+        ranks = np.where(is_before[:, :-1], ranks[:, :-1], ranks[:, 1:])
+        parts[row, at] = joined
+        ranks[row, at - 1] = self._ranks(parts[row, at - 1], joined)
+        ranks[row, at] = self._ranks(joined, parts[row, at + 1])
+        return parts, ranks
+
+    def _encode_other(self, word: bytes) -> list[int]:
+        """Look up an added token, or merge a long word through a heap, in n log n steps."""
+        if word.startswith(ADDED):
+            return [self.tokenizer.added[word.removeprefix(ADDED).decode()]]
+        chain = self._unmerged(word, 1, len(word))[0].tolist()
+        before, after = list(range(-1, len(chain) - 1)), list(range(1, len(chain) + 1))
+
+        def boundary_after(at: int) -> tuple[int, int]:
+            return self.tokenizer.merges.get((chain[at], chain[after[at]]), _NO_MERGE), at
+
+        heap = sorted(map(boundary_after, range(len(word))))
+        while (least := heapq.heappop(heap))[0] != _NO_MERGE:
+            rank, at = least
+            if boundary_after(at) == least:
+                gone = after[at]
+                chain[at], chain[gone] = int(self.tokenizer.merged[rank]), _NO_PART
+                after[at], before[after[gone]] = after[gone], at
+                heapq.heappush(heap, boundary_after(before[at]))
+                heapq.heappush(heap, boundary_after(at))
+        return [part for part in chain if part != _NO_PART]
+
+
+def _by_distinct_pieces(
+    pieces: pa.ListArray, encode_each: Callable[[pa.Array], pa.ListArray]
+) -> pa.ListArray:
+    """Encode every distinct piece once, and string together the ids of each list of pieces."""
+    distinct = pieces.flatten().dictionary_encode()
+    ids = encode_each(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)

@@ -2,10 +2,11 @@
 
 import json
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import regex
 import tokenizers
 
@@ -19,7 +20,9 @@ _TO_VISIBLE = {byte: 256 + place for place, byte in enumerate(_INVISIBLE)}
 _FROM_VISIBLE = {code: byte for byte, code in _TO_VISIBLE.items()}
 
 _PART_OF_WORDS = regex.compile(r"[\p{L}\p{M}\p{N}]")
-_FIRST_LATE_CHARACTER = "\u0221"
+
+# Marks an added token among words. No UTF-8 text has this byte.
+ADDED = b"\xff"
 
 
 class Tokenizer:
@@ -27,10 +30,10 @@ class Tokenizer:
 
     Attributes:
         ids: The id of each token, spelled in visible bytes.
-        merges: For a pair of adjacent ids, the rank of the merge that joins them.
+        byte_ids, last_byte_ids: The id of each byte inside a word, and at its end.
+        merges: For a pair of adjacent ids, the rank of the merge that joins them, in rank order.
         merged: The id that the merge of each rank gives.
         added: The ids of the tokens that are found in a text as they stand, such as its end mark.
-        word_end: What the last part of each word is marked with, if anything.
         drops_spaces: Whether a space only parts words, so that a text can be cut at every one.
     """
 
@@ -42,13 +45,14 @@ class Tokenizer:
         extras = ("dropout", "continuing_subword_prefix", "ignore_merges")
         _require(model["type"] == "BPE" and not any(map(model.get, extras)), "this kind of model")
         self.ids: dict[str, int] = model["vocab"]
-        self.word_end: str = model.get("end_of_word_suffix") or ""
+        alphabet = bytes(range(256)).decode("latin-1").translate(_TO_VISIBLE)
+        word_end = model.get("end_of_word_suffix") or ""
+        self.byte_ids = np.array([self.ids[byte] for byte in alphabet], np.int32)
+        self.last_byte_ids = np.array([self.ids[byte + word_end] for byte in alphabet], np.int32)
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.merges = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self.merged = [self.ids[left + right] for left, right in pairs]
-        alphabet = bytes(range(256)).decode("latin-1").translate(_TO_VISIBLE)
-        self._byte_ids = [self.ids[byte] for byte in alphabet]
-        self._last_byte_ids = [self.ids[byte + self.word_end] for byte in alphabet]
+        self.merged = np.array([self.ids[left + right] for left, right in pairs], np.int32)
+        _require(len(self.merges) == len(pairs), "a merge that is listed twice")
 
         for token in spec["added_tokens"]:
             options = ("single_word", "lstrip", "rstrip", "normalized")
@@ -57,9 +61,10 @@ class Tokenizer:
         longest_first = sorted(self.added, key=len, reverse=True)
         self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
-        self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"])]
         self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"])))
-        self.drops_spaces = self._word.pattern == BARE_WORDS
+        self.drops_spaces = self._word.pattern == BARE_WORDS and " " not in "".join(self.added)
+        normalizers = [_normalizer(step, self.drops_spaces) for step in _steps(spec["normalizer"])]
+        self._normalizers = list(filter(None, normalizers))
         original = tokenizers.Tokenizer.from_str(content)
         self._original_steps = original.normalizer, original.pre_tokenizer
 
@@ -67,27 +72,20 @@ class Tokenizer:
         _require(decoders in ([], ["ByteLevel"]), f"the decoders {decoders}")
         self._decodes_bytes = bool(decoders)
 
-    def split_at_added_tokens(self, text: str) -> list[str]:
-        """Return ordinary text and added tokens in turn, starting and ending with ordinary text."""
-        return self._added.split(text)
-
-    def words(self, text: str) -> list[str]:
-        """Normalise ordinary text and cut it into the words that are merged one by one."""
-        may_be_late = not text.isascii() and max(text) >= _FIRST_LATE_CHARACTER
-        if may_be_late and any(map(_depends_on_unicode_version, set(text))):
-            normalizer, splitter = self._original_steps
-            normalized = normalizer.normalize_str(text) if normalizer else text
-            return [_bytes_of(word).decode() for word, _ in splitter.pre_tokenize_str(normalized)]
+    def words(self, texts: Sequence[str]) -> list[list[str | bytes]]:
+        """Normalise each text, and cut it into words to merge and tokens marked `ADDED`."""
+        normalized = texts
         for normalize in self._normalizers:
-            text = normalize(text)
-        return self._word.findall(text)
+            normalized = map(normalize, normalized)
+        found = list(map(self._word.findall, normalized))
 
-    def bytes_as_ids(self, word: str) -> list[int]:
-        """Return a word's parts before any merge: an id for each of its bytes."""
-        encoded = word.encode()
-        parts = [self._byte_ids[byte] for byte in encoded]
-        parts[-1] = self._last_byte_ids[encoded[-1]]
-        return parts
+        everything = " ".join(texts)
+        late = set(filter(_depends_on_unicode_version, set(everything)))
+        if late or self._added.search(everything):
+            for place, text in enumerate(texts):
+                if not late.isdisjoint(text) or self._added.search(text):
+                    found[place] = self._unusual_words(text)
+        return found
 
     def spellings(self) -> tuple[list[bytes | None], bytes]:
         """Return what each id decodes to, and what goes between tokens.
@@ -99,6 +97,16 @@ class Tokenizer:
         tokens |= {number: token.encode() for token, number in self.added.items()}
         return [*map(tokens.get, range(max(tokens) + 1))], b"" if self._decodes_bytes else b" "
 
+    def _unusual_words(self, text: str) -> list[bytes]:
+        (normalizer, splitter), words = self._original_steps, []
+        for place, piece in enumerate(self._added.split(text)):
+            if place % 2:
+                words.append(ADDED + piece.encode())
+            else:
+                normalized = normalizer.normalize_str(piece) if normalizer else piece
+                words += [_bytes_of(word) for word, _ in splitter.pre_tokenize_str(normalized)]
+        return words
+
 
 def _depends_on_unicode_version(character: str) -> bool:
     """Tell whether libraries may disagree about a character, because Unicode added it late.
@@ -120,7 +128,7 @@ def _steps(section: dict | None) -> list[dict]:
     return [step for member in members for step in _steps(member)]
 
 
-def _normalizer(step: dict):
+def _normalizer(step: dict, drops_spaces: bool) -> Callable[[str], str] | None:
     match step:
         case {"type": "NFC" | "NFD" as form}:
             return partial(unicodedata.normalize, form)
@@ -128,7 +136,7 @@ def _normalizer(step: dict):
             # Tokenizers lower each letter by itself, without Python's rule for a final sigma.
             return lambda text: text.replace("Σ", "σ").lower()
         case {"type": "Replace", "pattern": {"Regex": r"\s+" as pattern}, "content": " "}:
-            return partial(regex.compile(pattern).sub, " ")
+            return None if drops_spaces else partial(regex.compile(pattern).sub, " ")
     raise ValueError(f"the normalizer {step['type']} is not supported")
 
 

@@ -5,6 +5,7 @@ import json
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -37,23 +38,30 @@ def both(request):
     return Tokenizer(path), tokenizers.Tokenizer.from_file(path)
 
 
+@pytest.fixture(scope="module")
+def encoder(both):
+    return bpe.Encoder(both[0])
+
+
 def round_trip(library, text):
     ids = library.encode(text or "", add_special_tokens=False).ids
     return ids, library.decode(ids, skip_special_tokens=False)
 
 
-@settings(max_examples=500, deadline=None)
-@given(text=st.text() | st.text(" 'sSΣİ\n1é\u0301aing<|>"))
-def test_any_text_gets_the_same_ids(both, text):
-    ours, library = both
-    assert bpe._text_encoder(ours)(text).tolist() == round_trip(library, text)[0]
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.text() | st.text(" 'sSΣİ\n1é\u0301aing<|>")))
+def test_any_texts_get_the_same_ids(both, encoder, texts):
+    expected = [round_trip(both[1], text)[0] for text in texts]
+    assert encoder.encode_texts(pa.array(texts, pa.string())).to_pylist() == expected
 
 
 @settings(deadline=None)
-@given(word=st.text("aingthe!é", min_size=1, max_size=60))
-def test_the_rank_array_and_the_heap_merge_alike(both, word):
-    parts = both[0].bytes_as_ids(word)
-    assert bpe.merge_by_heap(parts, both[0]) == bpe.merge_by_rank_array(parts, both[0])
+@given(words=st.lists(st.text("aingthe!é", min_size=1, max_size=60), min_size=1))
+def test_the_rank_array_and_the_heap_merge_alike(encoder, words):
+    by_rank_array = encoder.encode_texts(pa.array(words))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bpe, "SHORT_WORD", 0)
+        assert encoder.encode_texts(pa.array(words)) == by_rank_array
 
 
 def test_odd_long_and_repeated_texts_beside_clashing_columns(spark, both):
