@@ -14,7 +14,7 @@ partitions hold, and what collides often enough is verified on the shingles them
 All of it is column expressions. No text is shuffled while the index and the suspects are small.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankloom.llm.rows import computed_once, document_key, fingerprint, pack, text_or_empty, unpack
@@ -23,6 +23,8 @@ from bankloom.storage.scratch import materialize, self_cleaning
 
 # The index and the list of suspects have rows of under 64 bytes. Larger ones are shuffled instead.
 MAX_BROADCAST_ROWS = 1_000_000
+# A shingle in more items than this is a stock phrase, like "which of the following is".
+STOCK_PHRASE_ITEMS = 8
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _ROUNDING = 1e-9
@@ -95,16 +97,22 @@ def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
-    """Give each item the signature of its partition, which spans sizes up to twice `least_size`."""
+    """Give each item the signature of its partition, which spans sizes up to twice `least_size`.
+
+    Stock phrases come last whatever their hash, or each use would collide with all their items.
+    """
     least_size = F.pow(2, F.floor(F.log2("item_shingles") + _ROUNDING))
     length = F.floor((2 * least_size - 1) * (1 - threshold) + _ROUNDING).cast("int") + 1
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
+    hashes = sets.withColumn("hash", F.explode("shingles")).withColumn("hash", F.xxhash64("hash"))
+    counted = splittable_join(hashes, hashes.groupBy("hash").count(), ["hash"])
+    smallest_first = Window.partitionBy("item").orderBy(F.col("count") > STOCK_PHRASE_ITEMS, "hash")
+    chosen = counted.withColumn("place", F.row_number().over(smallest_first))
     may_be_missing = F.col("item_shingles") - F.col("needed")
-    return sets.select(
+    return chosen.where(F.col("place") <= length).select(
         "item",
         F.ceil(least_size * threshold - _ROUNDING).alias("least_document"),
         (F.least(length, "item_shingles") - may_be_missing).alias("least_collisions"),
-        F.explode(F.slice(hashes, 1, length)).alias("hash"),
+        "hash",
     )
 
 

@@ -52,6 +52,21 @@ def test_odd_rows_and_an_item_at_the_end_of_a_very_long_text(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_stock_phrase_makes_no_suspects_and_hides_no_item(spark, monkeypatch):
+    suspects, verify = [], decontamination._verify
+
+    def count_and_verify(texts, candidates, *others):
+        suspects.append(candidates.count())
+        return verify(texts, candidates, *others)
+
+    monkeypatch.setattr(decontamination, "_verify", count_and_verify)
+    items = [(n, f"{QUESTION} {prose(n, 15)}") for n in range(300)]
+    texts = [f"{QUESTION} {prose(1000 + n)}" for n in range(300)] + [items[7][1]]
+    found = find_contamination(documents(spark, texts), frame(spark, ITEMS, items))
+    assert_rows(found.select("doc_id", "item_id"), [(300, 7)])
+    assert suspects[0] < 10
+
+
 def test_empty_tables(spark):
     rows, items = documents(spark, [QUESTION]), frame(spark, ITEMS, [(1, QUESTION)])
     assert find_contamination(rows.limit(0), items).isEmpty()
