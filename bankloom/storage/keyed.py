@@ -73,7 +73,7 @@ class KeyedTable:
         return [self._folder(delta) for delta in sorted(self._committed() - set(self._current()))]
 
     def _compact(self, deltas: list[_Delta]) -> None:
-        # What an earlier compaction superseded has had a full round for its readers to finish.
+        # Readers of what the previous compaction superseded have had since then to finish.
         for delta in self._written - set(deltas):
             filesystem.discard(self.spark, self._folder(delta))
             self._written.remove(delta)

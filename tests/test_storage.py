@@ -152,15 +152,15 @@ def test_a_load_is_appended_only_once_under_its_id(spark, target):
 def test_small_updates_neither_rewrite_a_keyed_table_nor_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_DELTAS", 3)
     table = keyed.KeyedTable(spark, str(tmp_path), "id")
-    table.write(spark.range(50_000).withColumn("round", F.lit(0)))
+    table.write(spark.range(50_000).withColumn("batch", F.lit(0)))
     base = sorted(tmp_path.glob("*/*.parquet"))
     for number in range(1, 16):
-        table.write(frame(spark, "id bigint, round int", [(number % 2 - 1, number)]))
+        table.write(frame(spark, "id bigint, batch int", [(number % 2 - 1, number)]))
         assert len(list(tmp_path.iterdir())) <= 2 * keyed.MAX_DELTAS
     with pytest.raises(Exception, match="broken on purpose"):
-        table.write(failing(spark.range(9).withColumn("round", F.lit(99))))
+        table.write(failing(spark.range(9).withColumn("batch", F.lit(99))))
     assert all(file.exists() for file in base) and table.read().count() == 50_001
-    assert_rows(table.read().where("round > 0"), [(-1, 14), (0, 15)])
+    assert_rows(table.read().where("batch > 0"), [(-1, 14), (0, 15)])
 
 
 def test_patches_survive_compaction_and_other_runs_folders_stay(spark, tmp_path, monkeypatch):
