@@ -115,7 +115,7 @@ class Encoder:
         return parts
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        # A pair that is not found has the place -1, which wraps round to `_NO_MERGE`.
+        # A pair that is not found has the place -1, which without its sign is `_NO_MERGE`.
         pairs = left.astype(np.int64) << 32 | right
         return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
 
