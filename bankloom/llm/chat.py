@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankloom.llm.rows import text_or_empty
+from bankloom.operators.ordering import running_total
+from bankloom.operators.skew import splittable_join
+from bankloom.storage.scratch import materialize
 
 
 def _usual_transitions() -> dict[str, tuple[str, ...]]:
@@ -113,7 +116,7 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`; other columns are ignored.
 
-    The result has a row for each `conv_id` and `part`, which spans `turns_per_part` turn numbers.
+    The result has a row for each `conv_id` and `part`, of at most `turns_per_part` turns each.
     An ordinary conversation is one part (`is_whole`), and an endless one is spread over many tasks,
     each resuming the machine where the part before left it. A row has the `segments`, their joined
     `text`, `n_turns`, `n_out_of_order` (turns that the machine has no transition for) and
@@ -124,16 +127,10 @@ def format_conversations(
     null role or text is empty, and rows without `conv_id` are one conversation. Texts of any length
     stay whole, and an empty table gives an empty one.
     """
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    order = [F.isnull("turn").alias("is_unnumbered"), "turn", text_or_empty("role").alias("role")]
-    keyed = turns.select(
-        F.struct("conv_id", part).alias("key"),
-        F.struct(*order).alias("order"),
-        text_or_empty().alias("text"),
-    )
+    keyed = _cut_into_parts(turns, turns_per_part)
 
     # Only roles go through this window, and only one for each part.
-    in_order = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.part"))
+    in_order = Window.partitionBy("key.conv_id").orderBy("key.part")
     borders = keyed.groupBy("key").agg(F.max("order")["role"].alias("exit_state"))
     borders = borders.select(
         "*",
@@ -169,7 +166,7 @@ def whole_conversations(parts: DataFrame) -> DataFrame:
 
     A conversation must then fit in a row. Those that are a single part are not shuffled again.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "segments")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "segments")))
     assembled = (
         parts.where(~F.col("is_whole"))
         .groupBy("conv_id")
@@ -211,6 +208,29 @@ def digest_conversations(
     )
 
 
+def _cut_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Return each turn's `order` and `text`, and as `key` its conversation and part.
+
+    Only conversations of several parts have their turns numbered, by as many tasks as it takes.
+    """
+    order = [F.isnull("turn").alias("is_unnumbered"), "turn", text_or_empty("role").alias("role")]
+    rows = turns.select(
+        F.struct("conv_id").alias("key"),
+        F.struct(*order).alias("order"),
+        text_or_empty().alias("text"),
+        F.lit(0).cast("bigint").alias("part"),
+    )
+    sizes = rows.groupBy("key").count()
+    overlong = materialize(sizes.where(F.col("count") > turns_per_part), "long_conversations")
+    if not overlong.isEmpty():
+        long = splittable_join(rows, overlong, ["key"], "left_semi")
+        long = materialize(long.withColumn("serial", F.monotonically_increasing_id()), "long_turns")
+        numbered = running_total(long, F.lit(1), ["key"], ["order", "text", "serial"])
+        cut = numbered.withColumn("part", F.floor((F.col("running_total") - 1) / turns_per_part))
+        rows = splittable_join(rows, overlong, ["key"], "left_anti").union(cut.select(rows.columns))
+    return rows.select(F.struct("key.conv_id", "part").alias("key"), "order", "text")
+
+
 def _machine(state: Column, faults: Column) -> Column:
     return F.struct(state.alias("state"), faults.alias("faults"))
 

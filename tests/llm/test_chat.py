@@ -99,6 +99,13 @@ def test_an_endless_conversation_is_never_held_whole(spark):
     assert_rows(totals, [(1024, 20_000, 0)])
 
 
+def test_nor_is_one_whose_turns_are_all_the_same(spark):
+    turns = spark.range(5000).select(F.lit(1), F.lit(0), F.lit("user"), F.lit("x"))
+    parts = format_conversations(turns.toDF("conv_id", "turn", "role", "text"), turns_per_part=2000)
+    expected = [(0, 2000, 1999), (1, 2000, 2000), (2, 1000, 1000)]
+    assert_rows(parts.select("part", "n_turns", "n_out_of_order"), expected)
+
+
 @pytest.mark.parametrize(
     "markers", [{"turn_end": "--"}, {"turn_start": "1>"}, {"role_end": ""}, {"turn_end": "\\n"}]
 )
