@@ -70,9 +70,8 @@ def _contaminated(
     documents = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
     items = items.select("item_id", fingerprint().alias("item"), text_or_empty().alias("text"))
 
-    sets = _with_shingles(items.select("item", "text").distinct(), width)
-    sets = sets.select("item", F.array_distinct("shingles").alias("shingles"))
-    size = F.size("shingles").cast("bigint")
+    sets = _shingles(items.select("item", "text"), width).select("item", "shingle").distinct()
+    size = F.count("*").over(Window.partitionBy("item"))
     needed = F.greatest(F.ceil(size * threshold - _ROUNDING), F.lit(1))
     sets = materialize(sets.withColumns({"item_shingles": size, "needed": needed}), "items")
 
@@ -82,18 +81,17 @@ def _contaminated(
     return splittable_join(verified, items.select("item", "item_id").distinct(), ["item"])
 
 
-def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Replace `text` by its `shingles`, and leave out the rows that have none."""
-    words = F.col("words")
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    shingles = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+def _shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Replace `text` by a row for each `shingle`, repeats included, with their number as `size`."""
     found = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    return (
+    runs = F.arrays_zip(*[F.slice("words", place + 1, "size") for place in range(width)])
+    rows = (
         texts.withColumn("words", computed_once(found))
-        .where(F.size(words) >= width)
-        .withColumn("shingles", shingles)
-        .drop("text", "words")
+        .withColumn("size", F.greatest(F.size("words") - width + 1, F.lit(0)))
+        .withColumn("run", F.explode(runs))
     )
+    words = [F.col("run").getField(name) for name in rows.schema["run"].dataType.names]
+    return rows.withColumn("shingle", F.concat_ws(" ", *words)).drop("text", "words", "run")
 
 
 def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
@@ -103,7 +101,7 @@ def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
     """
     least_size = F.pow(2, F.floor(F.log2("item_shingles") + _ROUNDING))
     length = F.floor((2 * least_size - 1) * (1 - threshold) + _ROUNDING).cast("int") + 1
-    hashes = sets.withColumn("hash", F.explode("shingles")).withColumn("hash", F.xxhash64("hash"))
+    hashes = sets.withColumn("hash", F.xxhash64("shingle"))
     counted = splittable_join(hashes, hashes.groupBy("hash").count(), ["hash"])
     smallest_first = Window.partitionBy("item").orderBy(F.col("count") > STOCK_PHRASE_ITEMS, "hash")
     chosen = counted.withColumn("place", F.row_number().over(smallest_first))
@@ -118,27 +116,20 @@ def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _collisions(documents: DataFrame, index: DataFrame, width: int) -> DataFrame:
     """Return the pairs of document `key` and `item` that share enough of the item's signature."""
-    size = F.size("shingles")
     # There is one partition for each power of two.
     partitions = index.groupBy("least_document").agg(F.max("hash")).collect()
-    ceilings = [F.when(size >= least, F.lit(ceiling)) for least, ceiling in partitions]
-    hashes = F.transform("shingles", lambda shingle: F.xxhash64(shingle))
-    sketches = (
-        _with_shingles(documents, width)
-        .withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<bigint>")))
-        .select(
-            "key",
-            size.alias("size"),
-            F.filter(hashes, lambda value: value <= F.col("ceiling")).alias("sketch"),
-        )
-        .select("key", "size", F.explode(F.array_distinct("sketch")).alias("hash"))
-    )
+    ceiling = F.lit(None).cast("bigint")
+    for least_document, largest in partitions:
+        ceiling = F.greatest(ceiling, F.when(F.col("size") >= least_document, largest))
+    hashes = _shingles(documents, width).withColumn("hash", F.xxhash64("shingle"))
+    sketches = hashes.where(F.col("hash") <= ceiling)
+
     is_long_enough = F.col("size") >= F.col("least_document")
     return (
         splittable_join(sketches, _broadcast_if_few(index), ["hash"], condition=is_long_enough)
         .groupBy("key", "item", "least_collisions")
-        .count()
-        .where(F.col("count") >= F.col("least_collisions"))
+        .agg(F.count_distinct("hash").alias("collisions"))
+        .where(F.col("collisions") >= F.col("least_collisions"))
         .select("key", "item")
     )
 
@@ -147,11 +138,8 @@ def _verify(documents: DataFrame, candidates: DataFrame, sets: DataFrame, width:
     """Count the shingles that candidates truly share, in a time linear in the suspect texts."""
     keys = _broadcast_if_few(candidates.select("key"))
     suspects = materialize(splittable_join(documents, keys, ["key"], "left_semi"), "suspect_texts")
-    present = _with_shingles(suspects, width).select(
-        "key", F.explode(F.array_distinct("shingles")).alias("shingle")
-    )
+    present = _shingles(suspects, width).select("key", "shingle")
     sought = splittable_join(candidates, sets, ["item"])
-    sought = sought.withColumn("shingle", F.explode("shingles"))
     # Spark's size estimate ignores the explosion, and could lead it to broadcast.
     found = splittable_join(sought, present.hint("merge"), ["key", "shingle"], "left_semi")
     return (
