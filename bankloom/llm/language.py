@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from bankloom.llm.rows import pack, text_or_empty, unpack
 from bankloom.llm.tasks import batched, plain_words
-from bankloom.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 
@@ -40,7 +39,7 @@ FAMILIES = {
 
 FEATURE_BITS = 15
 LONGEST_NGRAM = 4
-# A machine has 2 ** FEATURE_BITS weights of 4 bytes, so the model that is broadcast is under 132 MB.
+# A machine has 2 ** FEATURE_BITS weights of 4 bytes, so the broadcast model is under 132 MB.
 MAX_MACHINES = 1000
 
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -75,12 +74,13 @@ def fit_language_model(
     labelled = (
         documents.select("lang", text_or_empty().alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64("text"))
+        .withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     )
-    # The sample is chosen by hashes alone, so that no other text is ever shuffled.
-    draws = labelled.select("lang", "draw").distinct()
-    drawn = top_per_group(draws, texts_per_side, ["lang"], ["draw"], "place")
-    last_draws = dict(drawn.groupBy("lang").agg(F.max("draw")).limit(MAX_MACHINES + 1).collect())
+    # Draws are even between 0 and 1. So a count says which are low enough to fill the sample with
+    # room to spare, and no other text is ever shuffled.
+    counts = labelled.groupBy("lang").agg(F.count_distinct("draw")).limit(MAX_MACHINES + 1)
+    enough = texts_per_side + 10 * math.sqrt(texts_per_side) + 30
+    last_draws = {language: enough / texts for language, texts in counts.collect()}
 
     grouped = _group_by_family(sorted(last_draws), families)
     contests = _contests(grouped)
@@ -91,7 +91,8 @@ def fit_language_model(
         examples = _examples(labelled, last_draws, contests, texts_per_side)
 
         def fit(table: pa.Table) -> pa.Table:
-            fitted = _fit_machine(table.sort_by([("place", "ascending"), ("lang", "ascending")]), penalty)
+            in_order = table.sort_by([("place", "ascending"), ("lang", "ascending")])
+            fitted = _fit_machine(in_order, penalty)
             return pa.table({"machine": table["machine"][:1], "weights": [fitted.tobytes()]})
 
         fitted = examples.groupBy("machine").applyInArrow(fit, "machine int, weights binary")
@@ -152,7 +153,7 @@ def _contests(families: list[list[str]]) -> list[tuple[list[str], list[str]]]:
 
 def _examples(
     labelled: DataFrame,
-    last_draws: Mapping[str, int],
+    last_draws: Mapping[str, float],
     contests: list[tuple[list[str], list[str]]],
     texts_per_side: int,
 ) -> DataFrame:
