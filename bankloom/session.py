@@ -18,6 +18,8 @@ SETTINGS = {
     # Passes and micro-batches repeat their plans. Let them find the code compiled for the last one.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method. Wide stages run faster as several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
