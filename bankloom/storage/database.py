@@ -122,7 +122,7 @@ class Database:
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
             self._write(rows, table, "overwrite")
-            stored = self.query(f"SELECT COUNT(*) AS n FROM {table}").first()[0]
+            (stored,) = self._values(f"SELECT COUNT(*) FROM {table}")
             if stored == expected:
                 return
         raise RuntimeError(f"{table} holds {stored} rows instead of {expected}")
@@ -187,15 +187,29 @@ class Database:
             connection.commit()
 
     def _quantiles(self, table: str, key: str, slices: int) -> list:
-        """Have the database find the values that part its rows evenly, nulls counting as least."""
-        counts = f"SELECT COUNT(*) AS all_rows, COUNT({key}) AS filled FROM {table}"
-        rows, filled = self.query(counts).first()
+        """Have the database find, in one sort, the values that part its rows evenly."""
+        if slices < 2:
+            return []
+        rows, filled = self._values(f"SELECT COUNT(*), COUNT({key}) FROM {table}")
         # The rows that the nulls leave room for in the first slice; the others share the rest.
         first = max(0, rows // slices - (rows - filled))
-        ranks = [first + (filled - first) * cut // (slices - 1) for cut in range(slices - 1)]
-        in_order = f"SELECT {key} AS cut FROM {table} WHERE {key} IS NOT NULL ORDER BY cut"
-        found = (self.query(f"{in_order} OFFSET {n} ROWS FETCH FIRST ROW ONLY") for n in ranks)
-        return [row[0] for result in found for row in result.collect()]
+        places = [first + 1 + (filled - first) * cut // (slices - 1) for cut in range(slices - 1)]
+        values, order = f"SELECT {key} AS cut FROM {table} WHERE {key} IS NOT NULL", "ORDER BY cut"
+        if self._is_derby():
+            # Derby's windows take no order. It numbers rows as the subquery delivers them.
+            values, order = f"{values} {order}", ""
+        numbered = f"SELECT cut, ROW_NUMBER() OVER ({order}) AS place FROM ({values}) filled"
+        is_cut = f"place IN ({', '.join(map(str, places))})"
+        return self._values(f"SELECT cut FROM ({numbered}) numbered WHERE {is_cut} ORDER BY place")
+
+    def _values(self, sql: str) -> list:
+        """Return the few cells of a result, row by row, without the cost of a Spark job."""
+        with self._connection() as connection:
+            result, cells = connection.createStatement().executeQuery(sql), []
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                cells += map(result.getObject, columns)
+        return cells
 
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
