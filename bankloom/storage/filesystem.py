@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -87,6 +87,22 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"cannot move {source} to {destination}")
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file to a path that is free. It appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
+    filesystem, hadoop_path = _resolve(spark, draft)
+    with closing(filesystem.create(hadoop_path)) as file:
+        file.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as file:
+        return file.readAllBytes().decode()
+
+
 def discard(spark: SparkSession, folder: str) -> None:
     """Remove a folder. Call this only for one that the caller has itself created in this run."""
     filesystem, hadoop_path = _resolve(spark, folder)

@@ -1,6 +1,8 @@
 """Parquet tables that are merged into without ever being overwritten in place."""
 
+import json
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,18 +12,19 @@ from pyspark.sql import functions as F
 from bankloom.storage import filesystem
 from bankloom.storage.parquet import write_parquet
 
-_COMMITTED = re.compile(r"/version=(\d+)/_SUCCESS$")
-_PART = re.compile(r"/version=(\d+)/part=(-?\d+)$")
+_FOLDER = re.compile(r"/version=(?P<version>\d+)(?:/part=(?P<part>-?\d+))?$")
+# The only part of a table that is not divided.
+_WHOLE = 0
 
 
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
     """A table whose every change is written to a new folder, `path/version=N/part=P`.
 
-    A version counts once Spark has committed it, so a change that fails leaves the table as it
-    was. A version holds only the parts that it changed, and a reader takes each part from the
-    newest version that has it. A merge therefore costs as much as the parts that it touches, not
-    the whole history. One writer at a time is assumed.
+    A version holds only the parts that it changed, and its manifest says where every part now
+    lies. The manifest is written last and commits the version, so a change that fails leaves the
+    table as it was. Earlier versions are never listed: a merge costs as much as the parts that it
+    touches, however long the history. One writer at a time is assumed.
 
     Attributes:
         part: A non-null whole number with few distinct values that says which part a row belongs
@@ -34,18 +37,22 @@ class VersionedTable:
 
     def version(self) -> int:
         """Return the number of the newest committed version, from 1; 0 if there is none."""
-        return max(self._committed(), default=0)
+        # Manifests are numbered without gaps, so doubling and then halving finds the last.
+        free = 1
+        while not self._is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=self._is_free) - 1
 
     def exists(self) -> bool:
         """Tell whether any version has been committed."""
-        return self.version() > 0
+        return not self._is_free(1)
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """Read the table, or some of its parts. Later changes do not show in the frame returned."""
-        current = self._current_folders()
-        wanted = [folder for part, folder in current.items() if parts is None or part in parts]
+        current = self._versions_by_part(self.version())
+        wanted = [part for part in current if parts is None or part in parts]
         if wanted:
-            return self.spark.read.parquet(*wanted)
+            return self.spark.read.parquet(*[self._folder(current[part], part) for part in wanted])
         if not self.exists():
             raise FileNotFoundError(f"nothing has been committed to {self.path} yet")
         return self.spark.read.parquet(f"{self.path}/columns")
@@ -53,14 +60,9 @@ class VersionedTable:
     def write(self, rows: DataFrame) -> None:
         """Commit a version that replaces the parts which `rows` has rows for."""
         version = self.version() + 1
-        folder = f"{self.path}/version={version}"
-        if self.part is None:
-            write_parquet(rows, folder)
-            return
-        if version == 1:
-            # A table without rows has no parts to take its columns from.
-            write_parquet(rows.limit(0), f"{self.path}/columns")
-        write_parquet(rows.withColumn("part", self.part), folder, ["part"])
+        changed = dict.fromkeys(self._write_parts(rows, version), version)
+        current = sorted((self._versions_by_part(version - 1) | changed).items())
+        filesystem.create_text(self.spark, self._manifest(version), json.dumps(current))
 
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -79,24 +81,38 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """List the data folders that no new reader needs, for a retention policy to remove."""
-        current = set(self._current_folders().values())
-        return [folder for _, _, folder in self._folders() if folder not in current]
+        current, superseded = self._versions_by_part(self.version()), []
+        for folder in filesystem.glob(self.spark, self._folder("*", "*")):
+            version, part = map(int, _FOLDER.search(folder).groups(_WHOLE))
+            if version < current.get(part, 0):
+                superseded.append((version, part, folder))
+        return [folder for _, _, folder in sorted(superseded)]
+
+    def _write_parts(self, rows: DataFrame, version: int) -> list[int]:
+        """Write the folder of a version, and return the parts that it holds."""
+        folder = f"{self.path}/version={version}"
+        if self.part is None:
+            write_parquet(rows, folder)
+            return [_WHOLE]
+        if version == 1:
+            # A table without rows has no parts to take its columns from.
+            write_parquet(rows.limit(0), f"{self.path}/columns")
+        write_parquet(rows.withColumn("part", self.part), folder, ["part"])
+        written = filesystem.glob(self.spark, self._folder(version, "*"))
+        return [int(_FOLDER.search(path)["part"]) for path in written]
 
-    def _committed(self) -> set[int]:
-        markers = filesystem.glob(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return {int(_COMMITTED.search(marker).group(1)) for marker in markers}
+    def _versions_by_part(self, version: int) -> dict[int, int]:
+        """Read from a version's manifest which version holds each part."""
+        if not version:
+            return {}
+        return dict(json.loads(filesystem.read_text(self.spark, self._manifest(version))))
 
-    def _folders(self) -> list[tuple[int, int, str]]:
-        """List version, part and folder of all committed data, oldest first."""
-        committed = self._committed()
-        if self.part is None:
-            return [(version, 0, f"{self.path}/version={version}") for version in sorted(committed)]
-        found = []
-        for folder in filesystem.glob(self.spark, f"{self.path}/version=*/part=*"):
-            version, part = map(int, _PART.search(folder).groups())
-            if version in committed:
-                found.append((version, part, folder))
-        return sorted(found)
-
-    def _current_folders(self) -> dict[int, str]:
-        return {part: folder for _, part, folder in self._folders()}
+    def _is_free(self, version: int) -> bool:
+        return not filesystem.exists(self.spark, self._manifest(version))
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version}.json"
+
+    def _folder(self, version: int | str, part: int | str) -> str:
+        folder = f"{self.path}/version={version}"
+        return folder if self.part is None else f"{folder}/part={part}"

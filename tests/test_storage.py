@@ -122,6 +122,37 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, target):
     assert superseded == [("version=1", "part=1")]
 
 
+def test_a_version_counts_only_once_its_manifest_is_written(spark, target, monkeypatch):
+    def lose_manifest(*_):
+        raise OSError("broken on purpose")
+
+    table = target.versioned("layer.rows", part=F.col("id") % 2)
+    table.write(spark.range(2))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="broken on purpose"):
+        patch.setattr(filesystem, "create_text", lose_manifest)
+        table.write(spark.range(10, 12))
+    assert_rows(table.read(), spark.range(2))
+    assert table.superseded_folders() == []
+    table.write(spark.range(21, 22))
+    assert_rows(table.read(), [(0,), (21,)])
+
+
+def test_earlier_versions_are_never_listed(spark, target, monkeypatch):
+    listed, glob = [], filesystem.glob
+
+    def note_and_list(session, pattern):
+        listed.extend(found := glob(session, pattern))
+        return found
+
+    monkeypatch.setattr(filesystem, "glob", note_and_list)
+    table = target.versioned("layer.rows", part=F.least("id", F.lit(2)))
+    for version in range(1, 10):
+        table.write(spark.range(version, version + 1))
+        assert table.version() == version
+    assert_rows(table.read(), [(1,), (9,)])
+    assert len(listed) == 9
+
+
 def test_a_failed_replacement_leaves_the_earlier_rows(spark, target, tmp_path):
     target.publish(spark.range(3), "layer.rows")
     stored = parquet.write_parquet(spark.range(3), f"{tmp_path}/rows")
