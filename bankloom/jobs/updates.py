@@ -4,7 +4,7 @@ Each job starts its table from the loaded history if the target lacks it. The ta
 so an update that fails leaves the earlier rows readable, and repeating an update changes nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from bankloom.jobs.inputs import Inputs
 from bankloom.operators.aggregates import last_per_key
 from bankloom.operators.joins import unmatched
 from bankloom.operators.merging import changed_rows, upsert
+from bankloom.operators.sets import stack
 from bankloom.plans import files, registry, restatements, totals, trusted
 from bankloom.sources import feeds, json_documents
 from bankloom.sources.archive import ArchivedDelivery
@@ -87,23 +88,33 @@ def merge_restated_complaints(
 def add_new_files(sums: VersionedTable, archive: ArchivedDelivery) -> None:
     """Add to stored `totals.institution_sums` the report files that they do not count yet.
 
-    Each version of the sums has a list of the files that it took in. The list is written first and
-    counts only once that version is committed, so a failure in between loses and repeats nothing.
+    Each refresh writes a list of the files that it took in. The list is written first and counts
+    only once the sums are committed, so a failure in between loses and repeats nothing. A list
+    also absorbs the shorter ones before it, so that after n refreshes about log2(n) are read.
     """
-    version = sums.version()
-    lists = [f"{sums.path}/files_of_version_{number}" for number in range(2, version + 2)]
+    refresh, folder = sums.version(), f"{sums.path}/counted_files"
+    lists = {last: sums.spark.read.parquet(f"{folder}/{last}") for last in _list_ends(refresh - 1)}
     offered = archive.files_of(feeds.COMPLAINTS)
     new = files.first_copies(offered.select("*", files.checksum()))
-    if lists[:-1]:
-        new = unmatched(new, sums.spark.read.parquet(*lists[:-1]), files.FILE_IDENTITY)
-    new = write_parquet(new, lists[-1])
+    if lists:
+        new = unmatched(new, stack(lists.values()), files.FILE_IDENTITY)
+    new = materialize(new, "new_files")
     if new.isEmpty():
         return
+    absorbed = [lists[last] for last in lists.keys() - _list_ends(refresh)]
+    write_parquet(stack([new, *absorbed]), f"{folder}/{refresh}")
     lines = ArchivedDelivery(offered.join(new, "file_id", "left_semi")).lines(feeds.COMPLAINTS)
     added = totals.institution_sums(trusted.clean_complaints(lines))
     sums.write(totals.add_sums(sums.read(), added))
 
 
+def _list_ends(refresh: int) -> Iterator[int]:
+    """Yield the refreshes whose lists cover all up to this one: for 13, those of 13, 12 and 8."""
+    while refresh > 0:
+        yield refresh
+        refresh &= refresh - 1
+
+
 def refresh_totals_incrementally(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:

@@ -49,3 +49,12 @@ def test_totals_count_each_file_once_across_runs_and_failures(spark, tmp_path, t
         refresh("b", [], first, second)
 
     assert_rows(refresh("c", [], second, first), [("00000001", 121.0, 3.0, 4)])
+
+
+def test_files_stay_counted_when_their_lists_are_merged(spark, tmp_path, target):
+    files = [delivered_file(feeds.COMPLAINTS, [complaint(qtd_total=str(10**n))]) for n in range(5)]
+    for count in (1, 2, 3, 3, 4, 5):
+        data_dir = made_up.write_tables(tmp_path / str(count), source_files=files[:count])
+        totals = updates.refresh_totals_incrementally(spark, data_dir, target)
+    assert_rows(totals.select("total_reclamacoes"), [(11111.0,)])
+    assert max(len(list(updates._list_ends(refresh))) for refresh in range(1024)) == 10
