@@ -113,16 +113,24 @@ def _rarest_first(names: DataFrame, grams: Column) -> DataFrame:
     Each trigram flips one bit of the `fingerprint`. Two names therefore differ in at least as many
     trigrams as their fingerprints do in bits, which rules out most pairs in a few instructions.
     """
-    uses = names.distinct().withColumn("gram", F.explode(grams))
+    name = F.struct(*names.columns)
+    # Only a name's first trigram carries it. On all of them, n letters would take n * n bytes.
+    uses = (
+        names.withColumn("digest", F.unhex(F.sha2(F.to_json(name), 256)))
+        .dropDuplicates(["digest"])
+        .select("*", F.posexplode(grams).alias("place", "gram"))
+        .select("digest", "gram", F.when(F.col("place") == 0, name).alias("name"))
+    )
     code = F.conv(F.hex("gram"), 16, 10).cast("bigint")
     # With the padding character, folded text has at most 37 ** 3 different trigrams.
     ranks = F.broadcast(uses.groupBy("gram").agg((F.count("*") * 2**24 + code).alias("rank")))
-    per_name = uses.join(ranks, "gram").groupBy(*names.columns)
+    per_name = uses.join(ranks, "gram").groupBy("digest")
     described = per_name.agg(
+        F.first("name", ignorenulls=True).alias("name"),
         F.count("*").alias("size"),
         F.sort_array(F.collect_list("rank")).alias("grams"),
         F.expr("bit_xor(shiftleft(1L, hash(gram) & 63))").alias("fingerprint"),
-    )
+    ).select("name.*", "size", "grams", "fingerprint")
     return materialize(described.withColumn("id", F.monotonically_increasing_id()), "trigrams")
 
 

@@ -6,6 +6,7 @@ import string
 
 import pytest
 
+from bankloom.functions.text import trigrams
 from bankloom.operators import graph, similarity
 from tests.comparing import assert_rows
 from tests.made_up import frame
@@ -121,6 +122,13 @@ def test_twice_as_many_unrelated_long_names_are_about_twice_the_work(spark, monk
     assert len(work) == 2 and work[1] < 2.1 * work[0]
 
 
+def test_a_huge_name_is_not_copied_for_each_of_its_trigrams(spark):
+    name = "".join(random.Random(11).choices(string.ascii_uppercase + string.digits, k=200_000))
+    size = len({name[at : at + 3] for at in range(len(name) - 2)})
+    described = similarity._rarest_first(texts(spark, [name, "ABCD"]), trigrams("text"))
+    assert_rows(described.select("text", "size"), [(name, size), ("ABCD", 2)])
+
+
 def test_a_pair_exactly_at_the_threshold_is_found(spark):
     found = similarity.similar_within(texts(spark, ["ABCDEF", "ABCDEFG"]), 0.8)
     assert_rows(found, [("ABCDEF", "ABCDEFG", 0.8)])
