@@ -25,6 +25,7 @@ from bankloom.storage.scratch import materialize, self_cleaning
 WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+_TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
 _ROUNDING = 1e-9
 
 
@@ -37,25 +38,37 @@ class TemplateTree:
         similarity: The share of the remaining fields in which a line must equal its group's leader.
         max_fields: A field is one token. In a line with more tokens than this after the leading
             ones it is an equal run of them, so a line of any length is compared whole at one cost.
-        min_tokens: Shorter lines are left alone, as they recur by chance in any prose.
+        short_tokens, short_characters: A line within both limits is short, and may recur by chance
+            in any prose. Characters count too, as some scripts put no spaces between words.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.5
     max_fields: int = 24
-    min_tokens: int = 3
+    short_tokens: int = 2
+    short_characters: int = 24
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_fields <= 63:
             raise ValueError("max_fields must be from 1 to 63, as each takes one bit of a number")
 
     def tokens(self, line: Column) -> Column:
-        """Split a line at white space, with a wildcard for each token that has a digit."""
-        masked = F.regexp_replace(F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD), r"\s", " ")
+        """Split a line at white space, with a wildcard for each token that has a digit.
+
+        If all of them have one, nothing would be left to know the line by, so they stay as written.
+        """
+        masked = F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
+        masked = F.when(line.rlike(_TOKEN_WITHOUT_DIGIT), masked).otherwise(line)
+        masked = F.regexp_replace(masked, r"\s", " ")
         # Most lines need neither replacement, and splitting at one character needs no pattern.
         line = F.when(line.rlike(r"[0-9\t-\r]"), masked).otherwise(line)
         return F.array_remove(F.split(line, " "), "")
 
+    def is_short(self, tokens: Column) -> Column:
+        """Tell whether a line is short enough to recur by chance."""
+        characters = F.length(F.array_join(tokens, " "))
+        return (F.size(tokens) <= self.short_tokens) & (characters <= self.short_characters)
+
     def leaf(self, tokens: Column) -> Column:
         """Return a hash of the line's way down the tree."""
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
@@ -92,6 +105,7 @@ def drop_template_lines(
     tree: TemplateTree = TemplateTree(),
     min_documents: int = 3,
     keep_first: bool = False,
+    min_documents_if_short: int = 20,
 ) -> DataFrame:
     """Remove from each `text` the lines whose template is in `min_documents` different texts.
 
@@ -100,12 +114,16 @@ def drop_template_lines(
     document with the least `doc_id` (null first, ties by a hash of the text), so nothing vanishes
     from the corpus altogether.
 
+    A short line, like `Read more`, must also be in `min_documents_if_short` different texts.
+
     Exact copies of a text and repeated rows count once, and are all treated alike. Lines that are
-    blank, short or without a letter stay, and so does every other line, character for character.
+    blank or without a letter stay, and so does every other line, character for character.
     A null text stays null and has no lines, nor has an empty one; a text may become empty. An
     empty table gives an empty one.
     """
-    drops = _recurring_lines(documents, tree, min_documents, keep_first)
+    if_short = max(min_documents, min_documents_if_short)
+    recurs = F.col("documents") >= F.when(F.col("is_short"), if_short).otherwise(min_documents)
+    drops = _recurring_lines(documents, tree, recurs, keep_first)
     packed = pack(documents, key=document_key())
     joined = splittable_join(packed, drops, ["key"], "left").select(
         "row",
@@ -131,23 +149,25 @@ def drop_template_lines(
 
 @self_cleaning
 def _recurring_lines(
-    documents: DataFrame, tree: TemplateTree, min_documents: int, keep_first: bool
+    documents: DataFrame, tree: TemplateTree, recurs: Column, keep_first: bool
 ) -> DataFrame:
-    """Return the `drops` of each document `key` that has any."""
-    texts = F.count_distinct("key.fingerprint").alias("documents")
+    """Return the `drops` of each document `key` that has any.
+
+    `recurs` tells from the columns of `_spread` whether some lines are in enough texts to go.
+    """
     lines = materialize(_parsed_lines(documents, tree), "parsed_lines")
     # No template can be in more texts than its leaf is, which rules out most lines of prose.
-    busy = lines.groupBy("leaf").agg(texts).where(F.col("documents") >= min_documents)
+    busy = lines.groupBy("leaf").agg(*_spread()).where(recurs)
     lines = splittable_join(lines, busy.select("leaf"), ["leaf"], "left_semi")
     lines = materialize(lines.withColumn("variant", F.xxhash64("leaf", "fields")), "lines")
 
-    variants = materialize(lines.groupBy("variant", "leaf", "fields").agg(texts), "variants")
-    uses = lines.select("key", "line", "variant")
+    variants = materialize(lines.groupBy("variant", "leaf", "fields").agg(*_spread()), "variants")
+    uses = lines.select("key", "line", "is_short", "variant")
     uses = materialize(splittable_join(uses, _groups(variants, tree), ["variant"]), "grouped_lines")
     templates = uses.groupBy("leader").agg(
-        texts, F.bit_or("differences").alias("variable_fields"), F.min("key").alias("first")
+        *_spread(), F.bit_or("differences").alias("variable_fields"), F.min("key").alias("first")
     )
-    templates = templates.where(F.col("documents") >= min_documents)
+    templates = templates.where(recurs)
 
     recurring = splittable_join(uses, templates, ["leader"])
     if keep_first:
@@ -162,6 +182,12 @@ def _recurring_lines(
     )
 
 
+def _spread() -> list[Column]:
+    """Aggregate lines into their number of different texts, and whether all of them are short."""
+    texts = F.count_distinct("key.fingerprint")
+    return [texts.alias("documents"), F.bool_and("is_short").alias("is_short")]
+
+
 def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     keyed = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
     lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
@@ -169,9 +195,14 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     return (
         lines.where(F.col("text").rlike(r"\p{L}"))
         .select("key", "line", computed_once(tree.tokens(F.col("text"))).alias("tokens"))
-        .where(F.size(tokens) >= tree.min_tokens)
         .where(F.exists(tokens, lambda token: token != WILDCARD))
-        .select("key", "line", tree.leaf(tokens).alias("leaf"), tree.fields(tokens).alias("fields"))
+        .select(
+            "key",
+            "line",
+            tree.is_short(tokens).alias("is_short"),
+            tree.leaf(tokens).alias("leaf"),
+            tree.fields(tokens).alias("fields"),
+        )
     )
 
 

@@ -46,6 +46,16 @@ def test_only_different_texts_make_a_line_recur(spark):
     assert_rows(drop_template_lines(rows).select(rows.columns), rows)
 
 
+def test_short_lines_need_more_texts_and_long_unspaced_ones_do_not(spark):
+    unspaced = "本网站的所有内容均受版权保护未经书面许可不得转载或者复制"
+    dropped = {"Advertisement": 20, "Read more": 20, "版权2024": 20, unspaced: 3, f"{unspaced}1": 3}
+    kept = {"The end": 19, unspaced[1:]: 2}
+    lines = [line for line, count in (dropped | kept).items() for _ in range(count)]
+    texts = [f"{line}\n{n}" for n, line in enumerate(lines)]
+    expected = [(texts[n] if line in kept else str(n),) for n, line in enumerate(lines)]
+    assert_rows(drop_template_lines(documents(spark, texts)).select("text"), expected)
+
+
 def test_long_lines_are_compared_to_their_end(spark):
     notice = words(1, 30_000)
     edited = [" ".join([*notice[:-1], name]) for name in NAMES]
@@ -73,9 +83,10 @@ def test_nulls_repeats_clashing_columns_and_an_empty_table(spark):
     assert drop_template_lines(rows.limit(0)).isEmpty()
 
 
-def test_no_line_of_the_sample_is_left_in_three_different_texts(spark, sample_dir):
+def test_no_recurring_line_of_the_sample_is_left(spark, sample_dir):
     recurring = r"""SELECT line FROM (SELECT text, unnest(string_split(text, chr(10))) AS line
-        FROM documents) WHERE line ~ '\S+ \S+ \S.*' GROUP BY line HAVING count(DISTINCT text) > 2"""
+        FROM documents) GROUP BY line HAVING count(DISTINCT text) >=
+        CASE WHEN line ~ '\S+ \S+ \S.*' THEN 3 WHEN line ~ '.*\pL.*' THEN 20 END"""
     recurring = {line for (line,) in made_up.sql_rows(recurring, sample_dir)}
     stripped = jobs.strip_boilerplate(spark, sample_dir).collect()
     assert recurring and not recurring & {line for row in stripped for line in row.text.split("\n")}
