@@ -8,11 +8,14 @@ group, and its template has a wildcard wherever they differ, so that
 
 are both `Posted by <*> in <*> on <*> May`. Templates that recur across documents are dropped.
 
-Drain compares each line with the groups that came before it. To be free of any order, a line is
-here compared with the commonest line of its leaf that shares a field with it, for each of its
-fields. Only hashes of lines are shuffled, texts at most once, and all of it is column expressions.
+Drain compares each line with the groups that came before it. To be free of any order, a line here
+goes if it is, or is similar to, a line of its leaf whose similar lines are in enough texts. That
+drops the same lines as comparing all pairs, though few pairs are compared. Only hashes of lines are
+shuffled, texts at most once, and all of it is column expressions.
 """
 
+import itertools
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +30,10 @@ WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
 _ROUNDING = 1e-9
+# Comparing a line with so many others costs less than another step to narrow them down.
+_FEW_PARTNERS = 8
+# Elections go on while each leaves less than this share of the pairs still to compare.
+_WORTHWHILE_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -81,6 +88,10 @@ class TemplateTree:
         count = F.greatest(F.ceil((F.size(tokens) - self.leading_tokens) / run), F.lit(0))
         return F.slice(F.array(*hashes), 1, count.cast("int"))
 
+    def most_differences(self, fields: Column) -> Column:
+        """Return in how many of its fields a line may differ from a similar one."""
+        return F.floor(F.size(fields) * (1 - self.similarity) + _ROUNDING).cast("int")
+
     def template(self, line: Column, variable_fields: Column) -> Column:
         """Spell a line with wildcards in the fields whose bits are set."""
 
@@ -163,7 +174,8 @@ def _recurring_lines(
 
     variants = materialize(lines.groupBy("variant", "leaf", "fields").agg(*_spread()), "variants")
     uses = lines.select("key", "line", "is_short", "variant")
-    uses = materialize(splittable_join(uses, _groups(variants, tree), ["variant"]), "grouped_lines")
+    groups = _groups(variants, uses, tree, recurs)
+    uses = materialize(splittable_join(uses, groups, ["variant"]), "grouped_lines")
     templates = uses.groupBy("leader").agg(
         *_spread(), F.bit_or("differences").alias("variable_fields"), F.min("key").alias("first")
     )
@@ -206,18 +218,90 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _groups(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+def _groups(variants: DataFrame, uses: DataFrame, tree: TemplateTree, recurs: Column) -> DataFrame:
     """Put each distinct line, or `variant`, in its own group and that of each similar `leader`.
 
     `differences` has a bit for each field in which the two differ.
+
+    Electing one leader for each cell settles a large family at one comparison a member. Variants
+    that are in no recurring group when elections stop paying all lead, so that none is overlooked.
+    """
+    cells = materialize(_cells(variants, tree), "cells")
+
+    def followers(leaders: DataFrame) -> DataFrame:
+        return materialize(_followers(leaders, cells, variants, tree), "followers")
+
+    def unsettled(rows: DataFrame, links: DataFrame) -> DataFrame:
+        members = links.select("leader", F.explode(F.array("variant", "leader")).alias("variant"))
+        members = members.distinct()
+        spread = splittable_join(uses, members, ["variant"]).groupBy("leader").agg(*_spread())
+        settled = splittable_join(members, spread.where(recurs), ["leader"], "left_semi")
+        rows = splittable_join(rows.where(~recurs), settled, ["variant"], "left_anti")
+        return materialize(rows, "unsettled")
+
+    links = followers(_elected(cells, F.col("documents")))
+    waiting, pairs = unsettled(cells, links), math.inf
+    few_pairs = _FEW_PARTNERS * cells.count()
+    for election in itertools.count():
+        earlier, pairs = pairs, waiting.agg(F.sum("sharers")).first()[0] or 0
+        if not few_pairs < pairs < _WORTHWHILE_SHARE * earlier:
+            break
+        # By lot, so that a cell's largest family is the likeliest to lead it.
+        links = links.union(followers(_elected(waiting, F.xxhash64("variant", F.lit(election)))))
+        waiting = unsettled(waiting, links)
+
+    if pairs:
+        neighbours = followers(waiting)
+        links = links.union(neighbours)
+        # A variant that is left may yet belong to the group of a neighbour that never had to lead.
+        left = unsettled(waiting, links).select(F.col("variant").alias("leader"))
+        neighbours = splittable_join(neighbours, left, ["leader"], "left_semi").select("variant")
+        neighbours = splittable_join(neighbours, waiting, ["variant"], "left_anti")
+        links = links.union(followers(splittable_join(cells, neighbours, ["variant"], "left_semi")))
+    return links.union(variants.select("variant", "variant", F.lit(0).cast("bigint")))
+
+
+def _cells(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """File variants so that any two similar ones meet in a `cell`, of at most `sharers` variants.
+
+    A small leaf is one cell. In a larger one a cell is a field at its place, and a variant is filed
+    under its rarest fields, one more than it may differ in. For two similar variants, these include
+    the rarest field that they have in common.
     """
-    cells = variants.select("*", F.posexplode("fields").alias("place", "field")).select(
-        "variant", "documents", F.xxhash64("leaf", "place", "field").alias("cell")
+    sharers = F.count("*").alias("sharers")
+    leaves = variants.groupBy("leaf").agg(sharers).where("sharers > 1")
+    leaves = materialize(leaves, "shared_leaves")
+    is_small, own = F.col("sharers") <= _FEW_PARTNERS, ["variant", "documents", "is_short"]
+    by_leaf = splittable_join(variants, leaves.where(is_small), ["leaf"])
+
+    fields = splittable_join(variants, leaves.where(~is_small), ["leaf"], "left_semi").select(
+        *own,
+        "leaf",
+        (F.size("fields") - tree.most_differences(F.col("fields"))).alias("least_equal"),
+        F.posexplode("fields").alias("place", "field"),
     )
-    commonest = F.max(F.struct("documents", "variant"))["variant"].alias("leader")
-    leaders = cells.groupBy("cell").agg(commonest, F.count("*").alias("variants"))
+    fields = fields.withColumn("cell", F.xxhash64("leaf", "place", "field"))
+    counts = fields.groupBy("cell").agg(sharers)
+    shared = splittable_join(fields, counts.where("sharers > 1"), ["cell"])
+    by_rarity = F.sort_array(F.collect_list(F.struct("sharers", "cell"))).alias("shared")
+    # The fields that a variant has to itself are the rarest of all, but nothing meets it there.
+    count = F.greatest(F.size("shared") - F.col("least_equal") + 1, F.lit(0))
+    by_field = shared.groupBy(*own, "least_equal").agg(by_rarity)
+    by_field = by_field.select(*own, F.inline(F.slice("shared", 1, count)))
+    return by_field.union(by_leaf.select(*own, "sharers", "leaf"))
+
+
+def _elected(cells: DataFrame, rank: Column) -> DataFrame:
+    highest = F.max(F.struct(rank.alias("rank"), "variant"))["variant"]
+    return cells.groupBy("cell").agg(highest.alias("variant"))
+
+
+def _followers(
+    leaders: DataFrame, cells: DataFrame, variants: DataFrame, tree: TemplateTree
+) -> DataFrame:
+    """Compare the `variant` in each row of `leaders` with all others in the row's `cell`."""
     pairs = (
-        splittable_join(cells, leaders.where("variants > 1"), ["cell"])
+        splittable_join(cells, leaders.select("cell", F.col("variant").alias("leader")), ["cell"])
         .where("variant <> leader")
         .select("variant", "leader")
         .distinct()
@@ -229,10 +313,8 @@ def _groups(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     differs = F.zip_with("fields", "leader_fields", lambda own, led: (own != led).cast("bigint"))
     no_bits = F.lit(0).cast("bigint")
     as_bits = F.aggregate(F.reverse(differs), no_bits, lambda bits, bit: bits * 2 + bit)
-    most_differences = F.size("fields") * (1 - tree.similarity) + _ROUNDING
-    followers = (
+    return (
         pairs.withColumn("differences", as_bits)
-        .where(F.bit_count("differences") <= most_differences)
+        .where(F.bit_count("differences") <= tree.most_differences(F.col("fields")))
         .select("variant", "leader", "differences")
     )
-    return followers.union(variants.select("variant", "variant", no_bits))

@@ -1,5 +1,8 @@
 """Recurring templates go and prose stays. The pages and their boilerplate are made up."""
 
+import itertools
+import random
+
 import pytest
 
 from bankloom.llm import jobs
@@ -12,6 +15,29 @@ from tests.made_up import frame
 NAMES = ["Ana", "Bo", "Cy", "Di", "Ed"]
 TOPICS = ["Recipes", "Travel", "Music", "Cars", "Art"]
 FOOTER = "All rights reserved."
+COMMONER = ["We use cookies to track every visit", "We use tools that make life better"] * 2
+
+
+def cookie_notices(count: int) -> list[str]:
+    names = itertools.islice(itertools.product("abcdefghij", repeat=4), count)
+    return [f"We use cookies to make {''.join(name)} better" for name in names]
+
+
+def recurring_by_all_pairs(texts: list[str]) -> set[tuple[int, int]]:
+    """Return the text and line numbers to drop, for distinct texts of lines without digits."""
+    lines = {
+        (n, at): line.split()
+        for n, text in enumerate(texts)
+        for at, line in enumerate(text.split("\n"))
+        if not line.isdigit()
+    }
+
+    def is_similar(one: list[str], other: list[str]) -> bool:
+        in_one_leaf = len(one) == len(other) and one[:2] == other[:2]
+        return in_one_leaf and 2 * sum(a != b for a, b in zip(one, other)) <= len(one) - 2
+
+    groups = [[key for key in lines if is_similar(lines[key], line)] for line in lines.values()]
+    return {key for group in groups if len({n for n, _ in group}) >= 3 for key in group}
 
 
 def test_variable_fields_are_learned_and_their_lines_dropped(spark):
@@ -38,6 +64,28 @@ def test_one_leaf_holds_several_templates_and_unrelated_prose(spark):
     }
 
 
+def test_a_family_is_found_behind_commoner_lines_that_share_its_fields(spark):
+    texts = [f"{line}\n{n}" for n, line in enumerate(COMMONER)]
+    stripped = drop_template_lines(documents(spark, texts + cookie_notices(10_000))).collect()
+    assert {row.text for row in stripped} == {"", *texts}
+    found = {(line.template, line.documents) for row in stripped for line in row.dropped}
+    assert found == {("We use cookies to make <*> better", 10_000)}
+
+
+def test_the_same_lines_go_as_by_comparing_all_pairs(spark):
+    draw = random.Random(1)
+    texts = [f"{line}\n{n}" for n, line in enumerate(COMMONER + cookie_notices(30))]
+    for start in ["We"] * 120 + words(1, 120):
+        tokens, lines = draw.choices("abcdefghijklmn", k=draw.randint(5, 8)), []
+        for _ in range(draw.randint(1, 4)):
+            lines.append(" ".join([start, "use", *tokens]))
+            tokens = [draw.choice([token, draw.choice("abcdefghijklmn")]) for token in tokens]
+        texts.append("\n".join(lines))
+    dropped = drop_template_lines(documents(spark, texts)).select("doc_id", "dropped").collect()
+    found = {(row.doc_id, line.line) for row in dropped for line in row.dropped}
+    assert found == recurring_by_all_pairs(texts)
+
+
 def test_only_different_texts_make_a_line_recur(spark):
     copies = [f"{prose(1)}\n{prose(2)}"] * 9
     in_two = [f"{FOOTER}\n" * 9 + prose(3), f"{FOOTER}\n{prose(4)}"]
