@@ -42,23 +42,17 @@ class TemplateTree:
 
     Attributes:
         leading_tokens: How many first tokens choose the leaf, and so must be equal.
-        similarity: The share of the remaining fields in which a line must equal its group's leader.
-        max_fields: A field is one token. In a line with more tokens than this after the leading
-            ones it is an equal run of them, so a line of any length is compared whole at one cost.
+        similarity: The share of the remaining tokens, its fields, in which a line of any length
+            must equal its group's leader.
         short_tokens, short_characters: A line within both limits is short, and may recur by chance
             in any prose. Characters count too, as some scripts put no spaces between words.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.5
-    max_fields: int = 24
     short_tokens: int = 2
     short_characters: int = 24
 
-    def __post_init__(self) -> None:
-        if not 1 <= self.max_fields <= 63:
-            raise ValueError("max_fields must be from 1 to 63, as each takes one bit of a number")
-
     def tokens(self, line: Column) -> Column:
         """Split a line at white space, with a wildcard for each token that has a digit.
 
@@ -82,33 +76,21 @@ class TemplateTree:
 
     def fields(self, tokens: Column) -> Column:
         """Return a hash of each field after the leading tokens."""
-        run, first = self._tokens_per_field(tokens), self.leading_tokens + 1
-        # Spelled out, the fields are hashed in generated code, six times as fast as by a lambda.
-        hashes = [F.hash(F.slice(tokens, first + n * run, run)) for n in range(self.max_fields)]
-        count = F.greatest(F.ceil((F.size(tokens) - self.leading_tokens) / run), F.lit(0))
-        return F.slice(F.array(*hashes), 1, count.cast("int"))
+        rest = F.slice(tokens, self.leading_tokens + 1, F.size(tokens))
+        return F.transform(rest, lambda token: F.hash(token))
 
     def most_differences(self, fields: Column) -> Column:
         """Return in how many of its fields a line may differ from a similar one."""
         return F.floor(F.size(fields) * (1 - self.similarity) + _ROUNDING).cast("int")
 
     def template(self, line: Column, variable_fields: Column) -> Column:
-        """Spell a line with wildcards in the fields whose bits are set."""
-
-        def spell(tokens: Column) -> Column:
-            def shown(token: Column, place: Column) -> Column:
-                field = F.floor((place - self.leading_tokens) / self._tokens_per_field(tokens))
-                is_variable = F.bit_get(variable_fields, field.cast("int")) == 1
-                return F.when(field < 0, token).when(is_variable, WILDCARD).otherwise(token)
+        """Spell a line with wildcards in the listed fields, which are numbered from 0."""
 
-            return F.array_join(F.transform(tokens, shown), " ")
+        def shown(token: Column, place: Column) -> Column:
+            is_variable = F.array_contains(variable_fields, place - self.leading_tokens)
+            return F.when(is_variable, WILDCARD).otherwise(token)
 
-        # As a lambda's argument the tokens are computed once, not once for each of them.
-        return F.transform(F.array(self.tokens(line)), spell)[0]
-
-    def _tokens_per_field(self, tokens: Column) -> Column:
-        run = F.ceil((F.size(tokens) - self.leading_tokens) / self.max_fields)
-        return F.greatest(run, F.lit(1)).cast("int")
+        return F.array_join(F.transform(self.tokens(line), shown), " ")
 
 
 def drop_template_lines(
@@ -166,20 +148,19 @@ def _recurring_lines(
 
     `recurs` tells from the columns of `_spread` whether some lines are in enough texts to go.
     """
-    lines = materialize(_parsed_lines(documents, tree), "parsed_lines")
-    # No template can be in more texts than its leaf is, which rules out most lines of prose.
-    busy = lines.groupBy("leaf").agg(*_spread()).where(recurs)
-    lines = splittable_join(lines, busy.select("leaf"), ["leaf"], "left_semi")
-    lines = materialize(lines.withColumn("variant", F.xxhash64("leaf", "fields")), "lines")
-
+    lines = _lines_of_busy_leaves(documents, tree, recurs)
     variants = materialize(lines.groupBy("variant", "leaf", "fields").agg(*_spread()), "variants")
     uses = lines.select("key", "line", "is_short", "variant")
-    groups = _groups(variants, uses, tree, recurs)
+    links = _links(variants, uses, tree, recurs)
+    groups = links.select("variant", "leader").distinct()
+    groups = groups.union(variants.select("variant", "variant"))
     uses = materialize(splittable_join(uses, groups, ["variant"]), "grouped_lines")
-    templates = uses.groupBy("leader").agg(
-        *_spread(), F.bit_or("differences").alias("variable_fields"), F.min("key").alias("first")
+    templates = uses.groupBy("leader").agg(*_spread(), F.min("key").alias("first")).where(recurs)
+    places = links.select("leader", F.explode("differences").alias("place"))
+    variable = places.groupBy("leader").agg(F.collect_set("place").alias("variable_fields"))
+    templates = splittable_join(templates, variable, ["leader"], "left").withColumn(
+        "variable_fields", F.sort_array(F.coalesce("variable_fields", F.array()))
     )
-    templates = templates.where(recurs)
 
     recurring = splittable_join(uses, templates, ["leader"])
     if keep_first:
@@ -194,6 +175,15 @@ def _recurring_lines(
     )
 
 
+@self_cleaning
+def _lines_of_busy_leaves(documents: DataFrame, tree: TemplateTree, recurs: Column) -> DataFrame:
+    lines = materialize(_parsed_lines(documents, tree), "parsed_lines")
+    # No template can be in more texts than its leaf is, which rules out most lines of prose.
+    busy = lines.groupBy("leaf").agg(*_spread()).where(recurs)
+    lines = splittable_join(lines, busy.select("leaf"), ["leaf"], "left_semi")
+    return lines.withColumn("variant", F.xxhash64("leaf", "fields"))
+
+
 def _spread() -> list[Column]:
     """Aggregate lines into their number of different texts, and whether all of them are short."""
     texts = F.count_distinct("key.fingerprint")
@@ -218,10 +208,10 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _groups(variants: DataFrame, uses: DataFrame, tree: TemplateTree, recurs: Column) -> DataFrame:
-    """Put each distinct line, or `variant`, in its own group and that of each similar `leader`.
+def _links(variants: DataFrame, uses: DataFrame, tree: TemplateTree, recurs: Column) -> DataFrame:
+    """Link each distinct line, or `variant`, to each similar `leader` whose group it is in.
 
-    `differences` has a bit for each field in which the two differ.
+    `differences` lists the fields in which the two differ. A link may come more than once.
 
     Electing one leader for each cell settles a large family at one comparison a member. Variants
     that are in no recurring group when elections stop paying all lead, so that none is overlooked.
@@ -258,7 +248,7 @@ def _groups(variants: DataFrame, uses: DataFrame, tree: TemplateTree, recurs: Co
         neighbours = splittable_join(neighbours, left, ["leader"], "left_semi").select("variant")
         neighbours = splittable_join(neighbours, waiting, ["variant"], "left_anti")
         links = links.union(followers(splittable_join(cells, neighbours, ["variant"], "left_semi")))
-    return links.union(variants.select("variant", "variant", F.lit(0).cast("bigint")))
+    return links
 
 
 def _cells(variants: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -310,11 +300,10 @@ def _followers(
     pairs = splittable_join(pairs, fields, ["variant"])
     pairs = splittable_join(pairs, fields.toDF("leader", "leader_fields"), ["leader"])
 
-    differs = F.zip_with("fields", "leader_fields", lambda own, led: (own != led).cast("bigint"))
-    no_bits = F.lit(0).cast("bigint")
-    as_bits = F.aggregate(F.reverse(differs), no_bits, lambda bits, bit: bits * 2 + bit)
+    own, led = F.col("fields"), F.col("leader_fields")
+    differences = F.filter(F.sequence(F.lit(0), F.size(own) - 1), lambda at: own[at] != led[at])
     return (
-        pairs.withColumn("differences", as_bits)
-        .where(F.bit_count("differences") <= tree.most_differences(F.col("fields")))
-        .select("variant", "leader", "differences")
+        pairs.select("variant", "leader", own, computed_once(differences).alias("differences"))
+        .where(F.size("differences") <= tree.most_differences(own))
+        .drop("fields")
     )

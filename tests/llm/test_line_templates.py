@@ -112,6 +112,19 @@ def test_long_lines_are_compared_to_their_end(spark):
     assert_rows(stripped.select("text"), [("",)] * 5 + [(text,) for text in same_start])
 
 
+def test_half_the_tokens_may_vary_at_any_length(spark):
+    def notice(length: int, variable: list[int] | range, name: str) -> str:
+        return " ".join(name if at in variable else w for at, w in enumerate(words(1, length)))
+
+    similar = [(240, range(5, 239, 18)), (20, range(2, 20, 2)), (500, range(2, 500, 2))]
+    too_different = [(length, [3, *range(2, length, 2)]) for length in (22, 502)]
+    texts = [notice(*form, name) for form in similar + too_different for name in NAMES + TOPICS]
+    stripped = drop_template_lines(documents(spark, texts)).collect()
+    assert {row.text for row in stripped} == {"", *texts[30:]}
+    templates = {line.template for row in stripped for line in row.dropped}
+    assert templates == {notice(*form, "<*>") for form in similar}
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_line_in_every_document_can_stay_in_the_first(spark):
     texts = [f"{FOOTER}\n{prose(n, 30)}" for n in range(1500)] + [f"{FOOTER}\n" * 20_000]
