@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bankloom.operators.skew import splittable_join
 from bankloom.storage.scratch import materialize, self_cleaning
 
-ANY_SEGMENT, ANY_TAIL, ANY_NUMBER = "*", "**", "#"
+ANY_SEGMENT, ANY_NUMBER = "*", "#"
 
 # A hexadecimal id or UUID, or else any run of digits.
 _NUMBER = r"\b(?=[a-fA-F-]{0,35}[0-9])[0-9a-fA-F][0-9a-fA-F-]{7,}+\b|[0-9]+"
@@ -30,7 +30,8 @@ class PathTree:
     """How paths are generalised and judged.
 
     Attributes:
-        depth: The levels of the tree. Whatever lies deeper is one wildcard, `**`.
+        depth: So many levels are visited one by one, and deeper ones only where paths part. This
+            changes the number of passes, never the result.
         min_paths: A segment that fewer paths under its parent have is variable, `*`.
         min_examples_to_merge: A branch with fewer examples has no share to compare.
         max_deviations: Branches merge within this many standard errors of their common share.
@@ -47,11 +48,8 @@ class PathTree:
     reject_purity: float = 0.75
 
     def shape(self, path: Column) -> Column:
-        """Cut a path into at most `depth` segments and a tail, with `#` for each number or id."""
-        masked = F.regexp_replace(path, _NUMBER, ANY_NUMBER)
-        segments = F.array_remove(F.split(masked, "/"), "")
-        with_tail = F.array_append(F.slice(segments, 1, self.depth), ANY_TAIL)
-        return F.when(F.size(segments) > self.depth, with_tail).otherwise(segments)
+        """Cut a path into its segments, with `#` for each number or id."""
+        return F.array_remove(F.split(F.regexp_replace(path, _NUMBER, ANY_NUMBER), "/"), "")
 
 
 @self_cleaning
@@ -67,9 +65,15 @@ def learn_templates(paths: DataFrame, tree: PathTree = PathTree()) -> DataFrame:
         F.count_if("unwanted").alias("unwanted"),
     )
     shapes = materialize(shapes.withColumn("segments", F.col("shape")), "path_shapes")
-    levels = range(1, min(tree.depth, shapes.agg(F.max(F.size("shape"))).first()[0] or 0) + 1)
+    deepest = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
+    levels = list(range(1, min(tree.depth, deepest) + 1))
     for level in levels:
         shapes = materialize(_generalise(shapes, level, tree), "path_shapes")
+    if deepest > tree.depth:
+        is_deep = F.size("shape") > tree.depth
+        deep = _generalise_tails(shapes.where(is_deep), tree)
+        levels += _deep_levels_to_merge(deep, tree)
+        shapes = shapes.where(~is_deep).union(deep)
     for level in reversed(levels):
         shapes = materialize(_merge_branches(shapes, level, tree), "path_shapes")
 
@@ -96,15 +100,54 @@ def _generalise(shapes: DataFrame, level: int, tree: PathTree) -> DataFrame:
     )
 
 
+def _generalise_tails(shapes: DataFrame, tree: PathTree) -> DataFrame:
+    """Generalise below `depth`, going from fork to fork, as support changes nowhere else."""
+    level = tree.depth
+    while True:
+        nodes = shapes.withColumn("node", F.slice("segments", 1, level))
+        # What the first and the last path under a node begin with, all of them do.
+        agree = F.zip_with(F.min("segments"), F.max("segments"), lambda a, b: a.eqNullSafe(b))
+        fork = F.array_position(agree, False).alias("fork")
+        tails = nodes.where(F.size("segments") > level).groupBy("host", "node")
+        tails = materialize(tails.agg(F.sum("paths").alias("support"), fork), "path_tails")
+
+        is_rare = F.col("support") < tree.min_paths
+        variable = F.concat("node", F.array_repeat(F.lit(ANY_SEGMENT), F.size("segments") - level))
+        nodes = splittable_join(nodes, tails, ["host", "node"], "left")
+        nodes = nodes.withColumn("segments", F.when(is_rare, variable).otherwise(F.col("segments")))
+        shapes = materialize(nodes.select(shapes.columns), "path_shapes")
+
+        level = tails.where(~is_rare & (F.col("fork") > 0)).agg(F.min("fork")).first()[0]
+        if level is None:
+            return shapes
+        shapes = materialize(_generalise(shapes, level, tree), "path_shapes")
+
+
+def _deep_levels_to_merge(shapes: DataFrame, tree: PathTree) -> list[int]:
+    """List the levels below `depth` at which a host's equally long branches differ."""
+    places = (
+        _branches(shapes, tree)
+        .select("host", F.size("segments").alias("length"), F.posexplode("segments"))
+        .where(F.col("pos") >= tree.depth)
+        .groupBy("host", "length", "pos")
+        .agg((F.min("col") != F.max("col")).alias("differs"))
+    )
+    return sorted(row.pos + 1 for row in places.where("differs").select("pos").distinct().collect())
+
+
+def _branches(shapes: DataFrame, tree: PathTree) -> DataFrame:
+    return (
+        shapes.groupBy("host", "segments")
+        .agg(F.sum("examples").alias("examples"), F.sum("unwanted").alias("unwanted"))
+        .where(F.col("examples") >= max(1, tree.min_examples_to_merge))
+    )
+
+
 def _merge_branches(shapes: DataFrame, level: int, tree: PathTree) -> DataFrame:
     """Merge the templates that differ at this level only, lean the same way and pass a z-test."""
     share, common = F.col("unwanted") / F.col("examples"), F.col("common_share")
-    branches = (
-        shapes.where(F.size("segments") >= level)
-        .groupBy("host", "segments")
-        .agg(F.sum("examples").alias("examples"), F.sum("unwanted").alias("unwanted"))
-        .where(F.col("examples") >= max(1, tree.min_examples_to_merge))
-        .withColumn("siblings", F.struct("host", _replaced(level, F.lit("")), share > 0.5))
+    branches = _branches(shapes.where(F.size("segments") >= level), tree).withColumn(
+        "siblings", F.struct("host", _replaced(level, F.lit("")), share > 0.5)
     )
     pools = branches.groupBy("siblings").agg(
         (F.sum("unwanted") / F.sum("examples")).alias("common_share")

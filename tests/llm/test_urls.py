@@ -50,6 +50,22 @@ def test_only_branches_that_fare_alike_pool_their_evidence(spark):
     assert {row.verdict for row in unmerged.values()} == {"allow"}
 
 
+def test_branches_are_told_apart_and_merged_at_any_depth(spark):
+    near, far = "/a/b/c/d/e/f", "/x" * 40
+    branches = {f"{near}/spam": (8, True), f"{near}/news": (8, False)}
+    branches |= {f"{far}/ads": (3, True), f"{far}/win": (3, True)}
+    reviews = [
+        (f"http://a.example{branch}/{slug}", unwanted)
+        for branch, (count, unwanted) in branches.items()
+        for slug in SLUGS[:count]
+    ]
+    urls = [f"http://a.example{branch}/new" for branch in branches]
+    found = judged(spark, reviews, urls)
+    expected = [(f"{near}/spam/*", "block"), (f"{near}/news/*", "allow")]
+    expected += [(far + "/{ads..win}/*", "block")] * 2
+    assert [(found[url].template, found[url].verdict) for url in urls] == expected
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_rules_decide_first_and_teach_the_tree_on_a_crowded_host(spark):
     rules = {"example/item/1": "block", "a.example/item/15": "allow"}
