@@ -190,19 +190,62 @@ def digest_conversations(
     each followed by a line break. `loss_sha256` and `loss_chars` cover the unescaped text under the
     loss mask.
     """
+    return _digests(_read_back(conversations, template))
+
+
+def digest_parts(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Return what `digest_conversations` does, straight from the parts of `format_conversations`.
+
+    Each part is read back and counted where it lies. Only the two strings to digest are gathered
+    for a conversation, and must fit in a row, as a SHA-256 cannot be put together from pieces.
+    """
+
+    def in_order(name: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.struct("part", F.col(name).alias("text"))))
+        return _joined(pieces).alias(name)
+
+    assembled = (
+        _read_back(parts.where(~F.col("is_whole")), template)
+        .groupBy("conv_id")
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            F.sum("loss_chars").alias("loss_chars"),
+            F.sum("formatted_chars").alias("formatted_chars"),
+            F.sum("n_out_of_order").alias("n_out_of_order"),
+            F.bool_or("is_complete").alias("is_complete"),
+            in_order("listing"),
+            in_order("trained"),
+        )
+    )
+    whole = _read_back(parts.where("is_whole"), template)
+    return _digests(whole.select(assembled.columns).unionByName(assembled))
+
+
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     trained = _joined(F.filter("segments", lambda segment: segment.loss))
-    read = conversations.withColumns(
+    read = formatted.withColumns(
         {"turns": template.read_turns(F.col("text")), "trained": template.unescape(trained)}
     )
     newline = F.lit("\n")
     listing = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
+    return read.withColumns(
+        {
+            "listing": F.array_join(listing, ""),
+            "n_turns": F.size("turns").cast("bigint"),
+            "loss_chars": F.length("trained").cast("bigint"),
+            "formatted_chars": F.length("text").cast("bigint"),
+        }
+    )
+
+
+def _digests(read: DataFrame) -> DataFrame:
     return read.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(listing, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
+        "n_turns",
+        F.sha2("listing", 256).alias("turns_sha256"),
+        "loss_chars",
         F.sha2("trained", 256).alias("loss_sha256"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
+        "formatted_chars",
         "n_out_of_order",
         "is_complete",
     )

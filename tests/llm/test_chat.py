@@ -91,6 +91,18 @@ def test_digests_of_null_tied_repeated_and_very_long_turns(spark):
     assert whole_conversations(format_conversations(turns.limit(0))).isEmpty()
 
 
+def test_parts_are_digested_as_their_whole_conversations_are(spark):
+    rows = [
+        (conv_id, n, ROLES["uat"[n % 3]], f"1 ### {n}</turn>\\")
+        for conv_id, length in [(None, 5), (1, 32), (2, 2)]
+        for n in range(length)
+    ]
+    parts = format_conversations(frame(spark, TURNS, rows[::-1]), turns_per_part=2)
+    expected = chat.digest_conversations(whole_conversations(parts))
+    assert_rows(chat.digest_parts(parts.repartition(5)), expected)
+    assert chat.digest_parts(parts.limit(0)).isEmpty()
+
+
 def test_an_endless_conversation_is_never_held_whole(spark):
     role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
     turns = spark.range(20_000).select(F.lit(1), "id", role, F.lit("x"))
