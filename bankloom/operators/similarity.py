@@ -5,10 +5,11 @@ them, the name's *slack*, so the first trigram that the two share is among the f
 both. Filing every name under each of those brings all close pairs together in some bucket. This is
 prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
 
-Buckets grow with the data. So their pairs are counted first, and while it pays, names are filed
-under the first two trigrams that they could share, then three, and so on (after Wang et al., "Can
-We Beat the Prefix Filtering?", 2012). Buckets that stay large are spread over many tasks. Nothing
-is capped and no pair is lost.
+Buckets grow with the data, and their pairs with its square. So the task that gets a bucket splits
+it by the second trigram that its names could share, then the third, and so on (after Wang et al.,
+"Can We Beat the Prefix Filtering?", 2012), and passes on only pairs with close fingerprints. Names
+are shuffled under more than one trigram at a time only if the usual bucket outgrows a task. Buckets
+that stand out are spread over many tasks. Nothing is capped and no pair is lost.
 
 A name of hundreds of letters has a good part of all trigrams, so even its rarest are shared by
 chance. Its trigrams are hashed into more groups than a close partner can differ in, and it is filed
@@ -16,35 +17,49 @@ under whole groups instead (Deng et al., "An Efficient Partition Based Method fo
 Similarity Joins", 2015).
 """
 
+import math
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.text import trigrams
+from bankloom.operators.buckets import ENTRY, FINGERPRINT, MAX_SPLITS, PAIR, WIDE_WORDS, close_pairs
 from bankloom.operators.sets import stack, stack_labelled
-from bankloom.operators.skew import MAX_SHARES, salt, splittable_join
+from bankloom.operators.skew import MAX_SHARES, SHARES_PER_PARTITION, salt, splittable_join
+from bankloom.session import changed_settings
 from bankloom.storage.scratch import materialize
 
-# Shuffling and sorting one more entry takes about as long as ruling out this many pairs.
-PAIRS_PER_ENTRY = 40
+# Shuffling one more entry is worth it if that takes this many pairs out of the buckets. Tasks never
+# form most pairs of short names, but they go through all those of long names.
+PAIRS_PER_ENTRY = 20_000
+PAIRS_PER_LONG_ENTRY = 40
 PAIRS_PER_TASK = 10_000_000
+ENTRIES_PER_TASK = 250_000
+LETTERS_PER_TASK = 1_000_000
 MAX_DEPTH = 5
 
 # Names are banded by doublings of their number of trigrams. From this band on they are long, and
 # each doubling is cut into several bands, so that a band's groups suit all of its names.
 FIRST_LONG_BAND = 7
 BANDS_PER_LONG_DOUBLING = 4
+# From this band on, names have more trigrams than the fingerprint has bits, and get a wider one.
+FIRST_WIDE_BAND = 11
 # Spare groups let a long name be filed under its fullest ones only.
 GROUPS_PER_DIFFERENCE = 1.3
 
 _ROUNDING = 1e-9
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_GRAM_BIT = "shiftleft(1L, hash(gram) & 63)"
 
 
 class _Choice(NamedTuple):
     depth: int
     cost: float
     is_crowded: bool
+    entries: int = 0
+    pairs: float = 0
 
 
 def similar_within(names: DataFrame, threshold: float) -> DataFrame:
@@ -68,10 +83,9 @@ def similar_within(names: DataFrame, threshold: float) -> DataFrame:
     is_long = F.col("band") >= FIRST_LONG_BAND
     short, long = sides.where(~is_long), sides.where(is_long)
     sides = stack([_by_trigrams(short), _by_groups(long, threshold)])
-    right_is_smaller = F.struct("r.size", "r.id") < F.struct("l.size", "l.id")
-    shared = F.size(F.array_intersect("l.grams", "r.grams"))
+    shared = F.size(F.array_intersect(trigrams("l.text"), trigrams("r.text")))
     return (
-        _candidates(names, sides, right_is_smaller)
+        _candidates(names, sides, once=True)
         .withColumn("shared", shared)
         .select(
             F.least("l.text", "r.text").alias("left"),
@@ -100,7 +114,7 @@ def within_edit_distance(left: DataFrame, right: DataFrame, max_distance: int) -
 
     both = stack_labelled({"left": side("left", max_distance), "right": side("right", 0)}, "side")
     return (
-        _candidates(names, _by_trigrams(both), F.lit(True))
+        _candidates(names, _by_trigrams(both), once=False)
         .select("l.text", "r.text", F.levenshtein("l.text", "r.text", max_distance))
         .toDF("left", "right", "distance")
         .where(F.col("distance") >= 0)
@@ -110,13 +124,15 @@ def within_edit_distance(left: DataFrame, right: DataFrame, max_distance: int) -
 def _rarest_first(names: DataFrame, grams: Column) -> DataFrame:
     """Store each distinct name with an `id` and its trigrams, as numbers that sort by frequency.
 
-    Each trigram flips one bit of the `fingerprint`. Two names therefore differ in at least as many
+    Each trigram flips one bit of the `FINGERPRINT`. Two names therefore differ in at least as many
     trigrams as their fingerprints do in bits, which rules out most pairs in a few instructions.
     """
     name = F.struct(*names.columns)
+    letters = names.agg(F.sum(F.length("text"))).first()[0] or 0
     # Only a name's first trigram carries it. On all of them, n letters would take n * n bytes.
     uses = (
         names.withColumn("digest", F.unhex(F.sha2(F.to_json(name), 256)))
+        .repartition(_tasks(names, letters / LETTERS_PER_TASK), "digest")
         .dropDuplicates(["digest"])
         .select("*", F.posexplode(grams).alias("place", "gram"))
         .select("digest", "gram", F.when(F.col("place") == 0, name).alias("name"))
@@ -125,15 +141,32 @@ def _rarest_first(names: DataFrame, grams: Column) -> DataFrame:
     # With the padding character, folded text has at most 37 ** 3 different trigrams.
     ranks = F.broadcast(uses.groupBy("gram").agg((F.count("*") * 2**24 + code).alias("rank")))
     per_name = uses.join(ranks, "gram").groupBy("digest")
+    words = _fingerprint(F.xxhash64("gram"), F.expr(_GRAM_BIT), len(FINGERPRINT))
     described = per_name.agg(
         F.first("name", ignorenulls=True).alias("name"),
         F.count("*").alias("size"),
         F.sort_array(F.collect_list("rank")).alias("grams"),
-        F.expr("bit_xor(shiftleft(1L, hash(gram) & 63))").alias("fingerprint"),
-    ).select("name.*", "size", "grams", "fingerprint")
+        *[word.alias(column) for word, column in zip(words, FINGERPRINT)],
+    ).select("name.*", "size", "grams", *FINGERPRINT)
     return materialize(described.withColumn("id", F.monotonically_increasing_id()), "trigrams")
 
 
+def _fingerprint(place: Column, bits: Column, words: int) -> list[Column]:
+    """Aggregate rows into several numbers. Each row flips its `bits` in the one at its `place`."""
+    return [
+        F.bit_xor(F.when(F.pmod(place, words) == word, bits).otherwise(0)) for word in range(words)
+    ]
+
+
+def _no_numbers() -> Column:
+    """Return an empty array, which Spark hands to Python much faster than a null one."""
+    return F.array().cast("array<bigint>")
+
+
+def _tasks(rows: DataFrame, needed: float) -> int:
+    return max(math.ceil(needed), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _band(size: Column) -> Column:
     doublings = F.log2(size) + _ROUNDING
     finer = FIRST_LONG_BAND + (doublings - FIRST_LONG_BAND) * BANDS_PER_LONG_DOUBLING
@@ -142,7 +175,8 @@ def _band(size: Column) -> Column:
 
 def _by_trigrams(names: DataFrame) -> DataFrame:
     """Take trigrams as the `tokens` to file under, of which a partner lacks at most `skips`."""
-    return names.withColumns({"tokens": F.col("grams"), "skips": F.col("slack")})
+    filed = names.withColumns({"tokens": F.col("grams"), "skips": F.col("slack")})
+    return filed.withColumn("wide_fingerprint", _no_numbers())
 
 
 def _by_groups(names: DataFrame, threshold: float) -> DataFrame:
@@ -156,25 +190,31 @@ def _by_groups(names: DataFrame, threshold: float) -> DataFrame:
     banded = names.select("id", "band", "grams", groups.alias("groups")).distinct()
     members = banded.withColumn("gram", F.explode("grams")).withColumn("gram", F.xxhash64("gram"))
     members = members.select("id", "band", "gram", F.pmod("gram", "groups").alias("group"))
+    members = members.withColumn("bit", F.expr(_GRAM_BIT))
     every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
     token = F.struct(-F.count("gram"), F.xxhash64("group", F.bit_xor("gram")).alias("content"))
+    wide = F.array(*_fingerprint(F.col("group"), F.col("bits"), WIDE_WORDS))
+    wide = F.when(F.col("band") >= FIRST_WIDE_BAND, wide).otherwise(_no_numbers())
     tokens = (
         stack([members, banded.select("id", "band", every_group)])
         .groupBy("id", "band", "group")
-        .agg(token.alias("token"))
+        .agg(token.alias("token"), F.coalesce(F.bit_xor("bit"), F.lit(0)).alias("bits"))
         .groupBy("id", "band")
-        .agg(F.sort_array(F.collect_list("token"))["content"].alias("tokens"))
+        .agg(
+            F.sort_array(F.collect_list("token"))["content"].alias("tokens"),
+            wide.alias("wide_fingerprint"),
+        )
     )
     filed = splittable_join(names.withColumn("skips", skips), tokens, ["id", "band"])
     return materialize(filed, "long_names")
 
 
-def _candidates(names: DataFrame, both: DataFrame, wanted: Column) -> DataFrame:
+def _candidates(names: DataFrame, both: DataFrame, once: bool) -> DataFrame:
     """Return, as structs `l` and `r`, a superset of the pairs that are within each other's slack.
 
     `both` has rows of `names` for the `left` and `right` `side`, with their `slack`, `tokens` and
     `skips`, a `bucket` that partners must start out in, and one of a few `band`s, each of which is
-    filed to a depth of its own.
+    filed to a depth of its own. With `once`, the right name is the smaller by `size`, then `id`.
     """
     choices = _choose_depths(both)
     bands_by_depth = {1: []}
@@ -185,31 +225,44 @@ def _candidates(names: DataFrame, both: DataFrame, wanted: Column) -> DataFrame:
         for depth, bands in bands_by_depth.items()
     )
 
-    left, right = [entries.where(F.col("side") == side) for side in ("left", "right")]
-    keys = ["bucket"]
+    tasks = _tasks(names, sum(choice.entries for choice in choices.values()) / ENTRIES_PER_TASK)
     if any(choice.is_crowded for choice in choices.values()):
-        left, right = salt(left, right, keys, ["id"], _crowded_buckets(entries))
-        keys = [*keys, "_salt"]
-
-    may_be_close = F.expr("""
-        bit_count(l.fingerprint ^ r.fingerprint) <= l.slack + r.slack
-        AND l.size - r.size BETWEEN -r.slack AND l.slack
-    """)
-    # Spark's size estimate ignores how often a name is filed, and could lead it to broadcast.
-    pairs = left.alias("l").join(right.hint("merge").alias("r"), keys).where(may_be_close & wanted)
-    pairs = pairs.select("l.id", "r.id").toDF("l_id", "r_id").distinct()
+        # Each slice gets a copy of the right side, so their number must not grow with the pairs.
+        shares = SHARES_PER_PARTITION * names.sparkSession.sparkContext.defaultParallelism
+        share = sum(choice.pairs for choice in choices.values()) / shares
+        crowded = _crowded_buckets(entries, max(share, PAIRS_PER_TASK))
+        left, right = [entries.where(F.col("side") == side) for side in ("left", "right")]
+        entries = stack(salt(left, right, ["bucket"], ["id"], crowded))
+        entries = entries.withColumn("bucket", F.xxhash64("bucket", "_salt"))
+
+    # A long name has too many further tokens for each of its entries to carry them.
+    rest = F.when(F.col("band") < FIRST_LONG_BAND, F.col("rest")).otherwise(_no_numbers())
+    pairs = (
+        entries.withColumns({"is_right": F.col("side") == "right", "rest": rest})
+        .select(*ENTRY)
+        .repartition(tasks, "bucket")
+        .mapInArrow(partial(close_pairs, once=once), PAIR)
+        .distinct()
+    )
+    # Filing makes a dozen rows of each name, which a task would spill if it read a whole split.
+    with changed_settings(names.sparkSession, {_LEAST_SPLITS: str(_tasks(names, tasks / 8))}):
+        pairs = materialize(pairs, "candidates")
     for side in ("l", "r"):
-        details = names.select("id", F.struct("text", "size", "grams")).toDF(f"{side}_id", side)
+        details = names.select("id", F.struct("text", "size")).toDF(f"{side}_id", side)
         pairs = splittable_join(pairs, details, [f"{side}_id"])
     return pairs
 
 
 def _filed(names: DataFrame, depth: int) -> DataFrame:
-    """File each name under every run of `depth` tokens that could be the first it shares."""
+    """File each name under every run of `depth` tokens that could be the first it shares.
+
+    The tokens that are left in `rest` suffice to split the buckets `MAX_SPLITS` more times.
+    """
+    reach = depth + MAX_SPLITS
     # Every name ends in the same fillers, so that even the shortest can be filed at any depth.
-    tokens = F.concat("tokens", F.sequence(F.lit(-1), F.lit(-depth)))
+    tokens = F.concat("tokens", F.sequence(F.lit(-1), F.lit(-reach)))
     skips = F.col("skips")
-    entries = names.withColumns({"rest": F.slice(tokens, 1, skips + depth), "skips_left": skips})
+    entries = names.withColumns({"rest": F.slice(tokens, 1, skips + reach), "skips_left": skips})
     choices = F.posexplode(F.slice("rest", 1, F.col("skips_left") + 1)).alias("skipped", "gram")
     one_deeper = {
         "bucket": F.xxhash64("bucket", "gram"),
@@ -236,16 +289,19 @@ def _choose_depths(names: DataFrame) -> dict[int, _Choice]:
     for depth in range(1, MAX_DEPTH + 1):
         buckets = _bucket_sizes(_filed(names, depth))
         bands = buckets.groupBy("band").agg(
-            F.sum(F.col("pairs") + PAIRS_PER_ENTRY * F.col("entries")),
-            F.sum(PAIRS_PER_ENTRY * F.col("entries_if_deeper")),
+            F.sum("pairs"),
+            F.sum("entries"),
+            F.sum("entries_if_deeper"),
             F.max("pairs") > PAIRS_PER_TASK,
         )
         promising = []
-        for band, cost, least_cost_if_deeper, is_crowded in bands.collect():
+        for band, pairs, entries, entries_if_deeper, is_crowded in bands.collect():
+            entry_cost = PAIRS_PER_ENTRY if band < FIRST_LONG_BAND else PAIRS_PER_LONG_ENTRY
+            cost = pairs + entry_cost * entries
             if band not in best or cost < best[band].cost:
-                best[band] = _Choice(depth, cost, is_crowded)
+                best[band] = _Choice(depth, cost, is_crowded, entries, pairs)
                 # Measuring the next depth costs about as much again as filing at it.
-                if 2 * least_cost_if_deeper < cost:
+                if 2 * entry_cost * entries_if_deeper < cost:
                     promising.append(band)
         if not promising:
             break
@@ -253,8 +309,8 @@ def _choose_depths(names: DataFrame) -> dict[int, _Choice]:
     return best
 
 
-def _crowded_buckets(entries: DataFrame) -> DataFrame:
+def _crowded_buckets(entries: DataFrame, pairs_per_slice: float) -> DataFrame:
     """List the largest buckets as hot keys. The others are joined whole, each by a task."""
-    slices = F.least(F.ceil(F.col("pairs") / PAIRS_PER_TASK), F.lit(MAX_SHARES)).cast("int")
+    slices = F.least(F.ceil(F.col("pairs") / pairs_per_slice), F.lit(MAX_SHARES)).cast("int")
     largest = _bucket_sizes(entries).where(slices > 1).orderBy(F.desc("pairs"), "bucket")
     return largest.limit(MAX_SHARES).select(F.xxhash64("bucket"), slices)

@@ -4,6 +4,7 @@ import itertools
 import random
 import string
 
+import numpy as np
 import pytest
 
 from bankloom.functions.text import trigrams
@@ -122,6 +123,63 @@ def test_twice_as_many_unrelated_long_names_are_about_twice_the_work(spark, monk
     assert len(work) == 2 and work[1] < 2.1 * work[0]
 
 
+@pytest.fixture
+def candidates(monkeypatch):
+    """Note how many pairs each join shuffles on to its exact comparison."""
+    counts, find = [], similarity._candidates
+
+    def find_and_count(*arguments, **options):
+        pairs = find(*arguments, **options)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "_candidates", find_and_count)
+    return counts
+
+
+def test_large_buckets_are_split_without_shuffling_more_entries(spark, monkeypatch, candidates):
+    draw, depths, file = random.Random(12), set(), similarity._filed
+
+    def file_and_note(names, depth):
+        depths.add(depth)
+        return file(names, depth)
+
+    stems = ["".join(draw.choices("ABCD", k=draw.randrange(9, 30))) for _ in range(20_000)]
+    names = sorted({*stems, *(stem + "A" for stem in stems[:500])})
+    grams = ["".join(gram) for gram in itertools.product("ABCD", repeat=3)]
+    sets = [sum(1 << bit for bit, gram in enumerate(grams) if gram in name) for name in names]
+    sets, expected = np.array(sets, np.uint64), []
+    for at, name in enumerate(names):
+        shares = np.bitwise_count(sets[:at] & sets[at]) / np.bitwise_count(sets[:at] | sets[at])
+        expected += [(names[n], name, float(shares[n])) for n in np.flatnonzero(shares >= 0.8)]
+
+    monkeypatch.setattr(similarity, "_filed", file_and_note)
+    assert_rows(similarity.similar_within(texts(spark, names), 0.8), expected)
+    assert depths == {1}
+    assert candidates[0] < 10 * len(expected)
+
+
+def test_long_names_of_the_same_syllables_are_ruled_out_before_a_shuffle(spark, candidates):
+    draw = random.Random(13)
+    syllables = [consonant + vowel for consonant in "BCDFGJLMNPRSTVXZ" for vowel in "AEIOU"]
+    names = ["".join(draw.choices(syllables, k=450)) for _ in range(60)]
+    twin = names[0] + "LTDA"
+    found = similarity.similar_within(texts(spark, [*names, twin]), 0.8)
+    assert_rows(found, [(names[0], twin, jaccard(names[0], twin))])
+    assert candidates == [1]
+
+
+def test_large_buckets_of_short_names_lose_no_edit(spark):
+    draw = random.Random(14)
+    left, right = (
+        sorted({"".join(draw.choices("ABC", k=draw.randrange(1, 13))) for _ in range(count)})
+        for count in (300, 900)
+    )
+    pairs = [(a, b, edit_distance(a, b)) for a, b in itertools.product(left, right)]
+    found = similarity.within_edit_distance(texts(spark, left), texts(spark, right), 2)
+    assert_rows(found, [pair for pair in pairs if pair[2] <= 2])
+
+
 def test_a_huge_name_is_not_copied_for_each_of_its_trigrams(spark):
     name = "".join(random.Random(11).choices(string.ascii_uppercase + string.digits, k=200_000))
     size = len({name[at : at + 3] for at in range(len(name) - 2)})
