@@ -1,5 +1,9 @@
 """Tables that follow a stream of raw complaint lines. Each function returns a writer to start."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,15 +38,26 @@ def fact_writer(
     return for_each_batch(complaints, load)
 
 
-def distinct_lines_writer(complaints: DataFrame, path: str, spread: int = 64) -> DataStreamWriter:
+def distinct_lines_writer(complaints: DataFrame, path: str) -> DataStreamWriter:
     """Append each distinct combination of report cells once, however far apart its copies come.
 
-    Spark's state alone decides what is new. Copies are first thinned out in `spread` separate
-    shares, so that a line which is sent over and over does not land on a single task.
+    Spark's state alone decides what is new. It holds one SHA-256 digest for each distinct line.
+    Copies are first thinned out where they are read, so that a line which is sent over and over
+    does not flood a single task.
     """
-    cells = list(REPORT_CELLS)
-    shares = complaints.select(*cells, F.pmod(F.xxhash64("line_id"), F.lit(spread)).alias("share"))
-    return append_to(shares.dropDuplicates().drop("share").dropDuplicates(), path)
+    # With its length in front, no cell can pass for a null or for a part of its neighbour.
+    cells = [
+        F.coalesce(F.concat(F.octet_length(cell).cast("string"), F.lit(":"), cell), F.lit("-"))
+        for cell in REPORT_CELLS
+    ]
+    lines = complaints.select(*REPORT_CELLS, F.unhex(F.sha2(F.concat(*cells), 256)).alias("digest"))
+    thinned = lines.mapInArrow(_without_nearby_copies, lines.schema)
+    return append_to(thinned.dropDuplicates(["digest"]).drop("digest"), path)
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lines in batches:
+        yield lines.take(pc.index_in(lines["digest"].unique(), value_set=lines["digest"]))
 
 
 def daily_quality_writer(complaints: DataFrame, table: KeyedTable) -> DataStreamWriter:

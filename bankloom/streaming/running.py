@@ -19,8 +19,15 @@ LANDING_FILE_BYTES = 128 << 20
 LANDING_BATCHES = 3
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch saves just its changes. Snapshots of the whole state are saved in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for progress reports takes one more lookup for each row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _STARTING = threading.Lock()
 
 
@@ -62,7 +69,7 @@ def start(
             cluster, and one per core in a single process.
     """
     spark = target.spark
-    settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ON_DISK_STATE_STORE)}
+    settings = {setting: spark.conf.get(setting, to) for setting, to in _STATE_SETTINGS.items()}
     if state_partitions or runs_in_one_process(spark):
         settings[_PARTITIONS] = str(state_partitions or spark.sparkContext.defaultParallelism)
     # A query takes a copy of the session's settings as it starts.

@@ -46,6 +46,23 @@ def test_a_restart_after_a_crash_neither_loses_nor_repeats_rows(spark, tmp_path,
     assert len(committed_batches(root)) == 2
 
 
+def test_each_distinct_line_is_remembered_once_and_in_a_few_bytes(spark, tmp_path):
+    # Made-up cells that read alike once they are strung together.
+    cells = [(None, ""), ("", None), ("", ""), (None, None), ("-", None), (None, "-"), ("a", "b")]
+    cells += [("ab", ""), ("A", "b"), ("a ", "b"), ("1:a", ""), ("", "1:a"), ("é" * 5000, None)]
+    lines = [made_up.complaint(categoria=first, tipo=second) for first, second in cells]
+    data, target = tmp_path / "data", Warehouse(spark, str(tmp_path / "target"))
+    for number, rows in enumerate([lines[:7] * 50, lines * 50]):
+        made_up.write_file(data / "complaints.parquet" / f"{number}.parquet", "complaints", rows)
+        stored = streams.stream_dedupe_complaints(spark, str(data), target)
+
+    assert_rows(stored.select("categoria", "tipo"), cells)
+    progress = target.path("checkpoints.distinct_complaints")
+    assert spark.read.format("state-metadata").load(progress).count() == 1
+    keys = spark.read.format("statestore").load(progress).select("key.*").collect()
+    assert [sum(map(len, key)) for key in keys] == [32] * len(cells)
+
+
 def test_accepted_and_rejected_lines_add_up(spark, awkward_dir, target):
     accepted = streams.stream_complaint_fact(spark, awkward_dir, target).select("line_id")
     rejected = spark.read.parquet(target.path("live.rejected_complaints")).select("line_id")
